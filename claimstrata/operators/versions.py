@@ -1,0 +1,27 @@
+"""Choosing one row among the copies and versions of a key.
+
+These are aggregates, not windows, so each task reduces a hot key to one row before the shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str], *measures: Column) -> DataFrame:
+    """Per key, the columns `by` of its greatest row, compared left to right with nulls lowest.
+
+    `measures` are further aggregates over all rows of the key.
+    """
+    chosen = rows.groupBy(*keys).agg(F.max(F.struct(*by)).alias("_chosen"), *measures)
+    return chosen.select(*keys, "_chosen.*", *chosen.columns[len(keys) + 1 :])
+
+
+def least_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per key, the columns `by` of its least row, compared left to right with nulls last."""
+    order = [part for name in by for part in (F.col(name).isNull().alias(f"_no_{name}"), F.col(name))]
+    chosen = rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_chosen"))
+    return chosen.select(*keys, *(f"_chosen.{name}" for name in by))
