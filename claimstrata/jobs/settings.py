@@ -1,0 +1,57 @@
+"""Where a deployment keeps its files and tables."""
+
+from __future__ import annotations
+
+import tomllib
+from dataclasses import dataclass, fields
+from pathlib import Path
+
+from claimstrata.jobs.compaction import TARGET_FILE_BYTES
+
+
+@dataclass(frozen=True, kw_only=True)
+class Settings:
+    """Paths and options of the jobs. Each job needs only the paths that it uses.
+
+    Attributes:
+        claim_files, contract_files: the CSV feeds, each a file or a folder.
+        claim_table, contract_table: all deliveries so far, as Parquet with `delivered_on`.
+        responses: the raw answers of the digest service, as Parquet.
+        digests, silver: the stored tables.
+        gold, gold_snapshots, gold_by_month: the published folders.
+        quarantine: where bad lines and rows are set aside. Without it, a malformed line fails the job.
+        progress: where runs record their finished jobs. Without it, a repeated run repeats them all.
+        multi_line: whether quoted fields may hold line breaks. Only for feeds read without a quarantine.
+        digest_algorithm: MD4, MD5, SHA1 or SHA256.
+        target_file_bytes: the file size that compaction aims at.
+    """
+
+    claim_files: str | None = None
+    contract_files: str | None = None
+    claim_table: str | None = None
+    contract_table: str | None = None
+    responses: str | None = None
+    digests: str | None = None
+    silver: str | None = None
+    gold: str | None = None
+    gold_snapshots: str | None = None
+    gold_by_month: str | None = None
+    quarantine: str | None = None
+    progress: str | None = None
+    multi_line: bool = False
+    digest_algorithm: str = "MD4"
+    target_file_bytes: int = TARGET_FILE_BYTES
+
+    @classmethod
+    def from_file(cls, path: str) -> Settings:
+        """Read a TOML file whose keys are the attributes above."""
+        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        if unknown := values.keys() - {field.name for field in fields(cls)}:
+            raise ValueError(f"{path} has unknown settings: {sorted(unknown)}")
+        return cls(**values)
+
+    def path(self, name: str) -> str:
+        """The named path, which must be set."""
+        if not (value := getattr(self, name)):
+            raise ValueError(f"this job needs the setting {name!r}")
+        return value
