@@ -1,0 +1,6 @@
+"""The time that queries stamp on rows unless they are given another, fixed so that their results repeat."""
+
+from datetime import UTC, datetime
+
+RUN_TIME = datetime(2025, 2, 3, 6, tzinfo=UTC)
+RUN_DATE = RUN_TIME.date()

@@ -1,0 +1,48 @@
+"""Trial runs of the gold jobs: each publishes the stored silver table to a scratch folder and reads it back."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimstrata.functions.dates import as_utc
+from claimstrata.jobs import gold
+from claimstrata.plans.clock import RUN_DATE
+from claimstrata.sources.scratch import scratch_path
+from claimstrata.sources.tables import read_table
+
+TWO_DAYS_RUNNING = (RUN_DATE - timedelta(days=1), RUN_DATE)
+HALF_YEAR_THEN_RERUN = (date(2024, 6, 30), RUN_DATE, RUN_DATE)
+NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
+
+
+def gold_transactions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """What gold would hold: silver with the year, month and day of the run. Nothing is written."""
+    return gold.with_day_folders(read_table(spark, data_dir, "silver_transaction"), F.lit(run_date))
+
+
+def gold_publish(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = TWO_DAYS_RUNNING) -> DataFrame:
+    """Gold after one full publication on each of the dates. Only the last remains."""
+    silver, folder = read_table(spark, data_dir, "silver_transaction"), scratch_path(spark, "gold")
+    return [gold.publish(silver, folder, run_date) for run_date in run_dates][-1]
+
+
+def gold_snapshot_history(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = HALF_YEAR_THEN_RERUN
+) -> DataFrame:
+    """Gold after one snapshot on each of the dates. All dates remain, and a repeated one is not doubled."""
+    silver, folder = read_table(spark, data_dir, "silver_transaction"), scratch_path(spark, "gold-snapshots")
+    return [gold.publish_snapshot(silver, folder, run_date) for run_date in run_dates][-1]
+
+
+def gold_business_month_refresh(
+    spark: SparkSession, data_dir: str, cutoff: datetime = NEW_YEAR, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Gold by month of loss, published on the eve of `cutoff` and refreshed for the rows loaded since."""
+    silver, folder = read_table(spark, data_dir, "silver_transaction"), scratch_path(spark, "gold-by-month")
+    earlier = silver.where(F.col("system_timestamp") < as_utc(cutoff))
+    gold.refresh_loss_months(earlier, folder, cutoff.date() - timedelta(days=1))
+    return gold.refresh_loss_months(silver, folder, run_date, since=cutoff)
