@@ -5,79 +5,124 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import tomllib
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimstrata.jobs.migration import import_table
 from claimstrata.jobs.run import FILES_TO_GOLD, JOBS, run_jobs
-from claimstrata.jobs.settings import Settings
 from claimstrata.operators.preview import PREVIEW_ROWS, preview
 from claimstrata.plans.transactions.previews import preview_table
 from claimstrata.reports import REPORTS
 from claimstrata.session import build_session
+from claimstrata.settings import Settings
+from claimstrata.sources.declarations import DIGEST, SILVER
+from claimstrata.sources.parquet import write_table
 from claimstrata.sources.scratch import scratch_path, scratch_scope
-from claimstrata.sources.tables import write_table
+from claimstrata.sources.stored import StoredTable
+from claimstrata.streaming.run import STREAMS, Stream
 
 log = logging.getLogger(__name__)
 
+_IMPORTABLE = {"digests": DIGEST, "silver": SILVER}
+
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_time = options.run_time or datetime.now(UTC)
+    """Run batch jobs in order and print their figures."""
+    settings, run_time = Settings.from_file(options.settings), options.run_time or datetime.now(UTC)
     log.info("to resume this run, pass --run-time %s", run_time.isoformat())
-    figures = run_jobs(spark, Settings.from_file(options.settings), options.jobs or FILES_TO_GOLD, run_time, options.since)
-    print(json.dumps(figures))
+    print(json.dumps(run_jobs(spark, settings, options.jobs or FILES_TO_GOLD, run_time, options.since)))
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a stream from its checkpoint."""
+    Stream(spark, Settings.from_file(options.settings), options.name, options.every).start().awaitTermination()
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Preview a stored table or a Parquet folder."""
     _print_preview(preview_table(spark, options.path, options.rows, options.order_by), options.rows)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    report = REPORTS[options.name]
-    kept = {"output": options.keep} if options.keep else {}
+    """Run a report over a data folder and preview its result."""
     with scratch_scope():
-        result = report(spark, options.data_dir, **kept)
-        table = write_table(result, options.output or scratch_path(spark, "report"))
+        result = REPORTS[options.name](spark, options.data_dir, **dict(options.parameters))
+        table = write_table(result, options.save or scratch_path(spark, "report"))
         _print_preview(preview(table), PREVIEW_ROWS)
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take over a digest or silver table from any format that the session can read."""
+    target = StoredTable(spark, Settings.from_file(options.settings).path(options.table))
+    rows = spark.read.format(options.format).load(options.source)
+    print(json.dumps({"imported_rows": import_table(rows, _IMPORTABLE[options.table], target)}))
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the files of a stored table that hold no current rows. Nothing is deleted."""
+    table = StoredTable(spark, options.path)
+    for location in table.unused_files():
+        print(f"{table.path}/{location}")
+
+
 def _print_preview(shown: DataFrame, rows: int) -> None:
     shown.drop("total_rows").show(rows, truncate=False)
     first = shown.first()
     print(f"{first.total_rows if first else 0} rows in all")
 
 
-def _listing(entries: Mapping[str, Callable]) -> str:
-    return "\n".join(f"  {name}\n      {entry.__doc__.splitlines()[0]}" for name, entry in entries.items())
+def _parameter(assignment: str) -> tuple[str, object]:
+    """`name=value`, the value read as in TOML where it is a number, date or list, and else as text."""
+    name, value = assignment.split("=", 1)
+    try:
+        return name, tomllib.loads(f"value = {value}")["value"]
+    except tomllib.TOMLDecodeError:
+        return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimstrata", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    as_written = argparse.RawDescriptionHelpFormatter
 
-    run = commands.add_parser("run", help="run jobs in order", epilog=f"jobs:\n{_listing(JOBS)}", formatter_class=as_written)
+    def add(name: str, action: Callable, listed: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+        listing = "\n".join(f"{key}\n    {entry.__doc__.splitlines()[0]}" for key, entry in (listed or {}).items())
+        command = commands.add_parser(
+            name, help=action.__doc__, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        command.set_defaults(action=action)
+        return command
+
+    run = add("run", _run, JOBS)
     run.add_argument("jobs", nargs="*", metavar="JOB", help=f"default: {' '.join(FILES_TO_GOLD)}")
-    run.add_argument("--settings", required=True, help="a TOML file with the paths")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, UTC unless it has a zone; default: now")
     run.add_argument("--since", type=datetime.fromisoformat, help="for gold_by_month: rows loaded from then on are new")
-    run.set_defaults(command=_run)
 
-    show = commands.add_parser("show", help="preview a stored table or a Parquet folder")
+    stream = add("stream", _stream, STREAMS)
+    stream.add_argument("name", choices=STREAMS, metavar="STREAM")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: end when done")
+
+    show = add("show", _show)
     show.add_argument("path")
     show.add_argument("--rows", type=int, default=PREVIEW_ROWS)
     show.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN")
-    show.set_defaults(command=_show)
 
-    report = commands.add_parser(
-        "report", help="run a query over a data folder", epilog=f"reports:\n{_listing(REPORTS)}", formatter_class=as_written
-    )
+    report = add("report", _report, REPORTS)
     report.add_argument("name", choices=REPORTS, metavar="REPORT")
     report.add_argument("data_dir", help="the folder that holds <table>.parquet")
-    report.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    report.add_argument("--keep", help="a new folder for the model, summary or table that the report saves, if any")
-    report.set_defaults(command=_report)
+    report.add_argument("parameters", nargs="*", type=_parameter, metavar="NAME=VALUE", help="the report's parameters")
+    report.add_argument("--save", help="a new folder for the whole result, as Parquet")
+
+    take_over = add("import", _import)
+    take_over.add_argument("table", choices=_IMPORTABLE)
+    take_over.add_argument("source")
+    take_over.add_argument("--format", default="parquet", help="such as parquet, orc or delta")
+
+    add("unused", _unused).add_argument("path")
+    for command in (run, stream, take_over):
+        command.add_argument("--settings", required=True, help="a TOML file with the paths")
     return parser
 
 
@@ -87,7 +132,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        options.command(spark or build_session(), options)
+        options.action(spark or build_session(), options)
     except Exception:
         log.exception("the command failed")
         return 1

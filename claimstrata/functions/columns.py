@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """True if every condition is, or if there is none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    """True if every condition is. There must be at least one."""
+    return reduce(operator.and_, conditions)
 
 
 def complete(names: Iterable[str]) -> Column:
     """True if none of the named columns is null."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return all_of(F.isnotnull(name) for name in names)
 
 
 def sum_if(condition: Column, weight: Column) -> Column:

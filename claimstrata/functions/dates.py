@@ -58,7 +58,8 @@ def source_time_as_iso(text: Column) -> Column:
 
 def source_time(text: Column) -> Column:
     """`dd.MM.yyyy HH:mm` as a timestamp."""
-    return _in_utc(source_time_as_iso(text))
+    minutes = text.substr(12, 2).try_cast("bigint") * 60 + text.substr(15, 2).try_cast("bigint")
+    return F.timestamp_micros(F.unix_micros(utc_midnight(source_time_day(text))) + minutes * _MICROS_PER_MINUTE)
 
 
 def iso_date(text: Column) -> Column:

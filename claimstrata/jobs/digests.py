@@ -7,7 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from claimstrata.operators.bloom import narrowed
 from claimstrata.operators.digests import digest_rows, digestible_ids, first_usable_responses, with_stored_flag
+from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.declarations import DIGEST
 from claimstrata.sources.stored import StoredTable
 
@@ -20,6 +22,10 @@ class DigestCounts(NamedTuple):
     added_ids: int
 
 
+def _stored_for(batch: DataFrame, table: StoredTable) -> DataFrame:
+    return narrowed(table.read_or_empty(DIGEST.schema), batch, ["claim_id"]).select("claim_id")
+
+
 def load_digests(claims: DataFrame, table: StoredTable, at: Column, algorithm: str = "MD4") -> DigestCounts:
     """Digest the claim ids that the table lacks and add them, stamped with the time `at`.
 
@@ -29,7 +35,7 @@ def load_digests(claims: DataFrame, table: StoredTable, at: Column, algorithm: s
     if not table.exists and claims.where(F.col("claim_id") != "").isEmpty():
         return DigestCounts(0, 0, 0)
     seen = Observation()
-    ids = with_stored_flag(digestible_ids(claims), table.read_or_empty(DIGEST.schema))
+    ids = with_stored_flag(digestible_ids(claims), _stored_for(claims, table))
     new_ids = ids.observe(seen, F.count_if("is_stored").alias("stored")).where(~F.col("is_stored"))
     added = table.append(DIGEST.enforce(digest_rows(new_ids, at, algorithm)))
     stored = seen.get["stored"]
@@ -44,5 +50,5 @@ def load_responses(responses: DataFrame, table: StoredTable, at: Column) -> int:
     answers = first_usable_responses(responses).withColumn("processed_date", at)
     if not table.exists and answers.isEmpty():
         return 0
-    new_answers = answers.join(table.read_or_empty(DIGEST.schema), "claim_id", "anti")
+    new_answers = lookup_join(answers, _stored_for(responses, table), ["claim_id"], "anti")
     return table.append(DIGEST.enforce(new_answers))

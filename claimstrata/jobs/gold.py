@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import as_utc, iso_date
 from claimstrata.operators.joins import lookup_join
+from claimstrata.sources.declarations import SILVER
+from claimstrata.sources.files import Files
 
 DAY_FOLDERS = ["year", "month", "day"]
 MONTH_FOLDERS = ["year", "month"]
@@ -19,6 +21,11 @@ def with_day_folders(silver: DataFrame, day: Column) -> DataFrame:
     return silver.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
 
 
+def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a folder that is laid out by day, even if it has none, with the date recovered from the layout."""
+    return spark.read.schema(f"{SILVER.as_stored.schema}, year int, month int, day int").parquet(path)
+
+
 def publish(silver: DataFrame, path: str, run_date: date) -> DataFrame:
     """Publish all of silver under the run date, in place of all that the folder held; return the folder's rows."""
     return _write(with_day_folders(silver, F.lit(run_date)), path, DAY_FOLDERS, "static")
@@ -47,6 +54,20 @@ def refresh_loss_months(silver: DataFrame, path: str, run_date: date, since: dat
     return _write(rows.hint("rebalance", *MONTH_FOLDERS), path, MONTH_FOLDERS, "dynamic")
 
 
+def differences(silver: DataFrame, published: DataFrame) -> DataFrame:
+    """The distinct rows that gold holds more or less often than silver, with gold's `surplus`, which may be negative.
+
+    Copies are counted before the shuffle, and both tables go through it once.
+    """
+    ours = silver.select(*SILVER.names, F.lit(-1).alias("surplus"))
+    theirs = published.select(*SILVER.names, F.lit(1).alias("surplus"))
+    return ours.union(theirs).groupBy(SILVER.names).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+
+
 def _write(rows: DataFrame, path: str, folders: list[str], overwrite_mode: str) -> DataFrame:
+    """Overwrite an earlier publication. A folder that holds anything else is refused, in case the path is wrong."""
+    files = Files(rows.sparkSession, path)
+    if files.exists(f"{path}/_commits") or not all(entry.name.startswith("year=") for entry in files.entries(path)):
+        raise ValueError(f"{path} holds something other than published gold")
     rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -20,6 +20,8 @@ def late_digests(silver: DataFrame, claims: DataFrame, digests: DataFrame) -> Da
     contract id, or with that number alone where silver has no contract. Ambiguous keys give no row.
     """
     gaps = silver.where(F.col("nse_id").isNull() & (F.col("source_system_id") != ""))
+    # Stored, so that Spark knows whether the keys are few enough to broadcast before it shuffles the claims.
+    gap_keys = materialize(gaps.select(*SILVER_KEY.columns).distinct(), "digest-gaps")
     with_and_without_contract = F.explode(F.array_distinct(F.array("contract_id", F.lit(None))))
     candidates = claims.select(
         "claim_id",
@@ -27,7 +29,7 @@ def late_digests(silver: DataFrame, claims: DataFrame, digests: DataFrame) -> Da
         with_and_without_contract.alias("contract_source_system_id"),
     )
     unambiguous = (
-        SILVER_KEY.matched(candidates, gaps)
+        lookup_join(candidates, gap_keys, SILVER_KEY.columns, "semi", SILVER_KEY.null_safe)
         .groupBy(*SILVER_KEY.columns)
         .agg(F.min("claim_id").alias("claim_id"), F.max("claim_id").alias("greatest_id"))
         .where(F.col("claim_id") == F.col("greatest_id"))

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import as_utc
-from claimstrata.jobs import compaction, digests, gold, repairs, silver
-from claimstrata.jobs.settings import Settings
-from claimstrata.operators.lines import landed_rows, malformed_lines
+from claimstrata.jobs import bronze, compaction, digests, gold, repairs, silver
+from claimstrata.operators.lines import malformed_lines, typed_rows
+from claimstrata.settings import Settings
 from claimstrata.sources.declarations import CLAIM, CONTRACT, DeclaredTable
-from claimstrata.sources.feeds import read_extract, read_lines
+from claimstrata.sources.feeds import read_data_lines, read_extract, read_numbered_lines
 from claimstrata.sources.files import Files
 from claimstrata.sources.scratch import scratch_scope
 from claimstrata.sources.stored import Load, StoredTable
@@ -40,37 +40,64 @@ class Run:
 
     @property
     def name(self) -> str:
+        """The run's name in progress records and in the loads of stored tables."""
         return f"run-{self.time:%Y%m%dT%H%M%S.%f}"
 
     @property
     def at(self) -> Column:
+        """The time that the run stamps on its rows."""
         return F.lit(self.time)
 
     def table(self, setting: str) -> StoredTable:
+        """The table at the configured path, as it is now."""
         return StoredTable(self.spark, self.settings.path(setting))
 
     def quarantine(self, name: str) -> StoredTable:
+        """Where what cannot enter the named table is set aside."""
         return StoredTable(self.spark, f"{self.settings.path('quarantine')}/{name}")
 
     @cached_property
     def claim_feed(self) -> DataFrame:
+        """The rows of the claim files. With a quarantine, opening them sets their malformed lines aside."""
         return self._feed("claim_files", CLAIM)
 
     @cached_property
     def contract_feed(self) -> DataFrame:
+        """Like `claim_feed`, for the contract files."""
         return self._feed("contract_files", CONTRACT)
 
     def deliveries(self) -> silver.Bronze:
+        """All claims and contracts delivered so far, and the stored digests."""
         return silver.Bronze(*(self.table(name).read() for name in ("claim_table", "contract_table", "digests")))
 
     def _feed(self, setting: str, table: DeclaredTable) -> DataFrame:
         path = self.settings.path(setting)
         if not self.settings.quarantine:
             return read_extract(self.spark, path, table, self.settings.multi_line)
-        lines = read_lines(self.spark, path)
+        lines = read_data_lines(self.spark, path)
         set_aside = self.quarantine(table.name).append(malformed_lines(lines, table), Load(self.name))
         log.info("%s: %d malformed lines set aside", path, set_aside)
-        return landed_rows(lines, table)
+        return typed_rows(lines.select("line_text"), table.as_stored)
+
+
+def _screen(run: Run) -> Figures:
+    """Check both feeds against their declarations and list each bad line with its number and reasons."""
+    figures = {}
+    for setting, table in (("claim_files", CLAIM), ("contract_files", CONTRACT)):
+        parent = f"{run.settings.path('screened')}/{run.name}"
+        output = Files(run.spark, parent).new_folder(parent, table.name).path
+        rejects = bronze.screen_lines(read_numbered_lines(run.spark, run.settings.path(setting)), table, output)
+        figures[f"{table.name}_rejects"] = rejects.count()
+    return figures
+
+
+def _bronze(run: Run) -> Figures:
+    """Add both feeds to the tables of deliveries, as delivered on the run date."""
+    day, load = run.time.date(), Load(run.name)
+    return {
+        "claim_rows": bronze.land_delivery(run.claim_feed, run.table("claim_table"), day, load),
+        "contract_rows": bronze.land_delivery(run.contract_feed, run.table("contract_table"), day, load),
+    }
 
 
 def _digests(run: Run) -> Figures:
@@ -86,8 +113,8 @@ def _digest_responses(run: Run) -> Figures:
 def _silver(run: Run) -> Figures:
     """Conform the claim files and add the transactions with new keys."""
     stored_digests = run.table("digests").read()
-    bronze = silver.Bronze(run.claim_feed, run.contract_feed, stored_digests)
-    return {"added_rows": silver.load_silver(bronze, run.table("silver"), run.at, Load(run.name))}
+    inputs = silver.Bronze(run.claim_feed, run.contract_feed, stored_digests)
+    return {"added_rows": silver.load_silver(inputs, run.table("silver"), run.at, Load(run.name))}
 
 
 def _silver_deduplicated(run: Run) -> Figures:
@@ -132,6 +159,13 @@ def _gold(run: Run) -> None:
     gold.publish(run.table("silver").read(), run.settings.path("gold"), run.time.date())
 
 
+def _verify_gold(run: Run) -> None:
+    """Fail unless the gold folder holds exactly the rows of silver."""
+    published = gold.read_gold(run.spark, run.settings.path("gold"))
+    if differing := gold.differences(run.table("silver").read(), published).count():
+        raise RuntimeError(f"gold and silver differ in {differing} distinct rows")
+
+
 def _gold_snapshot(run: Run) -> None:
     """Publish silver under the run date, keeping earlier dates."""
     gold.publish_snapshot(run.table("silver").read(), run.settings.path("gold_snapshots"), run.time.date())
@@ -146,6 +180,8 @@ JOBS: dict[str, Callable[[Run], Figures | None]] = {
     "digests": _digests,
     "silver": _silver,
     "gold": _gold,
+    "screen": _screen,
+    "bronze": _bronze,
     "digest_responses": _digest_responses,
     "silver_deduplicated": _silver_deduplicated,
     "silver_upsert": _silver_upsert,
@@ -154,6 +190,7 @@ JOBS: dict[str, Callable[[Run], Figures | None]] = {
     "remove_superseded": _remove_superseded,
     "compact_digests": _compact_digests,
     "compact_silver": _compact_silver,
+    "verify_gold": _verify_gold,
     "gold_snapshot": _gold_snapshot,
     "gold_by_month": _gold_by_month,
 }

@@ -9,8 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import utc_day, utc_midnight
-from claimstrata.operators.conform import SILVER_KEY, conform, conform_matched, conform_one_per_key
-from claimstrata.operators.contracts import with_contract_rows_at_delivery
+from claimstrata.operators.bloom import narrowed
+from claimstrata.operators.conform import (
+    SILVER_KEY,
+    conform,
+    conform_keyed,
+    conform_one_per_key,
+    with_claim_number,
+    with_silver_key,
+)
+from claimstrata.operators.contracts import with_contract_rows, with_contract_rows_at_delivery
 from claimstrata.operators.merge import MergeKey, insert_new, upsert
 from claimstrata.sources.declarations import SILVER
 from claimstrata.sources.scratch import scratch_path, scratch_scope
@@ -29,13 +37,30 @@ class Bronze(NamedTuple):
     digests: DataFrame
 
 
+def _keyed_claims(bronze: Bronze) -> DataFrame:
+    contracts = narrowed(bronze.contracts, bronze.claims, ["contract_id"])
+    return with_silver_key(with_contract_rows(bronze.claims, contracts))
+
+
+def _claims_with_new_keys(bronze: Bronze, silver: StoredTable) -> DataFrame:
+    """Stored keys are dropped first, so that only the claims that will be added are looked up and converted."""
+    if not silver.exists:
+        return _keyed_claims(bronze)
+    stored = narrowed(silver.read(), with_claim_number(bronze.claims), ["source_system_id"])
+    return SILVER_KEY.unmatched(_keyed_claims(bronze), stored)
+
+
+def _needed_digests(bronze: Bronze) -> DataFrame:
+    return narrowed(bronze.digests, bronze.claims, ["claim_id"])
+
+
 def load_silver(bronze: Bronze, silver: StoredTable, at: Column, load: Load | None = None) -> int:
     """Add every transaction whose key is not stored, repeats included, and return their number.
 
     A restated claim does not change its stored row, and a claim whose contract came late gets a second one.
     Transactions without an id match nothing and are added by every run, unless `load` marks it as a repeat.
     """
-    return insert_new(silver, conform(*bronze, at), SILVER_KEY, load)
+    return silver.append(conform_keyed(_claims_with_new_keys(bronze, silver), _needed_digests(bronze), at), load)
 
 
 def load_silver_deduplicated(bronze: Bronze, silver: StoredTable, quarantine: StoredTable, at: Column) -> int:
@@ -43,18 +68,20 @@ def load_silver_deduplicated(bronze: Bronze, silver: StoredTable, quarantine: St
 
     Transactions without an id go to `quarantine` instead. A rerun changes neither table.
     """
-    without_id = bronze.claims.where(F.col("claim_id").isNull())
+    without_id = bronze.claims.where(F.isnull("claim_id"))
     insert_new(quarantine, conform(without_id, bronze.contracts, bronze.digests.limit(0), at), _QUARANTINE_KEY)
-    return insert_new(silver, conform_one_per_key(*bronze, at, latest=False), SILVER_KEY)
+    new_claims = _claims_with_new_keys(bronze, silver)
+    return silver.append(conform_one_per_key(new_claims, _needed_digests(bronze), at, latest=False))
 
 
 def upsert_silver(bronze: Bronze, silver: StoredTable, at: Column) -> int:
     """Store the latest delivered transaction of each key in place of the key's rows; return the number of keys."""
-    return upsert(silver, conform_one_per_key(*bronze, at, latest=True), SILVER_KEY)
+    latest = conform_one_per_key(_keyed_claims(bronze), _needed_digests(bronze), at, latest=True)
+    return upsert(silver, latest, SILVER_KEY)
 
 
 def delivery_dates(rows: DataFrame) -> list[date]:
-    """The days on which the rows were delivered, ascending."""
+    """The days on which the rows were delivered, ascending. The calendar bounds what is collected."""
     return sorted(row.delivered_on for row in rows.select("delivered_on").distinct().collect())
 
 
@@ -72,7 +99,7 @@ def replay_deliveries(bronze: Bronze, silver: StoredTable, until: date | None =
     if not pending:
         return []
     matched = with_contract_rows_at_delivery(bronze.claims.where(F.col("delivered_on").isin(pending)), bronze.contracts)
-    transactions = conform_matched(matched, bronze.digests, utc_midnight(F.col("delivered_on")))
+    transactions = conform_keyed(with_silver_key(matched), bronze.digests, utc_midnight(F.col("delivered_on")))
     with scratch_scope():
         by_day = scratch_path(silver.spark, "replay")
         transactions.withColumn("day", utc_day(F.col("system_timestamp"))).write.partitionBy("day").parquet(by_day)

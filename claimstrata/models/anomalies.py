@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimstrata.functions.columns import complete
 from claimstrata.models.features import with_claim_features
-from claimstrata.operators.contracts import CONTRACT_KEY, uncovered_days, with_insured_period
+from claimstrata.operators.contracts import CONTRACT_KEY, with_insured_period
 from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.tables import read_tables
 
 _MEASURES = ("log_amount", "log_lag")
 # The whole portfolio counts as this many claims of each contract, which steadies the small ones.
 _PRIOR_CLAIMS = 5
-# A loss that was entered before it happened, or lies outside the cover, counts as this many standard deviations.
+# A loss entered before it happened, or lying before or after all cover, counts as this many standard deviations.
 _IMPOSSIBLE_TIMING = 3.0
 # Beyond chance, a contract's rate of claims drifts from month to month with about this relative variance.
 _MONTHLY_VARIATION = 0.1
@@ -59,31 +60,40 @@ def _burst() -> Column:
     return F.greatest(2 * (F.sqrt("month_claims") - F.sqrt(usual)) / F.sqrt(1 + _MONTHLY_VARIATION * usual), F.lit(0.0))
 
 
-def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every claim row with scores for its amount, timing and frequency, their combination, and the main reason.
+def with_anomaly_scores(claims: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Add scores for the claim's amount, timing and frequency, their combination, and the main reason.
 
     The scores are in standard deviations from what is usual for the claim's contract, and `anomaly_score` is
     the length of the three together. A claim without a complete contract key is compared with the portfolio.
     """
-    stored, contracts = read_tables(spark, data_dir, "bronze_claim", "bronze_contract")
-    claims = with_claim_features(stored).withColumn("loss_month", F.trunc("loss_day", "month"))
-    portfolio = claims.agg(
+    described = with_claim_features(claims).withColumn("loss_month", F.trunc("loss_day", "month"))
+    portfolio = described.agg(
         *(F.struct(F.zeroifnull(F.avg(name)), F.zeroifnull(F.var_pop(name))).alias(name) for name in _MEASURES)
     ).first()
-    uncovered = uncovered_days(claims.withColumn("date_of_loss", F.col("loss_day")), with_insured_period(contracts))
+    cover = (
+        with_insured_period(contracts)
+        .groupBy(CONTRACT_KEY)
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+    )
+    usual = _contract_months(described.where(complete(CONTRACT_KEY))).join(cover, CONTRACT_KEY, "left")
+    compared = lookup_join(described, usual, [*CONTRACT_KEY, "loss_month"], null_safe=["loss_month"])
 
-    compared = lookup_join(claims, _contract_months(claims), [*CONTRACT_KEY, "loss_month"], null_safe=["loss_month"])
-    compared = lookup_join(compared, uncovered.withColumnRenamed("date_of_loss", "loss_day"), [*CONTRACT_KEY, "loss_day"])
-    impossible = F.col("days_outside").isNotNull() | (F.col("lag_days").isNotNull() & F.col("log_lag").isNull())
+    outside_cover = ~F.col("loss_day").between(F.col("first_day"), F.col("last_day"))
+    impossible = F.when(outside_cover | (F.isnotnull("lag_days") & F.isnull("log_lag")), _IMPOSSIBLE_TIMING)
     scores = {
         "amount_score": _deviation("log_amount", *portfolio["log_amount"]),
-        "timing_score": F.greatest(_deviation("log_lag", *portfolio["log_lag"]), F.when(impossible, _IMPOSSIBLE_TIMING)),
+        "timing_score": F.greatest(_deviation("log_lag", *portfolio["log_lag"]), impossible),
         "frequency_score": _burst(),
     }
-    reasons = [F.struct(F.col(name).alias("score"), F.lit(name.removesuffix("_score")).alias("name")) for name in scores]
+    highest = F.greatest(*scores)
     return compared.withColumns(scores).select(
-        *stored.columns,
+        *claims.columns,
         *scores,
         F.sqrt(sum(F.col(name) * F.col(name) for name in scores)).alias("anomaly_score"),
-        F.greatest(*reasons)["name"].alias("main_reason"),
+        F.coalesce(*(F.when(F.col(name) == highest, name.split("_")[0]) for name in scores)).alias("main_reason"),
     )
+
+
+def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim row, scored by how unusual it is for its contract."""
+    return with_anomaly_scores(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract"))

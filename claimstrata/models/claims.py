@@ -10,56 +10,39 @@ import json
 import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.claims import CORPORATE, CORPORATE_CODE, PRIVATE, PRIVATE_CODE
-from claimstrata.models.credibility import CredibilityModel
-from claimstrata.models.features import HOLDOUT_START, with_model_features
-from claimstrata.operators.contracts import CONTRACT_KEY
+from claimstrata.models.credibility import BINOMIAL, GAUSSIAN, CredibilityModel
+from claimstrata.models.features import contract_features, with_rating_features
 from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.files import Files
-from claimstrata.sources.scratch import materialize, scratch_path, scratch_scope
-from claimstrata.sources.tables import read_tables, write_table
+from claimstrata.sources.parquet import write_table
+from claimstrata.sources.scratch import scratch_path
+from claimstrata.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
+# Models learn from the deliveries before this day and are judged on the others.
+HOLDOUT_START = date(2024, 7, 1)
+
 _SHARED_FEATURES = ("source_system", "transaction_direction", "contract_type", "log_lag", "no_lag")
-_FITTING = {"regParam": 1e-4, "maxIter": 50, "tol": 1e-4}
-
-TYPE_MODEL = CredibilityModel(
-    features=(*_SHARED_FEATURES, "log_amount", "no_amount"),
-    regression=lambda: LogisticRegression(family="binomial", **_FITTING),
-    linear_score=lambda: vector_to_array(F.col("rawPrediction"))[1],
-    mean=lambda log_odds: 1 / (1 + F.exp(-log_odds)),
-    variance=lambda probability: probability * (1 - probability),
-    prior_weight=1.0,
-)
-
-SEVERITY_MODEL = CredibilityModel(
-    features=(*_SHARED_FEATURES, "transaction_type"),
-    regression=lambda: LinearRegression(solver="l-bfgs", **_FITTING),
-    linear_score=lambda: F.col("prediction"),
-    mean=lambda log_amount: log_amount,
-    variance=lambda _: F.lit(1.0),
-    prior_weight=5.0,
-)
-
-
-def _fit_and_score(
+TYPE_MODEL = CredibilityModel((*_SHARED_FEATURES, "log_amount", "no_amount"), BINOMIAL, prior_weight=1.0)
+SEVERITY_MODEL = CredibilityModel((*_SHARED_FEATURES, "transaction_type"), GAUSSIAN, prior_weight=5.0)
+
+
+def fit_and_score(
     model: CredibilityModel, label: Column, claims: DataFrame, contracts: DataFrame, holdout_start: date, path: str
 ) -> DataFrame:
-    """The later claims with their `label`, if any, and their `estimate`, as a written table."""
-    described = with_model_features(claims, contracts).withColumn("label", label)
+    """Fit the model on the earlier claims; return the later ones with their `label`, if any, and their `estimate`."""
+    described, known = with_rating_features(claims).withColumn("label", label), contract_features(contracts)
     held_out = F.col("delivered_on") >= holdout_start
-    with scratch_scope():
-        examples = described.where(~held_out & F.col("label").isNotNull())
-        model.fit(materialize(examples.select(*CONTRACT_KEY, *model.features, "label"), "examples"), path)
-    scored = model.predict(described.where(held_out), path, "estimate")
+    if claims.where(~held_out & label.isNotNull()).isEmpty():
+        raise ValueError(f"no claim delivered before {holdout_start} has a label to learn from")
+    model.fit(described.where(~held_out & F.isnotnull("label")), known, path)
+    scored = model.predict(described.where(held_out), known, path, "estimate")
     return write_table(scored.select(*claims.columns, "label", "estimate"), f"{path}/scores")
 
 
@@ -84,12 +67,13 @@ def claim_type_model(
     output = output or scratch_path(spark, "type-model")
     claims, contracts = read_tables(spark, data_dir, "bronze_claim", "bronze_contract")
     label = F.when(F.col("claim_type") == CORPORATE_CODE, 1.0).when(F.col("claim_type") == PRIVATE_CODE, 0.0)
-    scored = _fit_and_score(TYPE_MODEL, label, claims, contracts, holdout_start, output)
+    scored = fit_and_score(TYPE_MODEL, label, claims, contracts, holdout_start, output)
 
     judged = scored.dropna(subset=["label", "amount"])
-    _report(spark, output, {"auc": _area_under_roc(judged, "estimate"), "amount_auc": _area_under_roc(judged, "amount")})
-    suggested_type = F.when(F.col("estimate") >= 0.5, CORPORATE).otherwise(PRIVATE)
-    return scored.select(*claims.columns, F.col("estimate").alias("p_corporate"), suggested_type.alias("suggested_type"))
+    quality = {"auc": _area_under_roc(judged, "estimate"), "amount_auc": _area_under_roc(judged, "amount")}
+    _report(spark, output, quality)
+    suggested_type = F.when(F.col("estimate") >= 0.5, CORPORATE).otherwise(PRIVATE).alias("suggested_type")
+    return scored.select(*claims.columns, F.col("estimate").alias("p_corporate"), suggested_type)
 
 
 def claim_severity_model(
@@ -102,7 +86,7 @@ def claim_severity_model(
     output = output or scratch_path(spark, "severity-model")
     claims, contracts = read_tables(spark, data_dir, "bronze_claim", "bronze_contract")
     label = F.when(F.col("amount") > 0, F.ln("amount"))
-    scored = _fit_and_score(SEVERITY_MODEL, label, claims, contracts, holdout_start, output)
+    scored = fit_and_score(SEVERITY_MODEL, label, claims, contracts, holdout_start, output)
 
     def error(estimate: Column) -> Column:
         return F.sqrt(F.avg((estimate - F.col("label")) ** 2))

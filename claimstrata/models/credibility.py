@@ -1,4 +1,4 @@
-"""A regression over all claims, corrected by each contract's own experience.
+"""A generalised linear model over all claims, corrected by each contract's own experience.
 
 The regression captures what claims have in common. What it leaves unexplained for a contract is added back in
 proportion to its credibility: fully for a contract with many claims, hardly for one with few, not at all for an
@@ -9,18 +9,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import complete
 from claimstrata.operators.contracts import CONTRACT_KEY
 from claimstrata.operators.joins import lookup_join
+from claimstrata.sources.scratch import materialize, scratch_scope
 
 # Hashing bounds the size of the regression, however many spellings the text features have.
-_HASHED_FEATURES = 4096
+_HASHED_FEATURES = 2048
+
+
+class Family(NamedTuple):
+    """A kind of label: Spark's name for it, the mean for a linear score, and the relative variance at a mean."""
+
+    name: str
+    mean: Callable[[Column], Column]
+    variance: Callable[[Column], Column]
+
+
+BINOMIAL = Family("binomial", lambda log_odds: 1 / (1 + F.exp(-log_odds)), lambda chance: chance * (1 - chance))
+GAUSSIAN = Family("gaussian", lambda score: score, lambda _: F.lit(1.0))
 
 
 @dataclass(frozen=True)
@@ -28,43 +43,45 @@ class CredibilityModel:
     """How to fit and apply one such model.
 
     Attributes:
-        features: the columns that the regression may see. Nulls and unseen values contribute nothing.
-        regression: makes the estimator, which learns the column `label`.
-        linear_score: the regression's output before the inverse link.
-        mean: the expected label for a linear score.
-        variance: the relative variance of a label with a given mean.
-        prior_weight: the sum of such variances at which a contract's experience counts half.
+        features: the columns of claim and contract that it may see. Nulls and unseen values contribute nothing.
+        family: the kind of label.
+        prior_weight: the sum of its claims' variances at which a contract's experience counts half.
     """
 
     features: Sequence[str]
-    regression: Callable[[], Estimator]
-    linear_score: Callable[[], Column]
-    mean: Callable[[Column], Column]
-    variance: Callable[[Column], Column]
+    family: Family
     prior_weight: float
 
-    def fit(self, examples: DataFrame, path: str) -> None:
-        """Learn from rows with the features, the contract key and a `label`, and save the model at `path`."""
-        hasher = FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=_HASHED_FEATURES)
-        Pipeline(stages=[hasher, self.regression()]).fit(examples).save(f"{path}/regression")
-        expected = F.col("expected")
-        correction = F.sum(F.col("label") - expected) / (F.sum(self.variance(expected)) + self.prior_weight)
-        (
-            PipelineModel.load(f"{path}/regression")
-            .transform(examples.where(complete(CONTRACT_KEY)))
-            .withColumn("expected", self.mean(self.linear_score()))
-            .groupBy(CONTRACT_KEY)
-            .agg(correction.alias("contract_correction"))
-            .write.parquet(f"{path}/contracts")
-        )
-
-    def predict(self, rows: DataFrame, path: str, name: str) -> DataFrame:
+    def fit(self, claims: DataFrame, contracts: DataFrame, path: str) -> None:
+        """Learn from claims with a `label` and from one row per contract, and save the model at `path`."""
+        with scratch_scope():
+            described = lookup_join(claims, contracts, CONTRACT_KEY)
+            examples = materialize(described.select(*CONTRACT_KEY, *self.features, "label"), "examples")
+            self._fit_regression(examples).save(f"{path}/regression")
+            expected = F.col("prediction")
+            weight = F.sum(self.family.variance(expected)) + self.prior_weight
+            (
+                PipelineModel.load(f"{path}/regression")
+                .transform(examples.where(complete(CONTRACT_KEY)))
+                .groupBy(CONTRACT_KEY)
+                .agg((F.sum(F.col("label") - expected) / weight).alias("correction"))
+                .write.parquet(f"{path}/contracts")
+            )
+
+    def _fit_regression(self, examples: DataFrame) -> PipelineModel:
+        """Claims with equal features are averaged first. The fit is the same, but no iteration reads the claims."""
+        cells = examples.groupBy(*self.features).agg(F.avg("label").alias("label"), F.count("*").alias("claims"))
+        stages = [
+            FeatureHasher(inputCols=list(self.features), outputCol="hashed", numFeatures=_HASHED_FEATURES),
+            VarianceThresholdSelector(featuresCol="hashed", outputCol="features"),
+            GeneralizedLinearRegression(
+                family=self.family.name, weightCol="claims", linkPredictionCol="score", regParam=1e-3, tol=1e-2
+            ),
+        ]
+        return Pipeline(stages=stages).fit(materialize(cells, "rating-cells"))
+
+    def predict(self, claims: DataFrame, contracts: DataFrame, path: str, name: str) -> DataFrame:
         """Add the column `name`: the expected label according to the model saved at `path`."""
-        scored = PipelineModel.load(f"{path}/regression").transform(rows)
-        corrected = lookup_join(
-            scored.select(*rows.columns, self.linear_score().alias("linear_score")),
-            rows.sparkSession.read.parquet(f"{path}/contracts"),
-            CONTRACT_KEY,
-        )
-        prediction = self.mean(F.col("linear_score") + F.zeroifnull("contract_correction"))
-        return corrected.select(*rows.columns, prediction.alias(name))
+        known = contracts.join(claims.sparkSession.read.parquet(f"{path}/contracts"), CONTRACT_KEY, "full")
+        scored = PipelineModel.load(f"{path}/regression").transform(lookup_join(claims, known, CONTRACT_KEY))
+        return scored.select(*claims.columns, self.family.mean(F.col("score") + F.zeroifnull("correction")).alias(name))

@@ -1,19 +1,14 @@
-"""What the models know about a claim."""
+"""What the models know about a claim and its contract."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions.claims import direction, type_label
 from claimstrata.functions.dates import source_date, source_time_day
 from claimstrata.operators.contracts import CONTRACT_KEY, current_contracts, keyed_like_claims
-from claimstrata.operators.joins import lookup_join
 
-# Models learn from the deliveries before this day and are judged on the others.
-HOLDOUT_START = date(2024, 7, 1)
 # A longer lag points to a placeholder date, not to a slow report.
 _PLAUSIBLE_LAG_DAYS = 30 * 365
 
@@ -35,11 +30,19 @@ def with_claim_features(claims: DataFrame) -> DataFrame:
     )
 
 
-def with_model_features(claims: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Add the claim's features, flags for the missing ones, and the current `contract_type`."""
-    types = keyed_like_claims(current_contracts(contracts)).select(
-        *CONTRACT_KEY, F.lower(F.trim("contract_type")).alias("contract_type")
-    )
-    return with_claim_features(lookup_join(claims, types, CONTRACT_KEY)).withColumns(
-        {"no_amount": F.isnull("log_amount"), "no_lag": F.isnull("log_lag")}
+def with_rating_features(claims: DataFrame) -> DataFrame:
+    """Like `with_claim_features`, with flags for missing numbers and the others rounded, so that many claims agree."""
+    return with_claim_features(claims).withColumns(
+        {
+            "log_amount": F.rint(F.col("log_amount") * 4) / 4,
+            "log_lag": F.rint("log_lag"),
+            "no_amount": F.isnull("log_amount"),
+            "no_lag": F.isnull("log_lag"),
+        }
     )
+
+
+def contract_features(contracts: DataFrame) -> DataFrame:
+    """One row per contract key with its current `contract_type`, in one spelling."""
+    current = keyed_like_claims(current_contracts(contracts))
+    return current.select(*CONTRACT_KEY, F.lower(F.trim("contract_type")).alias("contract_type"))

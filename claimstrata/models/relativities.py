@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.claims import COINSURANCE, CORPORATE, PRIVATE, REINSURANCE, UNKNOWN, direction, type_label
+from claimstrata.functions.columns import sum_if
 from claimstrata.functions.numbers import total
+from claimstrata.sources.parquet import write_table
 from claimstrata.sources.scratch import materialize, scratch_path
-from claimstrata.sources.tables import read_table, write_table
+from claimstrata.sources.tables import read_table
 
 FACTORS = ["transaction_type", "transaction_direction", "source_system"]
 
@@ -41,9 +43,9 @@ def _shared_amounts(systems: DataFrame, class_relativities: np.ndarray) -> np.nd
     sums = (
         systems.withColumn("weights", weights)
         .select("weights", (F.col("amount") / whole**2).alias("scale"), F.posexplode("weights").alias("one", "weight"))
-        .select("one", (F.col("scale") * F.col("weight")).alias("scale"), F.posexplode("weights").alias("other", "weight"))
+        .select("one", "scale", "weight", F.posexplode("weights").alias("other", "other_weight"))
         .groupBy("one", "other")
-        .agg(F.sum(F.col("scale") * F.col("weight")))
+        .agg(F.sum(F.col("scale") * F.col("weight") * F.col("other_weight")))
     )
     matrix = np.zeros((len(_CLASSES), len(_CLASSES)))
     for one, other, value in sums.collect():
@@ -62,7 +64,7 @@ def _balance(cells: DataFrame) -> np.ndarray:
     actual = amounts @ design
     logs = np.log(actual / (rows @ design))
 
-    rows_by_class = (F.sum(F.when(class_no == number, F.col("claim_rows")).otherwise(0)) for number in range(len(_CLASSES)))
+    rows_by_class = (sum_if(class_no == number, F.col("claim_rows")) for number in range(len(_CLASSES)))
     systems = cells.groupBy("source_system").agg(F.array(*rows_by_class).alias("rows"), F.sum("amount").alias("amount"))
     systems = materialize(systems, "systems")
     for _ in range(_MAX_STEPS):

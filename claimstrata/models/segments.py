@@ -44,7 +44,8 @@ def _cluster(scaled: DataFrame, segments: int, varying_features: int) -> KMeansM
     """k-means can end in a poor optimum or with an empty segment; then it is started again from another seed."""
     attempts: list[tuple[int, float, KMeansModel]] = []
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=segments, featuresCol="scaled", predictionCol="segment", seed=seed, maxIter=100, tol=5e-3).fit(scaled)
+        k_means = KMeans(k=segments, featuresCol="scaled", predictionCol="segment", seed=seed, maxIter=100, tol=5e-3)
+        model = k_means.fit(scaled)
         sizes, cost = model.summary.clusterSizes, model.summary.trainingCost
         empty_segments = segments - sum(size > 0 for size in sizes)
         attempts.append((empty_segments, cost, model))

@@ -1,44 +1,78 @@
 """A Bloom filter kept as a table, so that neither building nor probing it is bound by one machine's memory.
 
-It is a split-block filter: a value belongs to one block of eight 64-bit words and sets one bit in each. With 32
-values per block it takes 2 bytes per value and mistakes about one absent value in a thousand for a present one.
+It is a split-block filter: a key belongs to one block of eight 64-bit words and sets one bit in each. With 32
+keys per block it takes 2 bytes per key and mistakes about one absent key in a thousand for a present one.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.functions.columns import all_of
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.joins import hashable_keys, lookup_join
 
-_WORDS = [f"word_{position}" for position in range(8)]
-_VALUES_PER_BLOCK = 32
+_KEYS_PER_BLOCK = 32
+# Each word's bit is chosen by six bits of its own from the key's second hash.
+_BITS = {f"word_{word}": f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))" for word in range(8)}
+_ALL_BITS_SET = " and ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())
 
+# A filter is broadcast only up to this many blocks, about 100 MB, whatever the true number of keys.
+MAX_BROADCAST_BLOCKS = 2**20
+# A table under this size, or under this multiple of the batch, is shuffled sooner than a filter is built.
+MIN_NARROWED_BYTES = 32 * 2**20
+_MIN_NARROWED_RATIO = 4
+# About what a compressed claim takes. A wrong guess makes a filter larger or less sharp, never wrong.
+_BYTES_PER_ROW = 24
 
-def _block(value: str, block_count: Column) -> Column:
-    return F.pmod(F.xxhash64(value), block_count)
 
+def blocks_for(expected_keys: int) -> int:
+    """The number of blocks that a filter needs for so many keys."""
+    return max(1, math.ceil(expected_keys / _KEYS_PER_BLOCK))
 
-def _bit(value: str, word: str) -> Column:
-    position = F.pmod(F.xxhash64(F.lit(word), value), F.lit(64)).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
 
+def _placed(rows: DataFrame, keys: Sequence[str], block_count: Column) -> DataFrame:
+    fingerprint = F.xxhash64(*keys)
+    return rows.withColumns({"block": F.pmod(fingerprint, block_count), "_bits": F.xxhash64(fingerprint)})
 
-def build_filter(rows: DataFrame, value: str, expected_values: int) -> DataFrame:
-    """The filter of a column: one row per block that holds a value."""
-    block_count = F.lit(max(1, math.ceil(expected_values / _VALUES_PER_BLOCK))).cast("bigint")
+
+def build_filter(rows: DataFrame, keys: Sequence[str], block_count: int) -> DataFrame:
+    """The filter of the rows' keys: one row per block that holds a key."""
     return (
-        rows.groupBy(_block(value, block_count).alias("block"))
-        .agg(*(F.bit_or(_bit(value, word)).alias(word) for word in _WORDS))
-        .withColumn("block_count", block_count)
+        _placed(rows.select(*keys), keys, F.lit(block_count))
+        .groupBy("block")
+        .agg(*(F.expr(f"bit_or({bit}) as {word}") for word, bit in _BITS.items()))
+        .withColumn("block_count", F.lit(block_count).cast("bigint"))
     )
 
 
-def probe_filter(rows: DataFrame, value: str, blocks: DataFrame, answer: str) -> DataFrame:
-    """Add the column `answer`, which is false only if the value is certainly not in the filter."""
-    placed = rows.withColumn("block", _block(value, blocks.select("block_count").limit(1).scalar()))
-    all_set = all_of(F.col(word).bitwiseAND(_bit(value, word)) != 0 for word in _WORDS)
-    return lookup_join(placed, blocks, ["block"]).select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(answer))
+def probe_filter(rows: DataFrame, keys: Sequence[str], blocks: DataFrame, answer: str) -> DataFrame:
+    """Add the column `answer`, which is false only if the row's key is certainly not in the stored filter."""
+    placed = _placed(rows, keys, blocks.select("block_count").limit(1).scalar())
+    maybe = F.coalesce(F.expr(_ALL_BITS_SET), F.lit(False))
+    return lookup_join(placed, blocks, ["block"]).select(*rows.columns, maybe.alias(answer))
+
+
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of `table` that a join with `batch` needs: at least all rows whose key is in the batch.
+
+    A day's load is tiny beside the stored tables, yet too large to broadcast, and an outer or anti join with it
+    would shuffle them whole. So they are passed through a broadcast filter of its keys while they are scanned.
+    Where that would not pay, or the filter would be too large, the table is returned as it is.
+    """
+    batch_bytes = _estimated_bytes(batch)
+    block_count = blocks_for(batch_bytes // _BYTES_PER_ROW)
+    keys = hashable_keys(table, batch, keys)
+    pays = _estimated_bytes(table) >= max(MIN_NARROWED_BYTES, _MIN_NARROWED_RATIO * batch_bytes)
+    if not keys or not pays or block_count > MAX_BROADCAST_BLOCKS:
+        return table
+    blocks = F.broadcast(build_filter(batch, keys, block_count).withColumnRenamed("block", "filled_block"))
+    in_filter = F.expr(f"block = filled_block and {_ALL_BITS_SET}")
+    return _placed(table, keys, F.lit(block_count)).join(blocks, in_filter, "semi").select(table.columns)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files for a scan, and a high guess after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.operators.joins import lookup_join
+from claimstrata.sources.parquet import write_counted
 from claimstrata.sources.scratch import materialize, scratch_path
-from claimstrata.sources.tables import write_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -9,23 +9,24 @@ from claimstrata.functions import dates
 from claimstrata.functions.claims import SILVER_SOURCE_SYSTEM, claim_number, direction, type_label
 from claimstrata.functions.numbers import money
 from claimstrata.operators.contracts import with_contract_rows
+from claimstrata.operators.grouping import least_per_key
 from claimstrata.operators.joins import lookup_join, repeat_rows
 from claimstrata.operators.merge import MergeKey
-from claimstrata.operators.versions import least_per_key
 from claimstrata.sources.declarations import SILVER
 
 # Two transactions are the same if their claim numbers are equal and their contracts are equal or both unknown.
 SILVER_KEY = MergeKey(("source_system_id", "contract_source_system_id"), null_safe=("contract_source_system_id",))
 
 
+def with_claim_number(claims: DataFrame) -> DataFrame:
+    """Add `source_system_id`, the number under which silver keeps the claim."""
+    return claims.withColumn("source_system_id", claim_number(F.col("claim_id")))
+
+
 def with_silver_key(matched_claims: DataFrame) -> DataFrame:
     """Add the silver key to claims that have their `contract_rows`. Its contract id is null if none matched."""
-    return matched_claims.withColumns(
-        {
-            "source_system_id": claim_number(F.col("claim_id")),
-            "contract_source_system_id": F.when(F.col("contract_rows").isNotNull(), F.col("contract_id")),
-        }
-    )
+    matched_id = F.when(F.isnotnull("contract_rows"), F.col("contract_id"))
+    return with_claim_number(matched_claims).withColumn("contract_source_system_id", matched_id)
 
 
 def with_digest(claims: DataFrame, digests: DataFrame) -> DataFrame:
@@ -33,17 +34,18 @@ def with_digest(claims: DataFrame, digests: DataFrame) -> DataFrame:
     return lookup_join(claims, digests.select("claim_id", F.col("digest").alias("nse_id")), ["claim_id"])
 
 
-def _silver_columns(loaded_at: Column) -> list[Column]:
-    derived = {
-        "contract_source_system": F.lit(SILVER_SOURCE_SYSTEM),
+def _from_the_claim() -> dict[str, Column]:
+    return {
         "transaction_type": type_label(F.col("claim_type")),
         "transaction_direction": direction(F.col("claim_id")),
         "conformed_value": F.col("amount").cast("double"),
         "business_date": dates.source_date_as_iso(F.col("date_of_loss")),
         "creation_date": dates.source_time_as_iso(F.col("creation_date")),
-        "system_timestamp": loaded_at,
     }
-    return [derived[name].alias(name) if name in derived else F.col(name) for name in SILVER.names]
+
+
+def _from_the_load(loaded_at: Column) -> dict[str, Column]:
+    return {"contract_source_system": F.lit(SILVER_SOURCE_SYSTEM), "system_timestamp": loaded_at}
 
 
 def conform(claims: DataFrame, contracts: DataFrame, digests: DataFrame, loaded_at: Column) -> DataFrame:
@@ -53,30 +55,25 @@ def conform(claims: DataFrame, contracts: DataFrame, digests: DataFrame, loaded_
     contract. Contracts are counted before the join and the claim is repeated after it, so copies of a
     contract are never shuffled.
     """
-    return conform_matched(with_contract_rows(claims, contracts), digests, loaded_at)
+    return conform_keyed(with_silver_key(with_contract_rows(claims, contracts)), digests, loaded_at)
 
 
-def conform_matched(matched_claims: DataFrame, digests: DataFrame, loaded_at: Column) -> DataFrame:
-    """`conform` for claims that have their `contract_rows` already."""
-    enriched = with_digest(with_silver_key(matched_claims), digests)
-    return repeat_rows(enriched, F.coalesce("contract_rows", F.lit(1))).select(_silver_columns(loaded_at))
+def conform_keyed(keyed_claims: DataFrame, digests: DataFrame, loaded_at: Column) -> DataFrame:
+    """`conform` for claims that have their `contract_rows` and their silver key already."""
+    repeated = repeat_rows(with_digest(keyed_claims, digests), F.coalesce("contract_rows", F.lit(1)))
+    return repeated.withColumns(_from_the_claim() | _from_the_load(loaded_at)).select(SILVER.names)
 
 
-def conform_one_per_key(
-    claims: DataFrame, contracts: DataFrame, digests: DataFrame, loaded_at: Column, *, latest: bool
-) -> DataFrame:
+def conform_one_per_key(keyed_claims: DataFrame, digests: DataFrame, loaded_at: Column, *, latest: bool) -> DataFrame:
     """One transaction per silver key, from the key's earliest or `latest` delivery.
 
     Ties go to the least transaction by its columns, left to right, nulls last. Claims without an id have
     no key and are left out.
     """
-    matched = with_contract_rows(claims.where(F.col("claim_id").isNotNull()), contracts)
-    delivery_order = F.unix_date("delivered_on") * (-1 if latest else 1)
-    candidates = with_digest(with_silver_key(matched), digests).select(
-        delivery_order.alias("delivery_order"), *_silver_columns(loaded_at)
-    )
-    order = [name for name in candidates.columns if name not in SILVER_KEY.columns]
-    return least_per_key(candidates, SILVER_KEY.columns, order).select(SILVER.names)
+    order = {"delivery_order": F.unix_date("delivered_on") * (-1 if latest else 1)} | _from_the_claim()
+    candidates = with_digest(keyed_claims.where(F.isnotnull("claim_id")), digests).withColumns(order)
+    chosen = least_per_key(candidates, SILVER_KEY.columns, [*order, "nse_id"])
+    return chosen.withColumns(_from_the_load(loaded_at)).select(SILVER.names)
 
 
 def with_declared_types(silver: DataFrame) -> DataFrame:

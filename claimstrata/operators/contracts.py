@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstrata.functions.columns import complete
+from claimstrata.functions.columns import complete, evaluated_once
 from claimstrata.functions.dates import source_date
+from claimstrata.operators.grouping import greatest_per_key
 from claimstrata.operators.joins import as_of_join, lookup_join
-from claimstrata.operators.versions import greatest_per_key
 from claimstrata.sources.declarations import CONTRACT
 
 # The columns by which a claim names its contract.
@@ -24,8 +24,12 @@ def keyed_like_claims(contracts: DataFrame) -> DataFrame:
 
 def with_insured_period(contracts: DataFrame) -> DataFrame:
     """The contract rows with a valid period, keyed like claims, with its `first_day` and `last_day`, both insured."""
-    period = {"first_day": source_date(F.col("insured_period_from")), "last_day": source_date(F.col("insured_period_to"))}
-    return keyed_like_claims(contracts).withColumns(period).where(F.col("first_day") <= F.col("last_day"))
+    return (
+        keyed_like_claims(contracts)
+        .withColumn("first_day", evaluated_once(source_date(F.col("insured_period_from"))))
+        .withColumn("last_day", evaluated_once(source_date(F.col("insured_period_to"))))
+        .where(F.col("first_day") <= F.col("last_day"))
+    )
 
 
 def with_contract_rows(claims: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -57,34 +61,3 @@ def terms_per_delivery(contracts: DataFrame) -> DataFrame:
     """The terms of each complete key in each delivery that has it. Of several rows the greatest counts."""
     keyed = contracts.where(complete(CONTRACT.primary_key))
     return greatest_per_key(keyed, [*CONTRACT.primary_key, "delivered_on"], CONTRACT_TERMS)
-
-
-def uncovered_days(losses: DataFrame, periods: DataFrame) -> DataFrame:
-    """The distinct (contract key, `date_of_loss`) that lie in none of the contract's periods, and how far out.
-
-    Losses are not paired with periods. Both are reduced to one row per contract and day and swept in date
-    order, so a contract's window is bounded by the calendar, whatever its number of claims or amendments.
-    """
-    day = F.col("date_of_loss")
-    starts = periods.select(*CONTRACT_KEY, F.col("first_day").alias("date_of_loss"), "last_day")
-    calendar = (
-        losses.select(*CONTRACT_KEY, day, F.lit(True).alias("has_loss"))
-        .unionByName(starts, allowMissingColumns=True)
-        .groupBy(*CONTRACT_KEY, day)
-        .agg(F.max("has_loss").alias("has_loss"), F.max("last_day").alias("last_day"))
-    )
-    contract = Window.partitionBy(CONTRACT_KEY)
-    period_start = F.when(F.col("last_day").isNotNull(), day)
-    swept = calendar.withColumns(
-        {
-            "days_after": F.datediff(day, F.max("last_day").over(contract.orderBy(day))),
-            "days_before": F.datediff(F.min(period_start).over(contract.orderBy(day.desc())), day),
-        }
-    )
-    after, before = F.col("days_after"), F.col("days_before")
-    return swept.select(
-        *CONTRACT_KEY,
-        day,
-        F.when(after.isNull(), "before").when(before.isNull(), "after").otherwise("between").alias("placement"),
-        F.when(F.col("has_loss"), F.least(after, before)).alias("days_outside"),
-    ).where(F.col("days_outside") > 0)

@@ -11,8 +11,8 @@ from claimstrata.functions.columns import evaluated_once
 from claimstrata.functions.dates import iso_instant
 from claimstrata.functions.json_objects import json_object, json_text
 from claimstrata.functions.md4 import md4
+from claimstrata.operators.grouping import least_per_key
 from claimstrata.operators.joins import lookup_join
-from claimstrata.operators.versions import least_per_key
 
 ALGORITHMS: dict[str, Callable[[Column], Column]] = {
     "MD4": md4,
@@ -23,7 +23,14 @@ ALGORITHMS: dict[str, Callable[[Column], Column]] = {
 
 # The members of the digest service's JSON answer, and the column that each fills.
 RESPONSE_MEMBERS = {"Digest": "digest", "DigestEnc": "digest_enc", "Type": "digest_type", "Key": "digest_key"}
-_HTTP_OK = 200
+# What can be wrong with a call, in the order in which it is checked.
+FAULTS = {
+    "no_answer": "http_status is null",
+    "http_error": "http_status != 200",
+    "bad_body": "answer is null",
+    "no_digest": "digest is null",
+    "bad_time": "stored_timestamp is null",
+}
 
 
 def digestible_ids(claims: DataFrame) -> DataFrame:
@@ -52,20 +59,16 @@ def digest_rows(ids: DataFrame, at: Column, algorithm: str = "MD4") -> DataFrame
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each call to the digest service with its answer typed and its first `fault`, which is null if usable."""
-    answer, status = F.col("answer"), F.col("http_status")
-    fault = (
-        F.when(status.isNull(), "no_answer")
-        .when(status != _HTTP_OK, "http_error")
-        .when(answer.isNull(), "bad_body")
-        .when(F.col("digest").isNull(), "no_digest")
-        .when(F.col("stored_timestamp").isNull(), "bad_time")
-    )
-    typed = {column: json_text(answer[member]) for member, column in RESPONSE_MEMBERS.items()}
+    fault = F.coalesce(*(F.when(F.expr(applies), name) for name, applies in FAULTS.items()))
+    typed = {column: json_text(F.col("answer")[member]) for member, column in RESPONSE_MEMBERS.items()}
     typed["stored_timestamp"] = iso_instant(F.col("stored_timestamp"))
+    fields = F.struct(*(value.alias(name) for name, value in typed.items()))
     return (
         responses.withColumn("answer", evaluated_once(json_object(F.col("response_body"), RESPONSE_MEMBERS)))
-        .withColumns(typed)
-        .select("request_id", "claim_id", "http_status", *typed, fault.alias("fault"))
+        .withColumn("fields", evaluated_once(fields))
+        .select("request_id", "claim_id", "attempt", "http_status", "answer", "fields.*")
+        .withColumn("fault", fault)
+        .drop("answer")
     )
 
 

@@ -7,11 +7,17 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstrata.functions.columns import all_of, complete
+from claimstrata.functions.columns import all_of
 
 _COPIES_PER_CHUNK = 4096
 
 
+def hashable_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys that have one type on both sides. Only for these do equal values have equal hashes."""
+    types, other_types = ({name.lower(): kind for name, kind in side.dtypes} for side in (rows, others))
+    return [key for key in keys if types[key.lower()] == other_types[key.lower()]]
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -27,15 +33,22 @@ def lookup_join(
 
     No side is forced into a broadcast: Spark broadcasts the lookup only while its size is under the
     session's threshold. Beyond that both sides are shuffled and adaptive execution splits a hot key's
-    partition over many tasks. It does so only if both sides come straight out of a shuffle, which an
-    aggregated lookup normally does not, being partitioned by its key already. Null-safe comparison is
-    planned on derived keys and so gives the lookup a shuffle of its own; that is why it is used for all
-    keys, with null keys removed from the lookup where they must not match.
+    partition over many tasks.
+
+    The join compares a hash of the keys before the keys themselves, for two reasons. Spark splits a partition
+    only if both sides come straight out of a shuffle, and the extra key gives an aggregated lookup a shuffle of
+    its own. And Spark sorts by the first eight bytes of the first key, in which ids and system names hardly
+    differ but hashes do. Two such joins on the same keys would share one partitioning, which then cannot be
+    split, so combine their lookups first.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup.where(complete(key for key in keys if key not in null_safe)).withColumnsRenamed(renamed)
-    matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return rows.join(lookup, matches if condition is None else matches & condition, how).drop(*renamed.values())
+    hashed = hashable_keys(rows, lookup, keys)
+    matches = [F.hash(*hashed) == F.hash(*map(renamed.get, hashed))] if hashed else []
+    for key, other in renamed.items():
+        matches.append(F.col(key).eqNullSafe(F.col(other)) if key in null_safe else F.col(key) == F.col(other))
+    if condition is not None:
+        matches.append(condition)
+    return rows.join(lookup.withColumnsRenamed(renamed), all_of(matches), how).drop(*renamed.values())
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, valid_from: str) -> DataFrame:

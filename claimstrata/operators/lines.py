@@ -1,7 +1,8 @@
-"""From the raw lines of CSV files (`file_name`, `line_no`, `line_text`) to typed rows and rejects.
+"""From the raw lines of CSV files to typed rows and rejects.
 
-Line 1 of a file is its header. A data line is well-formed if it has exactly the declared number of fields
-and sound quoting. Fields go by position and nothing is trimmed.
+The functions take data lines: a column `line_text`, without the headers. Further columns, such as `file_name`,
+are passed on. A line is well-formed if it has exactly the declared number of fields and sound quoting. Fields
+go by position and nothing is trimmed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from claimstrata.functions.columns import evaluated_once
 from claimstrata.functions.csv_fields import field_text, split_line
 from claimstrata.sources.declarations import DeclaredColumn, DeclaredTable
 
-LINE_COLUMNS = ["file_name", "line_no", "line_text"]
+VERDICT_COLUMNS = ["reason", "missing_columns", "unreadable_columns"]
 
 _INTEGER_TYPES = {"tinyint", "byte", "smallint", "short", "int", "integer", "bigint", "long"}
 _DATE_READERS = {
@@ -41,64 +42,52 @@ def typed_values(table: DeclaredTable) -> list[Column]:
 
 
 def landed_values(table: DeclaredTable) -> list[Column]:
-    """Like `typed_values`, but dates and times stay the source's text, which is how bronze keeps them."""
-    return [
-        F.col(column.name) if column.type in _DATE_READERS else _typed(column).alias(column.name)
-        for column in table.columns
-    ]
+    """Like `typed_values`, but in the stored types: dates and times stay the source's text."""
+    return typed_values(table.as_stored)
 
 
-def split_data_lines(lines: DataFrame, table: DeclaredTable) -> DataFrame:
-    """The data lines with the flag `well_formed` and one text column for each declared column."""
+def without_headers(numbered_lines: DataFrame) -> DataFrame:
+    """The data lines among lines that have a `line_no`."""
+    return numbered_lines.where(F.col("line_no") > 1)
+
+
+def split_lines(lines: DataFrame, table: DeclaredTable) -> DataFrame:
+    """Add the flag `well_formed` and one text column for each declared column."""
     fields = F.col("fields")
-    return (
-        lines.where(F.col("line_no") > 1)
-        .select(*LINE_COLUMNS, evaluated_once(split_line(F.col("line_text"))).alias("fields"))
-        .select(
-            *LINE_COLUMNS,
-            F.array_size(fields).eqNullSafe(len(table.columns)).alias("well_formed"),
-            *(field_text(F.get(fields, position)).alias(name) for position, name in enumerate(table.names)),
-        )
+    return lines.withColumn("fields", evaluated_once(split_line(F.col("line_text")))).select(
+        *lines.columns,
+        F.array_size(fields).eqNullSafe(len(table.columns)).alias("well_formed"),
+        *(field_text(F.get(fields, position)).alias(name) for position, name in enumerate(table.names)),
     )
 
 
 def typed_rows(lines: DataFrame, table: DeclaredTable) -> DataFrame:
-    """One row per well-formed line: its `file_name` and its values, null where empty or unreadable."""
-    return split_data_lines(lines, table).where("well_formed").select("file_name", *typed_values(table))
-
-
-def landed_rows(lines: DataFrame, table: DeclaredTable) -> DataFrame:
-    """One row per well-formed line, in the form of a bronze table."""
-    return split_data_lines(lines, table).where("well_formed").select(landed_values(table))
+    """One row per well-formed line, with its values in place of its text; null where empty or unreadable."""
+    passed_on = [name for name in lines.columns if name != "line_text"]
+    return split_lines(lines, table).where("well_formed").select(*passed_on, *typed_values(table))
 
 
 def malformed_lines(lines: DataFrame, table: DeclaredTable) -> DataFrame:
-    """The data lines that give no row, unchanged and with their position."""
-    return split_data_lines(lines, table).where(~F.col("well_formed")).select(LINE_COLUMNS)
+    """The lines that give no row, unchanged."""
+    return split_lines(lines, table).where("not well_formed").select(lines.columns)
 
 
 def validate_lines(lines: DataFrame, table: DeclaredTable) -> DataFrame:
-    """Every data line with its typed values and a verdict.
+    """Every line with a verdict and its typed values.
 
     `reason` is null for a line that meets the declaration, `malformed`, or `bad_fields`. For a well-formed
     line, `missing_columns` names the required fields that are empty and `unreadable_columns` the filled
     ones that are not of their type, both joined by commas.
     """
-    well_formed = F.col("well_formed")
-    missing = [F.when(F.col(name).isNull(), name) for name in table.required]
-    unreadable = [
-        F.when(F.col(column.name).isNotNull() & _typed(column).isNull(), column.name) for column in table.columns
-    ]
-    has_bad_fields = F.concat("missing_columns", "unreadable_columns") != ""
+    well_formed, typed = F.col("well_formed"), F.col("typed")
+    missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in table.required))
+    unreadable = F.concat_ws(",", *(F.when(F.isnotnull(name) & typed[name].isNull(), name) for name in table.names))
+    faults = F.when(well_formed, F.struct(missing.alias("missing_columns"), unreadable.alias("unreadable_columns")))
+    has_bad_fields = F.concat("faults.missing_columns", "faults.unreadable_columns") != ""
+    reason = F.when(~well_formed, "malformed").when(has_bad_fields, "bad_fields")
     return (
-        split_data_lines(lines, table)
-        .withColumn("missing_columns", F.when(well_formed, F.concat_ws(",", *missing)))
-        .withColumn("unreadable_columns", F.when(well_formed, F.concat_ws(",", *unreadable)))
-        .select(
-            *LINE_COLUMNS,
-            F.when(~well_formed, "malformed").when(has_bad_fields, "bad_fields").alias("reason"),
-            "missing_columns",
-            "unreadable_columns",
-            *typed_values(table),
-        )
+        split_lines(lines, table)
+        .withColumn("typed", evaluated_once(F.struct(*typed_values(table))))
+        .withColumn("faults", evaluated_once(faults))
+        .select(*lines.columns, reason.alias("reason"), "faults.*", "typed.*")
     )

@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimstrata.operators.bloom import narrowed
 from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.stored import Load, StoredTable
 
@@ -36,18 +37,26 @@ def insert_new(table: StoredTable, rows: DataFrame, key: MergeKey, load: Load |
 
     Stored rows never change, and rows that share a new key are all added. Only the stored key columns are read.
     """
-    return table.append(key.unmatched(rows, table.read()) if table.exists else rows, load)
+    if table.exists:
+        rows = key.unmatched(rows, narrowed(table.read(), rows, key.columns))
+    return table.append(rows, load)
 
 
-def upsert(table: StoredTable, rows: DataFrame, key: MergeKey) -> int:
-    """Add the rows in place of all stored rows with the same keys, and return their number.
+def upsert(table: StoredTable, rows: DataFrame, key: MergeKey, load: Load | None = None) -> int:
+    """Add the rows, one per key, in place of all stored rows with the same keys, and return their number.
 
     Only the files that hold such a key are rewritten.
     """
+    if not table.exists or table.has(load):
+        return table.append(rows, load)
     new = table.stage(rows)
-    outdated = _files_with(table, lambda stored: key.matched(stored, new.rows)) if table.exists else []
-    survivors = [table.stage(key.unmatched(table.read_files(outdated), new.rows))] if outdated else []
-    table.commit([new, *survivors], replacing=outdated)
+
+    def compared(stored: DataFrame, how: str) -> DataFrame:
+        return lookup_join(stored, new.rows.select(*key.columns), key.columns, how, key.null_safe)
+
+    outdated = _files_with(table, lambda stored: compared(narrowed(stored, new.rows, key.columns), "semi"))
+    survivors = [table.stage(compared(table.read_files(outdated), "anti"))] if outdated else []
+    table.commit([new, *survivors], replacing=outdated, load=load)
     return new.row_count
 
 

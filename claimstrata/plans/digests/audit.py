@@ -6,27 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.operators.joins import lookup_join
+from claimstrata.sources.scratch import materialize
 from claimstrata.sources.tables import read_tables
 
 
-def digest_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def digest_findings(digests: DataFrame, claims: DataFrame) -> DataFrame:
     """One row per stored digest and finding: malformed, shared, oddly labelled, badly timed or without a claim.
 
-    Stored digests are opaque and are not recomputed.
+    Stored digests are opaque and are not recomputed. The shared ones are stored first: they are usually few, and
+    knowing so lets Spark broadcast them instead of shuffling the table once more.
     """
-    digests, claims = read_tables(spark, data_dir, "bronze_nse_id", "bronze_claim")
     shared = digests.where(F.col("digest") != "").groupBy("digest").agg(F.count("*").alias("ids")).where("ids > 1")
     claimed = claims.select("claim_id").distinct().withColumn("has_claim", F.lit(True))
     findings = {
         "malformed_digest": ~F.col("digest").rlike(r"\A[0-9a-f]{32}\z"),
-        "shared_digest": F.col("ids").isNotNull(),
+        "shared_digest": F.isnotnull("ids"),
         "unexpected_labels": ~(F.col("digest_enc").eqNullSafe("hex") & F.col("digest_type").eqNullSafe("MD4")),
         "processed_before_stored": F.col("processed_date") < F.col("stored_timestamp"),
-        "no_claim": F.col("has_claim").isNull(),
+        "no_claim": F.isnull("has_claim"),
     }
     finding = F.explode(F.array(*(F.when(applies, name) for name, applies in findings.items())))
     return (
-        lookup_join(digests.join(claimed, "claim_id", "left"), shared, ["digest"])
+        lookup_join(digests.join(claimed, "claim_id", "left"), materialize(shared, "shared-digests"), ["digest"])
         .select("claim_id", finding.alias("finding"), "digest")
-        .where(F.col("finding").isNotNull())
+        .where(F.isnotnull("finding"))
     )
+
+
+def digest_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with the rows of the digest table."""
+    return digest_findings(*read_tables(spark, data_dir, "bronze_nse_id", "bronze_claim"))

@@ -4,77 +4,108 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import sum_if
 from claimstrata.functions.dates import as_utc
-from claimstrata.operators.digests import ALGORITHMS, digest_rows, digestible_ids, with_stored_flag
+from claimstrata.jobs.digests import load_digests
+from claimstrata.operators.digests import ALGORITHMS, digest_rows, digestible_ids
 from claimstrata.plans.clock import RUN_TIME
 from claimstrata.sources.declarations import DIGEST
+from claimstrata.sources.scratch import scratch_path
 from claimstrata.sources.stored import StoredTable
 from claimstrata.sources.tables import read_table, read_tables, table_path
 
 
-def claim_ids_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct claim ids that a digest load works on."""
-    return digestible_ids(read_table(spark, data_dir, "bronze_claim"))
-
-
-def claim_id_digests(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """A freshly computed MD4 row for every claim id, whatever the digest table holds."""
-    return digest_rows(claim_ids_distinct(spark, data_dir), F.lit(as_utc(run_time)))
-
-
-def unprocessed_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claim ids without a digest, with their first delivery and row count.
-
-    A missing digest table counts as empty; an unreadable one is an error.
-    """
-    digests = StoredTable(spark, table_path(data_dir, "bronze_nse_id")).read_or_empty(DIGEST.schema)
+def pending_ids(claims: DataFrame, digests: DataFrame) -> DataFrame:
+    """The claim ids that the digest table lacks, each with its first delivery and its number of rows."""
     return (
-        read_table(spark, data_dir, "bronze_claim")
-        .where(F.col("claim_id").isNotNull())
+        claims.where(F.isnotnull("claim_id"))
         .groupBy("claim_id")
         .agg(F.min("delivered_on").alias("first_delivered_on"), F.count("*").alias("claim_rows"))
         .join(digests, "claim_id", "anti")
     )
 
 
-def digest_backlog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim rows and distinct, processed and pending ids per delivery, and overall under a null delivery."""
-    claims, digests = read_tables(spark, data_dir, "bronze_claim", "bronze_nse_id")
-    ids = claims.groupingSets([["claim_id", "delivered_on"], ["claim_id"]], "claim_id", "delivered_on").agg(
-        F.count("*").alias("rows")
+def backlog_counts(claims: DataFrame, digests: DataFrame) -> DataFrame:
+    """Claim rows and distinct, processed and pending ids per delivery, and overall under a null delivery.
+
+    The overall line counts each id in its first delivery only. An id is reduced to one row per delivery before
+    the window and the join, which then share one shuffle.
+    """
+    kinds = (
+        claims.groupBy("claim_id", "delivered_on")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("is_first", F.row_number().over(Window.partitionBy("claim_id").orderBy("delivered_on")) == 1)
+        .join(digests.select("claim_id", F.lit(True).alias("is_stored")), "claim_id", "left")
+        .groupBy("delivered_on", F.isnotnull("claim_id").alias("has_id"), "is_first", "is_stored")
+        .agg(F.sum("rows").alias("rows"), F.count("claim_id").alias("ids"))
+        .withColumn("delivered_on", F.explode(F.array("delivered_on", F.lit(None))))
     )
     # A row that counts for nothing, so that even an empty table has its overall line.
-    nothing = spark.range(1).select(F.lit(0).alias("rows"))
-    rows, has_id, is_stored = F.col("rows"), F.col("claim_id").isNotNull(), F.col("is_stored")
+    nothing = claims.sparkSession.sql("select 0 as rows")
+    rows, ids = F.col("rows"), F.when(F.isnotnull("delivered_on") | F.col("is_first"), F.col("ids"))
     return (
-        with_stored_flag(ids, digests)
-        .unionByName(nothing, allowMissingColumns=True)
+        kinds.unionByName(nothing, allowMissingColumns=True)
         .groupBy("delivered_on")
         .agg(
             F.sum(rows).alias("claim_rows"),
-            sum_if(~has_id, rows).alias("null_id_rows"),
-            F.count_if(has_id).alias("distinct_ids"),
-            F.count_if(is_stored).alias("processed_ids"),
-            F.count_if(has_id & ~is_stored).alias("pending_ids"),
+            sum_if(~F.col("has_id"), rows).alias("null_id_rows"),
+            sum_if(F.col("has_id"), ids).alias("distinct_ids"),
+            sum_if(F.col("is_stored"), ids).alias("processed_ids"),
+            sum_if(F.isnull("is_stored"), ids).alias("pending_ids"),
         )
     )
 
 
-def digest_rekey_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every known claim id with its stored digest and its MD5, SHA-1 and SHA-256, for a change of algorithm."""
-    claims, digests = read_tables(spark, data_dir, "bronze_claim", "bronze_nse_id")
+def rekeyed_ids(claims: DataFrame, digests: DataFrame) -> DataFrame:
+    """Every claim id of either table with its stored digest, if any, and its MD5, SHA-1 and SHA-256."""
 
     def digest(algorithm: str) -> Column:
         return ALGORITHMS[algorithm](F.col("claim_id")).alias(f"{algorithm.lower()}_digest")
 
     return (
         claims.select("claim_id")
-        .where(F.col("claim_id").isNotNull())
+        .where(F.isnotnull("claim_id"))
         .distinct()
         .join(digests, "claim_id", "full")
         .select("claim_id", F.col("digest").alias("stored_digest"), digest("MD5"), digest("SHA1"), digest("SHA256"))
     )
+
+
+def claim_ids_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct claim ids that a digest load works on."""
+    return digestible_ids(read_table(spark, data_dir, "bronze_claim"))
+
+
+def claim_id_digests(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, algorithm: str = "MD4"
+) -> DataFrame:
+    """A freshly computed digest row for every claim id, whatever the digest table holds."""
+    return digest_rows(claim_ids_distinct(spark, data_dir), F.lit(as_utc(run_time)), algorithm)
+
+
+def digest_table_rebuild(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME, algorithm: str = "MD4"
+) -> DataFrame:
+    """A new digest table, created at `output` from the claims alone, to replace a damaged or outdated one."""
+    table = StoredTable(spark, output or scratch_path(spark, "digests"))
+    load_digests(read_table(spark, data_dir, "bronze_claim"), table, F.lit(as_utc(run_time)), algorithm)
+    return table.read_or_empty(DIGEST.schema)
+
+
+def unprocessed_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim ids without a digest. A missing digest table counts as empty; an unreadable one is an error."""
+    digests = StoredTable(spark, table_path(data_dir, "bronze_nse_id")).read_or_empty(DIGEST.schema)
+    return pending_ids(read_table(spark, data_dir, "bronze_claim"), digests)
+
+
+def digest_backlog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many claim ids are processed and pending, per delivery and overall."""
+    return backlog_counts(*read_tables(spark, data_dir, "bronze_claim", "bronze_nse_id"))
+
+
+def digest_rekey_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map from stored digests to those of stronger algorithms."""
+    return rekeyed_ids(*read_tables(spark, data_dir, "bronze_claim", "bronze_nse_id"))

@@ -1,14 +1,45 @@
-"""What the digest service answered, and which lookups must be tried again."""
+"""What the digest service answered, how reliable it was, and which lookups must be tried again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstrata.operators.digests import parse_responses
-from claimstrata.operators.versions import greatest_per_key
+from claimstrata.functions.dates import utc_day
+from claimstrata.operators.digests import FAULTS, parse_responses
+from claimstrata.operators.grouping import greatest_per_key
+from claimstrata.operators.joins import lookup_join
+from claimstrata.sources.parquet import write_table
 from claimstrata.sources.scratch import scratch_path
-from claimstrata.sources.tables import read_table, read_tables, write_table
+from claimstrata.sources.tables import read_table, read_tables
+
+
+def retry_list(responses: DataFrame, digests: DataFrame) -> DataFrame:
+    """The ids without a stored digest whose calls all failed, with the number of calls and the last one's cause."""
+    calls = parse_responses(responses.where(F.isnotnull("claim_id")))
+    of_last_call = ["request_id", "fault", "http_status"]
+    counts = [F.count("*").alias("calls"), F.count("fault").alias("failed_calls")]
+    failed = greatest_per_key(calls, ["claim_id"], of_last_call, *counts).where("calls = failed_calls")
+    return lookup_join(failed, digests.select("claim_id"), ["claim_id"], "anti").select(
+        "claim_id", "calls", *(F.col(name).alias(f"last_{name}") for name in of_last_call)
+    )
+
+
+def daily_service_health(responses: DataFrame) -> DataFrame:
+    """Per day (UTC) of the answer: the calls, how many were retries, how many had each fault, and the usable share.
+
+    Calls without a valid time are counted under a null day.
+    """
+    return (
+        parse_responses(responses)
+        .groupBy(utc_day(F.col("stored_timestamp")).alias("answered_on"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(F.col("attempt") > 1).alias("retries"),
+            *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
+            (F.count_if(F.isnull("fault")) / F.count("*")).alias("usable_share"),
+        )
+    )
 
 
 def json_response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,16 +48,11 @@ def json_response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digest_lookup_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The retry list: ids without a digest whose calls all failed, with the last cause. It is written to `output`."""
-    responses, digests = read_tables(spark, data_dir, "digest_responses", "bronze_nse_id")
-    calls = parse_responses(responses.where(F.col("claim_id").isNotNull()))
-    of_last_call = ["request_id", "fault", "http_status"]
-    retries = (
-        greatest_per_key(
-            calls, ["claim_id"], of_last_call, F.count("*").alias("calls"), F.count("fault").alias("failed_calls")
-        )
-        .where(F.col("calls") == F.col("failed_calls"))
-        .join(digests, "claim_id", "anti")
-        .select("claim_id", "calls", *(F.col(name).alias(f"last_{name}") for name in of_last_call))
-    )
+    """The claim ids whose lookup the next run must repeat. The list is written to `output`."""
+    retries = retry_list(*read_tables(spark, data_dir, "digest_responses", "bronze_nse_id"))
     return write_table(retries, output or scratch_path(spark, "retry-list"))
+
+
+def digest_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digest service's calls and faults per day, to tell outages from bad ids."""
+    return daily_service_health(read_table(spark, data_dir, "digest_responses"))

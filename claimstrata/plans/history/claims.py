@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import complete
 from claimstrata.functions.numbers import money_or_zero
-from claimstrata.operators.versions import greatest_per_key
+from claimstrata.operators.grouping import greatest_per_key
 from claimstrata.sources.declarations import CLAIM
 from claimstrata.sources.tables import read_table
 
 
-def claims_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_claims(claims: DataFrame) -> DataFrame:
     """The latest delivered row of each claim, with its first delivery and its number of rows.
 
     Ties go to the greatest amount, then type, then the dates as text.
     """
-    claims = read_table(spark, data_dir, "bronze_claim").where(complete(CLAIM.primary_key))
     return greatest_per_key(
-        claims,
+        claims.where(complete(CLAIM.primary_key)),
         CLAIM.primary_key,
         ["delivered_on", "amount", "claim_type", "date_of_loss", "creation_date"],
         F.min("delivered_on").alias("first_delivered_on"),
@@ -27,12 +26,13 @@ def claims_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(*CLAIM.names, "delivered_on", "first_delivered_on", "key_rows")
 
 
-def claim_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed: each claim in each delivery as new, restated or unchanged, with the movement in amount.
+def change_feed(claims: DataFrame) -> DataFrame:
+    """Each claim in each delivery as new, restated or unchanged, with the movement in amount.
 
-    A delivery's amount is the greatest of its rows, and a claim's movements add up to its last amount.
+    A delivery's amount is the greatest of its rows, and a claim's movements add up to its last amount. The window
+    holds one row per delivery; its key is reversed so that the sort starts with the most telling column.
     """
-    over_deliveries = Window.partitionBy(*CLAIM.primary_key).orderBy("delivered_on")
+    over_deliveries = Window.partitionBy(*reversed(CLAIM.primary_key)).orderBy("delivered_on")
     amount, previous = F.col("amount"), F.col("previous_amount")
     change_kind = (
         F.when(F.row_number().over(over_deliveries) == 1, "new")
@@ -40,10 +40,19 @@ def claim_movements(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("restated")
     )
     return (
-        read_table(spark, data_dir, "bronze_claim")
-        .where(complete(CLAIM.primary_key))
+        claims.where(complete(CLAIM.primary_key))
         .groupBy(*CLAIM.primary_key, "delivered_on")
         .agg(F.max("amount").alias("amount"))
         .withColumn("previous_amount", F.lag("amount").over(over_deliveries))
         .withColumns({"change_kind": change_kind, "movement": money_or_zero(amount) - money_or_zero(previous)})
     )
+
+
+def claims_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each claim."""
+    return current_claims(read_table(spark, data_dir, "bronze_claim"))
+
+
+def claim_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivery changed each claim."""
+    return change_feed(read_table(spark, data_dir, "bronze_claim"))

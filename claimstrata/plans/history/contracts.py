@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from claimstrata.operators.contracts import CONTRACT_KEY, CONTRACT_TERMS, keyed_like_claims, terms_per_delivery
 from claimstrata.operators.joins import as_of_join
 from claimstrata.sources.declarations import CONTRACT
+from claimstrata.sources.parquet import write_table
 from claimstrata.sources.scratch import scratch_path
-from claimstrata.sources.tables import read_table, read_tables, write_table
+from claimstrata.sources.tables import read_table, read_tables
 
 
-def contract_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One row per version of each contract, valid from its delivery up to that of the next. Written to `output`.
+def contract_versions(contracts: DataFrame) -> DataFrame:
+    """One row per version of each contract, valid from its delivery up to, but not on, that of the next.
 
     A version starts whenever the terms differ from those of the contract's previous delivery.
     """
     over_deliveries = Window.partitionBy(*CONTRACT.primary_key).orderBy("delivered_on")
     terms = F.struct(*CONTRACT_TERMS)
-    history = (
-        terms_per_delivery(read_table(spark, data_dir, "bronze_contract"))
+    return (
+        terms_per_delivery(contracts)
         .withColumn("changed", ~terms.eqNullSafe(F.lag(terms).over(over_deliveries)))
         .where("changed")
         .select(
@@ -31,13 +32,22 @@ def contract_version_history(spark: SparkSession, data_dir: str, output: str | N
             F.lead("delivered_on").over(over_deliveries).alias("valid_to"),
         )
     )
+
+
+def with_terms_at_delivery(claims: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Add the terms that the claim's contract was last known to have when the claim was delivered, if any."""
+    known_from = "contract_delivered_on"
+    versions = keyed_like_claims(terms_per_delivery(contracts)).withColumnRenamed("delivered_on", known_from)
+    joined = as_of_join(claims, versions, CONTRACT_KEY, "delivered_on", known_from)
+    return joined.select(*claims.columns, *CONTRACT_TERMS, known_from)
+
+
+def contract_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The versions of each contract with the dates between which they were current. Written to `output`."""
+    history = contract_versions(read_table(spark, data_dir, "bronze_contract"))
     return write_table(history, output or scratch_path(spark, "contract-history"))
 
 
 def claims_contract_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each claim row, once, with the terms that its contract was known to have when the claim was delivered."""
-    claims, contracts = read_tables(spark, data_dir, "bronze_claim", "bronze_contract")
-    versions = keyed_like_claims(terms_per_delivery(contracts)).withColumnRenamed("delivered_on", "contract_delivered_on")
-    return as_of_join(claims, versions, CONTRACT_KEY, "delivered_on", "contract_delivered_on").select(
-        *claims.columns, *CONTRACT_TERMS, "contract_delivered_on"
-    )
+    """Each claim row, once, with the contract version known at its delivery."""
+    return with_terms_at_delivery(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from claimstrata.functions.claims import COINSURANCE, REINSURANCE
-from claimstrata.functions.columns import complete
+from claimstrata.functions.columns import complete, evaluated_once
 from claimstrata.functions.dates import iso_date
 from claimstrata.functions.numbers import money_or_zero, total, total_or_zero
 from claimstrata.operators.joins import lookup_join
@@ -19,40 +19,39 @@ from claimstrata.operators.ranking import with_descending_rank
 from claimstrata.sources.scratch import materialize
 from claimstrata.sources.tables import read_table
 
-_CONTRACT = "contract_source_system_id"
+CONTRACT_ID = "contract_source_system_id"
 
 
-def _losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that have a contract, with a real date, or null, and an exact value, or 0."""
+def contract_losses(silver: DataFrame) -> DataFrame:
+    """The transactions that have a contract, with a real `business_date`, or null, and an exact `loss_value`, or 0."""
     return (
-        read_table(spark, data_dir, "silver_transaction")
-        .where(F.col(_CONTRACT).isNotNull())
-        .withColumn("business_date", iso_date(F.col("business_date")))
+        silver.where(F.isnotnull(CONTRACT_ID))
+        .withColumn("business_date", evaluated_once(iso_date(F.col("business_date"))))
         .withColumn("loss_value", money_or_zero(F.col("conformed_value")))
     )
 
 
 def _daily_sums(losses: DataFrame) -> DataFrame:
     return (
-        losses.groupBy(_CONTRACT, "business_date")
+        losses.where(F.isnotnull("business_date"))
+        .groupBy(CONTRACT_ID, "business_date")
         .agg(total(F.col("loss_value")).alias("day_value"), F.count("*").alias("day_rows"))
-        .where(F.col("business_date").isNotNull())
     )
 
 
 def _days(first: int, last: int) -> WindowSpec:
-    return Window.partitionBy(_CONTRACT).orderBy(F.unix_date("business_date")).rangeBetween(first, last)
+    return Window.partitionBy(CONTRACT_ID).orderBy(F.unix_date("business_date")).rangeBetween(first, last)
 
 
-def contract_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_contracts(silver: DataFrame) -> DataFrame:
     """Per contract: its transactions, claims, value by direction, first and last loss, and its rank by value."""
 
     def value_of(direction: str) -> Column:
         return total_or_zero(F.when(F.col("transaction_direction") == direction, F.col("loss_value")))
 
     summary = (
-        _losses(spark, data_dir)
-        .groupBy(_CONTRACT)
+        contract_losses(silver)
+        .groupBy(CONTRACT_ID)
         .agg(
             F.count("*").alias("transactions"),
             F.count_distinct("source_system_id").alias("claims"),
@@ -66,25 +65,24 @@ def contract_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_descending_rank(materialize(summary, "contract-summary"), "total_value", "loss_rank")
 
 
-def largest_claims_per_contract(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """The large-loss list: each contract's largest claims, a claim counting with the greatest of its values."""
+def large_losses(silver: DataFrame, places: int) -> DataFrame:
+    """Each contract's largest claims, a claim counting with the greatest of its finite, positive values."""
     value = F.col("conformed_value")
-    largest_first = Window.partitionBy(_CONTRACT).orderBy(F.desc("claim_value"), "source_system_id")
+    largest_first = Window.partitionBy(CONTRACT_ID).orderBy(F.desc("claim_value"), "source_system_id")
     return (
-        read_table(spark, data_dir, "silver_transaction")
-        .where(complete([_CONTRACT, "source_system_id"]) & (value > 0) & (value < float("inf")))
-        .groupBy(_CONTRACT, "source_system_id")
+        silver.where(complete([CONTRACT_ID, "source_system_id"]) & (value > 0) & (value < float("inf")))
+        .groupBy(CONTRACT_ID, "source_system_id")
         .agg(F.max(value).alias("claim_value"))
-        .select(_CONTRACT, F.row_number().over(largest_first).alias("place"), "source_system_id", "claim_value")
+        .select(CONTRACT_ID, F.row_number().over(largest_first).alias("place"), "source_system_id", "claim_value")
         .where(F.col("place") <= places)
     )
 
 
-def contract_running_loss(spark: SparkSession, data_dir: str, trailing_days: int = 365) -> DataFrame:
-    """Each dated transaction with its contract's loss up to that day and over the trailing year."""
-    losses = _losses(spark, data_dir).select(_CONTRACT, "source_system_id", "business_date", "loss_value")
+def running_losses(silver: DataFrame, trailing_days: int) -> DataFrame:
+    """Each dated transaction with its contract's loss up to that day and over the trailing days."""
+    losses = contract_losses(silver).select(CONTRACT_ID, "source_system_id", "business_date", "loss_value")
     running = _daily_sums(losses).select(
-        _CONTRACT,
+        CONTRACT_ID,
         "business_date",
         F.sum("day_value").over(_days(Window.unboundedPreceding, 0)).alias("loss_to_date"),
         F.sum("day_value").over(_days(Window.unboundedPreceding, -trailing_days)).alias("older_loss"),
@@ -92,17 +90,17 @@ def contract_running_loss(spark: SparkSession, data_dir: str, trailing_days: int
     # Two growing sums cost one addition per day, where a sliding frame would add up the whole year each time.
     trailing = F.coalesce(F.col("loss_to_date") - F.col("older_loss"), F.col("loss_to_date"))
     per_day = running.withColumn("trailing_year_loss", trailing).drop("older_loss")
-    return lookup_join(losses, per_day, [_CONTRACT, "business_date"], "inner")
+    return lookup_join(losses, per_day, [CONTRACT_ID, "business_date"], "inner")
 
 
-def contract_peak_three_day_loss(spark: SparkSession, data_dir: str, span_days: int = 3) -> DataFrame:
-    """Each contract's worst run of consecutive days, the usual span of one insured event. Ties go to the earliest."""
+def peak_losses(silver: DataFrame, span_days: int) -> DataFrame:
+    """Each contract's run of consecutive days with the greatest sum of positive values. Ties go to the earliest."""
     span = _days(0, span_days - 1)
-    worst_first = Window.partitionBy(_CONTRACT).orderBy(F.desc("span_value"), "span_start")
+    worst_first = Window.partitionBy(CONTRACT_ID).orderBy(F.desc("span_value"), "span_start")
     return (
-        _daily_sums(_losses(spark, data_dir).where(F.col("loss_value") > 0))
+        _daily_sums(contract_losses(silver).where(F.col("loss_value") > 0))
         .select(
-            _CONTRACT,
+            CONTRACT_ID,
             F.col("business_date").alias("span_start"),
             F.sum("day_value").over(span).alias("span_value"),
             F.sum("day_rows").over(span).alias("transactions"),
@@ -111,3 +109,23 @@ def contract_peak_three_day_loss(spark: SparkSession, data_dir: str, span_days:
         .where(F.col("place") == 1)
         .drop("place")
     )
+
+
+def contract_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract's losses by direction, ranked by their total."""
+    return ranked_contracts(read_table(spark, data_dir, "silver_transaction"))
+
+
+def largest_claims_per_contract(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """The large-loss list: the largest claims of every contract."""
+    return large_losses(read_table(spark, data_dir, "silver_transaction"), places)
+
+
+def contract_running_loss(spark: SparkSession, data_dir: str, trailing_days: int = 365) -> DataFrame:
+    """The loss to date and over the trailing year at every transaction, to follow the erosion of limits."""
+    return running_losses(read_table(spark, data_dir, "silver_transaction"), trailing_days)
+
+
+def contract_peak_three_day_loss(spark: SparkSession, data_dir: str, span_days: int = 3) -> DataFrame:
+    """Each contract's worst accumulation within the usual span of one insured event."""
+    return peak_losses(read_table(spark, data_dir, "silver_transaction"), span_days)

@@ -13,7 +13,7 @@ from claimstrata.functions.dates import iso_date, iso_time_day, quarter_number
 from claimstrata.functions.numbers import money, total, total_or_zero
 from claimstrata.sources.tables import read_table
 
-VALUATION_DATE = date(2024, 12, 31)
+EARLIER_VALUATION_DATE, VALUATION_DATE = date(2023, 12, 31), date(2024, 12, 31)
 # Losses reported later than this many quarters count as reported in the last.
 FINAL_DEVELOPMENT = 12
 
@@ -57,13 +57,8 @@ def triangle(silver: DataFrame, valuation_date: date, *by: str) -> DataFrame:
     )
 
 
-def loss_development_triangle(spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE) -> DataFrame:
-    """Losses by the quarter in which they occurred and the number of quarters until they were reported."""
-    return triangle(read_table(spark, data_dir, "silver_transaction"), valuation_date).drop("age")
-
-
-def chain_ladder_reserves(spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE) -> DataFrame:
-    """Each loss quarter's reported value, projected to its ultimate value by the chain-ladder method, per type.
+def chain_ladder(silver: DataFrame, valuation_date: date, horizon: int = FINAL_DEVELOPMENT) -> DataFrame:
+    """Per type and loss quarter, the reported value and its `projected_value` so many quarters later.
 
     The factor from one development to the next is the growth of all quarters old enough to have made that
     step, or 1 if they had nothing to grow from. The window holds one row per calendar quarter.
@@ -71,22 +66,54 @@ def chain_ladder_reserves(spark: SparkSession, data_dir: str, valuation_date: da
     age = F.col("age")
     cumulative = [F.col(str(development)) for development in range(FINAL_DEVELOPMENT + 1)]
     quarters = (
-        triangle(read_table(spark, data_dir, "silver_transaction"), valuation_date, "transaction_type")
+        triangle(silver, valuation_date, "transaction_type")
         .groupBy("transaction_type", "loss_quarter", "age")
         .pivot("development", list(range(FINAL_DEVELOPMENT + 1)))
         .sum("cumulative_value")
     )
 
-    def remaining_factor(step: int) -> Column:
+    def coming_factor(step: int) -> Column:
         start, end = (
             F.sum(F.when(age > step, value)).over(Window.partitionBy("transaction_type")).cast("double")
             for value in cumulative[step : step + 2]
         )
-        return F.coalesce(F.when(age <= step, F.try_divide(end, start)), F.lit(1.0))
+        return F.coalesce(F.when(age.between(step - horizon + 1, step), F.try_divide(end, start)), F.lit(1.0))
 
     return quarters.select(
         "transaction_type",
         "loss_quarter",
         F.get(F.array(*cumulative), age).alias("reported_value"),
-        math.prod(remaining_factor(step) for step in range(FINAL_DEVELOPMENT)).alias("development_factor"),
-    ).withColumn("ultimate_value", F.col("reported_value").cast("double") * F.col("development_factor"))
+        math.prod(coming_factor(step) for step in range(FINAL_DEVELOPMENT)).alias("development_factor"),
+    ).withColumn("projected_value", F.col("reported_value").cast("double") * F.col("development_factor"))
+
+
+def actual_versus_expected(silver: DataFrame, earlier: date, later: date) -> DataFrame:
+    """What the chain ladder of the `earlier` quarter end expected by the `later` one, beside what was reported."""
+    horizon = (later.year - earlier.year) * 4 + (later.month - 1) // 3 - (earlier.month - 1) // 3
+    if horizon < 1:
+        raise ValueError(f"{earlier} must lie in an earlier quarter than {later}")
+    quarter = ["transaction_type", "loss_quarter"]
+    expected = chain_ladder(silver, earlier, horizon).select(
+        *quarter, F.col("reported_value").alias("reported_then"), F.col("projected_value").alias("expected_now")
+    )
+    latest_cells = triangle(silver, later, "transaction_type").where(F.col("development") == F.col("age"))
+    actual = latest_cells.select(*quarter, F.col("cumulative_value").alias("reported_now"))
+    return expected.join(actual, quarter).withColumn("actual_to_expected", F.try_divide("reported_now", "expected_now"))
+
+
+def loss_development_triangle(spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE) -> DataFrame:
+    """Losses by the quarter in which they occurred and the number of quarters until they were reported."""
+    return triangle(read_table(spark, data_dir, "silver_transaction"), valuation_date).drop("age")
+
+
+def chain_ladder_reserves(spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE) -> DataFrame:
+    """Each loss quarter's ultimate value by the chain-ladder method, to estimate what is not yet reported."""
+    projection = chain_ladder(read_table(spark, data_dir, "silver_transaction"), valuation_date)
+    return projection.withColumnRenamed("projected_value", "ultimate_value")
+
+
+def reserve_backtest(
+    spark: SparkSession, data_dir: str, earlier: date = EARLIER_VALUATION_DATE, later: date = VALUATION_DATE
+) -> DataFrame:
+    """How well an earlier chain-ladder projection foresaw what has been reported since."""
+    return actual_versus_expected(read_table(spark, data_dir, "silver_transaction"), earlier, later)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimstrata.functions.columns import evaluated_once
 from claimstrata.functions.dates import source_date
 from claimstrata.operators.contracts import CONTRACT_KEY, current_contracts, with_insured_period
 from claimstrata.operators.joins import lookup_join
@@ -16,14 +17,11 @@ REPORT_START, REPORT_END = date(2021, 1, 1), date(2024, 12, 31)
 _DAYS_PER_YEAR = 365
 
 
-def claim_frequency_by_exposure(
-    spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END
-) -> DataFrame:
+def monthly_frequency(claims: DataFrame, contracts: DataFrame, start: date, end: date) -> DataFrame:
     """Per contract type and month: contracts in force, insured days, claims, and claims per insured year.
 
     A contract counts with its latest delivered terms, and a claim only if its loss lies in that period.
     """
-    claims, contracts = read_tables(spark, data_dir, "bronze_claim", "bronze_contract")
     first_day, last_day, month = F.col("first_day"), F.col("last_day"), F.col("month_start")
     cover = (
         with_insured_period(current_contracts(contracts))
@@ -43,7 +41,7 @@ def claim_frequency_by_exposure(
         .groupBy(cell)
         .agg(F.count("*").alias("contracts"), F.sum(days_in_month).alias("insured_days"))
     )
-    losses = claims.select(*CONTRACT_KEY, "claim_id", source_date(F.col("date_of_loss")).alias("loss_day"))
+    losses = claims.withColumn("loss_day", evaluated_once(source_date(F.col("date_of_loss"))))
     claim_counts = (
         lookup_join(losses, cover, CONTRACT_KEY, "inner", condition=F.col("loss_day").between(first_day, last_day))
         .groupBy("contract_type", F.trunc("loss_day", "month").alias("month_start"))
@@ -54,3 +52,10 @@ def claim_frequency_by_exposure(
         .withColumn("claims", F.zeroifnull("claims"))
         .withColumn("annual_frequency", F.col("claims") * _DAYS_PER_YEAR / F.col("insured_days"))
     )
+
+
+def claim_frequency_by_exposure(
+    spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END
+) -> DataFrame:
+    """The claims per insured year of each contract type, month by month."""
+    return monthly_frequency(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract"), start, end)

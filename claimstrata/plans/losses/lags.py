@@ -23,7 +23,7 @@ def _percentile(percent: int) -> Column:
     return lower + (upper - lower) * (position - F.floor(position))
 
 
-def reporting_lag_percentiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def lag_distribution(claims: DataFrame, percents: Sequence[int]) -> DataFrame:
     """The mean, maximum and exact, interpolated percentiles of the lag in days, per source system and type.
 
     Lags are whole days, so they are counted into a histogram and no group's rows are ever sorted.
@@ -32,8 +32,8 @@ def reporting_lag_percentiles(spark: SparkSession, data_dir: str, percents: Sequ
     group = ["source_system", "transaction_type"]
     lag = F.datediff(source_time_day(F.col("creation_date")), source_date(F.col("date_of_loss")))
     histogram = (
-        read_table(spark, data_dir, "bronze_claim")
-        .select("source_system", type_label(F.col("claim_type")).alias("transaction_type"), evaluated_once(lag).alias("lag"))
+        claims.withColumn("transaction_type", type_label(F.col("claim_type")))
+        .withColumn("lag", evaluated_once(lag))
         .where(F.col("lag") >= 0)
         .groupBy(*group, "lag")
         .agg(F.count("*").alias("rows"))
@@ -48,3 +48,8 @@ def reporting_lag_percentiles(spark: SparkSession, data_dir: str, percents: Sequ
             *(_percentile(percent).alias(f"p{percent}_lag") for percent in percents),
         )
     )
+
+
+def reporting_lag_percentiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """How many days claims take from loss to entry, per source system and type."""
+    return lag_distribution(read_table(spark, data_dir, "bronze_claim"), percents)

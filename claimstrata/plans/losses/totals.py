@@ -10,7 +10,7 @@ from claimstrata.functions.numbers import money, total
 from claimstrata.sources.tables import read_table
 
 
-def transaction_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def totals_cube(silver: DataFrame) -> DataFrame:
     """Transactions, contracts and value by type, direction and year of loss, with all subtotals.
 
     `rolled_up` tells a summed-over dimension from a null one: 4 for type, 2 for direction, 1 for year.
@@ -19,8 +19,7 @@ def transaction_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = ["transaction_type", "transaction_direction", "business_year"]
     value = money(F.col("conformed_value"))
     return (
-        read_table(spark, data_dir, "silver_transaction")
-        .withColumns({"business_year": F.year(iso_date(F.col("business_date"))), "value": value})
+        silver.withColumns({"business_year": F.year(iso_date(F.col("business_date"))), "value": value})
         .groupBy(*dimensions, "contract_source_system_id")
         .agg(F.count("*").alias("rows"), total(F.col("value")).alias("total"), F.max("value").alias("largest"))
         .cube(*dimensions)
@@ -33,3 +32,8 @@ def transaction_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select("rolled_up", *dimensions, "transactions", "contracts", "total_value", "largest_value")
     )
+
+
+def transaction_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of silver by type, direction and year, with every subtotal and the grand total."""
+    return totals_cube(read_table(spark, data_dir, "silver_transaction"))

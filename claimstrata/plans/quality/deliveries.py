@@ -12,16 +12,20 @@ from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.declarations import CLAIM
 from claimstrata.sources.tables import read_table
 
+_DELIVERY = ["source_system", "delivered_on"]
+# Amounts are compared in the bands that end at these values, and one band above the last.
+AMOUNT_BAND_ENDS = (0, 100, 300, 1_000, 3_000, 10_000, 30_000, 100_000, 1_000_000)
+# By the usual rule of thumb, a stability index above this marks a different population.
+_SHIFTED = 0.25
 
-def delivery_quality_report(spark: SparkSession, data_dir: str, late_after_days: int = 100) -> DataFrame:
+
+def delivery_faults(claims: DataFrame, late_after_days: int) -> DataFrame:
     """Per delivery and source system, how many claim rows have each kind of fault. A row can have several."""
     distinct_rows = (
-        read_table(spark, data_dir, "bronze_claim")
-        .groupBy("delivered_on", *CLAIM.names)
+        claims.groupBy("delivered_on", *CLAIM.names)
         .agg(F.count("*").alias("rows"))
-        .withColumns(
-            {"loss_day": source_date(F.col("date_of_loss")), "creation_day": source_time_day(F.col("creation_date"))}
-        )
+        .withColumn("loss_day", source_date(F.col("date_of_loss")))
+        .withColumn("creation_day", source_time_day(F.col("creation_date")))
     )
     rows, loss_day, creation_day = F.col("rows"), F.col("loss_day"), F.col("creation_day")
     return distinct_rows.groupBy("delivered_on", "source_system").agg(
@@ -37,19 +41,65 @@ def delivery_quality_report(spark: SparkSession, data_dir: str, late_after_days:
     )
 
 
-def audit_sample_claims(spark: SparkSession, data_dir: str, size: int = 25, seed: str = "audit-1:") -> DataFrame:
+def amount_drift(claims: DataFrame) -> DataFrame:
+    """The population stability index of each delivery's amounts against all earlier ones of the same system.
+
+    Row checks pass a delivery that comes in cents or in another currency; this does not. Half a row is added to
+    every band, so that an empty one has a finite index. A system's first delivery has no index.
+    """
+    amount, band = F.col("amount"), F.col("band")
+    histograms = (
+        claims.where(amount.isNotNull())
+        .groupBy(*_DELIVERY, sum((amount > end).cast("int") for end in AMOUNT_BAND_ENDS).alias("filled_band"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(len(AMOUNT_BAND_ENDS)))))
+        .groupBy(*_DELIVERY, band)
+        .agg(sum_if(F.col("filled_band") == band, F.col("rows")).alias("rows"))
+    )
+    before = Window.partitionBy("source_system", band).orderBy("delivered_on")
+    share, earlier_share = (
+        (F.col(name) + 0.5) / F.sum(F.col(name) + 0.5).over(Window.partitionBy(_DELIVERY))
+        for name in ("rows", "earlier_rows")
+    )
+    return (
+        histograms.withColumn("earlier_rows", F.sum("rows").over(before.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("term", (share - earlier_share) * F.ln(share / earlier_share))
+        .groupBy(_DELIVERY)
+        .agg(
+            F.sum("rows").alias("claim_rows"),
+            F.zeroifnull(F.sum("earlier_rows")).alias("earlier_rows"),
+            F.sum("term").alias("stability_index"),
+        )
+        .withColumn("shifted", F.col("stability_index") > _SHIFTED)
+    )
+
+
+def draw_sample(claims: DataFrame, size: int, seed: str) -> DataFrame:
     """A sample of `size` claim ids from each source system and delivery, weighted up to its population.
 
     The ids with the least SHA-256 of seed and id are drawn, so an auditor can repeat the draw with any tool.
     Spark applies the rank limit before the shuffle too: a stratum's task receives `size` ids per input task.
     """
-    stratum = ["source_system", "delivered_on"]
-    claims = read_table(spark, data_dir, "bronze_claim")
-    ids = claims.where(F.col("claim_id").isNotNull()).select(*stratum, "claim_id").distinct()
+    ids = claims.where(F.isnotnull("claim_id")).select(*_DELIVERY, "claim_id").distinct()
     ticket = F.sha2(F.concat(F.lit(seed), "claim_id"), 256)
-    drawn = ids.withColumn("draw_no", F.row_number().over(Window.partitionBy(stratum).orderBy(ticket, "claim_id")))
-    populations = ids.groupBy(stratum).agg(F.count("*").alias("population"))
+    drawn = ids.withColumn("draw_no", F.row_number().over(Window.partitionBy(_DELIVERY).orderBy(ticket, "claim_id")))
+    populations = ids.groupBy(_DELIVERY).agg(F.count("*").alias("population"))
     weight = F.col("population") / F.least("population", F.lit(size))
-    return lookup_join(drawn.where(F.col("draw_no") <= size), populations, stratum, null_safe=stratum).select(
-        *stratum, "draw_no", "claim_id", "population", weight.alias("weight")
+    return lookup_join(drawn.where(F.col("draw_no") <= size), populations, _DELIVERY, null_safe=_DELIVERY).select(
+        *_DELIVERY, "draw_no", "claim_id", "population", weight.alias("weight")
     )
+
+
+def delivery_quality_report(spark: SparkSession, data_dir: str, late_after_days: int = 100) -> DataFrame:
+    """The missing keys, copies, bad values and late rows of each delivery."""
+    return delivery_faults(read_table(spark, data_dir, "bronze_claim"), late_after_days)
+
+
+def delivery_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's amounts have moved from what its source system sent before."""
+    return amount_drift(read_table(spark, data_dir, "bronze_claim"))
+
+
+def audit_sample_claims(spark: SparkSession, data_dir: str, size: int = 25, seed: str = "audit-1:") -> DataFrame:
+    """A repeatable audit sample of claim ids from each delivery."""
+    return draw_sample(read_table(spark, data_dir, "bronze_claim"), size, seed)

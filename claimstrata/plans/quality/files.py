@@ -6,40 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.numbers import is_decimal, is_integer
-from claimstrata.operators.lines import LINE_COLUMNS, split_data_lines, validate_lines
+from claimstrata.jobs.bronze import screen_lines
+from claimstrata.operators.lines import split_lines, without_headers
 from claimstrata.sources.declarations import CLAIM, CONTRACT, DeclaredTable
 from claimstrata.sources.scratch import materialize, scratch_path
-from claimstrata.sources.tables import read_table, write_table
+from claimstrata.sources.tables import read_table, read_tables
 
 # From narrowest to widest; a column has the widest type that any of its values needs.
 INFERRED_TYPES = ["int", "bigint", "double", "string"]
 
 
-def claim_csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The claim lines that break the declaration, with their position and reasons.
-
-    They are written to `<output>/quarantine`, and all other data lines, typed, to `<output>/accepted`.
-    """
-    output = output or scratch_path(spark, "validated-claims")
-    lines = validate_lines(read_table(spark, data_dir, "claim_lines"), CLAIM)
-    accepted = F.col("reason").isNull()
-    write_table(lines.where(accepted).select("file_name", "line_no", *CLAIM.names), f"{output}/accepted")
-    rejects = lines.where(~accepted).select(*LINE_COLUMNS, "reason", "missing_columns", "unreadable_columns")
-    return write_table(rejects, f"{output}/quarantine")
-
-
 def _width(text: Column) -> Column:
     """The position in `INFERRED_TYPES` of the narrowest type that holds the text; null for an empty field."""
     width_of = INFERRED_TYPES.index
     whole_number = (
-        F.when(text.try_cast("int").isNotNull(), width_of("int"))
+        F.when(text.try_cast("bigint").between(-(2**31), 2**31 - 1), width_of("int"))
         .when(text.try_cast("bigint").isNotNull(), width_of("bigint"))
         .otherwise(width_of("double"))
     )
     return (
-        F.when(is_integer(text), whole_number)
-        .when(is_decimal(text), width_of("double"))
-        .when(text.isNotNull(), width_of("string"))
+        F.when(~is_decimal(text), width_of("string"))
+        .when(is_integer(text), whole_number)
+        .when(text.isNotNull(), width_of("double"))
     )
 
 
@@ -48,30 +36,33 @@ def _type_name(width: Column) -> Column:
 
 
 def _field_profiles(lines: DataFrame, table: DeclaredTable, feed: str) -> DataFrame:
-    profiles = [
-        F.struct(
-            F.lit(position).alias("field_no"),
-            F.count_if(F.isnull(name)).alias("empty_values"),
-            F.max(_width(F.col(name))).alias("width"),
-        )
-        for position, name in enumerate(table.names, start=1)
-    ]
     return (
-        split_data_lines(lines, table)
+        split_lines(without_headers(lines), table)
         .where("well_formed")
-        .groupBy("file_name")
-        .agg(F.array(*profiles).alias("profiles"))
-        .select(F.lit(feed).alias("feed"), "file_name", F.inline("profiles"))
+        .select("file_name", F.posexplode(F.array(*table.names)).alias("position", "text"))
+        .groupBy("file_name", (F.col("position") + 1).alias("field_no"))
+        .agg(F.count_if(F.isnull("text")).alias("empty_values"), F.max(_width(F.col("text"))).alias("width"))
+        .withColumn("feed", F.lit(feed))
     )
 
 
-def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each field has in each file beside the type it has over the whole feed, to show drift."""
-    claims = _field_profiles(read_table(spark, data_dir, "claim_lines"), CLAIM, "claim")
-    contracts = _field_profiles(read_table(spark, data_dir, "contract_lines"), CONTRACT, "contract")
+def inferred_types(claim_lines: DataFrame, contract_lines: DataFrame) -> DataFrame:
+    """The narrowest type of each field in each file's well-formed lines, beside its type over the whole feed."""
+    claims = _field_profiles(claim_lines, CLAIM, "claim")
+    contracts = _field_profiles(contract_lines, CONTRACT, "contract")
     files = materialize(claims.unionByName(contracts), "field-profiles")
     # One row per declared field, which bounds the broadcast.
     feeds = files.groupBy("feed", "field_no").agg(_type_name(F.max("width")).alias("feed_type"))
     return files.join(F.broadcast(feeds), ["feed", "field_no"]).select(
         "feed", "file_name", "field_no", "empty_values", _type_name(F.col("width")).alias("inferred_type"), "feed_type"
     )
+
+
+def claim_csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The claim lines that break the declaration, with reasons. They and the accepted rows go to `output`."""
+    return screen_lines(read_table(spark, data_dir, "claim_lines"), CLAIM, output or scratch_path(spark, "screened"))
+
+
+def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types that inference would give each claim and contract file, to show where they drift."""
+    return inferred_types(*read_tables(spark, data_dir, "claim_lines", "contract_lines"))

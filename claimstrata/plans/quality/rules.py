@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimstrata.operators.grouping import possibly_repeated
 from claimstrata.sources.declarations import CLAIM, CONTRACT, DIGEST, SILVER, DeclaredTable
 from claimstrata.sources.tables import read_table
 
@@ -30,7 +31,8 @@ def repeated_keys(rows: DataFrame, table: DeclaredTable) -> DataFrame:
     """The primary keys with several rows, null being equal to null. One variant means plain copies."""
     content = F.struct(*(name for name in table.names if name not in table.primary_key))
     return (
-        rows.groupBy(F.lit(table.name).alias("table_name"), *table.primary_key)
+        possibly_repeated(rows, table.primary_key)
+        .groupBy(F.lit(table.name).alias("table_name"), *table.primary_key)
         .agg(
             F.count("*").alias("key_rows"),
             F.count_distinct("delivered_on").alias("deliveries"),
@@ -42,7 +44,8 @@ def repeated_keys(rows: DataFrame, table: DeclaredTable) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in every column that is declared not null, over the four declared tables."""
-    reports = (null_counts(read_table(spark, data_dir, table.name), table) for table in (CLAIM, CONTRACT, DIGEST, SILVER))
+    tables = (CLAIM, CONTRACT, DIGEST, SILVER)
+    reports = (null_counts(read_table(spark, data_dir, table.name), table) for table in tables)
     return reduce(DataFrame.unionByName, reports)
 
 

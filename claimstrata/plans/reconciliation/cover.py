@@ -1,29 +1,91 @@
-"""Claims against the insured periods of their contract."""
+"""The insured periods of contracts, and the claims that fall outside them.
+
+Losses are never paired with periods. Windows run over one row per contract and day, so the calendar bounds
+them, whatever a contract's number of claims or amendments.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimstrata.functions.columns import evaluated_once
 from claimstrata.functions.dates import source_date
-from claimstrata.operators.contracts import CONTRACT_KEY, uncovered_days, with_insured_period
+from claimstrata.operators.contracts import CONTRACT_KEY, with_insured_period
 from claimstrata.operators.joins import lookup_join
-from claimstrata.sources.tables import read_tables
+from claimstrata.sources.scratch import materialize
+from claimstrata.sources.tables import read_table, read_tables
 
 
-def claims_outside_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_spans(contracts: DataFrame) -> DataFrame:
+    """Each contract's valid periods, merged where they overlap or touch, with the uninsured days before each span."""
+    in_order = Window.partitionBy(CONTRACT_KEY).orderBy("first_day")
+    covered_until = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.col("gap_days")
+    return (
+        with_insured_period(contracts)
+        .groupBy(*CONTRACT_KEY, "first_day")
+        .agg(F.max("last_day").alias("last_day"))
+        .withColumn("gap_days", F.datediff("first_day", covered_until) - 1)
+        .withColumn("span_no", F.count_if(gap > 0).over(in_order).cast("int") + 1)
+        .groupBy(*CONTRACT_KEY, "span_no")
+        .agg(
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.max(F.when(gap > 0, gap)).alias("gap_days"),
+        )
+    )
+
+
+def _uncovered_days(losses: DataFrame, periods: DataFrame) -> DataFrame:
+    """The distinct (contract key, `date_of_loss`) that lie in none of the contract's periods, and how far out."""
+    day = F.col("date_of_loss")
+    starts = periods.select(*CONTRACT_KEY, F.col("first_day").alias("date_of_loss"), "last_day")
+    calendar = (
+        losses.select(*CONTRACT_KEY, day, F.lit(True).alias("has_loss"))
+        .unionByName(starts, allowMissingColumns=True)
+        .groupBy(*CONTRACT_KEY, day)
+        .agg(F.max("has_loss").alias("has_loss"), F.max("last_day").alias("last_day"))
+    )
+    contract = Window.partitionBy(CONTRACT_KEY)
+    period_start = F.when(F.isnotnull("last_day"), day)
+    swept = calendar.withColumns(
+        {
+            "days_after": F.datediff(day, F.max("last_day").over(contract.orderBy(day))),
+            "days_before": F.datediff(F.min(period_start).over(contract.orderBy(day.desc())), day),
+        }
+    )
+    after, before = F.col("days_after"), F.col("days_before")
+    return swept.select(
+        *CONTRACT_KEY,
+        day,
+        F.when(after.isNull(), "before").when(before.isNull(), "after").otherwise("between").alias("placement"),
+        F.when(F.col("has_loss"), F.least(after, before)).alias("days_outside"),
+    ).where(F.col("days_outside") > 0)
+
+
+def uncovered_claims(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """The claim rows whose loss lies before, between or after their contract's periods, and by how many days.
 
     Claims without a valid date of loss, or whose contract has no valid period, cannot be judged and are left out.
+    Most losses lie in their contract's longest period, so only the others are compared with all periods.
     """
-    claims, contracts = read_tables(spark, data_dir, "bronze_claim", "bronze_contract")
-    losses = claims.select(
-        "source_system",
-        "claim_id",
-        *CONTRACT_KEY,
-        "delivered_on",
-        source_date(F.col("date_of_loss")).alias("date_of_loss"),
-        "amount",
+    periods, length = with_insured_period(contracts), F.datediff("last_day", "first_day")
+    longest = periods.groupBy(CONTRACT_KEY).agg(
+        F.max_by("first_day", length).alias("first_day"), F.max(length).alias("length")
     )
-    outside = uncovered_days(losses, with_insured_period(contracts))
-    return lookup_join(losses, outside, [*CONTRACT_KEY, "date_of_loss"], "inner")
+    loss_day = evaluated_once(source_date(F.col("date_of_loss"))).alias("date_of_loss")
+    losses = claims.select("source_system", "claim_id", *CONTRACT_KEY, "delivered_on", loss_day, "amount")
+    beyond_longest = ~F.datediff("date_of_loss", "first_day").between(0, F.col("length"))
+    doubtful = materialize(lookup_join(losses, longest, CONTRACT_KEY, "semi", condition=beyond_longest), "doubtful")
+    return lookup_join(doubtful, _uncovered_days(doubtful, periods), [*CONTRACT_KEY, "date_of_loss"], "inner")
+
+
+def contract_cover_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken spans of cover of each contract, and the gaps between them."""
+    return cover_spans(read_table(spark, data_dir, "bronze_contract"))
+
+
+def claims_outside_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims whose date of loss their contract does not cover."""
+    return uncovered_claims(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract"))

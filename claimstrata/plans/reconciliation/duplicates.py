@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.claims import claim_number
@@ -10,6 +10,7 @@ from claimstrata.functions.columns import complete, evaluated_once
 from claimstrata.functions.dates import source_date
 from claimstrata.operators.components import connected_components
 from claimstrata.operators.contracts import CONTRACT_KEY
+from claimstrata.operators.grouping import aggregate_by, possibly_repeated
 from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.scratch import materialize
 from claimstrata.sources.tables import read_table
@@ -18,31 +19,33 @@ _SAME_SUM = [*CONTRACT_KEY, "amount"]
 _SAME_DAY = [*_SAME_SUM, "date_of_loss"]
 
 
+def _extreme_ids() -> list[Column]:
+    return [F.min("claim_id").alias("least"), F.max("claim_id").alias("greatest")]
+
+
 def _entries_near_another_id(entries: DataFrame, max_days_apart: int) -> DataFrame:
     """Two ids are near a day exactly if the least and the greatest near it differ, which needs no pairs."""
-    nearby = (
-        Window.partitionBy(_SAME_SUM).orderBy(F.unix_date("date_of_loss")).rangeBetween(-max_days_apart, max_days_apart)
-    )
+    entries = materialize(possibly_repeated(entries, _SAME_SUM).distinct(), "repeated-sums")
+    by_day = Window.partitionBy(*reversed(_SAME_SUM)).orderBy(F.unix_date("date_of_loss"))
+    nearby = by_day.rangeBetween(-max_days_apart, max_days_apart)
     crowded_days = (
-        entries.groupBy(_SAME_DAY)
-        .agg(F.min("claim_id").alias("least"), F.max("claim_id").alias("greatest"))
+        aggregate_by(entries, _SAME_DAY, *_extreme_ids())
         .withColumn("crowded", F.min("least").over(nearby) != F.max("greatest").over(nearby))
         .where("crowded")
     )
-    return lookup_join(entries, crowded_days.select(_SAME_DAY), _SAME_DAY, "semi").distinct()
+    return lookup_join(entries, crowded_days.select(_SAME_DAY), _SAME_DAY, "semi")
 
 
-def suspected_duplicate_claims(spark: SparkSession, data_dir: str, max_days_apart: int = 3) -> DataFrame:
+def near_duplicates(claims: DataFrame, max_days_apart: int) -> DataFrame:
     """The entries that share contract and non-zero amount with another claim id of nearly the same date of loss.
 
     Each comes with the number of such other ids and the least of them. Entries are never paired: each is
     counted on the few days around its own, and a day keeps only its number of ids and the two least.
     """
     entries = (
-        read_table(spark, data_dir, "bronze_claim")
-        .where(complete([*CONTRACT_KEY, "claim_id"]) & (F.col("amount") != 0))
+        claims.where(complete([*CONTRACT_KEY, "claim_id"]) & (F.col("amount") != 0))
         .select(*_SAME_SUM, evaluated_once(source_date(F.col("date_of_loss"))).alias("date_of_loss"), "claim_id")
-        .where(F.col("date_of_loss").isNotNull())
+        .where(F.isnotnull("date_of_loss"))
     )
     suspects = materialize(_entries_near_another_id(entries, max_days_apart), "suspects")
     ids_near_day = (
@@ -52,44 +55,45 @@ def suspected_duplicate_claims(spark: SparkSession, data_dir: str, max_days_apar
     )
     counts = ids_near_day.groupBy(_SAME_DAY).agg((F.count("*") - 1).alias("other_ids"))
     two_least = (
-        ids_near_day.withColumn("place", F.row_number().over(Window.partitionBy(_SAME_DAY).orderBy("claim_id")))
+        ids_near_day.withColumn("place", F.row_number().over(Window.partitionBy(_SAME_DAY[::-1]).orderBy("claim_id")))
         .where(F.col("place") <= 2)
-        .groupBy(_SAME_DAY)
-        .agg(F.min("claim_id").alias("least"), F.max("claim_id").alias("second"))
+        .groupBy(_SAME_DAY[::-1])
+        .agg(*_extreme_ids())
     )
-    least_other = F.when(F.col("claim_id") == F.col("least"), F.col("second")).otherwise(F.col("least"))
-    return lookup_join(suspects, counts.join(two_least, _SAME_DAY), _SAME_DAY).select(
+    least_other = F.when(F.col("claim_id") == F.col("least"), F.col("greatest")).otherwise(F.col("least"))
+    return lookup_join(suspects, two_least.join(counts.hint("merge"), _SAME_DAY[::-1]), _SAME_DAY).select(
         *_SAME_DAY, "claim_id", "other_ids", least_other.alias("least_other_id")
     )
 
 
 def _links(claims: DataFrame) -> DataFrame:
-    """Edges from each id to the least id with the same trait, which connect as much as all pairs would."""
-    number, loss_day = claim_number(F.col("claim_id")), source_date(F.col("date_of_loss"))
-    # A number never starts with a letter, so the two kinds of trait cannot be confused.
-    same_loss = F.concat(F.lit("loss "), loss_day.cast("string"), F.lit(" "), F.nullif("amount", F.lit(0)).cast("string"))
+    """Edges from each id to the least id with the same trait, which connect as much as all pairs would.
+
+    A trait is a contract with either a date of loss and an amount, or a claim number and the amount 0.
+    """
+    amount, loss_text = F.col("amount"), F.col("date_of_loss")
+    is_loss = (amount != 0) & source_date(loss_text).isNotNull()
+    number = F.struct(claim_number(F.col("claim_id")).alias("text"), F.lit(0).alias("amount"))
+    loss = F.struct(F.when(is_loss, loss_text).alias("text"), amount)
     traits = (
         claims.where(complete(CONTRACT_KEY))
-        .select("claim_id", *CONTRACT_KEY, F.explode(F.array(number, same_loss)).alias("trait"))
-        .where(F.col("trait") != "")
-    )
-    trait = [*CONTRACT_KEY, "trait"]
-    shared = (
-        traits.groupBy(trait)
-        .agg(F.min("claim_id").alias("least"), F.max("claim_id").alias("greatest"))
-        .where(F.col("least") != F.col("greatest"))
+        .select("claim_id", *CONTRACT_KEY, F.inline(F.array(number, loss)))
+        .where(F.col("text") != "")
     )
-    return lookup_join(traits, shared, trait, "inner").select(F.col("claim_id").alias("left"), F.col("least").alias("right"))
+    trait = [*CONTRACT_KEY, "text", "amount"]
+    repeated = materialize(possibly_repeated(traits, trait).distinct(), "repeated-traits")
+    shared = aggregate_by(repeated, trait, *_extreme_ids()).where(F.col("least") != F.col("greatest"))
+    return lookup_join(repeated, shared, trait, "inner").select("claim_id", "least").toDF("left", "right")
 
 
-def linked_claim_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_groups(claims: DataFrame) -> DataFrame:
     """Every claim id with the least id and the size of its group: the ids that chains of links tie to one loss.
 
     Two ids of one contract are linked if they have the same number, or the same date of loss and non-zero amount.
     """
-    claims = read_table(spark, data_dir, "bronze_claim").where(F.col("claim_id").isNotNull())
+    claims = claims.where(F.isnotnull("claim_id"))
     members = connected_components(_links(claims)).withColumnRenamed("node", "claim_id")
-    groups = members.groupBy("component").agg(F.min("claim_id").alias("group_id"), F.count("*").alias("group_size"))
+    groups = aggregate_by(members, ["component"], F.min("claim_id").alias("group_id"), F.count("*").alias("size"))
     return (
         claims.select("claim_id")
         .distinct()
@@ -97,6 +101,16 @@ def linked_claim_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "claim_id",
             F.coalesce("group_id", "claim_id").alias("group_id"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            F.coalesce("size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def suspected_duplicate_claims(spark: SparkSession, data_dir: str, max_days_apart: int = 3) -> DataFrame:
+    """The losses that seem to be entered under several claim ids."""
+    return near_duplicates(read_table(spark, data_dir, "bronze_claim"), max_days_apart)
+
+
+def linked_claim_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim ids, grouped by the loss that they belong to."""
+    return loss_groups(read_table(spark, data_dir, "bronze_claim"))

@@ -12,19 +12,24 @@ from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.tables import read_tables
 
 
-def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def _known_keys(contracts: DataFrame) -> DataFrame:
+    return keyed_like_claims(contracts).select(CONTRACT_KEY).distinct()
+
+
+def _unknown(keys: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Not an anti join, which Spark may move below the aggregation of the keys and so onto the raw claims."""
+    known = _known_keys(contracts).withColumn("is_known", F.lit(True))
+    return keys.join(known, CONTRACT_KEY, "left").where(F.isnull("is_known")).drop("is_known")
+
+
+def orphan_keys(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each contract key that matches no contract, with the likely reason and the claims that name it."""
-    claims, contracts = read_tables(spark, data_dir, "bronze_claim", "bronze_contract")
-    orphans = (
-        claims.groupBy(CONTRACT_KEY)
-        .agg(
-            F.count("*").alias("claim_rows"),
-            total(F.col("amount")).alias("total_amount"),
-            F.min("delivered_on").alias("first_delivered_on"),
-        )
-        .join(keyed_like_claims(contracts).select(CONTRACT_KEY).distinct(), CONTRACT_KEY, "anti")
-        .withColumn("plain_system", F.lower(F.trim("contract_source_system")))
+    named = claims.groupBy(CONTRACT_KEY).agg(
+        F.count("*").alias("claim_rows"),
+        total(F.col("amount")).alias("total_amount"),
+        F.min("delivered_on").alias("first_delivered_on"),
     )
+    orphans = _unknown(named, contracts).withColumn("plain_system", F.lower(F.trim("contract_source_system")))
     spellings = contracts.select(
         "contract_id", F.lower(F.trim("source_system")).alias("plain_system"), F.lit(True).alias("known_spelling")
     )
@@ -44,24 +49,25 @@ def _edited(digits: Column, position: Column, removed: int, inserted: str) -> Co
     return F.overlay(digits, F.lit(inserted), position, F.lit(removed))
 
 
-def orphan_contract_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def contracts_one_digit_away(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """For each unmatched contract key, all contracts of its system whose id is one mistyped digit away.
 
     Ids are never compared pairwise. A contract is filed under its id and under that id with each digit masked
     (`1?3`); an orphan looks under the patterns that one replaced, inserted or removed digit would give. A
     pattern fits at most eleven ids, so the work is linear and an orphan has a few hundred suggestions at most.
     """
-    claims, contracts = read_tables(spark, data_dir, "bronze_claim", "bronze_contract")
-    known = keyed_like_claims(contracts).select(CONTRACT_KEY).distinct()
-    orphans = claims.select(CONTRACT_KEY).where(complete(CONTRACT_KEY)).distinct().join(known, CONTRACT_KEY, "anti")
-
+    orphans = _unknown(claims.select(CONTRACT_KEY).where(complete(CONTRACT_KEY)).distinct(), contracts)
     digits, position = F.col("contract_id").cast("string"), F.col("position")
     each_position_and_the_end = F.explode(F.sequence(F.lit(1), F.length(digits) + 1))
     masked = _edited(digits, position, removed=1, inserted="?")
-    filed = known.withColumn("position", each_position_and_the_end).select(
-        "contract_source_system",
-        F.col("contract_id").alias("suggested_contract_id"),
-        F.when(position <= F.length(digits), masked).otherwise(digits).alias("pattern"),
+    filed = (
+        _known_keys(contracts)
+        .withColumn("position", each_position_and_the_end)
+        .select(
+            "contract_source_system",
+            F.col("contract_id").alias("suggested_contract_id"),
+            F.when(position <= F.length(digits), masked).otherwise(digits).alias("pattern"),
+        )
     )
     one_more, one_less = _edited(digits, position, 0, "?"), _edited(digits, position, 1, "")
     sought = orphans.withColumn("position", each_position_and_the_end).withColumn(
@@ -78,3 +84,13 @@ def orphan_contract_suggestions(spark: SparkSession, data_dir: str) -> DataFrame
             F.size("found").cast("bigint").alias("suggestions"),
         )
     )
+
+
+def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract references that match nothing, why, and the claims that reach silver without a contract."""
+    return orphan_keys(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract"))
+
+
+def orphan_contract_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts that an unmatched reference may have been meant to name."""
+    return contracts_one_digit_away(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract"))

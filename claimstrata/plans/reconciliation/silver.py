@@ -7,50 +7,50 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import sum_if
 from claimstrata.functions.numbers import total_or_zero
-from claimstrata.operators.conform import SILVER_KEY, with_silver_key
+from claimstrata.operators.conform import SILVER_KEY, with_claim_number, with_silver_key
 from claimstrata.operators.contracts import with_contract_rows
 from claimstrata.operators.digests import with_stored_flag
+from claimstrata.operators.grouping import aggregate_by, greatest_per_key, possibly_repeated
 from claimstrata.operators.joins import lookup_join
-from claimstrata.operators.versions import greatest_per_key
+from claimstrata.sources.scratch import materialize
 from claimstrata.sources.tables import read_tables
 
 # Half of the last decimal of an amount: a stored double nearer than this is the same amount.
 _SAME_AMOUNT = 0.000005
 
 
-def _identified_claims(claims: DataFrame, contracts: DataFrame) -> DataFrame:
-    return with_silver_key(with_contract_rows(claims.where(F.col("claim_id").isNotNull()), contracts))
-
-
-def merge_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def colliding_keys(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """Silver keys that several claim ids share once their prefix is gone.
 
     `shadowed_ids` counts the ids that came after the key's first delivery, which an insert-only merge drops.
     """
     key = SILVER_KEY.columns
-    arrivals = (
-        _identified_claims(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract"))
+    candidates = possibly_repeated(with_claim_number(claims.where(F.isnotnull("claim_id"))), ["source_system_id"])
+    ids = (
+        with_silver_key(with_contract_rows(candidates, contracts))
         .groupBy(*key, "claim_id")
         .agg(F.min("delivered_on").alias("arrived_on"))
-        .groupBy(*key, "arrived_on")
-        .agg(F.count("*").alias("ids"), F.min("claim_id").alias("least"), F.max("claim_id").alias("greatest"))
     )
-    return (
-        arrivals.groupBy(*key)
-        .agg(
-            F.sum("ids").alias("claim_ids"),
-            F.min("least").alias("least_claim_id"),
-            F.max("greatest").alias("greatest_claim_id"),
-            F.min("arrived_on").alias("first_delivered_on"),
-            (F.sum("ids") - F.min_by("ids", "arrived_on")).alias("shadowed_ids"),
-        )
-        .where(F.col("claim_ids") > 1)
+    arrivals = aggregate_by(
+        ids,
+        [*key, "arrived_on"],
+        F.count("*").alias("ids"),
+        F.min("claim_id").alias("least"),
+        F.max("claim_id").alias("greatest"),
     )
+    return aggregate_by(
+        arrivals,
+        key,
+        F.sum("ids").alias("claim_ids"),
+        F.min("least").alias("least_claim_id"),
+        F.max("greatest").alias("greatest_claim_id"),
+        F.min("arrived_on").alias("first_delivered_on"),
+        (F.sum("ids") - F.min_by("ids", "arrived_on")).alias("shadowed_ids"),
+    ).where(F.col("claim_ids") > 1)
 
 
-def bronze_silver_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_totals(claims: DataFrame, contracts: DataFrame, digests: DataFrame) -> DataFrame:
     """Per delivery and source system, the claims and their amount beside the transactions they become."""
-    claims, contracts, digests = read_tables(spark, data_dir, "bronze_claim", "bronze_contract", "bronze_nse_id")
     matches, rows = F.col("contract_rows"), F.col("rows")
     transactions_per_claim = F.coalesce(matches, F.lit(1))
     return (
@@ -70,22 +70,22 @@ def bronze_silver_control_totals(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def silver_merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_agreement(claims: DataFrame, contracts: DataFrame, silver: DataFrame) -> DataFrame:
     """Per contract, the silver keys that are new, only stored, stored with the current amount, or stale.
 
     A key's current amount is the greatest in its latest delivery. This is a left join and a union because a
     full outer join could not be split at a hot key.
     """
-    claims, contracts, silver = read_tables(spark, data_dir, "bronze_claim", "bronze_contract", "silver_transaction")
     key = SILVER_KEY.columns
-    current = greatest_per_key(_identified_claims(claims, contracts), key, ["delivered_on", "amount"])
-    stored = silver.where(F.col("source_system_id").isNotNull()).select(*key, "conformed_value")
+    keyed = with_silver_key(with_contract_rows(claims.where(F.isnotnull("claim_id")), contracts))
+    current = materialize(greatest_per_key(keyed, key, ["delivered_on", "amount"]), "current-amounts")
+    stored = silver.where(F.isnotnull("source_system_id")).select(*key, "conformed_value")
 
     value, amount = F.col("conformed_value"), F.col("amount")
     agrees = (F.abs(value - amount) < _SAME_AMOUNT) | (value.isNull() & amount.isNull())
     stored_keys = (
         lookup_join(stored, current, key, null_safe=SILVER_KEY.null_safe)
-        .groupBy(*key, F.col("delivered_on").isNotNull().alias("is_delivered"))
+        .groupBy(*key, F.isnotnull("delivered_on").alias("is_delivered"))
         .agg((F.count_if(agrees) > 0).alias("agrees"))
     )
     # The delivered keys join the count as the rows for which `is_delivered` is null.
@@ -100,3 +100,18 @@ def silver_merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_delivered & ~F.col("agrees")).alias("stale_keys"),
         )
     )
+
+
+def merge_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver keys under which different claims would shadow each other."""
+    return colliding_keys(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract"))
+
+
+def bronze_silver_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the rows and amounts of each delivery carry into silver."""
+    return control_totals(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract", "bronze_nse_id"))
+
+
+def silver_merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a merge would add to the stored silver table, and what it would leave stale."""
+    return key_agreement(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract", "silver_transaction"))

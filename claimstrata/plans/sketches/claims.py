@@ -17,8 +17,9 @@ from claimstrata.functions.claims import type_label
 from claimstrata.functions.columns import complete
 from claimstrata.functions.numbers import MONEY
 from claimstrata.operators.contracts import CONTRACT_KEY
+from claimstrata.sources.parquet import write_table
 from claimstrata.sources.scratch import scratch_path
-from claimstrata.sources.tables import read_table, write_table
+from claimstrata.sources.tables import read_table
 
 _MERGE_GROUPS = 512
 # 2^14 HyperLogLog registers: 8 KB and a standard error of 0.8%.
@@ -59,16 +60,8 @@ def distinct_ids_to_date(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimated distinct claim ids per source system, in each delivery and to date. The sketches go to `output`."""
-    sketches = id_sketches(read_table(spark, data_dir, "bronze_claim"))
-    return distinct_ids_to_date(write_table(sketches, output or scratch_path(spark, "id-sketches")))
-
-
-def approx_amount_quantiles(
-    spark: SparkSession, data_dir: str, per_milles: Sequence[int] = (500, 900, 990, 999)
-) -> DataFrame:
-    """Estimated quantiles of the amounts of each type, as thresholds for large losses.
+def amount_quantiles(claims: DataFrame, per_milles: Sequence[int]) -> DataFrame:
+    """Per type and quantile, the exact number of amounts and the estimated amount at that rank.
 
     Amounts enter the sketch as whole multiples of their last decimal, so each estimate is an amount that occurs.
     """
@@ -76,8 +69,7 @@ def approx_amount_quantiles(
     size = F.lit(_QUANTILE_SKETCH_SIZE)
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([per_mille / 1000 for per_mille in per_milles]))
     return (
-        read_table(spark, data_dir, "bronze_claim")
-        .where(F.col("amount").isNotNull())
+        claims.where(F.isnotnull("amount"))
         .groupBy(type_label(F.col("claim_type")).alias("transaction_type"), _merge_group())
         .agg(F.kll_sketch_agg_bigint(units, size).alias("sketch"))
         .groupBy("transaction_type")
@@ -92,17 +84,13 @@ def approx_amount_quantiles(
     )
 
 
-def approx_heavy_contracts(spark: SparkSession, data_dir: str, min_share: float = 0.0045) -> DataFrame:
-    """The contract keys estimated to hold at least `min_share` of the claim rows, which must be well above 0.035%.
-
-    The default lies far enough from both to report every key with 0.5% of the rows and none with under 0.4%.
-    """
+def heavy_contracts(claims: DataFrame, min_share: float) -> DataFrame:
+    """The contract keys estimated to hold at least `min_share` of the claim rows, which must be well above 0.035%."""
     tracked, reported = F.lit(_TRACKED_CONTRACTS), F.lit(math.ceil(1 / min_share))
     # The sketch takes one text per row. An id holds no blank, so the first blank ends it.
     key_text, key_parts = F.concat_ws(" ", "contract_id", "contract_source_system"), F.split("item", " ", 2)
     return (
-        read_table(spark, data_dir, "bronze_claim")
-        .where(complete(CONTRACT_KEY))
+        claims.where(complete(CONTRACT_KEY))
         .groupBy(_merge_group())
         .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", key_text, tracked).alias("sketch"))
         # Grouping by a constant gives no row for no claims; Spark cannot combine zero sketches.
@@ -120,3 +108,24 @@ def approx_heavy_contracts(spark: SparkSession, data_dir: str, min_share: float
             "total_rows",
         )
     )
+
+
+def approx_distinct_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimated distinct claim ids per source system, in each delivery and to date. The sketches go to `output`."""
+    sketches = id_sketches(read_table(spark, data_dir, "bronze_claim"))
+    return distinct_ids_to_date(write_table(sketches, output or scratch_path(spark, "id-sketches")))
+
+
+def approx_amount_quantiles(
+    spark: SparkSession, data_dir: str, per_milles: Sequence[int] = (500, 900, 990, 999)
+) -> DataFrame:
+    """Estimated quantiles of the amounts of each type, as thresholds for large losses."""
+    return amount_quantiles(read_table(spark, data_dir, "bronze_claim"), per_milles)
+
+
+def approx_heavy_contracts(spark: SparkSession, data_dir: str, min_share: float = 0.0045) -> DataFrame:
+    """The contracts that hold a large share of all claim rows.
+
+    The default lies far enough from both to report every key with 0.5% of the rows and none with under 0.4%.
+    """
+    return heavy_contracts(read_table(spark, data_dir, "bronze_claim"), min_share)

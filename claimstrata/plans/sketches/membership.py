@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstrata.operators.bloom import build_filter, probe_filter
+from claimstrata.operators.bloom import blocks_for, build_filter, probe_filter
+from claimstrata.sources.parquet import write_table
 from claimstrata.sources.scratch import scratch_path
-from claimstrata.sources.tables import read_tables, write_table
+from claimstrata.sources.tables import read_tables
 
 
 def approx_digest_membership(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -16,6 +17,7 @@ def approx_digest_membership(spark: SparkSession, data_dir: str, output: str | N
     A Bloom filter of the stored ids is written to `output`, and the answers come from it alone.
     """
     claims, digests = read_tables(spark, data_dir, "bronze_claim", "bronze_nse_id")
-    summary = write_table(build_filter(digests, "claim_id", digests.count()), output or scratch_path(spark, "id-filter"))
+    blocks = build_filter(digests, ["claim_id"], blocks_for(digests.count()))
+    summary = write_table(blocks, output or scratch_path(spark, "id-filter"))
     ids = claims.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
-    return probe_filter(ids, "claim_id", summary, "maybe_stored")
+    return probe_filter(ids, ["claim_id"], summary, "maybe_stored")

@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimstrata.jobs import gold
+from claimstrata.jobs.gold import read_gold
 from claimstrata.operators.preview import PREVIEW_ROWS, preview
-from claimstrata.plans.clock import RUN_DATE
-from claimstrata.sources.scratch import scratch_path
 from claimstrata.sources.stored import StoredTable
-from claimstrata.sources.tables import read_table, table_path
+from claimstrata.sources.tables import table_path
 
 
 def preview_table(spark: SparkSession, path: str, rows: int = PREVIEW_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
@@ -30,6 +27,6 @@ def show_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_table(spark, table_path(data_dir, "silver_transaction"))
 
 
-def show_gold(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Some rows of a trial publication of gold, with the date recovered from its folders, and its row count."""
-    return preview(gold.publish(read_table(spark, data_dir, "silver_transaction"), scratch_path(spark, "gold"), run_date))
+def preview_gold(spark: SparkSession, path: str) -> DataFrame:
+    """Some rows of a published gold folder, with the date recovered from its layout, and its row count."""
+    return preview(read_gold(spark, path))

@@ -1,0 +1,24 @@
+"""Rebuilding silver from all deliveries, beside the stored table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimstrata.jobs.silver import Bronze, delivery_dates, replay_deliveries
+from claimstrata.sources.declarations import SILVER
+from claimstrata.sources.scratch import scratch_path
+from claimstrata.sources.stored import StoredTable
+from claimstrata.sources.tables import read_tables
+
+
+def silver_replay_with_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A recovery drill: silver is rebuilt at `output`, with a stop half way and a restart.
+
+    The second run opens the table anew and knows only what the first has recorded in it.
+    """
+    bronze = Bronze(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract", "bronze_nse_id"))
+    path = output or scratch_path(spark, "silver")
+    if days := delivery_dates(bronze.claims):
+        replay_deliveries(bronze, StoredTable(spark, path), until=days[(len(days) - 1) // 2])
+        replay_deliveries(bronze, StoredTable(spark, path))
+    return StoredTable(spark, path).read_or_empty(SILVER.as_stored.schema)

@@ -48,7 +48,7 @@ WITH claim AS (
             WHEN digest IS NULL THEN 'no_digest'
             WHEN answered_at IS NULL THEN 'bad_time' END AS fault
     FROM (
-        SELECT request_id, claim_id, http_status,
+        SELECT request_id, claim_id, attempt, http_status,
             json_type(CASE WHEN json_valid(response_body) THEN response_body END) AS body_type,
             CASE WHEN stored_timestamp NOT LIKE '0000%' AND regexp_full_match(stored_timestamp,
                     '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')

@@ -11,13 +11,13 @@ from claimstrata.models import claims as claim_models
 from claimstrata.plans.digests import audit, backlog, responses
 from claimstrata.plans.history import claims as claim_history
 from claimstrata.plans.history import contracts as contract_history
+from claimstrata.plans.losses import development, exposure, lags, layers, totals
 from claimstrata.plans.losses import contracts as contract_losses
-from claimstrata.plans.losses import development, exposure, lags, totals
-from claimstrata.plans.quality import deliveries, files, rules
+from claimstrata.plans.quality import deliveries, files, loads, rules
 from claimstrata.plans.reconciliation import cover, duplicates, orphans, silver
-from claimstrata.plans.sketches import claims as claim_sketches
 from claimstrata.plans.sketches import membership
-from claimstrata.plans.transactions import mapping, previews, publishing
+from claimstrata.plans.sketches import claims as claim_sketches
+from claimstrata.plans.transactions import mapping, previews, publishing, replay
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report
@@ -36,21 +36,25 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         publishing.gold_business_month_refresh,
         previews.show_digests,
         previews.show_silver,
-        previews.show_gold,
+        replay.silver_replay_with_restart,
         backlog.claim_ids_distinct,
         backlog.claim_id_digests,
+        backlog.digest_table_rebuild,
         backlog.unprocessed_claim_ids,
         backlog.digest_backlog_counts,
         backlog.digest_rekey_map,
         audit.digest_integrity_audit,
         responses.json_response_fields,
         responses.digest_lookup_failures,
+        responses.digest_service_health,
         rules.not_null_violations,
         rules.primary_key_violations,
         deliveries.delivery_quality_report,
+        deliveries.delivery_amount_drift,
         deliveries.audit_sample_claims,
         files.claim_csv_rejects,
         files.csv_inferred_types,
+        loads.silver_load_audit,
         claim_history.claims_latest_version,
         claim_history.claim_movements,
         contract_history.contract_version_history,
@@ -61,6 +65,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         silver.bronze_silver_control_totals,
         silver.silver_merge_dry_run,
         cover.claims_outside_cover,
+        cover.contract_cover_spans,
         duplicates.suspected_duplicate_claims,
         duplicates.linked_claim_groups,
         totals.transaction_totals_cube,
@@ -68,8 +73,10 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         contract_losses.largest_claims_per_contract,
         contract_losses.contract_running_loss,
         contract_losses.contract_peak_three_day_loss,
+        layers.excess_of_loss_recoveries,
         development.loss_development_triangle,
         development.chain_ladder_reserves,
+        development.reserve_backtest,
         lags.reporting_lag_percentiles,
         exposure.claim_frequency_by_exposure,
         claim_sketches.approx_distinct_claims,

@@ -7,20 +7,24 @@ from dataclasses import dataclass, fields
 from pathlib import Path
 
 from claimstrata.jobs.compaction import TARGET_FILE_BYTES
+from claimstrata.operators.digests import ALGORITHMS
 
 
 @dataclass(frozen=True, kw_only=True)
 class Settings:
-    """Paths and options of the jobs. Each job needs only the paths that it uses.
+    """Paths and options of the jobs and streams. Each needs only the paths that it uses.
 
     Attributes:
         claim_files, contract_files: the CSV feeds, each a file or a folder.
-        claim_table, contract_table: all deliveries so far, as Parquet with `delivered_on`.
+        claim_table, contract_table: all deliveries so far, each row with its `delivered_on`.
         responses: the raw answers of the digest service, as Parquet.
         digests, silver: the stored tables.
         gold, gold_snapshots, gold_by_month: the published folders.
         quarantine: where bad lines and rows are set aside. Without it, a malformed line fails the job.
         progress: where runs record their finished jobs. Without it, a repeated run repeats them all.
+        screened: where the job `screen` puts the accepted and the rejected lines of each run.
+        claim_landing, contract_landing, silver_landing: the folders in which Parquet files arrive for the streams.
+        streams: where each stream keeps its checkpoint and its own tables.
         multi_line: whether quoted fields may hold line breaks. Only for feeds read without a quarantine.
         digest_algorithm: MD4, MD5, SHA1 or SHA256.
         target_file_bytes: the file size that compaction aims at.
@@ -38,10 +42,21 @@ class Settings:
     gold_by_month: str | None = None
     quarantine: str | None = None
     progress: str | None = None
+    screened: str | None = None
+    claim_landing: str | None = None
+    contract_landing: str | None = None
+    silver_landing: str | None = None
+    streams: str | None = None
     multi_line: bool = False
     digest_algorithm: str = "MD4"
     target_file_bytes: int = TARGET_FILE_BYTES
 
+    def __post_init__(self) -> None:
+        if self.digest_algorithm not in ALGORITHMS:
+            raise ValueError(f"unknown digest algorithm {self.digest_algorithm!r}; there are {list(ALGORITHMS)}")
+        if self.multi_line and self.quarantine:
+            raise ValueError("a quarantine judges files line by line, so it cannot be combined with multi_line")
+
     @classmethod
     def from_file(cls, path: str) -> Settings:
         """Read a TOML file whose keys are the attributes above."""

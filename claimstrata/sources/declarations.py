@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from importlib import resources
 from typing import Any
@@ -25,15 +25,17 @@ class DeclarationError(ValueError):
 
 @dataclass(frozen=True)
 class DeclaredColumn:
-    """A column's name, its Spark SQL type, and whether it may be null."""
+    """A column's name, its Spark SQL type, whether it may be null, and the type it is stored in if that differs."""
 
     name: str
     type: str
     optional: bool = False
+    stored_as: str | None = None
 
     def __post_init__(self) -> None:
-        if not _TYPE_NAME.fullmatch(self.type):
-            raise DeclarationError(f"column {self.name!r} has the unknown type {self.type!r}")
+        for type_name in (self.type, self.stored_as or self.type):
+            if not _TYPE_NAME.fullmatch(type_name):
+                raise DeclarationError(f"column {self.name!r} has the unknown type {type_name!r}")
 
 
 @dataclass(frozen=True)
@@ -50,10 +52,12 @@ class DeclaredTable:
 
     @property
     def names(self) -> list[str]:
+        """The names of all columns."""
         return [column.name for column in self.columns]
 
     @property
     def required(self) -> list[str]:
+        """The names of the columns that are declared not null."""
         return [column.name for column in self.columns if not column.optional]
 
     @property
@@ -61,6 +65,12 @@ class DeclaredTable:
         """The schema as a DDL string."""
         return ", ".join(f"{column.name} {column.type}" for column in self.columns)
 
+    @property
+    def as_stored(self) -> DeclaredTable:
+        """The same table with each column in the type that it is stored in."""
+        stored = (replace(column, type=column.stored_as or column.type) for column in self.columns)
+        return replace(self, columns=tuple(stored))
+
     def enforce(self, rows: DataFrame) -> DataFrame:
         """The declared columns in their declared types. A null in a required one fails the job that meets it."""
 

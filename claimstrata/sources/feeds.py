@@ -1,12 +1,14 @@
 """Reading the CSV files in which claims and contracts arrive.
 
-`read_extract` is the quick way for files that are known to be sound. `read_lines` keeps every line with its
-position, for files whose bad lines must be set aside; `claimstrata.operators.lines` takes it from there.
+`read_extract` is the quick way for files that are known to be sound. The other readers keep every line as text,
+for files whose bad lines must be set aside; `claimstrata.operators.lines` takes it from there.
 """
 
-from __future__ import annotations
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstrata.operators.lines import landed_values
@@ -37,42 +39,66 @@ def read_undeclared(spark: SparkSession, path: str, multi_line: bool = False) ->
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files at `path`, blank ones too: `file_name`, `line_no` (from 1) and `line_text`."""
-    return number_lines(materialize(with_reading_order(with_origin(spark.read.text(path))), "lines"))
+def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name` and `line_text` of all lines but each file's first, blank ones too, without a shuffle."""
+    return with_header_flag(spark.read.text(path)).where("not is_header").drop("is_header")
 
 
-def with_origin(text_scan: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text scan, each with its file and the offset of its split."""
+def with_header_flag(text_scan: DataFrame) -> DataFrame:
+    """The lines of a batch or streaming text scan as `file_name`, `line_text` and `is_header`.
+
+    Spark's CSV reader would skip the header too, but it also drops blank lines, which have to be accounted for.
+    """
+    path = F.col("_metadata.file_path")
+    in_first_split = F.col("_metadata.file_block_start") == 0
+    opens_split = _differs_from_row_before(F.when(in_first_split, path).otherwise(""))
     return text_scan.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        _file_name(path).alias("file_name"),
         F.col("value").alias("line_text"),
+        (in_first_split & opens_split).alias("is_header"),
     )
 
 
-def with_reading_order(lines: DataFrame) -> DataFrame:
-    """Add a number that rises by one from line to line within a split."""
-    return lines.withColumn("read_no", F.monotonically_increasing_id())
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files at `path`, blank ones too: `file_name`, `line_no` (from 1) and `line_text`.
 
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Turn the reading order into line numbers without bringing a file's lines together.
-
-    Only one row per split is sorted, so a huge file stays spread over many tasks. The input is used twice
-    and must be stored or persisted: two scans need not cut the files at the same places.
+    Each task numbers the lines that it reads, and only one row per split is sorted, so a huge file stays spread
+    over many tasks. The numbers are stored first, because two scans need not cut a file at the same places.
     """
-    split = ["file_path", "split_start"]
+    scan = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_no"),
+        F.col("value").alias("line_text"),
+    )
+    lines, split = materialize(scan, "lines"), ["file_path", "split_start"]
     through_this_split = Window.partitionBy("file_path").orderBy("split_start")
-    encoded_name = F.substring_index("file_path", "/", -1)
     splits = (
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
         .select(
             *split,
-            F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            _file_name(F.col("file_path")).alias("file_name"),
             (F.sum("lines").over(through_this_split) - F.col("last_read_no")).alias("shift"),
         )
     )
     line_no = F.col("read_no") + F.col("shift")
-    return lines.join(splits, split).select("file_name", line_no.alias("line_no"), "line_text")
+    return lines.join(materialize(splits, "splits"), split).select("file_name", line_no.alias("line_no"), "line_text")
+
+
+def _file_name(url: Column) -> Column:
+    name = F.substring_index(url, "/", -1)
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+
+
+def _differs_from_row_before(text: Column) -> Column:
+    """Like a comparison with `lag`, but in the order in which a task reads its rows, which needs no window."""
+
+    def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = ""
+        for texts in batches:
+            yield pc.not_equal(texts, pa.concat_arrays([pa.array([last], texts.type), texts[:-1]]))
+            last = texts[-1].as_py()
+
+    # Declared nondeterministic so that Spark moves no filter below it.
+    return F.arrow_udf(compare, "boolean").asNondeterministic()(text)

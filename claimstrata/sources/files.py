@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -20,21 +21,29 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def has_entries(self, path: str) -> bool:
+        """Whether `entries` would list anything."""
+        return any(self._listing(path))
+
     def entries(self, path: str) -> list[Entry]:
-        """What a folder holds, by name, without the `_` and `.` entries that Spark ignores too."""
-        listing = (
-            Entry(status.getPath().getName(), status.getLen(), status.isDirectory())
-            for status in self._system.listStatus(self._path(path))
-        )
-        return sorted(entry for entry in listing if not entry.name.startswith(("_", ".")))
+        """What a folder holds, by name, without the `_` and `.` entries that Spark ignores too; none if missing."""
+        return sorted(self._listing(path))
+
+    def _listing(self, path: str) -> Iterator[Entry]:
+        for status in self._system.listStatus(self._path(path)) if self.exists(path) else ():
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield Entry(name, status.getLen(), status.isDirectory())
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents."""
         self._system.mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> None:
@@ -45,6 +54,7 @@ class Files:
             raise OSError(f"could not rename {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -75,4 +85,5 @@ class OwnFolder:
         self.path = f"{parent.rstrip('/')}/{self.name}"
 
     def remove(self) -> None:
+        """Delete the folder with all that it holds."""
         self._files._system.delete(self._files._path(self.path), True)

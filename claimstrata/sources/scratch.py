@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstrata.sources.files import Files, OwnFolder
-from claimstrata.sources.tables import write_table
+from claimstrata.sources.parquet import write_table
 
 _folders_to_remove: ContextVar[list[OwnFolder] | None] = ContextVar("folders_to_remove", default=None)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimstrata.sources.files import Files
-from claimstrata.sources.tables import write_counted
+from claimstrata.sources.parquet import write_counted
 
 
 class Load(NamedTuple):
@@ -36,38 +36,35 @@ class Part(NamedTuple):
 class StoredTable:
     """The table at `path` as it was when opened, plus this object's own changes.
 
-    A change fails if another writer has committed since; open the table again to repeat it. Plain Parquet
-    found at `path` is the table's first content. Only a path without any data counts as absent, so a
-    damaged table raises an error and is never silently started afresh. Replaced files are not deleted,
-    as running queries may still read them; `unused_files` lists them for a retention job.
+    A table has one writer at a time: a change fails if another has committed since the table was opened.
+    Plain Parquet found at `path` is the table's first content. Only a path without any data counts as
+    absent, so a damaged table raises an error and is never silently started afresh. Replaced files are not
+    deleted, as running queries may still read them; `unused_files` lists them for a retention job.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._files = Files(spark, self.path)
         self.version = 0
+        self._files = Files(spark, self.path)
         self._schema: StructType | None = None
+        # Files, and folders with a closing slash, relative to the path.
         self._locations: list[str] = []
         self._loads: dict[str, int] = {}
-        if self._files.exists(self.path):
-            self._open()
-
-    def _open(self) -> None:
-        if self._files.exists(f"{self.path}/_delta_log"):
-            raise ValueError(f"{self.path} is a Delta table; export it as Parquet first")
-        commit_folder = f"{self.path}/_commits"
-        commits = self._files.entries(commit_folder) if self._files.exists(commit_folder) else []
-        if commits:
-            state = json.loads(self._files.read_text(f"{commit_folder}/{commits[-1].name}"))
+        self._plain: DataFrame | None = None
+        if commits := self._files.entries(f"{self.path}/_commits"):
+            state = json.loads(self._files.read_text(f"{self.path}/_commits/{commits[-1].name}"))
             self.version, self._locations, self._loads = state["version"], state["locations"], state["loads"]
             self._schema = StructType.fromJson(state["schema"])
-        elif entries := self._files.entries(self.path):
-            self._locations = [entry.name + "/" * entry.is_folder for entry in entries]
-            self._schema = self.spark.read.parquet(self.path).schema
+        elif self._files.exists(f"{self.path}/_delta_log"):
+            raise ValueError(f"{self.path} is a Delta table; copy it with `claimstrata import`")
+        elif self._files.has_entries(self.path):
+            self._plain = spark.read.parquet(self.path)
+            self._schema, self._locations = self._plain.schema, [""]
 
     @property
     def exists(self) -> bool:
+        """Whether there is a table, even one without rows."""
         return self._schema is not None
 
     def has(self, load: Load | None) -> bool:
@@ -78,9 +75,7 @@ class StoredTable:
         """The table's rows. Raises `FileNotFoundError` if there is no table."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        if self.version == 0:
-            return self.spark.read.schema(self._schema).parquet(self.path)
-        return self.read_files(self._locations)
+        return self.read_files(self._locations) if self.version else self._plain
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table's rows, or none, with the given schema, if there is no table."""
@@ -93,19 +88,16 @@ class StoredTable:
     def data_files(self) -> dict[str, int]:
         """The size of each file that holds current rows, by its location below the table's path."""
         current = set(self._locations)
-        folders = {location[: location.rfind("/") + 1] for location in current}
         return {
             folder + entry.name: entry.size
-            for folder in sorted(folders)
+            for folder in sorted(set(map(_folder_of, current)))
             for entry in self._files.entries(f"{self.path}/{folder}")
             if folder in current or folder + entry.name in current
         }
 
     def unused_files(self) -> list[str]:
         """The files that were replaced or never committed, including those of a load that is running now."""
-        folders = [""]
-        if self._files.exists(f"{self.path}/_parts"):
-            folders += [f"_parts/{part.name}/" for part in self._files.entries(f"{self.path}/_parts")]
+        folders = ["", *(f"_parts/{part.name}/" for part in self._files.entries(f"{self.path}/_parts"))]
         present = {folder + entry.name for folder in folders for entry in self._files.entries(f"{self.path}/{folder}")}
         return sorted(present - self.data_files().keys())
 
@@ -124,7 +116,7 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> Part:
         """Write rows for a later `commit`. They must have the table's columns and types; no rows leave no files."""
-        if self.version == 0 and any(location.endswith("/") for location in self._locations):
+        if not self.version and any(entry.is_folder for entry in self._files.entries(self.path)):
             raise ValueError(f"{self.path} is a partitioned folder, which can only be read")
         if self.exists and _columns(rows.schema) != _columns(self._schema):
             raise ValueError(f"{self.path} holds {self._schema.simpleString()}, not {rows.schema.simpleString()}")
@@ -139,7 +131,10 @@ class StoredTable:
         """Add staged parts and drop the `data_files` they replace, in one step."""
         if self.exists and load is None and not replacing and not any(part.row_count for part in parts):
             return
-        kept = sorted(self.data_files().keys() - set(replacing)) if replacing else self._locations
+        kept = self._locations
+        if touched := set(map(_folder_of, replacing)):
+            kept = [location for location in kept if _folder_of(location) not in touched]
+            kept += sorted(name for name in self.data_files().keys() - replacing if _folder_of(name) in touched)
         self._publish(kept, parts, load)
 
     def _publish(self, kept: list[str], parts: list[Part], load: Load | None) -> None:
@@ -151,5 +146,9 @@ class StoredTable:
         self.version, self._schema, self._locations, self._loads = version, schema, locations, loads
 
 
+def _folder_of(location: str) -> str:
+    return location[: location.rfind("/") + 1]
+
+
 def _columns(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}

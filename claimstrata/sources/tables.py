@@ -1,19 +1,10 @@
-"""Plain Parquet tables."""
+"""The data folder that reports read. It holds each table as `<name>.parquet`."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, a file or a folder."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables of one data folder, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+from claimstrata.sources.stored import StoredTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,14 +12,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows to a path that must not exist yet, and return the table as written."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named table: a Parquet file, a folder of them, or a stored table that the jobs maintain."""
+    return StoredTable(spark, table_path(data_dir, name)).read()
 
 
-def write_counted(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Like `write_table`, also returning the number of rows, which is counted on the way out."""
-    written = Observation()
-    table = write_table(rows.observe(written, F.count("*").alias("rows")), path)
-    return table, written.get["rows"]
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of one data folder, in the order named."""
+    return [read_table(spark, data_dir, name) for name in names]

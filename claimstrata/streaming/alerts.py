@@ -1,4 +1,8 @@
-"""Alerts on contracts whose accumulated loss reaches a threshold."""
+"""Alerts on contracts whose accumulated loss reaches a threshold.
+
+The state is a table of balances, not Spark's keyed state, whose function would receive all rows of a busy
+contract in one task. It only grows, by one row per contract and load, so a batch writes no more than it changes.
+"""
 
 from __future__ import annotations
 
@@ -9,39 +13,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstrata.functions.numbers import MONEY_TOTAL, money, total_or_zero
+from claimstrata.operators.bloom import narrowed
 from claimstrata.sources.stored import Load, StoredTable
-from claimstrata.streaming.batches import persisted, start_batches
+from claimstrata.streaming.batches import start_batches
 
 THRESHOLDS = (100_000, 1_000_000, 10_000_000)
 
 _CONTRACT = "contract_source_system_id"
-# `peak_value` is the highest total so far, and so tells which alerts have been raised.
-BALANCE_SCHEMA = f"{_CONTRACT} bigint, running_value {MONEY_TOTAL}, transactions bigint, peak_value {MONEY_TOTAL}"
+# `earlier_peak` is the highest total before the load, and so tells which alerts had been raised by then.
+BALANCE_SCHEMA = (
+    f"{_CONTRACT} bigint, system_timestamp timestamp, running_value {MONEY_TOTAL}, transactions bigint,"
+    f" earlier_peak {MONEY_TOTAL}"
+)
+
 
+def balances_after(balances: DataFrame, silver: DataFrame) -> DataFrame:
+    """The balance of each contract after each further load that has rows of it.
 
-def _balance_after_each_load(balances: DataFrame, silver: DataFrame) -> DataFrame:
-    """Rows are summed per load first, so the window holds one row per load, however busy the contract."""
+    Rows are summed per load first, so the window holds one row per load, however busy the contract.
+    """
     loads = (
-        silver.where(F.col(_CONTRACT).isNotNull())
+        silver.where(F.isnotnull(_CONTRACT))
         .groupBy(_CONTRACT, "system_timestamp")
         .agg(total_or_zero(money(F.col("conformed_value"))).alias("running_value"), F.count("*").alias("transactions"))
     )
-    # The stored balance has no load time and therefore opens its contract's series.
+    opening = balances.groupBy(_CONTRACT).agg(
+        F.max_by("running_value", "transactions").alias("running_value"),
+        F.max("transactions").alias("transactions"),
+        F.max("running_value").alias("peak"),
+    )
+    # The opening balance has no load time and therefore comes first.
     in_order = Window.partitionBy(_CONTRACT).orderBy("system_timestamp")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        loads.unionByName(balances, allowMissingColumns=True)
+        loads.unionByName(opening, allowMissingColumns=True)
         .withColumns({name: F.sum(name).over(in_order) for name in ("running_value", "transactions")})
-        .withColumn("peak_value", F.max(F.greatest("peak_value", "running_value")).over(in_order))
-        .withColumn("earlier_peak", F.lag("peak_value").over(in_order))
-        .withColumn("is_latest", F.lead(_CONTRACT).over(in_order).isNull())
+        .withColumn("earlier_peak", F.max(F.greatest("peak", "running_value")).over(before))
+        .where(F.isnotnull("system_timestamp"))
+        .drop("peak")
     )
 
 
-def _new_alerts(series: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+def crossed_thresholds(balances: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """One alert for each threshold that a balance reaches and no earlier one of its contract did."""
     threshold, earlier_peak = F.col("threshold"), F.col("earlier_peak")
     return (
-        series.where(F.col("system_timestamp").isNotNull())
-        .withColumn("threshold", F.explode(F.lit(list(thresholds)).cast("array<bigint>")))
+        balances.withColumn("threshold", F.explode(F.lit(list(thresholds)).cast("array<bigint>")))
         .where((F.col("running_value") >= threshold) & (earlier_peak.isNull() | (earlier_peak < threshold)))
         .select(_CONTRACT, "threshold", F.col("system_timestamp").alias("alerted_at"), "running_value", "transactions")
     )
@@ -62,10 +79,12 @@ def start_loss_alerts(
     """
 
     def update(batch: DataFrame, load: Load) -> None:
-        with persisted(_balance_after_each_load(balances.read_or_empty(BALANCE_SCHEMA), batch)) as series:
-            # The balances change last: a repeated batch must find them as the first attempt did.
-            alerts.append(_new_alerts(series, thresholds), load)
-            latest = series.where("is_latest").select(_CONTRACT, "running_value", "transactions", "peak_value")
-            balances.overwrite(latest, load)
+        if balances.has(load):
+            return
+        earlier = narrowed(balances.read_or_empty(BALANCE_SCHEMA), batch, [_CONTRACT])
+        new = balances.stage(balances_after(earlier, batch))
+        alerts.append(crossed_thresholds(new.rows, thresholds), load)
+        # The balances change last: a repeated batch must find them as the first attempt did.
+        balances.commit([new], load=load)
 
     return start_batches(silver.select(_CONTRACT, "conformed_value", "system_timestamp"), update, checkpoint, every)

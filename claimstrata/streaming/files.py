@@ -7,26 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstrata.functions.numbers import strict_decimal, total_or_zero
-from claimstrata.operators.lines import malformed_lines, split_data_lines, typed_rows
+from claimstrata.operators.lines import malformed_lines, split_lines, typed_rows
 from claimstrata.sources.declarations import CLAIM
-from claimstrata.sources.feeds import number_lines, with_origin, with_reading_order
+from claimstrata.sources.feeds import with_header_flag
 from claimstrata.sources.stored import Load, StoredTable
 from claimstrata.streaming.batches import persisted, start_batches
 
 
-def file_ledger(lines: DataFrame) -> DataFrame:
+def file_ledger(flagged_lines: DataFrame) -> DataFrame:
     """Per claim file, even one with only a header: its data lines, how many were loaded, and their total amount."""
-    headers = lines.where(F.col("line_no") == 1).select("file_name")
-    loaded = F.col("well_formed")
+    is_data, well_formed = ~F.col("is_header"), F.col("well_formed")
     return (
-        split_data_lines(lines, CLAIM)
-        .unionByName(headers, allowMissingColumns=True)
+        split_lines(flagged_lines, CLAIM)
         .groupBy("file_name")
         .agg(
-            F.count(loaded).alias("data_lines"),
-            F.count_if(loaded).alias("loaded_rows"),
-            F.count_if(~loaded).alias("malformed_lines"),
-            total_or_zero(F.when(loaded, strict_decimal(F.col("amount")))).alias("total_amount"),
+            F.count_if(is_data).alias("data_lines"),
+            F.count_if(is_data & well_formed).alias("loaded_rows"),
+            F.count_if(is_data & ~well_formed).alias("malformed_lines"),
+            total_or_zero(F.when(is_data & well_formed, strict_decimal(F.col("amount")))).alias("total_amount"),
         )
     )
 
@@ -46,10 +44,10 @@ def start_claim_ingest(
     """
 
     def ingest(batch: DataFrame, load: Load) -> None:
-        with persisted(with_reading_order(batch)) as read:
-            lines = number_lines(read)
-            bronze.append(typed_rows(lines, CLAIM), load)
-            quarantine.append(malformed_lines(lines, CLAIM), load)
+        with persisted(batch) as lines:
+            data_lines = lines.where("not is_header").drop("is_header")
+            bronze.append(typed_rows(data_lines, CLAIM), load)
+            quarantine.append(malformed_lines(data_lines, CLAIM), load)
             ledger.append(file_ledger(lines), load)
 
-    return start_batches(with_origin(bronze.spark.readStream.text(landing)), ingest, checkpoint, every)
+    return start_batches(with_header_flag(bronze.spark.readStream.text(landing)), ingest, checkpoint, every)

@@ -15,11 +15,11 @@ from claimstrata.streaming.batches import checkpointed, start_batches
 
 
 def start_digest_load(
-    claims: DataFrame, digests: StoredTable, checkpoint: str, every: str | None = None
+    claims: DataFrame, digests: StoredTable, checkpoint: str, every: str | None = None, algorithm: str = "MD4"
 ) -> StreamingQuery:
     """Add each claim id of the stream to the digest table once. The table itself remembers the ids seen."""
     return start_batches(
-        claims.select("claim_id"), lambda batch, _: load_digests(batch, digests, F.now()), checkpoint, every
+        claims.select("claim_id"), lambda batch, _: load_digests(batch, digests, F.now(), algorithm), checkpoint, every
     )
 
 
