@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from claimstrata.operators.bloom import narrowed
-from claimstrata.operators.digests import digest_rows, digestible_ids, first_usable_responses, with_stored_flag
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.bloom import BatchKeys
+from claimstrata.operators.digests import digest_rows, digestible_ids, first_usable_responses
+from claimstrata.operators.joins import equi_join
 from claimstrata.sources.declarations import DIGEST
 from claimstrata.sources.stored import StoredTable
 
@@ -23,7 +23,7 @@ class DigestCounts(NamedTuple):
 
 
 def _stored_for(batch: DataFrame, table: StoredTable) -> DataFrame:
-    return narrowed(table.read_or_empty(DIGEST.schema), batch, ["claim_id"]).select("claim_id")
+    return BatchKeys(batch).narrow(table.read_or_empty(DIGEST.schema), ["claim_id"]).select("claim_id")
 
 
 def load_digests(claims: DataFrame, table: StoredTable, at: Column, algorithm: str = "MD4") -> DigestCounts:
@@ -35,8 +35,9 @@ def load_digests(claims: DataFrame, table: StoredTable, at: Column, algorithm: s
     if not table.exists and claims.where(F.col("claim_id") != "").isEmpty():
         return DigestCounts(0, 0, 0)
     seen = Observation()
-    ids = with_stored_flag(digestible_ids(claims), _stored_for(claims, table))
-    new_ids = ids.observe(seen, F.count_if("is_stored").alias("stored")).where(~F.col("is_stored"))
+    stored_ids = _stored_for(claims, table).withColumn("is_stored", F.lit(True))
+    ids = equi_join(digestible_ids(claims), stored_ids, ["claim_id"])
+    new_ids = ids.observe(seen, F.count("is_stored").alias("stored")).where(F.isnull("is_stored"))
     added = table.append(DIGEST.enforce(digest_rows(new_ids, at, algorithm)))
     stored = seen.get["stored"]
     return DigestCounts(stored + added, stored, added)
@@ -50,5 +51,5 @@ def load_responses(responses: DataFrame, table: StoredTable, at: Column) -> int:
     answers = first_usable_responses(responses).withColumn("processed_date", at)
     if not table.exists and answers.isEmpty():
         return 0
-    new_answers = lookup_join(answers, _stored_for(responses, table), ["claim_id"], "anti")
+    new_answers = equi_join(answers, _stored_for(responses, table), ["claim_id"], "anti")
     return table.append(DIGEST.enforce(new_answers))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import as_utc, iso_date
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.joins import equi_join
 from claimstrata.sources.declarations import SILVER
 from claimstrata.sources.files import Files
 
@@ -49,7 +49,7 @@ def refresh_loss_months(silver: DataFrame, path: str, run_date: date, since: dat
     if since is not None:
         touched = rows.where(F.col("system_timestamp") >= as_utc(since)).select(MONTH_FOLDERS).distinct()
         # The calendar bounds the broadcast: the years 1 to 9999 have fewer than 120,000 months.
-        rows = lookup_join(rows, F.broadcast(touched), MONTH_FOLDERS, "semi", null_safe=MONTH_FOLDERS)
+        rows = equi_join(rows, F.broadcast(touched), MONTH_FOLDERS, "semi", null_safe=MONTH_FOLDERS)
     # Rebalancing gives a small month one file, not one per task, and still splits a large month.
     return _write(rows.hint("rebalance", *MONTH_FOLDERS), path, MONTH_FOLDERS, "dynamic")
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.claims import claim_number
 from claimstrata.operators.conform import SILVER_KEY
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.joins import equi_join, lookup_join
 from claimstrata.operators.merge import rewrite
 from claimstrata.sources.scratch import materialize, scratch_scope
 from claimstrata.sources.stored import StoredTable
 
+# Without its contract, a claim is recognised in silver by its non-empty number and its direction.
+_SAME_CLAIM = ["source_system_id", "transaction_direction"]
+
 
 def late_digests(silver: DataFrame, claims: DataFrame, digests: DataFrame) -> DataFrame:
     """For silver keys with a missing digest, the `late_digest` of the one claim id that they can stem from.
@@ -29,12 +32,12 @@ def late_digests(silver: DataFrame, claims: DataFrame, digests: DataFrame) -> Da
         with_and_without_contract.alias("contract_source_system_id"),
     )
     unambiguous = (
-        lookup_join(candidates, gap_keys, SILVER_KEY.columns, "semi", SILVER_KEY.null_safe)
+        SILVER_KEY.look_up(candidates, gap_keys, "semi")
         .groupBy(*SILVER_KEY.columns)
         .agg(F.min("claim_id").alias("claim_id"), F.max("claim_id").alias("greatest_id"))
         .where(F.col("claim_id") == F.col("greatest_id"))
     )
-    found = lookup_join(unambiguous, digests.select("claim_id", "digest"), ["claim_id"], "inner")
+    found = equi_join(unambiguous, digests.select("claim_id", "digest"), ["claim_id"], "inner")
     return found.select(*SILVER_KEY.columns, F.col("digest").alias("late_digest"))
 
 
@@ -44,31 +47,34 @@ def backfill_digests(silver: StoredTable, claims: DataFrame, digests: DataFrame)
         found = materialize(late_digests(silver.read(), claims, digests), "late-digests")
 
         def fillable(rows: DataFrame) -> DataFrame:
-            return SILVER_KEY.matched(rows.where(F.col("nse_id").isNull()), found)
+            return SILVER_KEY.look_up(rows.where(F.isnull("nse_id")), found, "semi")
 
         def filled(rows: DataFrame) -> DataFrame:
-            joined = lookup_join(rows, found, SILVER_KEY.columns, null_safe=SILVER_KEY.null_safe)
+            joined = SILVER_KEY.look_up(rows, found)
             return joined.withColumn("nse_id", F.coalesce("nse_id", "late_digest")).drop("late_digest")
 
         return rewrite(silver, fillable, filled)
 
 
-def remove_superseded(silver: StoredTable) -> int:
-    """Delete contract-less rows whose claim was loaded later with a contract; return the number deleted.
-
-    The claim is recognised by its non-empty number and its direction.
-    """
-    claim = ["source_system_id", "transaction_direction"]
-    has_contract = F.col("contract_source_system_id").isNotNull()
-    loaded_with_contract = (
-        silver.read()
-        .where(has_contract & (F.col("source_system_id") != ""))
-        .groupBy(claim)
-        .agg(F.max("system_timestamp").alias("last_load"))
+def _reloaded_claims(silver: DataFrame) -> DataFrame:
+    """The claims loaded without a contract and later with one, each with its `last_load` with a contract."""
+    no_contract, loaded = F.isnull("contract_source_system_id"), F.col("system_timestamp")
+    return (
+        silver.where(F.col("source_system_id") != "")
+        .groupBy(_SAME_CLAIM)
+        .agg(F.min(F.when(no_contract, loaded)).alias("first"), F.max(F.when(~no_contract, loaded)).alias("last_load"))
+        .where(F.col("first") < F.col("last_load"))
+        .drop("first")
     )
-    superseded = ~has_contract & (F.col("system_timestamp") < F.col("last_load"))
 
-    def compared(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, loaded_with_contract, claim, how, ["transaction_direction"], superseded)
 
-    return rewrite(silver, lambda rows: compared(rows, "semi"), lambda rows: compared(rows, "anti"))
+def remove_superseded(silver: StoredTable) -> int:
+    """Delete contract-less rows whose claim was loaded later with a contract; return the number deleted."""
+    superseded = F.isnull("contract_source_system_id") & (F.col("system_timestamp") < F.col("last_load"))
+    with scratch_scope():
+        reloaded = materialize(_reloaded_claims(silver.read()), "reloaded-claims")
+
+        def compared(rows: DataFrame, how: str) -> DataFrame:
+            return lookup_join(rows, reloaded, _SAME_CLAIM, how, ["transaction_direction"], superseded)
+
+        return rewrite(silver, lambda rows: compared(rows, "semi"), lambda rows: compared(rows, "anti"))

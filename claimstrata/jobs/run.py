@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 
@@ -16,7 +16,7 @@ from claimstrata.functions.dates import as_utc
 from claimstrata.jobs import bronze, compaction, digests, gold, repairs, silver
 from claimstrata.operators.lines import malformed_lines, typed_rows
 from claimstrata.settings import Settings
-from claimstrata.sources.declarations import CLAIM, CONTRACT, DeclaredTable
+from claimstrata.sources.declarations import CLAIM, CONTRACT, DIGEST, DeclaredTable
 from claimstrata.sources.feeds import read_data_lines, read_extract, read_numbered_lines
 from claimstrata.sources.files import Files
 from claimstrata.sources.scratch import scratch_scope
@@ -37,6 +37,7 @@ class Run:
     settings: Settings
     time: datetime
     since: datetime | None = None
+    finished: set[str] = field(default_factory=set)
 
     @property
     def name(self) -> str:
@@ -112,7 +113,9 @@ def _digest_responses(run: Run) -> Figures:
 
 def _silver(run: Run) -> Figures:
     """Conform the claim files and add the transactions with new keys."""
-    stored_digests = run.table("digests").read()
+    table = run.table("digests")
+    # A missing digest table is an error, unless this run's digest job has found no id to put into one.
+    stored_digests = table.read_or_empty(DIGEST.schema) if "digests" in run.finished else table.read()
     inputs = silver.Bronze(run.claim_feed, run.contract_feed, stored_digests)
     return {"added_rows": silver.load_silver(inputs, run.table("silver"), run.at, Load(run.name))}
 
@@ -214,9 +217,10 @@ def run_jobs(
             record = f"{settings.progress}/{run.name}/{name}.json"
             if records and records.exists(record):
                 log.info("%s: finished earlier", name)
-                continue
-            figures[name] = JOBS[name](run) or {}
-            log.info("%s: finished %s", name, figures[name])
-            if records:
-                records.publish_text(record, json.dumps(figures[name]))
+            else:
+                figures[name] = JOBS[name](run) or {}
+                log.info("%s: finished %s", name, figures[name])
+                if records:
+                    records.publish_text(record, json.dumps(figures[name]))
+            run.finished.add(name)
     return figures

@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import utc_day, utc_midnight
-from claimstrata.operators.bloom import narrowed
 from claimstrata.operators.conform import (
     SILVER_KEY,
     conform,
-    conform_keyed,
-    conform_one_per_key,
-    with_claim_number,
+    enrich,
+    one_transaction_per_key,
+    transactions,
+    with_digest,
     with_silver_key,
 )
-from claimstrata.operators.contracts import with_contract_rows, with_contract_rows_at_delivery
+from claimstrata.operators.contracts import with_contract_rows_at_delivery
+from claimstrata.operators.joins import HotKeys
 from claimstrata.operators.merge import MergeKey, insert_new, upsert
 from claimstrata.sources.declarations import SILVER
 from claimstrata.sources.scratch import scratch_path, scratch_scope
@@ -37,21 +38,8 @@ class Bronze(NamedTuple):
     digests: DataFrame
 
 
-def _keyed_claims(bronze: Bronze) -> DataFrame:
-    contracts = narrowed(bronze.contracts, bronze.claims, ["contract_id"])
-    return with_silver_key(with_contract_rows(bronze.claims, contracts))
-
-
 def _claims_with_new_keys(bronze: Bronze, silver: StoredTable) -> DataFrame:
-    """Stored keys are dropped first, so that only the claims that will be added are looked up and converted."""
-    if not silver.exists:
-        return _keyed_claims(bronze)
-    stored = narrowed(silver.read(), with_claim_number(bronze.claims), ["source_system_id"])
-    return SILVER_KEY.unmatched(_keyed_claims(bronze), stored)
-
-
-def _needed_digests(bronze: Bronze) -> DataFrame:
-    return narrowed(bronze.digests, bronze.claims, ["claim_id"])
+    return enrich(*bronze, stored=silver.read() if silver.exists else None)
 
 
 def load_silver(bronze: Bronze, silver: StoredTable, at: Column, load: Load | None = None) -> int:
@@ -60,7 +48,7 @@ def load_silver(bronze: Bronze, silver: StoredTable, at: Column, load: Load | No
     A restated claim does not change its stored row, and a claim whose contract came late gets a second one.
     Transactions without an id match nothing and are added by every run, unless `load` marks it as a repeat.
     """
-    return silver.append(conform_keyed(_claims_with_new_keys(bronze, silver), _needed_digests(bronze), at), load)
+    return silver.append(transactions(_claims_with_new_keys(bronze, silver), at), load)
 
 
 def load_silver_deduplicated(bronze: Bronze, silver: StoredTable, quarantine: StoredTable, at: Column) -> int:
@@ -70,14 +58,12 @@ def load_silver_deduplicated(bronze: Bronze, silver: StoredTable, quarantine: St
     """
     without_id = bronze.claims.where(F.isnull("claim_id"))
     insert_new(quarantine, conform(without_id, bronze.contracts, bronze.digests.limit(0), at), _QUARANTINE_KEY)
-    new_claims = _claims_with_new_keys(bronze, silver)
-    return silver.append(conform_one_per_key(new_claims, _needed_digests(bronze), at, latest=False))
+    return silver.append(one_transaction_per_key(_claims_with_new_keys(bronze, silver), at, latest=False))
 
 
 def upsert_silver(bronze: Bronze, silver: StoredTable, at: Column) -> int:
     """Store the latest delivered transaction of each key in place of the key's rows; return the number of keys."""
-    latest = conform_one_per_key(_keyed_claims(bronze), _needed_digests(bronze), at, latest=True)
-    return upsert(silver, latest, SILVER_KEY)
+    return upsert(silver, one_transaction_per_key(enrich(*bronze), at, latest=True), SILVER_KEY)
 
 
 def delivery_dates(rows: DataFrame) -> list[date]:
@@ -98,12 +84,14 @@ def replay_deliveries(bronze: Bronze, silver: StoredTable, until: date | None =
     pending = [day for day, load in loads.items() if not silver.has(load)]
     if not pending:
         return []
-    matched = with_contract_rows_at_delivery(bronze.claims.where(F.col("delivered_on").isin(pending)), bronze.contracts)
-    transactions = conform_keyed(with_silver_key(matched), bronze.digests, utc_midnight(F.col("delivered_on")))
+    claims = bronze.claims.where(F.col("delivered_on").isin(pending))
+    keyed = with_silver_key(with_contract_rows_at_delivery(claims, bronze.contracts))
+    enriched = with_digest(keyed, bronze.digests, HotKeys(claims, ["claim_id"]))
+    conformed = transactions(enriched, utc_midnight(F.col("delivered_on")))
     with scratch_scope():
         by_day = scratch_path(silver.spark, "replay")
-        transactions.withColumn("day", utc_day(F.col("system_timestamp"))).write.partitionBy("day").parquet(by_day)
+        conformed.withColumn("day", utc_day(F.col("system_timestamp"))).write.partitionBy("day").parquet(by_day)
         for day in pending:
-            delivery = silver.spark.read.schema(transactions.schema).parquet(f"{by_day}/day={day}")
+            delivery = silver.spark.read.schema(conformed.schema).parquet(f"{by_day}/day={day}")
             insert_new(silver, delivery, SILVER_KEY, loads[day])
     return pending

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +59,11 @@ def fit_segments(experience: DataFrame, path: str, segments: int) -> None:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="unscaled")
     vectors = assembler.transform(experience)
     scaler = StandardScaler(inputCol="unscaled", outputCol="scaled", withMean=True).fit(vectors)
-    centres = _cluster(scaler.transform(vectors), segments, scaler.std.numNonzeros())
+    if varying_features := scaler.std.numNonzeros():
+        centres = _cluster(scaler.transform(vectors), segments, varying_features)
+    else:
+        # All contracts are alike, which k-means cannot take.
+        centres = SQLTransformer(statement="select *, 0 as segment from __THIS__")
     PipelineModel([assembler, scaler, centres]).save(path)
 
 

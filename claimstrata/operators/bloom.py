@@ -8,24 +8,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.operators.joins import hashable_keys, lookup_join
+from claimstrata.operators.joins import equi_join, hashable_keys
+from claimstrata.operators.sizes import estimated_bytes
 
 _KEYS_PER_BLOCK = 32
 # Each word's bit is chosen by six bits of its own from the key's second hash.
 _BITS = {f"word_{word}": f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))" for word in range(8)}
 _ALL_BITS_SET = " and ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())
 
-# A filter is broadcast only up to this many blocks, about 100 MB, whatever the true number of keys.
+# A filter is broadcast only up to this many blocks: 33 million keys in about 100 MB.
 MAX_BROADCAST_BLOCKS = 2**20
 # A table under this size, or under this multiple of the batch, is shuffled sooner than a filter is built.
 MIN_NARROWED_BYTES = 32 * 2**20
 _MIN_NARROWED_RATIO = 4
-# About what a compressed claim takes. A wrong guess makes a filter larger or less sharp, never wrong.
-_BYTES_PER_ROW = 24
 
 
 def blocks_for(expected_keys: int) -> int:
@@ -52,27 +52,30 @@ def probe_filter(rows: DataFrame, keys: Sequence[str], blocks: DataFrame, answer
     """Add the column `answer`, which is false only if the row's key is certainly not in the stored filter."""
     placed = _placed(rows, keys, blocks.select("block_count").limit(1).scalar())
     maybe = F.coalesce(F.expr(_ALL_BITS_SET), F.lit(False))
-    return lookup_join(placed, blocks, ["block"]).select(*rows.columns, maybe.alias(answer))
+    return equi_join(placed, blocks, ["block"]).select(*rows.columns, maybe.alias(answer))
 
 
-def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of `table` that a join with `batch` needs: at least all rows whose key is in the batch.
+class BatchKeys:
+    """Narrows large tables down to the rows that one batch can match.
 
     A day's load is tiny beside the stored tables, yet too large to broadcast, and an outer or anti join with it
     would shuffle them whole. So they are passed through a broadcast filter of its keys while they are scanned.
-    Where that would not pay, or the filter would be too large, the table is returned as it is.
     """
-    batch_bytes = _estimated_bytes(batch)
-    block_count = blocks_for(batch_bytes // _BYTES_PER_ROW)
-    keys = hashable_keys(table, batch, keys)
-    pays = _estimated_bytes(table) >= max(MIN_NARROWED_BYTES, _MIN_NARROWED_RATIO * batch_bytes)
-    if not keys or not pays or block_count > MAX_BROADCAST_BLOCKS:
-        return table
-    blocks = F.broadcast(build_filter(batch, keys, block_count).withColumnRenamed("block", "filled_block"))
-    in_filter = F.expr(f"block = filled_block and {_ALL_BITS_SET}")
-    return _placed(table, keys, F.lit(block_count)).join(blocks, in_filter, "semi").select(table.columns)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with: that of the files for a scan, and a high guess after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+    def __init__(self, batch: DataFrame) -> None:
+        self._batch = batch
+
+    @cached_property
+    def _block_count(self) -> int:
+        return blocks_for(self._batch.count())
+
+    def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least all rows whose key is in the batch; the whole table if a filter would not pay or be too large."""
+        table_bytes, keys = estimated_bytes(table), hashable_keys(table, self._batch, keys)
+        pays = table_bytes >= MIN_NARROWED_BYTES and table_bytes >= _MIN_NARROWED_RATIO * estimated_bytes(self._batch)
+        if not keys or not pays or self._block_count > MAX_BROADCAST_BLOCKS:
+            return table
+        blocks = build_filter(self._batch, keys, self._block_count).withColumnRenamed("block", "filled_block")
+        in_filter = F.expr(f"block = filled_block and {_ALL_BITS_SET}")
+        placed = _placed(table, keys, F.lit(self._block_count))
+        return placed.join(F.broadcast(blocks), in_filter, "semi").select(table.columns)

@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.operators.joins import lookup_join
-from claimstrata.sources.parquet import write_counted
-from claimstrata.sources.scratch import materialize, scratch_path
+from claimstrata.operators.grouping import aggregate_by
+from claimstrata.operators.joins import HotKeys, lookup_join
+from claimstrata.sources.parquet import write_counted, write_table
+from claimstrata.sources.scratch import materialize, scratch_path, scratch_scope
+
+_ENDS = ("left", "right")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,38 +22,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node joins the neighbour, or itself, that comes first in a hashed order, and edges inside
     the merged nodes vanish. The order changes from pass to pass, so that even a long chain shrinks by a constant
     factor: the number of passes is logarithmic and each works on a smaller graph. A hub's neighbours are only
-    ever aggregated or looked up, never gathered.
+    ever aggregated or looked up, never gathered. Every pass is stored, and removed once the result is.
     """
-    mergers: list[DataFrame] = []
-    edges, remaining = _store_edges(edges)
-    while remaining:
-        merger = materialize(_first_neighbours(edges, seed=len(mergers)), "mergers")
-        mergers.append(merger)
-        edges, remaining = _store_edges(_relabel(_relabel(edges, "left", merger), "right", merger))
-    if not mergers:
-        return edges.toDF("node", "component")
-    labels = mergers.pop()
-    while mergers:
-        labels = _relabel(mergers.pop(), "component", labels)
-    return labels
+    result = scratch_path(edges.sparkSession, "components")
+    with scratch_scope():
+        mergers: list[DataFrame] = []
+        edges, remaining = _store_edges(edges)
+        while remaining:
+            mergers.append(materialize(_first_neighbours(edges, seed=len(mergers)), "mergers"))
+            edges, remaining = _store_edges(_relabel(edges, mergers[-1], *_ENDS))
+        labels = mergers.pop() if mergers else edges.toDF("node", "component")
+        while mergers:
+            labels = _relabel(mergers.pop(), labels, "component")
+        return write_table(labels, result)
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    proper = edges.where(F.col("left") != F.col("right"))
-    undirected = proper.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return write_counted(undirected.distinct(), scratch_path(edges.sparkSession, "edges"))
+    undirected = edges.where(F.col("left") != F.col("right")).select(F.least(*_ENDS), F.greatest(*_ENDS))
+    return write_counted(undirected.toDF(*_ENDS).distinct(), scratch_path(edges.sparkSession, "edges"))
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ("left", "right")
-    ordered = [F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("name")) for end in ends]
-    return (
-        edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*ordered).alias("first"))
-        .groupBy("node")
-        .agg(F.min("first")["name"].alias("component"))
-    )
-
-
-def _relabel(rows: DataFrame, column: str, merger: DataFrame) -> DataFrame:
-    relabelled = lookup_join(rows, merger.toDF(column, "merged_into"), [column])
-    return relabelled.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
+    ordered = [F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("name")) for end in _ENDS]
+    neighbours = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ordered).alias("first"))
+    return aggregate_by(neighbours, ["node"], F.min("first")["name"].alias("component"))
+
+
+def _relabel(rows: DataFrame, merger: DataFrame, *columns: str) -> DataFrame:
+    hubs = HotKeys(rows, *([column] for column in columns))
+    for column in columns:
+        rows = lookup_join(rows, merger.toDF(column, "merged_into"), [column], hot=hubs)
+        rows = rows.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
+    return rows

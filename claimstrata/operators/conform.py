@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from claimstrata.functions import dates
 from claimstrata.functions.claims import SILVER_SOURCE_SYSTEM, claim_number, direction, type_label
 from claimstrata.functions.numbers import money
-from claimstrata.operators.contracts import with_contract_rows
+from claimstrata.operators.bloom import BatchKeys
+from claimstrata.operators.contracts import CONTRACT_KEY, with_contract_rows
 from claimstrata.operators.grouping import least_per_key
-from claimstrata.operators.joins import lookup_join, repeat_rows
+from claimstrata.operators.joins import HotKeys, lookup_join, repeat_rows
 from claimstrata.operators.merge import MergeKey
 from claimstrata.sources.declarations import SILVER
 
@@ -29,9 +30,25 @@ def with_silver_key(matched_claims: DataFrame) -> DataFrame:
     return with_claim_number(matched_claims).withColumn("contract_source_system_id", matched_id)
 
 
-def with_digest(claims: DataFrame, digests: DataFrame) -> DataFrame:
+def with_digest(claims: DataFrame, digests: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add `nse_id`: the stored digest of the claim id; null if there is none."""
-    return lookup_join(claims, digests.select("claim_id", F.col("digest").alias("nse_id")), ["claim_id"])
+    return lookup_join(claims, digests.select("claim_id", F.col("digest").alias("nse_id")), ["claim_id"], hot=hot)
+
+
+def enrich(claims: DataFrame, contracts: DataFrame, digests: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Add `contract_rows`, the silver key and `nse_id`, leaving out the claims whose key is in `stored` silver.
+
+    Contracts are counted before the join, so their copies are never shuffled, and stored keys are dropped before
+    the digests are looked up. A small load first narrows the other tables down to what it can match.
+    """
+    claims = with_claim_number(claims)
+    # A hash skips nulls, so the number alone stands for the silver key of a claim without a contract.
+    hot = HotKeys(claims, CONTRACT_KEY, ["claim_id"], ["source_system_id", "contract_id"], ["source_system_id"])
+    batch = BatchKeys(claims)
+    keyed = with_silver_key(with_contract_rows(claims, batch.narrow(contracts, ["contract_id"]), hot))
+    if stored is not None:
+        keyed = SILVER_KEY.unmatched(keyed, batch.narrow(stored, ["source_system_id"]), hot)
+    return with_digest(keyed, batch.narrow(digests, ["claim_id"]), hot)
 
 
 def _from_the_claim() -> dict[str, Column]:
@@ -48,34 +65,29 @@ def _from_the_load(loaded_at: Column) -> dict[str, Column]:
     return {"contract_source_system": F.lit(SILVER_SOURCE_SYSTEM), "system_timestamp": loaded_at}
 
 
-def conform(claims: DataFrame, contracts: DataFrame, digests: DataFrame, loaded_at: Column) -> DataFrame:
-    """The claims as silver transactions, stamped with the time `loaded_at`.
-
-    This is a left join: a claim gives one transaction per contract row that matches it, or one without a
-    contract. Contracts are counted before the join and the claim is repeated after it, so copies of a
-    contract are never shuffled.
-    """
-    return conform_keyed(with_silver_key(with_contract_rows(claims, contracts)), digests, loaded_at)
-
-
-def conform_keyed(keyed_claims: DataFrame, digests: DataFrame, loaded_at: Column) -> DataFrame:
-    """`conform` for claims that have their `contract_rows` and their silver key already."""
-    repeated = repeat_rows(with_digest(keyed_claims, digests), F.coalesce("contract_rows", F.lit(1)))
+def transactions(enriched: DataFrame, loaded_at: Column) -> DataFrame:
+    """One transaction per enriched claim and matching contract row, or one without a contract, as in a left join."""
+    repeated = repeat_rows(enriched, F.coalesce("contract_rows", F.lit(1)))
     return repeated.withColumns(_from_the_claim() | _from_the_load(loaded_at)).select(SILVER.names)
 
 
-def conform_one_per_key(keyed_claims: DataFrame, digests: DataFrame, loaded_at: Column, *, latest: bool) -> DataFrame:
+def one_transaction_per_key(enriched: DataFrame, loaded_at: Column, *, latest: bool) -> DataFrame:
     """One transaction per silver key, from the key's earliest or `latest` delivery.
 
     Ties go to the least transaction by its columns, left to right, nulls last. Claims without an id have
     no key and are left out.
     """
     order = {"delivery_order": F.unix_date("delivered_on") * (-1 if latest else 1)} | _from_the_claim()
-    candidates = with_digest(keyed_claims.where(F.isnotnull("claim_id")), digests).withColumns(order)
+    candidates = enriched.where(F.isnotnull("claim_id")).withColumns(order)
     chosen = least_per_key(candidates, SILVER_KEY.columns, [*order, "nse_id"])
     return chosen.withColumns(_from_the_load(loaded_at)).select(SILVER.names)
 
 
+def conform(claims: DataFrame, contracts: DataFrame, digests: DataFrame, loaded_at: Column) -> DataFrame:
+    """The claims as silver transactions, stamped with the time `loaded_at`."""
+    return transactions(enrich(claims, contracts, digests), loaded_at)
+
+
 def with_declared_types(silver: DataFrame) -> DataFrame:
     """Silver with a decimal value, a date and a timestamp in place of the stored double and texts."""
     return silver.withColumns(

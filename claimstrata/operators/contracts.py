@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimstrata.functions.columns import complete, evaluated_once
 from claimstrata.functions.dates import source_date
 from claimstrata.operators.grouping import greatest_per_key
-from claimstrata.operators.joins import as_of_join, lookup_join
+from claimstrata.operators.joins import HotKeys, as_of_join, lookup_join
 from claimstrata.sources.declarations import CONTRACT
 
 # The columns by which a claim names its contract.
@@ -32,10 +32,10 @@ def with_insured_period(contracts: DataFrame) -> DataFrame:
     )
 
 
-def with_contract_rows(claims: DataFrame, contracts: DataFrame) -> DataFrame:
+def with_contract_rows(claims: DataFrame, contracts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add `contract_rows`: how many contract rows have exactly the claim's system and id; null if none."""
     counts = keyed_like_claims(contracts).groupBy(CONTRACT_KEY).agg(F.count("*").alias("contract_rows"))
-    return lookup_join(claims, counts, CONTRACT_KEY)
+    return lookup_join(claims, counts, CONTRACT_KEY, hot=hot)
 
 
 def with_contract_rows_at_delivery(claims: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from claimstrata.functions.dates import iso_instant
 from claimstrata.functions.json_objects import json_object, json_text
 from claimstrata.functions.md4 import md4
 from claimstrata.operators.grouping import least_per_key
-from claimstrata.operators.joins import lookup_join
 
 ALGORITHMS: dict[str, Callable[[Column], Column]] = {
     "MD4": md4,
@@ -38,12 +37,6 @@ def digestible_ids(claims: DataFrame) -> DataFrame:
     return claims.select("claim_id").where(F.col("claim_id") != "").distinct()
 
 
-def with_stored_flag(rows: DataFrame, digests: DataFrame) -> DataFrame:
-    """Add `is_stored`: whether the digest table has the row's claim id."""
-    stored = digests.select("claim_id", F.lit(True).alias("is_stored"))
-    return lookup_join(rows, stored, ["claim_id"]).withColumn("is_stored", F.col("is_stored").isNotNull())
-
-
 def digest_rows(ids: DataFrame, at: Column, algorithm: str = "MD4") -> DataFrame:
     """A row of the digest table for each claim id, stamped with the time `at`."""
     return ids.select(

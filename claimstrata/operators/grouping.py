@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimstrata.operators.joins import lookup_join
 from claimstrata.sources.scratch import materialize
 
 
@@ -44,6 +45,6 @@ def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Where most keys are unique this spares them a costly grouping. Only the keys' 64-bit hashes are counted. The
     repeated ones are stored, so that Spark knows whether they are few enough to broadcast.
     """
-    fingerprint = F.xxhash64(*keys)
-    repeats = rows.groupBy(fingerprint.alias("_repeat")).count().where("count > 1").select("_repeat")
-    return rows.join(materialize(repeats, "repeats"), fingerprint == F.col("_repeat"), "semi")
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeats = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeats")
+    return lookup_join(hashed, repeats, ["_hash"], "semi").drop("_hash")

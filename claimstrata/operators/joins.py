@@ -1,54 +1,101 @@
-"""Joins that stay balanced when one key holds a large share of all rows."""
+"""Joins that stay balanced when one key holds a large share of all rows. None of them forces a broadcast."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import all_of
+from claimstrata.operators.sizes import is_small
 
+# A key is hot if it is among the most frequent of a sample and occurs there often enough to be no accident.
+_SAMPLED_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 20
+_MAX_HOT_KEYS = 128
+_SALTS_PER_PARTITION = 4
 _COPIES_PER_CHUNK = 4096
 
 
+class HotKeys:
+    """The most frequent values of one or more keys of a table, which is sampled once and only if a join asks."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, keys
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        """The `xxhash64` of each hot value. Null counts as a value, and a small table has none."""
+        if is_small(self._rows):
+            return []
+        hashes = self._rows.select(F.array(*(F.xxhash64(*key) for key in self._keys)).alias("hashes"))
+        counts = hashes.sample(_SAMPLED_SHARE, seed=0).select(F.explode("hashes").alias("hash")).groupBy("hash").count()
+        hot = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+        return [row.hash for row in hot.collect()]
+
+
 def hashable_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> list[str]:
     """The keys that have one type on both sides. Only for these do equal values have equal hashes."""
     types, other_types = ({name.lower(): kind for name, kind in side.dtypes} for side in (rows, others))
     return [key for key in keys if types[key.lower()] == other_types[key.lower()]]
 
 
-def lookup_join(
+def equi_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    others: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     null_safe: Collection[str] = (),
     condition: Column | None = None,
 ) -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a `lookup` that is reduced to one or a few rows per key.
-
-    The result has the columns of `rows` and the other columns of `lookup`. `how` is `left`, `inner`,
-    `semi` or `anti`. Null matches null only in the keys named in `null_safe`.
+    """Join on equal keys. The result has the columns of `rows` and the further columns of `others`.
 
-    No side is forced into a broadcast: Spark broadcasts the lookup only while its size is under the
-    session's threshold. Beyond that both sides are shuffled and adaptive execution splits a hot key's
-    partition over many tasks.
+    `how` is `left`, `inner`, `semi` or `anti`. Null matches null only in the keys named in `null_safe`.
 
-    The join compares a hash of the keys before the keys themselves, for two reasons. Spark splits a partition
-    only if both sides come straight out of a shuffle, and the extra key gives an aggregated lookup a shuffle of
-    its own. And Spark sorts by the first eight bytes of the first key, in which ids and system names hardly
-    differ but hashes do. Two such joins on the same keys would share one partitioning, which then cannot be
-    split, so combine their lookups first.
+    A hash of the keys is compared before the keys themselves, for two reasons. Spark sorts by the first eight
+    bytes of the first key, in which ids and system names hardly differ but hashes do. And adaptive execution
+    splits a large partition only if both sides come straight out of a shuffle; the extra key gives an aggregated
+    side a shuffle of its own.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    hashed = hashable_keys(rows, lookup, keys)
+    renamed = {key: f"_other_{key}" for key in keys}
+    hashed = hashable_keys(rows, others, keys)
     matches = [F.hash(*hashed) == F.hash(*map(renamed.get, hashed))] if hashed else []
     for key, other in renamed.items():
         matches.append(F.col(key).eqNullSafe(F.col(other)) if key in null_safe else F.col(key) == F.col(other))
     if condition is not None:
         matches.append(condition)
-    return rows.join(lookup.withColumnsRenamed(renamed), all_of(matches), how).drop(*renamed.values())
+    return rows.join(others.withColumnsRenamed(renamed), all_of(matches), how).drop(*renamed.values())
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_safe: Collection[str] = (),
+    condition: Column | None = None,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """An `equi_join` of `rows`, in which a key may be hot, with a `lookup` that has one or a few rows per key.
+
+    Spark broadcasts the lookup while it is small. Beyond that the hot keys are salted: their rows are spread by
+    the task that they come from, which a repeated task reproduces, and their lookup rows go to every salt.
+    Adaptive execution alone would not do, as it goes by compressed size and so hardly notices copies of one row.
+
+    Finding the hot keys reads the key columns of `rows` once more. If `rows` comes out of another join, pass
+    the `hot` keys of the table that it started from.
+    """
+    comparable = len(hashable_keys(rows, lookup, keys)) == len(keys)
+    hot_hashes = (hot or HotKeys(rows, keys)).hashes if comparable and not is_small(lookup) else []
+    if not hot_hashes:
+        return equi_join(rows, lookup, keys, how, null_safe, condition)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return equi_join(spread, repeated, [*keys, "_salt"], how, null_safe, condition).drop("_salt")
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, valid_from: str) -> DataFrame:

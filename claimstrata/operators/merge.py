@@ -9,8 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.operators.bloom import narrowed
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.bloom import BatchKeys
+from claimstrata.operators.joins import HotKeys, lookup_join
 from claimstrata.sources.stored import Load, StoredTable
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -23,13 +23,17 @@ class MergeKey:
     columns: tuple[str, ...]
     null_safe: tuple[str, ...] = ()
 
+    def look_up(self, rows: DataFrame, lookup: DataFrame, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
+        """Join the rows to a lookup that has one row per key."""
+        return lookup_join(rows, lookup, self.columns, how, self.null_safe, hot=hot)
+
     def matched(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The rows, repeats included, whose key is among those of `others`."""
-        return lookup_join(rows, others.select(*self.columns).distinct(), self.columns, "semi", self.null_safe)
+        return self.look_up(rows, others.select(*self.columns).distinct(), "semi")
 
-    def unmatched(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+    def unmatched(self, rows: DataFrame, others: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """The rows, repeats included, whose key is not among those of `others`."""
-        return lookup_join(rows, others.select(*self.columns).distinct(), self.columns, "anti", self.null_safe)
+        return self.look_up(rows, others.select(*self.columns).distinct(), "anti", hot)
 
 
 def insert_new(table: StoredTable, rows: DataFrame, key: MergeKey, load: Load | None = None) -> int:
@@ -38,7 +42,7 @@ def insert_new(table: StoredTable, rows: DataFrame, key: MergeKey, load: Load |
     Stored rows never change, and rows that share a new key are all added. Only the stored key columns are read.
     """
     if table.exists:
-        rows = key.unmatched(rows, narrowed(table.read(), rows, key.columns))
+        rows = key.unmatched(rows, BatchKeys(rows).narrow(table.read(), key.columns))
     return table.append(rows, load)
 
 
@@ -50,12 +54,9 @@ def upsert(table: StoredTable, rows: DataFrame, key: MergeKey, load: Load | None
     if not table.exists or table.has(load):
         return table.append(rows, load)
     new = table.stage(rows)
-
-    def compared(stored: DataFrame, how: str) -> DataFrame:
-        return lookup_join(stored, new.rows.select(*key.columns), key.columns, how, key.null_safe)
-
-    outdated = _files_with(table, lambda stored: compared(narrowed(stored, new.rows, key.columns), "semi"))
-    survivors = [table.stage(compared(table.read_files(outdated), "anti"))] if outdated else []
+    new_keys, batch = new.rows.select(*key.columns), BatchKeys(new.rows)
+    outdated = _files_with(table, lambda stored: key.look_up(batch.narrow(stored, key.columns), new_keys, "semi"))
+    survivors = [table.stage(key.look_up(table.read_files(outdated), new_keys, "anti"))] if outdated else []
     table.commit([new, *survivors], replacing=outdated, load=load)
     return new.row_count
 

@@ -27,7 +27,8 @@ def digest_findings(digests: DataFrame, claims: DataFrame) -> DataFrame:
     }
     finding = F.explode(F.array(*(F.when(applies, name) for name, applies in findings.items())))
     return (
-        lookup_join(digests.join(claimed, "claim_id", "left"), materialize(shared, "shared-digests"), ["digest"])
+        lookup_join(digests, materialize(shared, "shared-digests"), ["digest"])
+        .join(claimed, "claim_id", "left")
         .select("claim_id", finding.alias("finding"), "digest")
         .where(F.isnotnull("finding"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimstrata.functions.dates import utc_day
 from claimstrata.operators.digests import FAULTS, parse_responses
 from claimstrata.operators.grouping import greatest_per_key
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.joins import equi_join
 from claimstrata.sources.parquet import write_table
 from claimstrata.sources.scratch import scratch_path
 from claimstrata.sources.tables import read_table, read_tables
@@ -20,7 +20,7 @@ def retry_list(responses: DataFrame, digests: DataFrame) -> DataFrame:
     of_last_call = ["request_id", "fault", "http_status"]
     counts = [F.count("*").alias("calls"), F.count("fault").alias("failed_calls")]
     failed = greatest_per_key(calls, ["claim_id"], of_last_call, *counts).where("calls = failed_calls")
-    return lookup_join(failed, digests.select("claim_id"), ["claim_id"], "anti").select(
+    return equi_join(failed, digests.select("claim_id"), ["claim_id"], "anti").select(
         "claim_id", "calls", *(F.col(name).alias(f"last_{name}") for name in of_last_call)
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimstrata.functions.columns import evaluated_once
 from claimstrata.functions.dates import source_date
 from claimstrata.operators.contracts import CONTRACT_KEY, current_contracts, with_insured_period
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.joins import equi_join, lookup_join
 from claimstrata.sources.tables import read_tables
 
 REPORT_START, REPORT_END = date(2021, 1, 1), date(2024, 12, 31)
@@ -48,7 +48,7 @@ def monthly_frequency(claims: DataFrame, contracts: DataFrame, start: date, end:
         .agg(F.count_distinct(*CONTRACT_KEY, "claim_id").alias("claims"))
     )
     return (
-        lookup_join(exposure, claim_counts, cell, null_safe=cell)
+        equi_join(exposure, claim_counts, cell, null_safe=cell)
         .withColumn("claims", F.zeroifnull("claims"))
         .withColumn("annual_frequency", F.col("claims") * _DAYS_PER_YEAR / F.col("insured_days"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimstrata.functions.claims import UNKNOWN, type_label
 from claimstrata.functions.columns import complete, sum_if
 from claimstrata.functions.dates import source_date, source_time_day
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.joins import equi_join
 from claimstrata.sources.declarations import CLAIM
 from claimstrata.sources.tables import read_table
 
@@ -85,7 +85,7 @@ def draw_sample(claims: DataFrame, size: int, seed: str) -> DataFrame:
     drawn = ids.withColumn("draw_no", F.row_number().over(Window.partitionBy(_DELIVERY).orderBy(ticket, "claim_id")))
     populations = ids.groupBy(_DELIVERY).agg(F.count("*").alias("population"))
     weight = F.col("population") / F.least("population", F.lit(size))
-    return lookup_join(drawn.where(F.col("draw_no") <= size), populations, _DELIVERY, null_safe=_DELIVERY).select(
+    return equi_join(drawn.where(F.col("draw_no") <= size), populations, _DELIVERY, null_safe=_DELIVERY).select(
         *_DELIVERY, "draw_no", "claim_id", "population", weight.alias("weight")
     )
 

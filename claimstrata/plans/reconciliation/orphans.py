@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimstrata.functions.columns import complete
 from claimstrata.functions.numbers import total
 from claimstrata.operators.contracts import CONTRACT_KEY, keyed_like_claims
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.joins import equi_join
 from claimstrata.sources.tables import read_tables
 
 
@@ -34,8 +34,8 @@ def orphan_keys(claims: DataFrame, contracts: DataFrame) -> DataFrame:
         "contract_id", F.lower(F.trim("source_system")).alias("plain_system"), F.lit(True).alias("known_spelling")
     )
     ids = contracts.select("contract_id", F.lit(True).alias("known_id"))
-    explained = lookup_join(orphans, spellings.distinct(), ["contract_id", "plain_system"])
-    explained = lookup_join(explained, ids.distinct(), ["contract_id"])
+    explained = equi_join(orphans, spellings.distinct(), ["contract_id", "plain_system"])
+    explained = equi_join(explained, ids.distinct(), ["contract_id"])
     reason = (
         F.when(~complete(CONTRACT_KEY), "incomplete_key")
         .when(F.col("known_spelling"), "system_spelling")

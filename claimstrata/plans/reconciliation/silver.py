@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from claimstrata.functions.columns import sum_if
 from claimstrata.functions.numbers import total_or_zero
 from claimstrata.operators.conform import SILVER_KEY, with_claim_number, with_silver_key
-from claimstrata.operators.contracts import with_contract_rows
-from claimstrata.operators.digests import with_stored_flag
+from claimstrata.operators.contracts import CONTRACT_KEY, with_contract_rows
 from claimstrata.operators.grouping import aggregate_by, greatest_per_key, possibly_repeated
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.joins import HotKeys, lookup_join
 from claimstrata.sources.scratch import materialize
 from claimstrata.sources.tables import read_tables
 
@@ -27,7 +26,7 @@ def colliding_keys(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     key = SILVER_KEY.columns
     candidates = possibly_repeated(with_claim_number(claims.where(F.isnotnull("claim_id"))), ["source_system_id"])
     ids = (
-        with_silver_key(with_contract_rows(candidates, contracts))
+        with_silver_key(with_contract_rows(candidates, contracts, HotKeys(claims, CONTRACT_KEY)))
         .groupBy(*key, "claim_id")
         .agg(F.min("delivered_on").alias("arrived_on"))
     )
@@ -51,10 +50,12 @@ def colliding_keys(claims: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def control_totals(claims: DataFrame, contracts: DataFrame, digests: DataFrame) -> DataFrame:
     """Per delivery and source system, the claims and their amount beside the transactions they become."""
+    hot = HotKeys(claims, CONTRACT_KEY, ["claim_id"])
+    stored_ids = digests.select("claim_id", F.lit(True).alias("is_stored"))
     matches, rows = F.col("contract_rows"), F.col("rows")
     transactions_per_claim = F.coalesce(matches, F.lit(1))
     return (
-        with_stored_flag(with_contract_rows(claims, contracts), digests)
+        lookup_join(with_contract_rows(claims, contracts, hot), stored_ids, ["claim_id"], hot=hot)
         .groupBy("delivered_on", "source_system", "contract_rows", "is_stored")
         .agg(F.count("*").alias("rows"), total_or_zero(F.col("amount")).alias("amount"))
         .groupBy("delivered_on", "source_system")
@@ -65,7 +66,7 @@ def control_totals(claims: DataFrame, contracts: DataFrame, digests: DataFrame)
             total_or_zero(F.col("amount") * transactions_per_claim).alias("transaction_amount"),
             sum_if(matches > 1, rows).alias("multiplied_rows"),
             sum_if(matches.isNull(), rows).alias("no_contract_rows"),
-            sum_if(~F.col("is_stored"), rows).alias("no_digest_rows"),
+            sum_if(F.isnull("is_stored"), rows).alias("no_digest_rows"),
         )
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstrata.functions.numbers import MONEY_TOTAL, money, total_or_zero
-from claimstrata.operators.bloom import narrowed
+from claimstrata.operators.bloom import BatchKeys
 from claimstrata.sources.stored import Load, StoredTable
 from claimstrata.streaming.batches import start_batches
 
@@ -81,7 +81,7 @@ def start_loss_alerts(
     def update(batch: DataFrame, load: Load) -> None:
         if balances.has(load):
             return
-        earlier = narrowed(balances.read_or_empty(BALANCE_SCHEMA), batch, [_CONTRACT])
+        earlier = BatchKeys(batch).narrow(balances.read_or_empty(BALANCE_SCHEMA), [_CONTRACT])
         new = balances.stage(balances_after(earlier, batch))
         alerts.append(crossed_thresholds(new.rows, thresholds), load)
         # The balances change last: a repeated batch must find them as the first attempt did.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstrata.functions.columns import complete
-from claimstrata.operators.bloom import narrowed
+from claimstrata.operators.bloom import BatchKeys
 from claimstrata.operators.contracts import CONTRACT_KEY, current_contracts, keyed_like_claims
 from claimstrata.operators.joins import lookup_join
 from claimstrata.operators.merge import MergeKey, insert_new, upsert
@@ -27,7 +27,7 @@ def start_contract_upsert(
     key = MergeKey(CONTRACT.primary_key)
 
     def update(batch: DataFrame, load: Load) -> None:
-        rivals = key.matched(narrowed(current.read_or_empty(batch.schema), batch, key.columns), batch)
+        rivals = key.matched(BatchKeys(batch).narrow(current.read_or_empty(batch.schema), key.columns), batch)
         upsert(current, current_contracts(batch.unionByName(rivals)), key, load)
 
     return start_batches(contracts.select(*CONTRACT.names, "delivered_on"), update, checkpoint, every)
@@ -85,7 +85,7 @@ def _with_match(claims: DataFrame, seen_contracts: DataFrame, patience_days: int
         .when(seen_on <= deadline, "waited")
         .when(~complete(CONTRACT_KEY) | (contracts_known_up_to > deadline), "unmatched")
     )
-    return lookup_join(claims, narrowed(seen_contracts, claims, CONTRACT_KEY), CONTRACT_KEY).select(
+    return lookup_join(claims, BatchKeys(claims).narrow(seen_contracts, CONTRACT_KEY), CONTRACT_KEY).select(
         *claims.columns, F.when(seen_on <= deadline, seen_on).alias("contract_seen_on"), status.alias("match_status")
     )
 
