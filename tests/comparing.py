@@ -51,8 +51,9 @@ def _plain(value: object) -> object:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [str(value.normalize() if isinstance(value, Decimal) else value) for value in row if not isinstance(value, float)]
-    return exact, [value is None for value in row], [f"{value:.9e}" for value in row if isinstance(value, float)]
+    exact = [value.normalize() if isinstance(value, Decimal) else value for value in row if type(value) is not float]
+    rounded = [f"{value:.9e}" for value in row if type(value) is float]
+    return list(map(str, exact)), [value is None for value in row], rounded
 
 
 def _same(one: object, other: object) -> bool:

@@ -14,18 +14,32 @@ from tests.samples import data_folder, odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
+    if session := SparkSession.getActiveSession():
+        return session
     session = build_session(
         "claimstrata-tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "3g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving time, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "Europe/Zurich",
-            # Plans of finished queries would otherwise fill the default heap.
+            # Plans of finished queries would otherwise fill the heap.
             "spark.sql.ui.retainedExecutions": "10",
+            # The tests of skew read the figures of each task from the event log.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.excludedPatterns": ",".join(
+                f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+                for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

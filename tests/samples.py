@@ -16,6 +16,7 @@ EARLIER = datetime(2024, 1, 2, 3, tzinfo=UTC)
 JANUARY, APRIL, JULY, OCTOBER = (date(2024, month, 5) for month in (1, 4, 7, 10))
 
 CLAIM_HEADER = "SOURCE_SYSTEM,CLAIM_ID,CONTRACT_SOURCE_SYSTEM,CONTRACT_ID,CLAIM_TYPE,DATE_OF_LOSS,AMOUNT,CREATION_DATE"
+CLAIM_LINE = "CS,CL_1,K3,10,2,01.02.2021,10.5,05.03.2021 08:15"
 CONTRACT_HEADER = "SOURCE_SYSTEM,CONTRACT_ID,CONTRACT_TYPE,INSURED_PERIOD_FROM,INSURED_PERIOD_TO,CREATION_DATE"
 
 _TEXT, _LONG, _INT, _DAY, _TIME = pa.string(), pa.int64(), pa.int32(), pa.date32(), pa.timestamp("us", "UTC")
@@ -80,7 +81,8 @@ COLUMNS = {
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     columns = COLUMNS[name]
     assert all(row.keys() <= columns.keys() for row in rows)
-    return pa.table({key: pa.array([row.get(key, usual) for row in rows], kind) for key, (kind, usual) in columns.items()})
+    arrays = {key: pa.array([row.get(key, usual) for row in rows], kind) for key, (kind, usual) in columns.items()}
+    return pa.table(arrays)
 
 
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
@@ -96,6 +98,14 @@ def data_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def text_folder(folder: Path, **files: list[str]) -> str:
+    """Write each file with its lines and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def _odd_values() -> dict[str, dict[str, list]]:
     """Few and awkward values per column, so that random rows collide, tie and break in every way."""
     ids = [f"{prefix}{number}" for prefix in ("CL_", "RX_", "U") for number in range(1, 40)]
@@ -120,7 +130,8 @@ def _odd_values() -> dict[str, dict[str, list]]:
     bodies = ['{"Digest":"a","DigestEnc":"h\\u0065x","Type":"MD4","Key":""}', '{\n "Digest": "b"\n}', '{"Digest":""}']
     bodies += ['{"Digest":"x","Digest":"c","Key":7}', '{"Digest":"x","Digest":null}', '{"Digest":12}', '{"digest":"x"}']
     bodies += ['{"In":{"Digest":"x"}}', '{"Digest":"x"', '{"Digest":"x"} more', '[{"Digest":"x"}]', "null", "", None]
-    instants = ["2024-01-02T03:00:00", "2024-01-02T03:00:00Z", "2024-01-02T04:59:59.5+02:00", "2024-01-02T02:45:00-00:30"]
+    instants = ["2024-01-02T03:00:00", "2024-01-02T03:00:00Z"]
+    instants += ["2024-01-02T04:59:59.5+02:00", "2024-01-02T02:45:00-00:30"]
     instants += ["2024-01-02T03:00:00.000001", "2024-01-02T03:00:00.1234567", "2024-02-30T03:00:00", "soon", None]
     return {
         "bronze_claim": {
@@ -182,7 +193,7 @@ def _odd_lines(chance: random.Random, header: str, kinds: str) -> list[dict]:
     rows = []
     for file_name, size in {"a.txt": 60, "b c+ü%41.txt": 25, "one.txt": 1, "header-only.txt": 0}.items():
         lines = [",".join(chance.choice(fields[kind]) for kind in kinds) for _ in range(size)]
-        lines = [chance.choice(["", "﻿"]) + header] + [chance.choice(damage).format(line) for line in lines]
+        lines = [chance.choice(["", "\ufeff"]) + header] + [chance.choice(damage).format(line) for line in lines]
         rows += [{"file_name": file_name, "line_no": no, "line_text": line} for no, line in enumerate(lines, start=1)]
     chance.shuffle(rows)
     return rows
