@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.operators.lines import VERDICT_COLUMNS, validate_lines, without_headers
+from claimstrata.operators.lines import VERDICT_COLUMNS, landed_values, split_lines, validate_lines, without_headers
 from claimstrata.sources.declarations import DeclaredTable
 from claimstrata.sources.parquet import write_table
+from claimstrata.sources.scratch import materialize
 from claimstrata.sources.stored import Load, StoredTable
 
 
@@ -25,6 +26,14 @@ def screen_lines(numbered_lines: DataFrame, table: DeclaredTable, output: str) -
     return write_table(rejects, f"{output}/quarantine")
 
 
+def rows_and_malformed(lines: DataFrame, table: DeclaredTable) -> tuple[DataFrame, DataFrame]:
+    """The well-formed data lines as rows in the stored types, and the others unchanged. Each is parsed once."""
+    kept_text = F.when(~F.col("well_formed"), F.col("line_text")).alias("line_text")
+    parsed = materialize(split_lines(lines, table).select("file_name", kept_text, *landed_values(table)), "feed")
+    malformed = F.isnotnull("line_text")
+    return parsed.where(~malformed).select(table.names), parsed.where(malformed).select("file_name", "line_text")
+
+
 def land_delivery(rows: DataFrame, deliveries: StoredTable, day: date, load: Load | None = None) -> int:
     """Add the rows of a feed, unchanged, as delivered on `day`, and return their number."""
     return deliveries.append(rows.withColumn("delivered_on", F.lit(day)), load)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import as_utc
 from claimstrata.jobs import bronze, compaction, digests, gold, repairs, silver
-from claimstrata.operators.lines import malformed_lines, typed_rows
 from claimstrata.settings import Settings
 from claimstrata.sources.declarations import CLAIM, CONTRACT, DIGEST, DeclaredTable
 from claimstrata.sources.feeds import read_data_lines, read_extract, read_numbered_lines
@@ -75,10 +74,10 @@ class Run:
         path = self.settings.path(setting)
         if not self.settings.quarantine:
             return read_extract(self.spark, path, table, self.settings.multi_line)
-        lines = read_data_lines(self.spark, path)
-        set_aside = self.quarantine(table.name).append(malformed_lines(lines, table), Load(self.name))
+        rows, malformed = bronze.rows_and_malformed(read_data_lines(self.spark, path), table)
+        set_aside = self.quarantine(table.name).append(malformed, Load(self.name))
         log.info("%s: %d malformed lines set aside", path, set_aside)
-        return typed_rows(lines.select("line_text"), table.as_stored)
+        return rows
 
 
 def _screen(run: Run) -> Figures:

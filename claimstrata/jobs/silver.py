@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from claimstrata.functions.dates import utc_day, utc_midnight
 from claimstrata.operators.conform import (
     SILVER_KEY,
+    as_transactions,
     conform,
     enrich,
     one_transaction_per_key,
-    transactions,
     with_digest,
     with_silver_key,
 )
-from claimstrata.operators.contracts import with_contract_rows_at_delivery
+from claimstrata.operators.contracts import once_per_contract_row, with_contract_rows_at_delivery
 from claimstrata.operators.joins import HotKeys
 from claimstrata.operators.merge import MergeKey, insert_new, upsert
 from claimstrata.sources.declarations import SILVER
@@ -38,8 +38,8 @@ class Bronze(NamedTuple):
     digests: DataFrame
 
 
-def _claims_with_new_keys(bronze: Bronze, silver: StoredTable) -> DataFrame:
-    return enrich(*bronze, stored=silver.read() if silver.exists else None)
+def _stored_rows(silver: StoredTable) -> DataFrame | None:
+    return silver.read() if silver.exists else None
 
 
 def load_silver(bronze: Bronze, silver: StoredTable, at: Column, load: Load | None = None) -> int:
@@ -48,7 +48,7 @@ def load_silver(bronze: Bronze, silver: StoredTable, at: Column, load: Load | No
     A restated claim does not change its stored row, and a claim whose contract came late gets a second one.
     Transactions without an id match nothing and are added by every run, unless `load` marks it as a repeat.
     """
-    return silver.append(transactions(_claims_with_new_keys(bronze, silver), at), load)
+    return silver.append(conform(*bronze, at, _stored_rows(silver)), load)
 
 
 def load_silver_deduplicated(bronze: Bronze, silver: StoredTable, quarantine: StoredTable, at: Column) -> int:
@@ -58,7 +58,7 @@ def load_silver_deduplicated(bronze: Bronze, silver: StoredTable, quarantine: St
     """
     without_id = bronze.claims.where(F.isnull("claim_id"))
     insert_new(quarantine, conform(without_id, bronze.contracts, bronze.digests.limit(0), at), _QUARANTINE_KEY)
-    return silver.append(one_transaction_per_key(_claims_with_new_keys(bronze, silver), at, latest=False))
+    return silver.append(one_transaction_per_key(enrich(*bronze, _stored_rows(silver)), at, latest=False))
 
 
 def upsert_silver(bronze: Bronze, silver: StoredTable, at: Column) -> int:
@@ -87,7 +87,7 @@ def replay_deliveries(bronze: Bronze, silver: StoredTable, until: date | None =
     claims = bronze.claims.where(F.col("delivered_on").isin(pending))
     keyed = with_silver_key(with_contract_rows_at_delivery(claims, bronze.contracts))
     enriched = with_digest(keyed, bronze.digests, HotKeys(claims, ["claim_id"]))
-    conformed = transactions(enriched, utc_midnight(F.col("delivered_on")))
+    conformed = as_transactions(once_per_contract_row(enriched, bronze.contracts), utc_midnight(F.col("delivered_on")))
     with scratch_scope():
         by_day = scratch_path(silver.spark, "replay")
         conformed.withColumn("day", utc_day(F.col("system_timestamp"))).write.partitionBy("day").parquet(by_day)

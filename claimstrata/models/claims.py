@@ -39,8 +39,6 @@ def fit_and_score(
     """Fit the model on the earlier claims; return the later ones with their `label`, if any, and their `estimate`."""
     described, known = with_rating_features(claims).withColumn("label", label), contract_features(contracts)
     held_out = F.col("delivered_on") >= holdout_start
-    if claims.where(~held_out & label.isNotNull()).isEmpty():
-        raise ValueError(f"no claim delivered before {holdout_start} has a label to learn from")
     model.fit(described.where(~held_out & F.isnotnull("label")), known, path)
     scored = model.predict(described.where(held_out), known, path, "estimate")
     return write_table(scored.select(*claims.columns, "label", "estimate"), f"{path}/scores")

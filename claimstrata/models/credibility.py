@@ -7,6 +7,7 @@ unknown one. The corrections are a table with one row per contract, so they can
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from claimstrata.functions.columns import complete
 from claimstrata.operators.contracts import CONTRACT_KEY
 from claimstrata.operators.joins import lookup_join
-from claimstrata.sources.scratch import materialize, scratch_scope
+from claimstrata.sources.parquet import write_counted
+from claimstrata.sources.scratch import materialize, scratch_path, scratch_scope
+
+log = logging.getLogger(__name__)
 
 # Hashing bounds the size of the regression, however many spellings the text features have.
 _HASHED_FEATURES = 2048
@@ -71,6 +75,11 @@ class CredibilityModel:
     def _fit_regression(self, examples: DataFrame) -> PipelineModel:
         """Claims with equal features are averaged first. The fit is the same, but no iteration reads the claims."""
         cells = examples.groupBy(*self.features).agg(F.avg("label").alias("label"), F.count("*").alias("claims"))
+        cells, cell_count = write_counted(cells, scratch_path(examples.sparkSession, "rating-cells"))
+        if not cell_count:
+            log.warning("there are no claims to learn from, so all will get the same neutral estimate")
+            neutral = cells.sparkSession.range(1).select(self.family.mean(F.lit(0.0)), F.lit(1)).toDF("label", "claims")
+            cells = cells.unionByName(neutral, allowMissingColumns=True)
         stages = [
             FeatureHasher(inputCols=list(self.features), outputCol="hashed", numFeatures=_HASHED_FEATURES),
             VarianceThresholdSelector(featuresCol="hashed", outputCol="features"),
@@ -78,7 +87,7 @@ class CredibilityModel:
                 family=self.family.name, weightCol="claims", linkPredictionCol="score", regParam=1e-3, tol=1e-2
             ),
         ]
-        return Pipeline(stages=stages).fit(materialize(cells, "rating-cells"))
+        return Pipeline(stages=stages).fit(cells)
 
     def predict(self, claims: DataFrame, contracts: DataFrame, path: str, name: str) -> DataFrame:
         """Add the column `name`: the expected label according to the model saved at `path`."""

@@ -67,7 +67,8 @@ class BatchKeys:
 
     @cached_property
     def _block_count(self) -> int:
-        return blocks_for(self._batch.count())
+        # A power of two, so that batches of similar size reuse Spark's generated code.
+        return 1 << (blocks_for(self._batch.count()) - 1).bit_length()
 
     def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least all rows whose key is in the batch; the whole table if a filter would not pay or be too large."""

@@ -9,9 +9,9 @@ from claimstrata.functions import dates
 from claimstrata.functions.claims import SILVER_SOURCE_SYSTEM, claim_number, direction, type_label
 from claimstrata.functions.numbers import money
 from claimstrata.operators.bloom import BatchKeys
-from claimstrata.operators.contracts import CONTRACT_KEY, with_contract_rows
+from claimstrata.operators.contracts import CONTRACT_KEY, once_per_contract_row, with_contract_rows
 from claimstrata.operators.grouping import least_per_key
-from claimstrata.operators.joins import HotKeys, lookup_join, repeat_rows
+from claimstrata.operators.joins import HotKeys, lookup_join
 from claimstrata.operators.merge import MergeKey
 from claimstrata.sources.declarations import SILVER
 
@@ -65,10 +65,9 @@ def _from_the_load(loaded_at: Column) -> dict[str, Column]:
     return {"contract_source_system": F.lit(SILVER_SOURCE_SYSTEM), "system_timestamp": loaded_at}
 
 
-def transactions(enriched: DataFrame, loaded_at: Column) -> DataFrame:
-    """One transaction per enriched claim and matching contract row, or one without a contract, as in a left join."""
-    repeated = repeat_rows(enriched, F.coalesce("contract_rows", F.lit(1)))
-    return repeated.withColumns(_from_the_claim() | _from_the_load(loaded_at)).select(SILVER.names)
+def as_transactions(enriched: DataFrame, loaded_at: Column) -> DataFrame:
+    """Each enriched claim in the ten columns of silver, stamped with the time `loaded_at`."""
+    return enriched.withColumns(_from_the_claim() | _from_the_load(loaded_at)).select(SILVER.names)
 
 
 def one_transaction_per_key(enriched: DataFrame, loaded_at: Column, *, latest: bool) -> DataFrame:
@@ -83,9 +82,11 @@ def one_transaction_per_key(enriched: DataFrame, loaded_at: Column, *, latest: b
     return chosen.withColumns(_from_the_load(loaded_at)).select(SILVER.names)
 
 
-def conform(claims: DataFrame, contracts: DataFrame, digests: DataFrame, loaded_at: Column) -> DataFrame:
-    """The claims as silver transactions, stamped with the time `loaded_at`."""
-    return transactions(enrich(claims, contracts, digests), loaded_at)
+def conform(
+    claims: DataFrame, contracts: DataFrame, digests: DataFrame, loaded_at: Column, stored: DataFrame | None = None
+) -> DataFrame:
+    """One transaction per claim and matching contract row, or one without a contract, unless its key is `stored`."""
+    return as_transactions(once_per_contract_row(enrich(claims, contracts, digests, stored), contracts), loaded_at)
 
 
 def with_declared_types(silver: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimstrata.functions.columns import complete, evaluated_once
 from claimstrata.functions.dates import source_date
 from claimstrata.operators.grouping import greatest_per_key
-from claimstrata.operators.joins import HotKeys, as_of_join, lookup_join
+from claimstrata.operators.joins import HotKeys, as_of_join, lookup_join, repeat_rows
 from claimstrata.sources.declarations import CONTRACT
 
 # The columns by which a claim names its contract.
@@ -50,6 +50,15 @@ def with_contract_rows_at_delivery(claims: DataFrame, contracts: DataFrame) -> D
     return as_of_join(claims, counts, CONTRACT_KEY, "delivered_on", "known_from").drop("known_from")
 
 
+def once_per_contract_row(matched_claims: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each claim as often as its `contract_rows` say, or once without a contract: the rows of a left join.
+
+    If a contract comes in a great many copies, no single task is left to make all those of its claims.
+    """
+    mass_copies = HotKeys(keyed_like_claims(contracts).select(CONTRACT_KEY), CONTRACT_KEY).hashes
+    return repeat_rows(matched_claims, F.coalesce("contract_rows", F.lit(1)), spread=bool(mass_copies))
+
+
 def current_contracts(contracts: DataFrame) -> DataFrame:
     """The latest delivered row of each complete key. Ties go to the greatest terms, then creation date."""
     keyed = contracts.where(complete(CONTRACT.primary_key))

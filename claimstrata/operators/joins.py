@@ -91,8 +91,7 @@ def lookup_join(
     hot_hashes = (hot or HotKeys(rows, keys)).hashes if comparable and not is_small(lookup) else []
     if not hot_hashes:
         return equi_join(rows, lookup, keys, how, null_safe, condition)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), _SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return equi_join(spread, repeated, [*keys, "_salt"], how, null_safe, condition).drop("_salt")
@@ -109,11 +108,18 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: st
     return lookup_join(rows, periods, keys, condition=in_force).drop("_valid_to")
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row as often as `times` says, which must be at least 1. Memory use does not grow with the number."""
+def repeat_rows(rows: DataFrame, times: Column, spread: bool = False) -> DataFrame:
+    """Each row as often as `times` says, which must be at least 1. Memory use does not grow with the number.
+
+    With `spread` the copies of one row are made by many tasks, a chunk each, at the price of a shuffle.
+    """
     first = F.col("_first_copy")
-    return (
-        rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))))
-        .withColumn("_copy", F.explode(F.sequence(first, F.least(times, first + (_COPIES_PER_CHUNK - 1)))))
-        .drop("_first_copy", "_copy")
-    )
+    chunks = rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))))
+    if spread:
+        chunks = chunks.repartition(_shuffle_partitions(rows))
+    copies = F.explode(F.sequence(first, F.least(times, first + (_COPIES_PER_CHUNK - 1))))
+    return chunks.withColumn("_copy", copies).drop("_first_copy", "_copy")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

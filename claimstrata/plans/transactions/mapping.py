@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from claimstrata.functions.claims import claim_number, direction, type_label
 from claimstrata.functions.dates import as_utc, source_date_as_iso, source_time_as_iso
 from claimstrata.operators.conform import conform, with_declared_types, with_digest, with_silver_key
-from claimstrata.operators.contracts import CONTRACT_KEY, with_contract_rows
-from claimstrata.operators.joins import repeat_rows
+from claimstrata.operators.contracts import CONTRACT_KEY, once_per_contract_row, with_contract_rows
 from claimstrata.plans.clock import RUN_TIME
 from claimstrata.sources.tables import read_table, read_tables
 
@@ -29,9 +28,9 @@ def silver_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_contract_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract that each claim names beside the one it matches: once per matching row, or once with null."""
-    matched = with_silver_key(with_contract_rows(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract")))
-    repeated = repeat_rows(matched, F.coalesce("contract_rows", F.lit(1)))
-    return repeated.select("claim_id", *CONTRACT_KEY, "contract_source_system_id")
+    claims, contracts = read_tables(spark, data_dir, "bronze_claim", "bronze_contract")
+    matched = with_silver_key(with_contract_rows(claims, contracts))
+    return once_per_contract_row(matched, contracts).select("claim_id", *CONTRACT_KEY, "contract_source_system_id")
 
 
 def claim_digest_matches(spark: SparkSession, data_dir: str) -> DataFrame:

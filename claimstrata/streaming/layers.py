@@ -36,11 +36,14 @@ def start_silver_load(
     Transactions are stamped with their day of delivery. A batch that holds several deliveries, as after
     downtime, is merged delivery by delivery, so the result does not depend on the batches.
     """
+    at = utc_midnight(F.col("delivered_on"))
 
     def merge(batch: DataFrame, load: Load) -> None:
-        for day in delivery_dates(batch):
-            delivery = Bronze(batch.where(F.col("delivered_on") == day), contracts, digests)
-            load_silver(delivery, silver, utc_midnight(F.lit(day)), Load(f"{load.source} {day}", load.number))
+        days = delivery_dates(batch)
+        for day in days:
+            # The usual batch is one delivery. Without a filter, its generated code is that of the batch before.
+            delivery = batch.where(F.col("delivered_on") == day) if len(days) > 1 else batch
+            load_silver(Bronze(delivery, contracts, digests), silver, at, Load(f"{load.source} {day}", load.number))
 
     return start_batches(claims, merge, checkpoint, every)
 

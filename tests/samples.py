@@ -195,6 +195,8 @@ def _odd_lines(chance: random.Random, header: str, kinds: str) -> list[dict]:
         lines = [",".join(chance.choice(fields[kind]) for kind in kinds) for _ in range(size)]
         lines = [chance.choice(["", "\ufeff"]) + header] + [chance.choice(damage).format(line) for line in lines]
         rows += [{"file_name": file_name, "line_no": no, "line_text": line} for no, line in enumerate(lines, start=1)]
+    headless = [row for row in rows if row["file_name"] == "a.txt" and row["line_no"] > 50]
+    rows += [row | {"file_name": "_no/header.gz"} for row in headless]
     chance.shuffle(rows)
     return rows
 

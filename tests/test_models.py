@@ -70,13 +70,12 @@ def test_every_odd_claim_is_scored_without_seeing_its_answer(spark, odd_dir, tmp
     assert_same_rows(again.select("claim_id", score), scored.select("claim_id", score))
 
 
-@pytest.mark.parametrize("report", [claim_type_model, claim_severity_model])
-def test_a_model_learns_from_a_single_claim_but_not_from_none(spark, tmp_path, empty_dir, report):
-    one_each = data_folder(tmp_path, bronze_claim=[{}, {"delivered_on": OCTOBER}])
-    (scored,) = report(spark, one_each).collect()
-    assert scored[9] > 0.5
-    with pytest.raises(ValueError, match="learn from"):
-        report(spark, empty_dir)
+@pytest.mark.parametrize(("report", "neutral"), [(claim_type_model, 0.5), (claim_severity_model, 0.0)])
+def test_a_model_learns_from_a_single_claim_and_is_neutral_without_any(spark, tmp_path, caplog, report, neutral):
+    later = {"delivered_on": OCTOBER}
+    assert report(spark, data_folder(tmp_path / "one", bronze_claim=[{}, later])).first()[9] > neutral
+    assert report(spark, data_folder(tmp_path / "none", bronze_claim=[later])).first()[9] == pytest.approx(neutral)
+    assert caplog.text.count("no claims to learn from") == 1
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir", "empty_dir"])

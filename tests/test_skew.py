@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimstrata.jobs import digests, repairs, silver
+from claimstrata.operators.conform import conform
 from claimstrata.plans.equivalents import equivalent_sql
 from claimstrata.reports import REPORTS
 from claimstrata.sources.scratch import materialize
 from claimstrata.sources.tables import read_table, read_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.measuring import AT_SCALE, shuffled_rows_per_task
-from tests.samples import EARLIER, NOW, OCTOBER, arrow_table
+from tests.samples import EARLIER, NOW, OCTOBER, arrow_table, frame
 
 ROWS, FILES = 18_000, 16
 HOT_GROUP = ROWS // 3
@@ -140,6 +141,13 @@ def test_silver_job_spreads_hot_groups_and_agrees_with_broadcasting(spark, confi
     assert_same_rows(table("shuffled").read(), table("broadcast").read())
 
 
+def test_the_copies_that_one_contract_causes_are_made_by_many_tasks(spark):
+    copies = spark.range(200_000).selectExpr("'K3' as source_system", "10L as contract_id")
+    rows = conform(frame(spark, "bronze_claim", [{}]), copies, frame(spark, "bronze_nse_id", [{}]), F.lit(NOW))
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200_000 and max(per_task) < 20_000
+
+
 def test_digest_loads_spread_hot_groups(spark, table, skewed_dir):
     claims, responses = read_tables(spark, skewed_dir, "bronze_claim", "digest_responses")
     table().append(read_table(spark, skewed_dir, "bronze_nse_id"))
