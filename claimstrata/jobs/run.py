@@ -77,6 +77,10 @@ class Run:
         rows, malformed = bronze.rows_and_malformed(read_data_lines(self.spark, path), table)
         set_aside = self.quarantine(table.name).append(malformed, Load(self.name))
         log.info("%s: %d malformed lines set aside", path, set_aside)
+        if (share := self.settings.max_malformed_share) is not None:
+            bad, good = malformed.count(), rows.count()
+            if bad > share * (bad + good):
+                raise ValueError(f"{path}: {bad} of {bad + good} lines are malformed, more than {share:.1%}")
         return rows
 
 

@@ -36,11 +36,33 @@ def _entries_near_another_id(entries: DataFrame, max_days_apart: int) -> DataFra
     return lookup_join(entries, crowded_days.select(_SAME_DAY), _SAME_DAY, "semi")
 
 
+def _ids_near_each_day(entries: DataFrame, max_days_apart: int) -> DataFrame:
+    """Per contract, amount and day: the number of distinct `ids` near it, and `least_ids`, which has the two least.
+
+    An entry counts on the days around its own that the same id's previous entry did not reach. Each day is
+    reduced to such counts and its two least ids before it is repeated for those days.
+    """
+    span = 2 * max_days_apart + 1
+    own_days = Window.partitionBy("claim_id", *_SAME_SUM).orderBy("date_of_loss")
+    new_days = F.least(F.datediff("date_of_loss", F.lag("date_of_loss").over(own_days)), F.lit(span))
+    counts = entries.withColumn("days", new_days).groupBy(*_SAME_DAY, "days").agg(F.count("*").alias("ids"))
+    least = (
+        entries.withColumn("place", F.row_number().over(Window.partitionBy(*reversed(_SAME_DAY)).orderBy("claim_id")))
+        .where("place <= 2")
+        .withColumn("days", F.lit(span))
+    )
+    return (
+        counts.unionByName(least, allowMissingColumns=True)
+        .withColumn("shift", F.explode(F.sequence(max_days_apart + 1 - F.col("days"), F.lit(max_days_apart))))
+        .groupBy(F.date_add("date_of_loss", "shift").alias("date_of_loss"), *_SAME_SUM)
+        .agg(F.sum("ids").alias("ids"), F.sort_array(F.collect_set("claim_id")).alias("least_ids"))
+    )
+
+
 def near_duplicates(claims: DataFrame, max_days_apart: int) -> DataFrame:
     """The entries that share contract and non-zero amount with another claim id of nearly the same date of loss.
 
-    Each comes with the number of such other ids and the least of them. Entries are never paired: each is
-    counted on the few days around its own, and a day keeps only its number of ids and the two least.
+    Each comes with the number of such other ids and the least of them. Entries are never paired.
     """
     entries = (
         claims.where(complete([*CONTRACT_KEY, "claim_id"]) & (F.col("amount") != 0))
@@ -48,21 +70,11 @@ def near_duplicates(claims: DataFrame, max_days_apart: int) -> DataFrame:
         .where(F.isnotnull("date_of_loss"))
     )
     suspects = materialize(_entries_near_another_id(entries, max_days_apart), "suspects")
-    ids_near_day = (
-        suspects.withColumn("shift", F.explode(F.sequence(F.lit(-max_days_apart), F.lit(max_days_apart))))
-        .select(*_SAME_SUM, F.date_add("date_of_loss", "shift").alias("date_of_loss"), "claim_id")
-        .distinct()
-    )
-    counts = ids_near_day.groupBy(_SAME_DAY).agg((F.count("*") - 1).alias("other_ids"))
-    two_least = (
-        ids_near_day.withColumn("place", F.row_number().over(Window.partitionBy(_SAME_DAY[::-1]).orderBy("claim_id")))
-        .where(F.col("place") <= 2)
-        .groupBy(_SAME_DAY[::-1])
-        .agg(*_extreme_ids())
-    )
-    least_other = F.when(F.col("claim_id") == F.col("least"), F.col("greatest")).otherwise(F.col("least"))
-    return lookup_join(suspects, two_least.join(counts.hint("merge"), _SAME_DAY[::-1]), _SAME_DAY).select(
-        *_SAME_DAY, "claim_id", "other_ids", least_other.alias("least_other_id")
+    return lookup_join(suspects, _ids_near_each_day(suspects, max_days_apart), _SAME_DAY).select(
+        *_SAME_DAY,
+        "claim_id",
+        (F.col("ids") - 1).alias("other_ids"),
+        F.array_remove("least_ids", F.col("claim_id"))[0].alias("least_other_id"),
     )
 
 

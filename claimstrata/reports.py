@@ -13,7 +13,7 @@ from claimstrata.plans.history import claims as claim_history
 from claimstrata.plans.history import contracts as contract_history
 from claimstrata.plans.losses import contracts as contract_losses
 from claimstrata.plans.losses import development, exposure, lags, layers, totals
-from claimstrata.plans.quality import deliveries, files, loads, rules
+from claimstrata.plans.quality import deliveries, files, formats, loads, rules
 from claimstrata.plans.reconciliation import cover, duplicates, orphans, silver
 from claimstrata.plans.sketches import claims as claim_sketches
 from claimstrata.plans.sketches import membership
@@ -51,6 +51,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         rules.primary_key_violations,
         deliveries.delivery_quality_report,
         deliveries.delivery_amount_drift,
+        formats.claim_value_shapes,
+        formats.claim_date_repairs,
         deliveries.audit_sample_claims,
         files.claim_csv_rejects,
         files.csv_inferred_types,

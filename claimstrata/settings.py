@@ -26,6 +26,7 @@ class Settings:
         claim_landing, contract_landing, silver_landing: the folders in which Parquet files arrive for the streams.
         streams: where each stream keeps its checkpoint and its own tables.
         multi_line: whether quoted fields may hold line breaks. Only for feeds read without a quarantine.
+        max_malformed_share: the share of a feed's lines that may go to the quarantine before the run fails.
         digest_algorithm: MD4, MD5, SHA1 or SHA256.
         target_file_bytes: the file size that compaction aims at.
     """
@@ -48,6 +49,7 @@ class Settings:
     silver_landing: str | None = None
     streams: str | None = None
     multi_line: bool = False
+    max_malformed_share: float | None = None
     digest_algorithm: str = "MD4"
     target_file_bytes: int = TARGET_FILE_BYTES
 

@@ -28,6 +28,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file at the path. Some file systems refuse to look for anything below one."""
+        return self._system.isFile(self._path(path))
+
     def has_entries(self, path: str) -> bool:
         """Whether `entries` would list anything."""
         return any(self._listing(path))

@@ -34,9 +34,9 @@ class Part(NamedTuple):
 
 
 class StoredTable:
-    """The table at `path` as it was when opened, plus this object's own changes.
+    """The table at `path` as it was when opened or refreshed, plus this object's own changes.
 
-    A table has one writer at a time: a change fails if another has committed since the table was opened.
+    A table has one writer at a time: a change fails if another has committed since then.
     Plain Parquet found at `path` is the table's first content. Only a path without any data counts as
     absent, so a damaged table raises an error and is never silently started afresh. Replaced files are not
     deleted, as running queries may still read them; `unused_files` lists them for a retention job.
@@ -52,15 +52,23 @@ class StoredTable:
         self._locations: list[str] = []
         self._loads: dict[str, int] = {}
         self._plain: DataFrame | None = None
-        if commits := self._files.entries(f"{self.path}/_commits"):
+        self.refresh()
+
+    def refresh(self) -> StoredTable:
+        """Catch up with what others have committed since the table was opened, and return it."""
+        if self.version and not self._files.exists(self._commit_file(self.version + 1)):
+            return self
+        is_folder = not self._files.is_file(self.path)
+        if is_folder and (commits := self._files.entries(f"{self.path}/_commits")):
             state = json.loads(self._files.read_text(f"{self.path}/_commits/{commits[-1].name}"))
             self.version, self._locations, self._loads = state["version"], state["locations"], state["loads"]
             self._schema = StructType.fromJson(state["schema"])
-        elif self._files.exists(f"{self.path}/_delta_log"):
+        elif is_folder and self._files.exists(f"{self.path}/_delta_log"):
             raise ValueError(f"{self.path} is a Delta table; copy it with `claimstrata import`")
-        elif self._files.has_entries(self.path):
-            self._plain = spark.read.parquet(self.path)
+        elif not self.exists and self._files.has_entries(self.path):
+            self._plain = self.spark.read.parquet(self.path)
             self._schema, self._locations = self._plain.schema, [""]
+        return self
 
     @property
     def exists(self) -> bool:
@@ -116,6 +124,8 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> Part:
         """Write rows for a later `commit`. They must have the table's columns and types; no rows leave no files."""
+        if not self.version and self._files.is_file(self.path):
+            raise ValueError(f"{self.path} is a single file, which can only be read; put it into a folder")
         if not self.version and any(entry.is_folder for entry in self._files.entries(self.path)):
             raise ValueError(f"{self.path} is a partitioned folder, which can only be read")
         if self.exists and _columns(rows.schema) != _columns(self._schema):
@@ -137,12 +147,15 @@ class StoredTable:
             kept += sorted(name for name in self.data_files().keys() - replacing if _folder_of(name) in touched)
         self._publish(kept, parts, load)
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:012d}.json"
+
     def _publish(self, kept: list[str], parts: list[Part], load: Load | None) -> None:
         version, schema = self.version + 1, parts[0].rows.schema
         locations = kept + [part.location for part in parts if part.row_count]
         loads = self._loads if load is None else {**self._loads, load.source: load.number}
         state = {"version": version, "schema": schema.jsonValue(), "locations": locations, "loads": loads}
-        self._files.publish_text(f"{self.path}/_commits/{version:012d}.json", json.dumps(state, indent=1))
+        self._files.publish_text(self._commit_file(version), json.dumps(state, indent=1))
         self.version, self._schema, self._locations, self._loads = version, schema, locations, loads
 
 

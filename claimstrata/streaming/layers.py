@@ -18,20 +18,22 @@ def start_digest_load(
     claims: DataFrame, digests: StoredTable, checkpoint: str, every: str | None = None, algorithm: str = "MD4"
 ) -> StreamingQuery:
     """Add each claim id of the stream to the digest table once. The table itself remembers the ids seen."""
-    return start_batches(
-        claims.select("claim_id"), lambda batch, _: load_digests(batch, digests, F.now(), algorithm), checkpoint, every
-    )
+
+    def merge(batch: DataFrame, _: Load) -> None:
+        load_digests(batch, digests.refresh(), F.now(), algorithm)
+
+    return start_batches(claims.select("claim_id"), merge, checkpoint, every)
 
 
 def start_silver_load(
     claims: DataFrame,
-    contracts: DataFrame,
-    digests: DataFrame,
+    contracts: StoredTable,
+    digests: StoredTable,
     silver: StoredTable,
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Conform a stream of whole deliveries against static contracts and digests and merge them insert-only.
+    """Conform a stream of whole deliveries with the contracts and digests stored by then, and merge them insert-only.
 
     Transactions are stamped with their day of delivery. A batch that holds several deliveries, as after
     downtime, is merged delivery by delivery, so the result does not depend on the batches.
@@ -43,7 +45,8 @@ def start_silver_load(
         for day in days:
             # The usual batch is one delivery. Without a filter, its generated code is that of the batch before.
             delivery = batch.where(F.col("delivered_on") == day) if len(days) > 1 else batch
-            load_silver(Bronze(delivery, contracts, digests), silver, at, Load(f"{load.source} {day}", load.number))
+            bronze = Bronze(delivery, contracts.refresh().read(), digests.refresh().read())
+            load_silver(bronze, silver.refresh(), at, Load(f"{load.source} {day}", load.number))
 
     return start_batches(claims, merge, checkpoint, every)
 

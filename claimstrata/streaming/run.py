@@ -76,9 +76,9 @@ def _digests(stream: Stream) -> StreamingQuery:
 
 
 def _silver(stream: Stream) -> StreamingQuery:
-    """Merge each claim delivery into silver, with the contracts and digests stored when the stream starts."""
-    inputs = stream.source("claim_landing"), stream.table("contract_table").read(), stream.table("digests").read()
-    return layers.start_silver_load(*inputs, stream.table("silver"), stream.checkpoint, stream.every)
+    """Merge each claim delivery into silver."""
+    tables = map(stream.table, ("contract_table", "digests", "silver"))
+    return layers.start_silver_load(stream.source("claim_landing"), *tables, stream.checkpoint, stream.every)
 
 
 def _gold(stream: Stream) -> StreamingQuery:

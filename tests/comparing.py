@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
-from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -51,9 +50,9 @@ def _plain(value: object) -> object:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [value.normalize() if isinstance(value, Decimal) else value for value in row if type(value) is not float]
-    rounded = [f"{value:.9e}" for value in row if type(value) is float]
-    return list(map(str, exact)), [value is None for value in row], rounded
+    exact = [value for value in row if not isinstance(value, float) and value is not None]
+    rounded = [f"{value:.9e}" for value in row if isinstance(value, float)]
+    return [value is None for value in row], exact, rounded
 
 
 def _same(one: object, other: object) -> bool:

@@ -22,6 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
+            # The tables are too small to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

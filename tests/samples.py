@@ -117,6 +117,7 @@ def _odd_values() -> dict[str, dict[str, list]]:
     days += ["01.01.0001", "10.10.1582", "31.12.9999", "29.02.2021", "01.01.0000", "1.2.2021", "01.02.2021 ", "", None]
     times = [f"{day:02d}.{month:02d}.2024 02:30" for day in (1, 5, 6, 31) for month in (1, 3, 4, 7)]
     times += ["05.02.2021 00:00", "06.12.2023 02:30", "01.01.0001 00:00", "05.03.2021 24:00", "05.03.2021", "", None]
+    times += ["2024-03-05T08:15:59", " 5.3.2024 08:15:00", "2023-02-29 08:15"]
     amounts = [Decimal(text) for text in ("10", "10", "20.5", "0", "-3", "0.00001", "99999999999.99999")] + [None]
     deliveries = [JANUARY, APRIL, JANUARY + timedelta(days=100), JANUARY + timedelta(days=101), JULY, OCTOBER]
     loads = [EARLIER, datetime(2024, 6, 30, 23, 59, 59, 999999, UTC), datetime(2024, 7, 1, tzinfo=UTC)] * 12

@@ -80,6 +80,20 @@ def test_without_a_quarantine_a_malformed_line_fails_the_job(spark, settings):
     assert not StoredTable(spark, settings.digests).exists
 
 
+def test_too_many_malformed_lines_fail_the_run_until_they_are_accepted(spark, settings):
+    for _ in range(2):
+        with pytest.raises(ValueError, match="1 of 3 lines are malformed"):
+            run_jobs(spark, replace(settings, max_malformed_share=0.3), ["digests"], NOW)
+    assert run_jobs(spark, replace(settings, max_malformed_share=0.4), ["digests"], NOW)["digests"]["added_ids"] == 1
+
+
+def test_claims_without_any_id_reach_gold_without_a_digest_table(spark, settings, tmp_path):
+    claim_files = text_folder(tmp_path / "no ids", a=[CLAIM_HEADER, CLAIM_LINE.replace("CL_1", "")])
+    run_jobs(spark, replace(settings, claim_files=claim_files), FILES_TO_GOLD, NOW)
+    assert not StoredTable(spark, settings.digests).exists
+    assert_same_rows(read_gold(spark, settings.gold), GOLD[1:])
+
+
 def test_mistakes_in_the_settings_are_named(spark, tmp_path):
     (tmp_path / "settings.toml").write_text('silverr = "x"')
     mistakes = {

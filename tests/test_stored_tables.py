@@ -54,6 +54,9 @@ def test_folders_of_other_layouts_are_not_written_to(table, rows, tmp_path):
     assert_same_rows(table().read(), [(1, 1, "a")])
     with pytest.raises(ValueError, match="partitioned"):
         table().append(rows((2, 2, "b")))
+    (single_file,) = tmp_path.rglob("*.parquet")
+    with pytest.raises(ValueError, match="single file"):
+        table(single_file).append(table(single_file).read())
 
 
 def test_plain_parquet_is_the_first_content(table, rows):

@@ -1,5 +1,6 @@
 """The streams, each with a crash before a commit and a restart from its checkpoint."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -85,6 +86,25 @@ def test_deliveries_of_one_batch_are_merged_in_order(spark, stream, land):
     assert_same_rows(stored, [("1", 1.0), ("1", 1.0), (None, 1.0), (None, 2.0)])
 
 
+def test_a_running_stream_sees_what_the_batch_jobs_store_meanwhile(spark, stream, land):
+    silver = replace(stream("silver"), every="0 seconds")
+    silver.table("contract_table").append(frame(spark, "bronze_contract", []))
+    silver.table("digests").append(frame(spark, "bronze_nse_id", []))
+    land("bronze_claim", {})
+    query = silver.start()
+    try:
+        query.processAllAvailable()
+        silver.table("contract_table").append(frame(spark, "bronze_contract", [{}]))
+        silver.table("digests").append(frame(spark, "bronze_nse_id", [{}]))
+        silver.table("silver").append(frame(spark, "silver_transaction", [{"source_system_id": "2", "nse_id": "d2"}]))
+        land("bronze_claim", {"delivered_on": APRIL}, {"delivered_on": APRIL, "claim_id": "CL_2"})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = silver.table("silver").read().select("source_system_id", "contract_source_system_id", "nse_id")
+    assert_same_rows(stored, [("1", None, None), ("1", 10, "d1"), ("2", 10, "d2")])
+
+
 def test_gold_is_appended_under_the_utc_day_of_loading(spark, stream, land):
     gold = stream("gold")
     land("silver_transaction", {"system_timestamp": datetime(2024, 6, 30, 23, 30, tzinfo=UTC)})
