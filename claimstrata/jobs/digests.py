@@ -29,8 +29,8 @@ def _stored_for(batch: DataFrame, table: StoredTable) -> DataFrame:
 def load_digests(claims: DataFrame, table: StoredTable, at: Column, algorithm: str = "MD4") -> DigestCounts:
     """Digest the claim ids that the table lacks and add them, stamped with the time `at`.
 
-    The claims are read once: the counts are observed while the new rows are written. Without any claim id
-    nothing is written, not even an empty table.
+    The counts are observed while the new rows are written. Without any claim id nothing is written, not even
+    an empty table.
     """
     if not table.exists and claims.where(F.col("claim_id") != "").isEmpty():
         return DigestCounts(0, 0, 0)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.claims import claim_number
 from claimstrata.operators.conform import SILVER_KEY
+from claimstrata.operators.grouping import aggregate_by
 from claimstrata.operators.joins import equi_join, lookup_join
 from claimstrata.operators.merge import rewrite
 from claimstrata.sources.scratch import materialize, scratch_scope
@@ -31,12 +32,12 @@ def late_digests(silver: DataFrame, claims: DataFrame, digests: DataFrame) -> Da
         claim_number(F.col("claim_id")).alias("source_system_id"),
         with_and_without_contract.alias("contract_source_system_id"),
     )
-    unambiguous = (
-        SILVER_KEY.look_up(candidates, gap_keys, "semi")
-        .groupBy(*SILVER_KEY.columns)
-        .agg(F.min("claim_id").alias("claim_id"), F.max("claim_id").alias("greatest_id"))
-        .where(F.col("claim_id") == F.col("greatest_id"))
-    )
+    unambiguous = aggregate_by(
+        SILVER_KEY.look_up(candidates, gap_keys, "semi"),
+        SILVER_KEY.columns,
+        F.min("claim_id").alias("claim_id"),
+        F.max("claim_id").alias("greatest_id"),
+    ).where(F.col("claim_id") == F.col("greatest_id"))
     found = equi_join(unambiguous, digests.select("claim_id", "digest"), ["claim_id"], "inner")
     return found.select(*SILVER_KEY.columns, F.col("digest").alias("late_digest"))
 

@@ -21,11 +21,14 @@ _KEYS_PER_BLOCK = 32
 _BITS = {f"word_{word}": f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))" for word in range(8)}
 _ALL_BITS_SET = " and ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())
 
-# A filter is broadcast only up to this many blocks: 33 million keys in about 100 MB.
-MAX_BROADCAST_BLOCKS = 2**20
-# A table under this size, or under this multiple of the batch, is shuffled sooner than a filter is built.
-MIN_NARROWED_BYTES = 32 * 2**20
+# Session settings with their defaults: the most blocks, of about 100 bytes each, that a broadcast filter may
+# have, and the size under which a table is shuffled sooner than a filter is built.
+MAX_BROADCAST_BLOCKS = ("spark.claimstrata.filter.maxBlocks", "1048576")
+MIN_NARROWED_BYTES = ("spark.claimstrata.filter.minTableBytes", "33554432")
+# Nor does a filter pay for a table under this multiple of the batch.
 _MIN_NARROWED_RATIO = 4
+# With this many keys per block a filter still holds back six absent keys in seven.
+_MAX_KEYS_PER_BLOCK = 96
 
 
 def blocks_for(expected_keys: int) -> int:
@@ -64,17 +67,24 @@ class BatchKeys:
 
     def __init__(self, batch: DataFrame) -> None:
         self._batch = batch
+        self._settings = batch.sparkSession.conf
 
     @cached_property
-    def _block_count(self) -> int:
+    def _block_count(self) -> int | None:
+        """None if even the largest filter would be overfull."""
+        rows, most = self._batch.count(), int(self._settings.get(*MAX_BROADCAST_BLOCKS))
         # A power of two, so that batches of similar size reuse Spark's generated code.
-        return 1 << (blocks_for(self._batch.count()) - 1).bit_length()
+        wanted = 1 << (blocks_for(rows) - 1).bit_length()
+        return min(wanted, most) if rows <= most * _MAX_KEYS_PER_BLOCK else None
+
+    def _pays_for(self, table: DataFrame) -> bool:
+        size, least = estimated_bytes(table), int(self._settings.get(*MIN_NARROWED_BYTES))
+        return size >= least and size >= _MIN_NARROWED_RATIO * estimated_bytes(self._batch)
 
     def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least all rows whose key is in the batch; the whole table if a filter would not pay or be too large."""
-        table_bytes, keys = estimated_bytes(table), hashable_keys(table, self._batch, keys)
-        pays = table_bytes >= MIN_NARROWED_BYTES and table_bytes >= _MIN_NARROWED_RATIO * estimated_bytes(self._batch)
-        if not keys or not pays or self._block_count > MAX_BROADCAST_BLOCKS:
+        keys = hashable_keys(table, self._batch, keys)
+        if not (keys and self._pays_for(table) and self._block_count):
             return table
         blocks = build_filter(self._batch, keys, self._block_count).withColumnRenamed("block", "filled_block")
         in_filter = F.expr(f"block = filled_block and {_ALL_BITS_SET}")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import all_of
-from claimstrata.operators.sizes import is_small
+from claimstrata.operators.sizes import is_small, shuffle_partitions
 
 # A key is hot if it is among the most frequent of a sample and occurs there often enough to be no accident.
 _SAMPLED_SHARE = 0.01
@@ -91,7 +91,7 @@ def lookup_join(
     hot_hashes = (hot or HotKeys(rows, keys)).hashes if comparable and not is_small(lookup) else []
     if not hot_hashes:
         return equi_join(rows, lookup, keys, how, null_safe, condition)
-    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), _SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return equi_join(spread, repeated, [*keys, "_salt"], how, null_safe, condition).drop("_salt")
@@ -116,10 +116,6 @@ def repeat_rows(rows: DataFrame, times: Column, spread: bool = False) -> DataFra
     first = F.col("_first_copy")
     chunks = rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))))
     if spread:
-        chunks = chunks.repartition(_shuffle_partitions(rows))
+        chunks = chunks.repartition(shuffle_partitions(rows))
     copies = F.explode(F.sequence(first, F.least(times, first + (_COPIES_PER_CHUNK - 1))))
     return chunks.withColumn("_copy", copies).drop("_first_copy", "_copy")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

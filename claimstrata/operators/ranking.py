@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.sizes import shuffle_partitions
 
-_BANDS = 1024
+_BANDS_PER_PARTITION = 8
+_MAX_BANDS = 4096
 
 
 def with_descending_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
@@ -21,7 +23,8 @@ def with_descending_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
     should be a stored table.
     """
     ties = rows.groupBy(value).agg(F.count("*").alias("tied"))
-    cuts = ties.approxQuantile(value, [band / _BANDS for band in range(1, _BANDS)], 1 / _BANDS)
+    bands = min(_BANDS_PER_PARTITION * shuffle_partitions(rows), _MAX_BANDS)
+    cuts = ties.approxQuantile(value, [band / bands for band in range(1, bands)], 1 / bands)
     splits = sorted({-math.inf, 0.0, math.inf, *cuts})
     banded = Bucketizer(splits=splits, inputCol=value, outputCol="band").transform(ties)
 

@@ -13,3 +13,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are under the size up to which the session broadcasts."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles rows into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

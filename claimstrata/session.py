@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +16,6 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Where every partition of a lookup turns out to be this small, it is hashed and nothing is sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The stream that drops copies remembers every claim, which is more than a heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs and restarted streams reuse each other's generated code.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -31,3 +28,16 @@ RECOMMENDED_SETTINGS = {
 def build_session(name: str = "claimstrata", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `settings`."""
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give the session those of the settings that it lacks. A stream started there keeps them."""
+    lacking = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in lacking:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)

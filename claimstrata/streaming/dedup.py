@@ -6,18 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimstrata.session import default_settings
 from claimstrata.sources.declarations import CLAIM
 from claimstrata.sources.stored import Load, StoredTable
 from claimstrata.streaming.batches import start_batches
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_claim_dedup(
     claims: DataFrame, output: StoredTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the first occurrence of each combination of source columns, so that only restatements come again.
 
-    A copy may come any time later, so the state has no watermark and grows with the distinct claims: use the
-    RocksDB state store on a cluster.
+    A copy may come any time later, so the state has no watermark and grows with the distinct claims. It is kept
+    in RocksDB unless the session names another store.
 
     This is an aggregation because `dropDuplicates` would send every copy of a row to one task, whereas an
     aggregation reduces them first. A row is new if the first and the last batch that held it are the same;
@@ -38,4 +47,5 @@ def start_claim_dedup(
         else:
             output.append(batch, load)
 
-    return start_batches(first_occurrences, append, checkpoint, every, output_mode="update")
+    with default_settings(claims.sparkSession, _STATE_ON_DISK):
+        return start_batches(first_occurrences, append, checkpoint, every, output_mode="update")

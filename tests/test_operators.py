@@ -101,19 +101,23 @@ def test_a_bloom_filter_misses_nothing_and_seldom_errs(spark):
     assert answers.where("id >= 20000").count() < 120
 
 
-def test_a_large_table_is_narrowed_only_while_the_filter_is_bounded(spark, monkeypatch):
+def test_a_large_table_is_narrowed_only_while_the_filter_is_bounded(spark, configure):
     large = materialize(spark.range(100_000).selectExpr("nullif(id, 5) as id", "id as v"), "large")
     batch = materialize(spark.range(0, 1000, 1, 1).selectExpr("nullif(id, 5) as id"), "batch")
     assert bloom.BatchKeys(batch).narrow(large, ["id"]) is large
 
-    monkeypatch.setattr(bloom, "MIN_NARROWED_BYTES", 0)
+    configure({"spark.claimstrata.filter.minTableBytes": "0"})
     narrowed = bloom.BatchKeys(batch).narrow(large, ["id"])
     assert narrowed.columns == large.columns
     assert narrowed.where("v < 1000").count() == 1000 and narrowed.count() < 1500
     assert bloom.BatchKeys(large).narrow(batch, ["id"]) is batch
     assert bloom.BatchKeys(batch.selectExpr("int(id) as id")).narrow(large, ["id"]) is large
 
-    monkeypatch.setattr(bloom, "MAX_BROADCAST_BLOCKS", 1)
+    configure({"spark.claimstrata.filter.maxBlocks": "11"})
+    crowded = bloom.BatchKeys(batch).narrow(large, ["id"])
+    assert crowded.where("v < 1000").count() == 1000 and crowded.count() < 20_000
+
+    configure({"spark.claimstrata.filter.maxBlocks": "10"})
     assert bloom.BatchKeys(batch).narrow(large, ["id"]) is large
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from claimstrata.jobs.repairs import backfill_digests, remove_superseded
 from claimstrata.jobs.silver import Bronze, load_silver, load_silver_deduplicated, replay_deliveries, upsert_silver
-from claimstrata.operators import bloom
 from claimstrata.operators.conform import conform
 from claimstrata.sources.scratch import materialize
 from claimstrata.sources.stored import Load
@@ -76,7 +75,7 @@ def test_rows_without_an_id_come_with_every_load_but_not_with_its_repetition(spa
     assert [load_silver(inputs, table(), F.lit(NOW), Load(run)) for run in ("one", "one", "two")] == [2, 0, 1]
 
 
-def test_a_small_load_does_not_shuffle_the_stored_tables(spark, configure, monkeypatch, table, medium_dir):
+def test_a_small_load_does_not_shuffle_the_stored_tables(spark, configure, table, medium_dir):
     claims, *others = read_tables(spark, medium_dir, "bronze_claim", "bronze_contract", "bronze_nse_id")
     inputs = Bronze(materialize(claims.orderBy(F.hash("claim_id")).limit(200), "delivery"), *others)
     configure(AT_SCALE)
@@ -86,7 +85,7 @@ def test_a_small_load_does_not_shuffle_the_stored_tables(spark, configure, monke
         return sum(map(sum, shuffled_rows_per_task(spark, lambda: load_silver(inputs, table(name), F.lit(NOW)))))
 
     whole = rows_shuffled("whole")
-    monkeypatch.setattr(bloom, "MIN_NARROWED_BYTES", 0)
+    configure({"spark.claimstrata.filter.minTableBytes": "0"})
     assert rows_shuffled("narrowed") < whole / 4
     assert_same_rows(table("narrowed").read(), table("whole").read())
 

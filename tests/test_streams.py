@@ -123,6 +123,8 @@ def test_copies_are_dropped_and_restatements_pass(stream, land):
     land("bronze_claim", {"delivered_on": JULY}, {"amount": None}, {"amount": 11}, {"amount": 11})
     catch_up(dedup, crashing_at=1)
     assert_same_rows(dedup.own_table("claims").read().select("amount"), [(Decimal(10),), (None,), (Decimal(11),)])
+    assert "RocksDB" in Path(dedup.checkpoint, "offsets", "0").read_text()
+    assert "RocksDB" not in dedup.spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_late_old_contract_version_does_not_replace_a_newer_one(stream, land):
