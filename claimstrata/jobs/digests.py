@@ -11,6 +11,7 @@ from claimstrata.operators.bloom import BatchKeys
 from claimstrata.operators.digests import digest_rows, digestible_ids, first_usable_responses
 from claimstrata.operators.joins import equi_join
 from claimstrata.sources.declarations import DIGEST
+from claimstrata.sources.digest_service import DigestService
 from claimstrata.sources.stored import StoredTable
 
 
@@ -43,6 +44,14 @@ def load_digests(claims: DataFrame, table: StoredTable, at: Column, algorithm: s
     return DigestCounts(stored + added, stored, added)
 
 
+def request_digests(claims: DataFrame, table: StoredTable, responses: StoredTable, service: DigestService) -> int:
+    """Ask the service for the claim ids that the table lacks, add every call to `responses` and return their number."""
+    missing = equi_join(digestible_ids(claims), _stored_for(claims, table), ["claim_id"], "anti")
+    last_request = responses.read_or_empty("request_id bigint").agg(F.zeroifnull(F.max("request_id"))).first()[0]
+    request_id = F.monotonically_increasing_id() + last_request + 1
+    return responses.append(service.ask(missing).select(request_id.alias("request_id"), "*"))
+
+
 def load_responses(responses: DataFrame, table: StoredTable, at: Column) -> int:
     """Add the first usable answer of the digest service for each id that the table lacks; return their number.
 

@@ -16,6 +16,7 @@ from claimstrata.functions.dates import as_utc
 from claimstrata.jobs import bronze, compaction, digests, gold, repairs, silver
 from claimstrata.settings import Settings
 from claimstrata.sources.declarations import CLAIM, CONTRACT, DIGEST, DeclaredTable
+from claimstrata.sources.digest_service import DigestService
 from claimstrata.sources.feeds import read_data_lines, read_extract, read_numbered_lines
 from claimstrata.sources.files import Files
 from claimstrata.sources.scratch import scratch_scope
@@ -109,6 +110,12 @@ def _digests(run: Run) -> Figures:
     return digests.load_digests(run.claim_feed, run.table("digests"), run.at, run.settings.digest_algorithm)._asdict()
 
 
+def _digest_requests(run: Run) -> Figures:
+    """Ask the digest service for the new claim ids of the claim files, and keep its answers."""
+    service = DigestService(run.settings.path("digest_service"), run.settings.service_connections)
+    return {"calls": digests.request_digests(run.claim_feed, run.table("digests"), run.table("responses"), service)}
+
+
 def _digest_responses(run: Run) -> Figures:
     """Load the usable answers of the digest service."""
     return {"added_ids": digests.load_responses(run.table("responses").read(), run.table("digests"), run.at)}
@@ -188,6 +195,7 @@ JOBS: dict[str, Callable[[Run], Figures | None]] = {
     "gold": _gold,
     "screen": _screen,
     "bronze": _bronze,
+    "digest_requests": _digest_requests,
     "digest_responses": _digest_responses,
     "silver_deduplicated": _silver_deduplicated,
     "silver_upsert": _silver_upsert,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimstrata.operators.bloom import BatchKeys
 from claimstrata.operators.joins import HotKeys, lookup_join
+from claimstrata.operators.sizes import is_small
 from claimstrata.sources.stored import Load, StoredTable
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -29,11 +30,16 @@ class MergeKey:
 
     def matched(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The rows, repeats included, whose key is among those of `others`."""
-        return self.look_up(rows, others.select(*self.columns).distinct(), "semi")
+        return self.look_up(rows, self._keys_of(others), "semi")
 
     def unmatched(self, rows: DataFrame, others: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """The rows, repeats included, whose key is not among those of `others`."""
-        return self.look_up(rows, others.select(*self.columns).distinct(), "anti", hot)
+        return self.look_up(rows, self._keys_of(others), "anti", hot)
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        """Repeats do no harm to a broadcast, but a shuffle would send them all to one task."""
+        keys = rows.select(*self.columns)
+        return keys if is_small(rows) else keys.distinct()
 
 
 def insert_new(table: StoredTable, rows: DataFrame, key: MergeKey, load: Load | None = None) -> int:

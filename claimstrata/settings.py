@@ -8,6 +8,7 @@ from pathlib import Path
 
 from claimstrata.jobs.compaction import TARGET_FILE_BYTES
 from claimstrata.operators.digests import ALGORITHMS
+from claimstrata.sources.digest_service import DigestService
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -17,7 +18,8 @@ class Settings:
     Attributes:
         claim_files, contract_files: the CSV feeds, each a file or a folder.
         claim_table, contract_table: all deliveries so far, each row with its `delivered_on`.
-        responses: the raw answers of the digest service, as Parquet.
+        digest_service: the address of a digest service, with `{claim_id}` where the id goes.
+        responses: the table of that service's raw answers.
         digests, silver: the stored tables.
         gold, gold_snapshots, gold_by_month: the published folders.
         quarantine: where bad lines and rows are set aside. Without it, a malformed line fails the job.
@@ -28,6 +30,7 @@ class Settings:
         multi_line: whether quoted fields may hold line breaks. Only for feeds read without a quarantine.
         max_malformed_share: the share of a feed's lines that may go to the quarantine before the run fails.
         digest_algorithm: MD4, MD5, SHA1 or SHA256.
+        service_connections: how many calls the digest service gets at the same time.
         target_file_bytes: the file size that compaction aims at.
     """
 
@@ -35,6 +38,7 @@ class Settings:
     contract_files: str | None = None
     claim_table: str | None = None
     contract_table: str | None = None
+    digest_service: str | None = None
     responses: str | None = None
     digests: str | None = None
     silver: str | None = None
@@ -51,6 +55,7 @@ class Settings:
     multi_line: bool = False
     max_malformed_share: float | None = None
     digest_algorithm: str = "MD4"
+    service_connections: int = DigestService.connections
     target_file_bytes: int = TARGET_FILE_BYTES
 
     def __post_init__(self) -> None:

@@ -109,12 +109,16 @@ def test_mistakes_in_the_settings_are_named(spark, tmp_path):
 
 
 def test_every_job_runs_and_reports_read_what_they_wrote(spark, settings, tmp_path):
-    StoredTable(spark, settings.responses).append(frame(spark, "digest_responses", [{"claim_id": "CL_9"}]))
     figures = run_jobs(spark, settings, ["screen", "bronze", *FILES_TO_GOLD, "verify_gold"], NOW)
     assert figures["screen"] == {"bronze_claim_rejects": 2, "bronze_contract_rejects": 0}
     assert figures["bronze"] == {"claim_rows": 2, "contract_rows": 1}
 
+    more_claims = text_folder(tmp_path / "more", a=[CLAIM_HEADER, CLAIM_LINE, CLAIM_LINE.replace("CL_1", "CL_9")])
+    # A file stands in for the digest service.
+    service = text_folder(tmp_path / "service", CL_9=['{"Digest":"d9"}'])
+    settings = replace(settings, claim_files=more_claims, digest_service=f"file://{service}/{{claim_id}}")
     later = run_jobs(spark, settings, [name for name in JOBS if name not in figures], NOW)
+    assert later["digest_requests"] == {"calls": 1}
     assert later["digest_responses"] == {"added_ids": 1}
     assert later["silver_replay"] == {"deliveries": 1}
     assert later["compact_digests"] == {"files_before": 2, "files_after": 1}
