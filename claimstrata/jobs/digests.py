@@ -30,14 +30,14 @@ def _stored_for(batch: DataFrame, table: StoredTable) -> DataFrame:
 def load_digests(claims: DataFrame, table: StoredTable, at: Column, algorithm: str = "MD4") -> DigestCounts:
     """Digest the claim ids that the table lacks and add them, stamped with the time `at`.
 
-    The counts are observed while the new rows are written. Without any claim id nothing is written, not even
-    an empty table.
+    One shuffle makes the ids distinct and serves the join, and the counts are observed while the new rows are
+    written. Without any claim id nothing is written, not even an empty table.
     """
     if not table.exists and claims.where(F.col("claim_id") != "").isEmpty():
         return DigestCounts(0, 0, 0)
     seen = Observation()
     stored_ids = _stored_for(claims, table).withColumn("is_stored", F.lit(True))
-    ids = equi_join(digestible_ids(claims), stored_ids, ["claim_id"])
+    ids = digestible_ids(claims).join(stored_ids, "claim_id", "left")
     new_ids = ids.observe(seen, F.count("is_stored").alias("stored")).where(F.isnull("is_stored"))
     added = table.append(DIGEST.enforce(digest_rows(new_ids, at, algorithm)))
     stored = seen.get["stored"]
@@ -46,7 +46,7 @@ def load_digests(claims: DataFrame, table: StoredTable, at: Column, algorithm: s
 
 def request_digests(claims: DataFrame, table: StoredTable, responses: StoredTable, service: DigestService) -> int:
     """Ask the service for the claim ids that the table lacks, add every call to `responses` and return their number."""
-    missing = equi_join(digestible_ids(claims), _stored_for(claims, table), ["claim_id"], "anti")
+    missing = digestible_ids(claims).join(_stored_for(claims, table), "claim_id", "anti")
     last_request = responses.read_or_empty("request_id bigint").agg(F.zeroifnull(F.max("request_id"))).first()[0]
     request_id = F.monotonically_increasing_id() + last_request + 1
     return responses.append(service.ask(missing).select(request_id.alias("request_id"), "*"))

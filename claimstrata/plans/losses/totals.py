@@ -9,28 +9,34 @@ from claimstrata.functions.dates import iso_date
 from claimstrata.functions.numbers import money, total
 from claimstrata.sources.tables import read_table
 
+# Each dimension with what it adds to `rolled_up` when it is summed over.
+_DIMENSIONS = {"transaction_type": 4, "transaction_direction": 2, "business_year": 1}
+
 
 def totals_cube(silver: DataFrame) -> DataFrame:
     """Transactions, contracts and value by type, direction and year of loss, with all subtotals.
 
     `rolled_up` tells a summed-over dimension from a null one: 4 for type, 2 for direction, 1 for year.
-    The rows are summed per contract first, so the eightfold expansion of the cube works on those sums.
+
+    With `cube`, counting distinct contracts would shuffle all eight copies of each row. Here the few sums of a
+    contract are brought together first and copied after that, so only the finished cells are shuffled again.
     """
-    dimensions = ["transaction_type", "transaction_direction", "business_year"]
+    contract, rolled_up = "contract_source_system_id", F.col("rolled_up")
     value = money(F.col("conformed_value"))
     return (
         silver.withColumns({"business_year": F.year(iso_date(F.col("business_date"))), "value": value})
-        .groupBy(*dimensions, "contract_source_system_id")
+        .groupBy(*_DIMENSIONS, contract)
         .agg(F.count("*").alias("rows"), total(F.col("value")).alias("total"), F.max("value").alias("largest"))
-        .cube(*dimensions)
+        .repartition(contract)
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(_DIMENSIONS.values())))))
+        .withColumns({name: F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _DIMENSIONS.items()})
+        .groupBy(rolled_up, *_DIMENSIONS)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("rows").alias("transactions"),
-            F.count_distinct("contract_source_system_id").alias("contracts"),
+            F.count_distinct(contract).alias("contracts"),
             F.sum("total").alias("total_value"),
             F.max("largest").alias("largest_value"),
         )
-        .select("rolled_up", *dimensions, "transactions", "contracts", "total_value", "largest_value")
     )
 
 

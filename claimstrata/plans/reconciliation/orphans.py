@@ -87,10 +87,10 @@ def contracts_one_digit_away(claims: DataFrame, contracts: DataFrame) -> DataFra
 
 
 def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contract references that match nothing, why, and the claims that reach silver without a contract."""
+    """The contract keys that match nothing, why, and the claims that reach silver without a contract."""
     return orphan_keys(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract"))
 
 
 def orphan_contract_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contracts that an unmatched reference may have been meant to name."""
+    """The contracts that an unmatched key may have been meant to name."""
     return contracts_one_digit_away(*read_tables(spark, data_dir, "bronze_claim", "bronze_contract"))

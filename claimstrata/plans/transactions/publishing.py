@@ -1,4 +1,4 @@
-"""Trial runs of the gold jobs: each publishes the stored silver table to a scratch folder and reads it back."""
+"""Trial runs of the gold jobs: each publishes stored silver to `output`, or a scratch folder, and reads it back."""
 
 from __future__ import annotations
 
@@ -24,25 +24,35 @@ def gold_transactions(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     return gold.with_day_folders(read_table(spark, data_dir, "silver_transaction"), F.lit(run_date))
 
 
-def gold_publish(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = TWO_DAYS_RUNNING) -> DataFrame:
+def gold_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_dates: Sequence[date] = TWO_DAYS_RUNNING
+) -> DataFrame:
     """Gold after one full publication on each of the dates. Only the last remains."""
-    silver, folder = read_table(spark, data_dir, "silver_transaction"), scratch_path(spark, "gold")
-    return [gold.publish(silver, folder, run_date) for run_date in run_dates][-1]
+    silver, folder = read_table(spark, data_dir, "silver_transaction"), output or scratch_path(spark, "gold")
+    for run_date in run_dates:
+        gold.publish(silver, folder, run_date)
+    return gold.read_gold(spark, folder)
 
 
 def gold_snapshot_history(
-    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = HALF_YEAR_THEN_RERUN
+    spark: SparkSession, data_dir: str, output: str | None = None, run_dates: Sequence[date] = HALF_YEAR_THEN_RERUN
 ) -> DataFrame:
     """Gold after one snapshot on each of the dates. All dates remain, and a repeated one is not doubled."""
-    silver, folder = read_table(spark, data_dir, "silver_transaction"), scratch_path(spark, "gold-snapshots")
-    return [gold.publish_snapshot(silver, folder, run_date) for run_date in run_dates][-1]
+    silver, folder = read_table(spark, data_dir, "silver_transaction"), output or scratch_path(spark, "gold-snapshots")
+    for run_date in run_dates:
+        gold.publish_snapshot(silver, folder, run_date)
+    return gold.read_gold(spark, folder)
 
 
 def gold_business_month_refresh(
-    spark: SparkSession, data_dir: str, cutoff: datetime = NEW_YEAR, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime = NEW_YEAR,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Gold by month of loss, published on the eve of `cutoff` and refreshed for the rows loaded since."""
-    silver, folder = read_table(spark, data_dir, "silver_transaction"), scratch_path(spark, "gold-by-month")
+    silver, folder = read_table(spark, data_dir, "silver_transaction"), output or scratch_path(spark, "gold-by-month")
     earlier = silver.where(F.col("system_timestamp") < as_utc(cutoff))
     gold.refresh_loss_months(earlier, folder, cutoff.date() - timedelta(days=1))
     return gold.refresh_loss_months(silver, folder, run_date, since=cutoff)

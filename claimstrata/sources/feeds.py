@@ -21,15 +21,14 @@ _CSV_WITH_HEADER = {"header": True, "escape": '"'}
 def read_extract(spark: SparkSession, path: str, table: DeclaredTable, multi_line: bool = False) -> DataFrame:
     """Read CSV files in one pass, with numbers in their declared types and dates as the source wrote them.
 
-    Empty and unreadable fields are null. A header that does not name the declared columns, or a line with
-    another number of fields, fails the job. `multi_line` allows line breaks inside quotes, at the price
-    that a file can no longer be split between tasks.
+    Columns are found by their names in the header, which all files must share; further ones are ignored. Empty
+    and unreadable fields are null. A line with another number of fields than the header fails the job.
+    `multi_line` allows line breaks inside quotes, at the price that a file can no longer be split between tasks.
     """
-    texts = (
-        spark.read.schema(", ".join(f"{name} string" for name in table.names))
-        .options(**_CSV_WITH_HEADER, enforceSchema=False, mode="FAILFAST", columnPruning=False, multiLine=multi_line)
-        .csv(path)
-    )
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+    texts = spark.read.options(**_CSV_WITH_HEADER, **strict, multiLine=multi_line).csv(path)
+    if missing := set(table.names) - {name.lower() for name in texts.columns}:
+        raise ValueError(f"the header of {path} lacks {sorted(missing)}")
     return texts.select(landed_values(table))
 
 

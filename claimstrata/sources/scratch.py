@@ -5,6 +5,7 @@ A written table cuts lineage, survives the loss of any executor and gives the op
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,13 +20,15 @@ _folders_to_remove: ContextVar[list[OwnFolder] | None] = ContextVar("folders_to_
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one is given a temporary folder."""
+    """The session's checkpoint folder. Only a local session without one gets a folder that ends with the process."""
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimstrata-"))
+    temporary = tempfile.TemporaryDirectory(prefix="claimstrata-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

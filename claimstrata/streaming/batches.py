@@ -6,18 +6,23 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimstrata.sources.stored import Load
 
 
+def landed_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files of any age. By default Spark skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def landed_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A stream of the Parquet files that appear in a folder or below it.
 
     Where rows must arrive together, as a delivery or a load does, write them elsewhere and move their folder in.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    return landed_files(spark).schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def checkpointed(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:

@@ -11,7 +11,7 @@ from claimstrata.operators.lines import malformed_lines, split_lines, typed_rows
 from claimstrata.sources.declarations import CLAIM
 from claimstrata.sources.feeds import with_header_flag
 from claimstrata.sources.stored import Load, StoredTable
-from claimstrata.streaming.batches import persisted, start_batches
+from claimstrata.streaming.batches import landed_files, persisted, start_batches
 
 
 def file_ledger(flagged_lines: DataFrame) -> DataFrame:
@@ -50,4 +50,4 @@ def start_claim_ingest(
             quarantine.append(malformed_lines(data_lines, CLAIM), load)
             ledger.append(file_ledger(lines), load)
 
-    return start_batches(with_header_flag(bronze.spark.readStream.text(landing)), ingest, checkpoint, every)
+    return start_batches(with_header_flag(landed_files(bronze.spark).text(landing)), ingest, checkpoint, every)

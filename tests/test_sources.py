@@ -64,14 +64,29 @@ def test_an_extract_has_typed_numbers_and_untouched_texts(spark, tmp_path):
     assert_same_rows(read_extract(spark, path, CLAIM), [expected])
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_an_extract_may_have_more_columns_in_another_order(spark, tmp_path, multi_line):
+    def reordered(line):
+        return ",".join([*reversed(line.split(",")), "NOTE"])
+
+    usual = text_folder(tmp_path / "usual", a=[CLAIM_HEADER, CLAIM_LINE])
+    other = text_folder(tmp_path / "other", a=["\ufeff" + reordered(CLAIM_HEADER), reordered(CLAIM_LINE)])
+    assert_same_rows(read_extract(spark, other, CLAIM, multi_line), read_extract(spark, usual, CLAIM))
+
+
 @pytest.mark.parametrize(
-    "lines",
-    [[CLAIM_HEADER, CLAIM_LINE + ",extra"], [CLAIM_HEADER, "CS,CL_1"], [CLAIM_HEADER + "_UTC", CLAIM_LINE]],
-    ids=["long line", "short line", "other header"],
+    ("files", "complaint"),
+    [
+        ({"a": [CLAIM_HEADER, CLAIM_LINE + ",extra"]}, "FAILED_READ_FILE"),
+        ({"a": [CLAIM_HEADER, "CS,CL_1"]}, "FAILED_READ_FILE"),
+        ({"a": [CLAIM_HEADER + "_UTC", CLAIM_LINE]}, "lacks .*creation_date"),
+        ({"a": [CLAIM_HEADER, CLAIM_LINE], "b": [CLAIM_HEADER + ",NOTE", CLAIM_LINE + ","]}, "FAILED_READ_FILE"),
+    ],
+    ids=["long line", "short line", "missing column", "different headers"],
 )
-def test_an_unsound_extract_fails_even_if_one_column_is_read(spark, tmp_path, lines):
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_extract(spark, text_folder(tmp_path, a=lines), CLAIM).select("claim_id").collect()
+def test_an_unsound_extract_fails_even_if_one_column_is_read(spark, tmp_path, files, complaint):
+    with pytest.raises(Exception, match=complaint):
+        read_extract(spark, text_folder(tmp_path, **files), CLAIM).select("claim_id").collect()
 
 
 def test_undeclared_files_have_their_types_inferred(spark, tmp_path):

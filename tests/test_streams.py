@@ -1,5 +1,6 @@
 """The streams, each with a crash before a commit and a restart from its checkpoint."""
 
+import os
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -62,6 +63,19 @@ def test_each_file_is_ingested_once(stream):
     assert_same_rows(ingest.own_table("quarantine").read(), [("a", ""), ("a", "cut,off")])
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_not_skipped(stream, land, tmp_path):
+    ingest, digests = stream("claim_files"), stream("digests")
+    for number in range(2):
+        text_folder(tmp_path / "claim_files", **{str(number): [CLAIM_HEADER, CLAIM_LINE]})
+        land("bronze_claim", {"claim_id": f"CL_{number}"})
+        written = (EARLIER - timedelta(days=365 * number)).timestamp()
+        for folder in ("claim_files", "claim_landing"):
+            os.utime(tmp_path / folder / str(number), (written, written))
+        catch_up(ingest)
+        catch_up(digests)
+    assert (ingest.own_table("claims").read().count(), digests.table("digests").read().count()) == (2, 2)
+
+
 def test_each_id_is_digested_once(spark, stream, land):
     digests = stream("digests")
     digests.table("digests").append(frame(spark, "bronze_nse_id", [{}]))
