@@ -41,8 +41,9 @@ def publish_snapshot(silver: DataFrame, path: str, run_date: date) -> DataFrame:
 def refresh_loss_months(silver: DataFrame, path: str, run_date: date, since: datetime | None = None) -> DataFrame:
     """Republish, in full, each month of loss that has a row loaded at or after `since`; return the folder's rows.
 
-    Without `since` every month is published. Rows without a valid business date form a month of their own,
-    with null year and month. `refreshed_on` tells which run last wrote a row's month.
+    That follows added rows only. After rows were replaced or deleted, leave `since` out to replace all months.
+    Rows without a valid business date form a month of their own, with null year and month. `refreshed_on` tells
+    which run last wrote a row's month.
     """
     loss_day = iso_date(F.col("business_date"))
     rows = silver.withColumns({"year": F.year(loss_day), "month": F.month(loss_day), "refreshed_on": F.lit(run_date)})
@@ -51,7 +52,7 @@ def refresh_loss_months(silver: DataFrame, path: str, run_date: date, since: dat
         # The calendar bounds the broadcast: the years 1 to 9999 have fewer than 120,000 months.
         rows = equi_join(rows, F.broadcast(touched), MONTH_FOLDERS, "semi", null_safe=MONTH_FOLDERS)
     # Rebalancing gives a small month one file, not one per task, and still splits a large month.
-    return _write(rows.hint("rebalance", *MONTH_FOLDERS), path, MONTH_FOLDERS, "dynamic")
+    return _write(rows.hint("rebalance", *MONTH_FOLDERS), path, MONTH_FOLDERS, "dynamic" if since else "static")
 
 
 def differences(silver: DataFrame, published: DataFrame) -> DataFrame:

@@ -15,8 +15,6 @@ from claimstrata.operators.lines import landed_values
 from claimstrata.sources.declarations import DeclaredTable
 from claimstrata.sources.scratch import materialize
 
-_CSV_WITH_HEADER = {"header": True, "escape": '"'}
-
 
 def read_extract(spark: SparkSession, path: str, table: DeclaredTable, multi_line: bool = False) -> DataFrame:
     """Read CSV files in one pass, with numbers in their declared types and dates as the source wrote them.
@@ -25,16 +23,19 @@ def read_extract(spark: SparkSession, path: str, table: DeclaredTable, multi_lin
     and unreadable fields are null. A line with another number of fields than the header fails the job.
     `multi_line` allows line breaks inside quotes, at the price that a file can no longer be split between tasks.
     """
-    strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
-    texts = spark.read.options(**_CSV_WITH_HEADER, **strict, multiLine=multi_line).csv(path)
-    if missing := set(table.names) - {name.lower() for name in texts.columns}:
+    texts = _read_csv(spark, path, enforceSchema=False, mode="FAILFAST", columnPruning=False, multiLine=multi_line)
+    if missing := set(table.names) - set(texts.columns):
         raise ValueError(f"the header of {path} lacks {sorted(missing)}")
     return texts.select(landed_values(table))
 
 
 def read_undeclared(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV files that have no declaration yet: lower-case names from the header, types from an extra pass."""
-    rows = spark.read.options(**_CSV_WITH_HEADER, inferSchema=True, multiLine=multi_line).csv(path)
+    return _read_csv(spark, path, inferSchema=True, multiLine=multi_line)
+
+
+def _read_csv(spark: SparkSession, path: str, **options: bool | str) -> DataFrame:
+    rows = spark.read.options(header=True, escape='"', **options).csv(path)
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 

@@ -58,6 +58,13 @@ def test_a_refresh_rewrites_only_the_months_with_new_rows(spark, tmp_path):
     assert_same_rows(published.groupBy("month", "refreshed_on").count(), expected)
 
 
+def test_a_full_refresh_drops_the_months_that_silver_no_longer_has(spark, tmp_path):
+    for day in ("2021-01-31", "2021-02-01"):
+        restated = frame(spark, "silver_transaction", [{"business_date": day}])
+        published = gold.refresh_loss_months(restated, str(tmp_path), APRIL)
+    assert_same_rows(published.select("year", "month"), [(2021, 2)])
+
+
 def test_differences_count_copies(spark):
     silver = frame(spark, "silver_transaction", [{}, {}, {"nse_id": None}, {"conformed_value": float("nan")}])
     published = frame(spark, "silver_transaction", [{}, *[{"nse_id": None}] * 3, {"conformed_value": float("nan")}])
