@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from claimstrata.operators.grouping import aggregate_by
 from claimstrata.operators.joins import HotKeys, lookup_join
-from claimstrata.sources.parquet import write_counted, write_table
-from claimstrata.sources.scratch import materialize, scratch_path, scratch_scope
+from claimstrata.sources.parquet import write_table
+from claimstrata.sources.scratch import materialize, materialize_counted, scratch_path, scratch_scope
 
 _ENDS = ("left", "right")
+_PASSES_IN_NATURAL_ORDER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has an edge (`left`, `right`) to another with a `component`, one of its members.
 
-    In each pass every node joins the neighbour, or itself, that comes first in a hashed order, and edges inside
-    the merged nodes vanish. The order changes from pass to pass, so that even a long chain shrinks by a constant
+    In each pass every node joins the neighbour, or itself, that comes first, and edges inside the merged nodes
+    vanish. The first passes take the nodes' own order, which finishes stars and other shallow components. Later
+    ones take a hashed order that changes from pass to pass, so that even a long chain shrinks by a constant
     factor: the number of passes is logarithmic and each works on a smaller graph. A hub's neighbours are only
     ever aggregated or looked up, never gathered. Every pass is stored, and removed once the result is.
     """
@@ -39,10 +41,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     undirected = edges.where(F.col("left") != F.col("right")).select(F.least(*_ENDS), F.greatest(*_ENDS))
-    return write_counted(undirected.toDF(*_ENDS).distinct(), scratch_path(edges.sparkSession, "edges"))
+    return materialize_counted(undirected.toDF(*_ENDS).distinct(), "edges")
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    if seed < _PASSES_IN_NATURAL_ORDER:
+        ends = edges.select(F.explode(F.array(*_ENDS)).alias("node"), "left")
+        return aggregate_by(ends, ["node"], F.min("left").alias("component"))
     ordered = [F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("name")) for end in _ENDS]
     neighbours = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ordered).alias("first"))
     return aggregate_by(neighbours, ["node"], F.min("first")["name"].alias("component"))

@@ -11,29 +11,39 @@ from pyspark.sql import functions as F
 from claimstrata.functions.columns import all_of
 from claimstrata.operators.sizes import is_small, shuffle_partitions
 
-# A key is hot if it is among the most frequent of a sample and occurs there often enough to be no accident.
+# A value is hot if it would fill this share of an average partition, and is seen often enough to be no accident.
+_HOT_SHARE_OF_PARTITION = 0.1
+_MIN_SEEN_ROWS = 20
 _SAMPLED_SHARE = 0.01
-_MIN_SAMPLED_ROWS = 20
-_MAX_HOT_KEYS = 128
 _SALTS_PER_PARTITION = 4
 _COPIES_PER_CHUNK = 4096
 
 
 class HotKeys:
-    """The most frequent values of one or more keys of a table, which is sampled once and only if a join asks."""
+    """The frequent values of one or more keys of a table, which is sampled once and only if a join asks.
 
-    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
-        self._rows, self._keys = rows, keys
+    Each key is judged on its own, against the size of an average shuffle partition. So none of its hot values is
+    left out, and it cannot have more than ten per partition. A table that is already counted is not sampled: name
+    its column of counts as `weight`.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str], weight: str | None = None) -> None:
+        self._rows, self._keys, self._weight = rows, keys, weight
 
     @cached_property
     def hashes(self) -> list[int]:
         """The `xxhash64` of each hot value. Null counts as a value, and a small table has none."""
-        if is_small(self._rows):
+        if is_small(self._rows) and not self._weight:
             return []
-        hashes = self._rows.select(F.array(*(F.xxhash64(*key) for key in self._keys)).alias("hashes"))
-        counts = hashes.sample(_SAMPLED_SHARE, seed=0).select(F.explode("hashes").alias("hash")).groupBy("hash").count()
-        hot = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-        return [row.hash for row in hot.collect()]
+        hashes = F.array(*(F.xxhash64(*key) for key in self._keys)).alias("hashes")
+        if self._weight:
+            seen = self._rows.select(hashes, F.col(self._weight).alias("rows"))
+        else:
+            seen = self._rows.select(hashes, F.lit(1).alias("rows")).sample(_SAMPLED_SHARE, seed=0)
+        counts = seen.select(F.explode("hashes").alias("hash"), "rows").groupBy("hash").agg(F.sum("rows").alias("rows"))
+        per_partition = counts.select(F.sum("rows") / (len(self._keys) * shuffle_partitions(seen))).scalar()
+        least = F.greatest(F.lit(_MIN_SEEN_ROWS), _HOT_SHARE_OF_PARTITION * per_partition)
+        return [row.hash for row in counts.where(F.col("rows") >= least).collect()]
 
 
 def hashable_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -91,7 +101,8 @@ def lookup_join(
     hot_hashes = (hot or HotKeys(rows, keys)).hashes if comparable and not is_small(lookup) else []
     if not hot_hashes:
         return equi_join(rows, lookup, keys, how, null_safe, condition)
-    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+    is_hot = F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)}) in ({', '.join(map(str, hot_hashes))})")
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return equi_join(spread, repeated, [*keys, "_salt"], how, null_safe, condition).drop("_salt")

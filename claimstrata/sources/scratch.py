@@ -13,9 +13,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimstrata.session import default_settings
 from claimstrata.sources.files import Files, OwnFolder
-from claimstrata.sources.parquet import write_table
+from claimstrata.sources.parquet import write_counted, write_table
 
+# Once a table is written its shuffle files are of no more use. Spark would keep them until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _folders_to_remove: ContextVar[list[OwnFolder] | None] = ContextVar("folders_to_remove", default=None)
 
 
@@ -24,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     temporary = tempfile.TemporaryDirectory(prefix="claimstrata-", ignore_cleanup_errors=True)
     atexit.register(temporary.cleanup)
@@ -43,7 +46,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table."""
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return write_table(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, also returning the number of rows."""
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return write_counted(rows, scratch_path(rows.sparkSession, label))
 
 
 @contextmanager
