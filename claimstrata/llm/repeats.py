@@ -34,7 +34,7 @@ from claimstrata.sources.scratch import materialize, scratch_path, scratch_scope
 # Arrays of this many positions fit a processor's cache.
 _BUNDLE_BYTES = 1 << 17
 _BYTE_HASHES = mix(np.arange(1, 257))
-_ANCHORS = "anchor long, piece long, first int, windows int"
+_ANCHORS = "anchor long, piece long, first int, windows int, recurs boolean"
 _KEY = "key struct<doc_id long, text_hash long>"
 _CUT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
@@ -85,10 +85,12 @@ def _passages(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     pieces = pieces.withColumn("piece", F.xxhash64("key", "start"))
     find_anchors = partial(_anchors, window=window, anchor_bytes=anchor_bytes)
     anchors = map_chunks(pieces.select("piece", "text"), find_anchors, _ANCHORS, _BUNDLE_BYTES)
-    counts = anchors.groupBy("anchor").agg(F.min("piece").alias("owner"), F.count("*").alias("times"))
+    counts = anchors.groupBy("anchor").agg(
+        F.min("piece").alias("owner"), (F.count("*") + F.count_if("recurs")).alias("times")
+    )
     owners = materialize(counts.where("times > 1"), "owners")
-    hot = HotKeys(owners, ["anchor"], weight="times")
-    owned = materialize(lookup_join(anchors, owners.drop("times"), ["anchor"], "inner", hot=hot).drop("anchor"), "runs")
+    owned = lookup_join(anchors, owners, ["anchor"], "inner", hot=HotKeys(owners, ["anchor"], weight="times"))
+    owned = materialize(owned.select("piece", "first", "windows", "owner"), "runs")
     runs = owned.groupBy("piece").agg(F.collect_set(F.struct("first", "windows", "owner")).alias("runs"))
     chosen = equi_join(pieces, runs, ["piece"], "inner")
     passages = map_chunks(chosen, partial(_join_runs, window=window), f"owner long, {_KEY}, start long, text binary")
@@ -96,7 +98,7 @@ def _passages(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
 
 
 def _anchors(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> list:
-    """Each run of consecutive windows with the same anchor."""
+    """Each run of consecutive windows with the same anchor, and whether that `recurs` in it, as in periodic text."""
     text, bounds = flat_bytes(pieces["text"])
     values, covered = _BYTE_HASHES.take(text), 1
     # Each step joins two overlapping substrings: first their hashes into one, then their least anchors.
@@ -106,6 +108,7 @@ def _anchors(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> list:
         joined ^= joined >> 32
         joined += values[step:]
         values, covered = joined, covered + step
+    substrings = values
     while covered < window:
         step = min(covered - anchor_bytes + 1, window - covered)
         values, covered = np.minimum(values[:-step], values[step:]), covered + step
@@ -115,7 +118,10 @@ def _anchors(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> list:
     rows = np.searchsorted(bounds, firsts, "right") - 1
     whole = (windows > 0) & (firsts <= last_windows[rows])
     firsts, windows, rows = firsts[whole], windows[whole], rows[whole]
-    return [values[firsts].view(np.int64), pieces["piece"].take(rows), firsts - bounds[rows], windows]
+    # A run goes on after a window that begins with its anchor only if it holds the anchor again.
+    leaving = np.flatnonzero(substrings[: len(values)] == values)
+    recurs = np.searchsorted(leaving, firsts) < np.searchsorted(leaving, firsts + windows - 1)
+    return [values[firsts].view(np.int64), pieces["piece"].take(rows), firsts - bounds[rows], windows, recurs]
 
 
 def _join_runs(pieces: pa.RecordBatch, window: int) -> list:
