@@ -114,9 +114,10 @@ def _anchors(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> list:
         values, covered = np.minimum(values[:-step], values[step:]), covered + step
     last_windows = bounds[1:] - window
     cuts = np.sort(np.concatenate([run_bounds(values), bounds[:-1], last_windows + 1]))
+    cuts = cuts[run_bounds(cuts)[:-1]]
     firsts, windows = cuts[:-1], np.diff(cuts)
     rows = np.searchsorted(bounds, firsts, "right") - 1
-    whole = (windows > 0) & (firsts <= last_windows[rows])
+    whole = firsts <= last_windows[rows]
     firsts, windows, rows = firsts[whole], windows[whole], rows[whole]
     # A run goes on after a window that begins with its anchor only if it holds the anchor again.
     leaving = np.flatnonzero(substrings[: len(values)] == values)
