@@ -3,7 +3,8 @@
 After Rousseeuw and Van Driessen, "A fast algorithm for the minimum covariance determinant estimator" (1999). A
 concentration step keeps the rows nearest to the present estimate and takes their mean and covariance, which
 lowers the determinant. To find the nearest without sorting a group, each task sums its rows by narrow ring of
-distance. The rings are then taken from the inside out, the last one in part.
+distance. The rings are then taken from the inside out, the last one in part. As the steps can end in a local
+minimum, the first few are taken from several starts at once, and only the best goes on.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from claimstrata.operators.joins import HotKeys, lookup_join
 from claimstrata.sources.parquet import write_table
 from claimstrata.sources.scratch import materialize, materialize_counted, scratch_path, scratch_scope
 
+_STEPS_FROM_ALL_STARTS = 2
 _RINGS_PER_E_FOLD = 12
 _INNERMOST_RING = 0.01
-_GROUPS_PER_TASK = 2000
+_ESTIMATES_PER_TASK = 4000
 _DEVIATIONS_PER_QUARTILE_RANGE = 1.349
 
 
@@ -31,32 +33,36 @@ def fit_robust_estimates(
     least_spreads: Sequence[float],
     support: float = 0.75,
     min_rows: int = 30,
+    random_starts: int = 7,
     tolerance: float = 0.02,
     max_steps: int = 20,
 ) -> DataFrame:
     """One estimate per `stratum` that has `min_rows` rows, of the centre and scatter of its finite `vector`s.
 
-    It rests on the most concentrated share `support` of all the stratum's rows, starting from the medians and
-    quartiles, and is scaled to be right for normal data. The squares of `least_spreads` are added to the
-    variances, so that ties and constant features leave the scatter invertible. The steps end when no logarithm
-    of a determinant falls by more than `tolerance`.
+    It rests on the most concentrated share `support` of all the stratum's rows, and is scaled to be right for
+    normal data. The search starts from the quartiles and from `random_starts` handfuls of rows, chosen by hash.
+    The squares of `least_spreads` are added to the variances, so that ties and constant features leave the
+    scatter invertible. The steps end when no logarithm of a determinant falls by more than `tolerance`.
     """
-    if not 0.5 <= support < 1 or min(least_spreads) <= 0:
-        raise ValueError("support must be at least 0.5 and under 1, and the spreads positive")
+    if not 0.5 <= support < 1 or min(*least_spreads, random_starts, max_steps) <= 0:
+        raise ValueError("support must be at least 0.5 and under 1, and spreads, starts and steps positive")
     result = scratch_path(points.sparkSession, "estimates")
     with scratch_scope():
-        estimates, groups = materialize_counted(_from_quartiles(points, least_spreads, min_rows), "estimates")
+        estimates, starts = materialize_counted(_starts(points, least_spreads, min_rows, random_starts), "estimates")
         # Few files keep the table's size on disk, by which Spark decides to broadcast it, close to its content.
-        tasks = max(1, math.ceil(groups / _GROUPS_PER_TASK))
+        tasks = max(1, math.ceil(starts / _ESTIMATES_PER_TASK))
         hot = HotKeys(estimates, ["stratum"], weight="size")
-        for _ in range(max_steps if groups else 0):
+        for step in range(1, _STEPS_FROM_ALL_STARTS + max_steps if starts else 0):
             placed, progress = lookup_join(points, estimates, ["stratum"], "inner", hot=hot), Observation()
-            estimates = _concentrate(placed, least_spreads, support).coalesce(tasks)
-            estimates = estimates.observe(progress, F.max(F.col("log_det_before") - F.col("log_det")).alias("fall"))
-            estimates = materialize(estimates, "estimates")
-            if progress.get["fall"] <= tolerance:
+            estimates = _concentrate(placed, least_spreads, support)
+            if step == _STEPS_FROM_ALL_STARTS:
+                place = F.row_number().over(Window.partitionBy("stratum").orderBy(F.round("log_det", 9), "start"))
+                estimates = estimates.withColumn("place", place).where("place = 1").drop("place")
+            fall = F.max(F.col("log_det_before") - F.col("log_det")).alias("fall")
+            estimates = materialize(estimates.coalesce(tasks).observe(progress, fall), "estimates")
+            if step >= _STEPS_FROM_ALL_STARTS and progress.get["fall"] <= tolerance:
                 break
-        return write_table(estimates.drop("log_det_before"), result)
+        return write_table(estimates.drop("start", "log_det_before"), result)
 
 
 def squared_distance(dimensions: int, estimate: str = "") -> Column:
@@ -74,36 +80,50 @@ def _cells(dimensions: int) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(dimensions), 2))
 
 
-def _from_quartiles(points: DataFrame, least_spreads: Sequence[float], min_rows: int) -> DataFrame:
+def _moments(dimensions: int) -> dict[str, str]:
+    first = {f"m{i}": f"vector[{i}]" for i in range(dimensions)}
+    return first | {f"m{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in _cells(dimensions)}
+
+
+def _starts(points: DataFrame, least_spreads: Sequence[float], min_rows: int, random_starts: int) -> DataFrame:
     axes = range(len(least_spreads))
     quartiles = (F.expr(f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 1000) as q{i}") for i in axes)
     groups = points.groupBy("stratum").agg(F.count("*").alias("size"), *quartiles).where(F.col("size") >= min_rows)
+    groups = materialize(groups, "quartiles")
     variances = [f"pow((q{i}[2] - q{i}[0]) / {_DEVIATIONS_PER_QUARTILE_RANGE}, 2)" for i in axes]
     scatter = {(i, j): variances[i] if i == j else "0D" for i, j in _cells(len(axes))}
-    estimates = _estimates(groups, [f"q{i}[1]" for i in axes], scatter, least_spreads)
-    # This start is no subset's covariance, so the first step must not be measured against it.
-    return estimates.withColumn("log_det", F.lit(math.inf))
+    central = _estimates(groups.withColumn("start", F.lit(-1)), [f"q{i}[1]" for i in axes], scatter, least_spreads)
+
+    handful, lot = len(axes) + 1, F.xxhash64("vector")
+    means = (
+        points.groupBy("stratum", F.pmod(lot, random_starts * handful).alias("seat"))
+        .agg(F.array(*(F.min_by(F.col("vector")[i], lot) for i in axes)).alias("vector"))
+        .groupBy("stratum", F.expr(f"seat div {handful} as start"))
+        .agg(*(F.expr(f"avg({term}) as {name}") for name, term in _moments(len(axes)).items()))
+    )
+    return central.union(_from_means(means.join(groups, "stratum"), least_spreads, 1.0))
 
 
 def _concentrate(placed: DataFrame, least_spreads: Sequence[float], support: float) -> DataFrame:
     dimensions = len(least_spreads)
-    moments = {f"m{i}": f"vector[{i}]" for i in range(dimensions)}
-    moments |= {f"m{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in _cells(dimensions)}
+    moments, search = _moments(dimensions), ["stratum", "start", "size", "log_det_before"]
     ring = F.floor(_RINGS_PER_E_FOLD * F.log(squared_distance(dimensions) + _INNERMOST_RING))
-    rings = placed.groupBy("stratum", "size", F.col("log_det").alias("log_det_before"), ring.alias("ring")).agg(
-        F.count("*").alias("rows"), *(F.expr(f"sum({term}) as {name}") for name, term in moments.items())
+    rings = (
+        placed.withColumn("log_det_before", F.col("log_det"))
+        .groupBy(*search, ring.alias("ring"))
+        .agg(F.count("*").alias("rows"), *(F.expr(f"sum({term}) as {name}") for name, term in moments.items()))
     )
     wanted = F.ceil(support * F.col("size"))
-    further_in = F.sum("rows").over(Window.partitionBy("stratum").orderBy("ring")) - F.col("rows")
+    further_in = F.sum("rows").over(Window.partitionBy("stratum", "start").orderBy("ring")) - F.col("rows")
     weight = F.greatest(F.lit(0), F.least(F.lit(1), (wanted - further_in) / F.col("rows"))) / wanted
-    means = (
-        rings.withColumn("weight", weight)
-        .groupBy("stratum", "size", "log_det_before")
-        .agg(*(F.expr(f"sum(weight * {name}) as {name}") for name in moments))
-    )
-    factor = _consistency_factor(support, dimensions)
-    scatter = {(i, j): f"{factor}D * (m{i}_{j} - m{i} * m{j})" for i, j in _cells(dimensions)}
-    return _estimates(means, [f"m{i}" for i in range(dimensions)], scatter, least_spreads, "log_det_before")
+    weighted = rings.withColumn("weight", weight).groupBy(search)
+    means = weighted.agg(*(F.expr(f"sum(weight * {name}) as {name}") for name in moments))
+    return _from_means(means, least_spreads, _consistency_factor(support, dimensions), "log_det_before")
+
+
+def _from_means(means: DataFrame, spreads: Sequence[float], factor: float, *kept: str) -> DataFrame:
+    scatter = {(i, j): f"{factor}D * (m{i}_{j} - m{i} * m{j})" for i, j in _cells(len(spreads))}
+    return _estimates(means, [f"m{i}" for i in range(len(spreads))], scatter, spreads, *kept)
 
 
 def _estimates(
@@ -119,7 +139,7 @@ def _estimates(
             return f"{-1 if i == j else cell(i, j)} / {cell(axis, axis)}"
         return f"{cell(i, j)} - {cell(i, axis)} * {cell(j, axis)} / {cell(axis, axis)}"
 
-    kept = ("stratum", "size", *kept)
+    kept = ("stratum", "start", "size", *kept)
     entries = (f"{value} + {spreads[i] ** 2 * (i == j)}D as {cell(i, j)}" for (i, j), value in scatter.items())
     groups = groups.selectExpr(*kept, f"array({', '.join(centre)}) as centre", "0D as log_det", *entries)
     for axis in range(len(centre)):
