@@ -1,7 +1,7 @@
 """A softmax classifier that gives each text its probability of belonging to each labelled domain.
 
-A text is described by the shares of its kinds of characters, its variety of words, and by which of the most
-telling words it holds.
+A text is described by the shares of its letters and kinds of characters, its length, its variety of words, and by
+which of the most telling words it holds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.llm.arrays import HashIndex, owners_of, run_bounds
+from claimstrata.llm.arrays import HashIndex, run_bounds
 from claimstrata.llm.documents import spread
 from claimstrata.llm.tasks import per_text
 from claimstrata.llm.words import code_points, split_words
@@ -23,7 +23,10 @@ from claimstrata.sources.scratch import materialize, scratch_scope
 MAX_DOMAINS = 64
 # Unicode categories by their beginning: capitals, digits, punctuation, symbols, blanks and line breaks.
 _CHARACTER_KINDS = ("Lu", "N", "P", "S", "Z", "Cc")
-_SHAPE_FEATURES = len(_CHARACTER_KINDS) + 2
+# All other characters are counted by their code point's remainder.
+_LETTER_BINS = 32
+_CHARACTER_BINS = _LETTER_BINS + len(_CHARACTER_KINDS)
+_SHAPE_FEATURES = _CHARACTER_BINS + 2
 _LEAST_SPREAD = 0.01
 # The precision of the weights' Gaussian prior, and the steps of Adam that fit them.
 _PRIOR_PRECISION = 0.3
@@ -113,12 +116,11 @@ def _character_shares(texts: Sequence[str | None]) -> np.ndarray:
     points, bounds = code_points(texts)
     present = [*range(128), *np.unique(points[points > 127]).tolist()]
     categories = np.array([unicodedata.category(chr(point)) for point in present])
-    kinds = np.zeros(present[-1] + 1, np.uint8)
-    for number, kind in enumerate(_CHARACTER_KINDS, 1):
-        kinds[np.compress(np.strings.startswith(categories, kind), present)] = number
-    width = len(_CHARACTER_KINDS) + 1
-    counts = np.bincount(owners_of(bounds) * width + kinds.take(points), minlength=len(texts) * width)
-    return counts.reshape(-1, width)[:, 1:] / np.diff(bounds)[:, None]
+    bins = (np.arange(present[-1] + 1) % _LETTER_BINS).astype(np.uint8)
+    for number, kind in enumerate(_CHARACTER_KINDS, _LETTER_BINS):
+        bins[np.compress(np.strings.startswith(categories, kind), present)] = number
+    binned = np.split(bins.take(points), bounds[1:-1])
+    return np.array([np.bincount(text, minlength=_CHARACTER_BINS) / len(text) for text in binned])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 # Sources with a smaller share of the tokens are weighted together, which bounds the number of targets.
 _LEAST_SOURCE_SHARE = 1 / 256
+# The fit has stalled when a step moves no total by this share of the tolerance.
+_STALLED = 1e-3
 
 
 @dataclass(frozen=True)
@@ -132,7 +134,8 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
 
 def _posteriors(docs: DataFrame, classifier: DomainClassifier) -> Column:
-    return per_text(docs, lambda texts: list(zip(*classifier.predict(texts))), "n_tokens long, posteriors array<double>")
+    fields = "n_tokens long, posteriors array<double>"
+    return per_text(docs, lambda texts: list(zip(*classifier.predict(texts))), fields)
 
 
 def _tempered_weights(table: DataFrame, exponent: float) -> dict[str | None, float]:
@@ -178,7 +181,7 @@ def _descend(table: DataFrame, mixture: Mixture, overlaps: np.ndarray, allowed:
     whitening = np.linalg.pinv(overlaps, rcond=1e-9, hermitian=True)
     ahead, moved = mixture.expected, math.inf
     while (miss := np.abs(mixture.expected - mixture.wanted).max()) > allowed:
-        if len(mixture.steps) == max_steps or moved < allowed / 20:
+        if len(mixture.steps) == max_steps or moved < _STALLED * allowed:
             log.warning("the mixture misses a target by %.0f tokens after %d steps", miss, len(mixture.steps))
             break
         before = mixture.expected
