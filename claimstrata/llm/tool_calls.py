@@ -8,14 +8,13 @@ needs). A message with the role `tool` is a result, and names its call in `tool_
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import evaluated_once
 from claimstrata.llm.tool_schemas import rule_table, violations
-from claimstrata.operators.joins import equi_join, lookup_join
+from claimstrata.operators.joins import HotKeys, equi_join, lookup_join
 from claimstrata.sources.parquet import write_table
 from claimstrata.sources.scratch import materialize, materialize_counted, scratch_path, scratch_scope
 
@@ -30,28 +29,24 @@ def format_conversations(messages: DataFrame, schemas: Mapping[str, Mapping], pa
     Every call is an entry of its own, directly followed by its results. Entries keep the order of the log, except
     that a call is moved behind all that it depends on. `schemas` gives the JSON schema of each tool's arguments.
 
-    A conversation with over `part_size` entries takes several rows, numbered by `part` up to `n_parts`, so none is
-    ever gathered whole. Each row counts its `n_entries`, `n_calls` and `n_results` and lists its `faults`; it is
-    `valid` without any. Faulty entries are kept. Repeated rows count once, a null text is empty, null turns come
-    last, equal turns are ordered by a hash, and all null `conv_id`s are one conversation. Further columns are
-    ignored, and no rows give no rows.
+    A conversation with over `part_size` entries takes several rows, numbered by `part` from 0, so none is ever
+    gathered whole. Each row counts its `n_entries`, `n_calls` and `n_results` and lists its `faults`; it is `valid`
+    without any. Faulty entries are kept. Repeated rows count once, a null text is empty, null turns come last,
+    equal turns are ordered by a hash, and all null `conv_id`s are one conversation. Further columns are ignored,
+    and no rows give no rows. Linking and ordering work on an outline without the texts.
     """
-    path = scratch_path(messages.sparkSession, "entries")
-    with scratch_scope():
-        log = materialize(_parsed(messages), "messages")
-        calls = materialize(_calls(log), "calls")
-        results = log.where("role = 'tool'").withColumn("call", _call_key(F.col("tool_call_id")))
-        links = materialize(_links(calls, results), "links").hint("shuffle_hash")
-        entries = (
-            _message_entries(log)
-            .union(_call_entries(lookup_join(calls, links, ["call"]), schemas))
-            .union(_result_entries(lookup_join(results, links, ["call"])))
-        )
-        order = ("conv_id", "order")
-        ordered = materialize(entries, "entries").repartitionByRange(*order).sortWithinPartitions(*order)
-        places = {"run": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
-        entries = write_table(ordered.withColumns(places).drop("order"), path)
-    return _assemble(entries, part_size)
+    log = _parsed(messages)
+    outline = materialize(log.withColumn("text", F.lit("")), "outline")
+    calls, results = _calls(outline), _results(outline)
+    links = _links(calls, results).hint("shuffle_hash")
+    call_entries = _call_entries(lookup_join(calls, links, ["call"]), schemas)
+    hot_results = HotKeys(results, ["call"])
+
+    def entries_of(rows: DataFrame) -> DataFrame:
+        linked_results = lookup_join(_results(rows), links, ["call"], hot=hot_results)
+        return _message_entries(rows).union(call_entries).union(_result_entries(linked_results))
+
+    return _assemble(entries_of(log), _later_parts(outline, entries_of(outline), part_size))
 
 
 def _call_key(call_id: Column) -> Column:
@@ -65,9 +60,17 @@ def _parsed(messages: DataFrame) -> DataFrame:
         for name in ("tool_calls", "tool_call_id")
     )
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    log = messages.select("conv_id", "turn", "role", text, *optional).distinct()
+    log = messages.select("conv_id", "turn", "role", text, *optional)
     place = F.struct(F.isnull("turn").alias("last"), "turn", F.xxhash64("*").alias("tie"), F.lit(-1).alias("index"))
-    return log.withColumns({"place": place, "calls": F.from_json("tool_calls", _CALLS)})
+    return log.withColumns({"place": place, "calls": F.from_json("tool_calls", _CALLS)}).select(
+        *("conv_id", "place", "role", "text", "calls", "tool_call_id"),
+        ((F.col("text") == "") & (F.zeroifnull(F.array_size("calls")) > 0)).alias("only_calls"),
+        ((F.trim("tool_calls") != "") & F.isnull("calls")).alias("unreadable_calls"),
+    )
+
+
+def _results(log: DataFrame) -> DataFrame:
+    return log.where("role = 'tool'").withColumn("call", _call_key(F.col("tool_call_id")))
 
 
 def _calls(log: DataFrame) -> DataFrame:
@@ -83,55 +86,67 @@ def _rank(place: Column) -> Column:
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Per call id: its `rank`, how often it was `made` and `answered`, and whether it `lacks_input`."""
-    named = calls.where(F.isnotnull("call"))
-    nodes = named.groupBy("call").agg(_rank(F.min("place")).alias("rank"), F.count("*").alias("made"))
-    nodes = materialize(nodes, "call-ids")
-    needs = named.select("conv_id", F.col("call").alias("dependent"), F.explode("depends_on").alias("needed"))
-    needs = needs.select("dependent", _call_key(F.col("needed")).alias("call"))
-    needs = materialize(lookup_join(needs, nodes.drop("made"), ["call"]), "needs")
-    answers = results.groupBy("call").agg(F.count("*").alias("answered"))
-    lacking = needs.where(F.isnull("rank")).select(F.col("dependent").alias("call"), F.lit(True).alias("lacks_input"))
-    return (
-        _topological_ranks(nodes, needs.where(F.isnotnull("rank")))
-        .join(answers.hint("shuffle_hash"), "call", "left")
-        .join(lacking.distinct().hint("shuffle_hash"), "call", "left")
-    )
-
-
-def _topological_ranks(nodes: DataFrame, needs: DataFrame) -> DataFrame:
-    """Raise each call's rank above those of the calls that it needs.
+    """Per call id: where it goes, and what is wrong with it. `answered_twice` is null if it has no result."""
+    path = scratch_path(calls.sparkSession, "links")
+    named, repeated = calls.where(F.isnotnull("call")), F.min(F.xxhash64("place")) < F.max(F.xxhash64("place"))
+    answers = results.groupBy("call").agg(repeated.alias("answered_twice"))
+    with scratch_scope():
+        nodes = named.groupBy("call").agg(F.min("place").alias("logged"), repeated.alias("made_twice"))
+        nodes = materialize(nodes, "call-ids").withColumn("rank", _rank(F.col("logged")))
+        needs = named.select("conv_id", F.col("call").alias("dependent"), F.explode("depends_on").alias("needed"))
+        needs = needs.select("dependent", _call_key(F.col("needed")).alias("call"))
+        needs = materialize(lookup_join(needs, nodes.select("call", "rank"), ["call"]), "needs")
+        lacking = needs.where(F.isnull("rank")).selectExpr("dependent as call", "true as lacks_input").distinct()
+        for facts in (answers, lacking, _raised_ranks(nodes, needs.where(F.isnotnull("rank")))):
+            nodes = nodes.join(facts.hint("shuffle_hash"), "call", "left")
+        # Calls in or behind a cycle stay where they were logged.
+        rank = F.when(~F.col("raised.circular"), F.col("raised")).otherwise(F.col("rank"))
+        position = {"behind": rank["behind"], "depth": rank["depth"], "circular": F.col("raised.circular")}
+        return write_table(nodes.withColumns(position).drop("logged", "rank", "raised"), path)
+
+
+def _raised_ranks(nodes: DataFrame, needs: DataFrame) -> DataFrame:
+    """A topological order: the calls whose rank must be `raised` to lie above those of all calls that they need.
 
     A pass only follows the calls that moved in the one before, so a log that is in order takes one pass however
     long its chains, and any other as many as its longest chain of displaced calls. A rank that comes back to a
     call on its own path has gone round a cycle; it is then marked, and so are all that depend on it.
     """
-    ranks, offering = [nodes], needs
-    while True:
-        rank, needed = F.col("rank"), F.col("call.id")
-        path = F.array_append(rank["path"], needed)
-        next_rank = rank.withField("depth", rank["depth"] + 1).withField("path", path)
-        circular = _rank(F.lit(None)).withField("circular", F.lit(True))
-        offer = F.when(rank["circular"] | F.array_contains(path, F.col("dependent.id")), circular).otherwise(next_rank)
-        offers = offering.groupBy(F.col("dependent").alias("to")).agg(F.max(offer).alias("offer"))
-        current = reduce(DataFrame.union, ranks).groupBy("call", "made").agg(F.max("rank").alias("rank"))
-        raised = current.join(offers, (F.col("call") == F.col("to")) & (F.col("offer") > F.col("rank")))
-        moved, any_moved = materialize_counted(raised.select("call", F.col("offer").alias("rank"), "made"), "moved")
-        if not any_moved:
-            return current
-        ranks.append(moved)
-        offering = equi_join(needs.drop("rank"), moved, ["call"], "inner")
-
-
-def _entries(rows: DataFrame, kind: int, rank: Column, fields: Column, faults: Column) -> DataFrame:
-    """`fields` must be in the order of their names. Calls in or behind a cycle stay where they were logged."""
-    rank = F.when(~rank["circular"], rank).otherwise(_rank(F.col("place")))
-    group = F.col("call.id") if kind != _MESSAGE else F.lit(None).cast("string")
+    rank = F.col("rank")
+    path = F.array_append(rank["path"], F.col("call.id"))
+    next_rank = rank.withField("depth", rank["depth"] + 1).withField("path", path)
+    circular = _rank(F.lit(None)).withField("circular", F.lit(True))
+    offer = F.when(rank["circular"] | F.array_contains(path, F.col("dependent.id")), circular).otherwise(next_rank)
+
+    def best(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("call").agg(F.max("rank").alias("rank"))
+
+    def useful_offers(offering: DataFrame) -> DataFrame:
+        return best(offering.where(offer > F.col("own")).select(F.col("dependent").alias("call"), offer.alias("rank")))
+
+    needs = lookup_join(needs, nodes.selectExpr("call as dependent", "rank as own"), ["dependent"], "inner")
+    needs = materialize(needs, "needs")
+    moved, any_moved = materialize_counted(useful_offers(needs), "moved")
+    raised = moved
+    while any_moved:
+        offers = useful_offers(equi_join(needs.drop("rank"), moved, ["call"], "inner"))
+        higher = equi_join(offers, raised.toDF("call", "raised"), ["call"], "anti", condition=rank <= F.col("raised"))
+        moved, any_moved = materialize_counted(higher, "moved")
+        raised = raised.union(moved)
+    return best(raised).toDF("call", "raised")
+
+
+def _entries(rows: DataFrame, kind: int, fields: Column, faults: Column) -> DataFrame:
+    """`fields` must be in the order of their names."""
     order = F.struct(
-        *(rank[name].alias(name) for name in ("behind", "depth")), group.alias("id"), F.lit(kind).alias("kind"), "place"
+        F.coalesce("behind", "place").alias("behind"),
+        F.zeroifnull("depth").alias("depth"),
+        F.col("call.id").alias("id"),
+        F.lit(kind).alias("kind"),
+        "place",
     )
     entry = F.to_json(fields, {"ignoreNullFields": "false"})
-    return rows.select("conv_id", order, F.lit(kind), entry, faults).toDF("conv_id", "order", "kind", "entry", "faults")
+    return rows.select("conv_id", order.alias("order"), entry.alias("json"), faults.alias("faults"))
 
 
 def _faults(**conditions: Column) -> Column:
@@ -139,13 +154,11 @@ def _faults(**conditions: Column) -> Column:
 
 
 def _message_entries(log: DataFrame) -> DataFrame:
-    only_calls = (F.col("text") == "") & (F.zeroifnull(F.array_size("calls")) > 0)
-    faults = _faults(
-        unknown_role=~F.col("role").isin(*ROLES).eqNullSafe(True),
-        unreadable_calls=(F.trim("tool_calls") != "") & F.isnull("calls"),
-    )
-    messages = log.where(~F.col("role").eqNullSafe("tool") & ~only_calls)
-    return _entries(messages, _MESSAGE, _rank(F.col("place")), F.struct(F.col("text").alias("content"), "role"), faults)
+    known_role = F.col("role").isin(*ROLES).eqNullSafe(True)
+    faults = _faults(unknown_role=~known_role, unreadable_calls=F.col("unreadable_calls"))
+    messages = log.where(~F.col("role").eqNullSafe("tool") & ~F.col("only_calls"))
+    unlinked = messages.withColumns({"behind": F.lit(None), "depth": F.lit(0), "call": _call_key(F.lit(""))})
+    return _entries(unlinked, _MESSAGE, F.struct(F.col("text").alias("content"), "role"), faults)
 
 
 def _call_entries(calls: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -155,10 +168,10 @@ def _call_entries(calls: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame
     calls = calls.withColumn("parsed", evaluated_once(parsed))
     faults = _faults(
         call_without_id=F.isnull("id"),
-        repeated_call_id=F.col("made") > 1,
-        missing_result=F.isnull("answered"),
+        repeated_call_id=F.col("made_twice"),
+        missing_result=F.isnull("answered_twice"),
         unknown_dependency=F.col("lacks_input"),
-        circular_dependency=F.col("rank.circular"),
+        circular_dependency=F.col("circular"),
         unknown_tool=F.isnull("rules"),
         unreadable_arguments=F.isnull("parsed"),
     )
@@ -169,34 +182,51 @@ def _call_entries(calls: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame
         *("id", "name"),
     )
     fields = F.struct(F.lit("assistant").alias("role"), call.alias("tool_call"))
-    return _entries(calls, _CALL, F.col("rank"), fields, F.concat(faults, F.coalesce(broken, F.array())))
+    return _entries(calls, _CALL, fields, F.concat(faults, F.coalesce(broken, F.array())))
 
 
 def _result_entries(results: DataFrame) -> DataFrame:
-    faults = _faults(orphan_result=F.isnull("made"), repeated_result=F.col("answered") > 1)
-    fields = F.struct(F.col("text").alias("content"), "role", "tool_call_id")
-    return _entries(results, _RESULT, F.col("rank"), fields, faults)
-
-
-def _assemble(entries: DataFrame, part_size: int) -> DataFrame:
-    """Cut entries that are numbered within their sorted runs into parts. A conversation has one row per run here."""
-    conversation = Window.partitionBy("conv_id")
-    runs = entries.groupBy("conv_id", "run").agg(F.max("number").alias("last"), F.count("*").alias("size"))
-    runs = runs.select(
-        *("conv_id", "run"),
-        (F.sum("size").over(conversation.orderBy("run")) - 1 - F.col("last")).alias("shift"),
-        F.ceil(F.sum("size").over(conversation) / part_size).alias("n_parts"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("number", "entry")))["entry"]
+    faults = _faults(orphan_result=F.isnull("behind"), repeated_result=F.col("answered_twice"))
+    return _entries(results, _RESULT, F.struct(F.col("text").alias("content"), "role", "tool_call_id"), faults)
+
+
+def _later_parts(outline: DataFrame, entries: DataFrame, part_size: int) -> DataFrame:
+    """The `part` of each entry that is not in the first one.
+
+    The entries are sorted across tasks. Each task numbers its own, and the window that joins up those numbers
+    sees one row per run of `part_size` of them.
+    """
+    order = ("conv_id", "order")
+    sizes = outline.groupBy("conv_id").agg(F.sum(1 + F.zeroifnull(F.array_size("calls"))).alias("at_most"))
+    if sizes.where(F.col("at_most") > part_size).isEmpty():
+        return entries.selectExpr(*order, "0L as part").limit(0)
+    places = materialize(entries.select(*order).distinct(), "places")
+    places = places.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = materialize(places.withColumn("number", F.monotonically_increasing_id()), "numbered-places")
+    places = places.withColumn("run", F.expr(f"number div {part_size}"))
+    runs = places.groupBy("conv_id", "run").agg(F.max("number").alias("last"), F.count("*").alias("size"))
+    shift = F.sum("size").over(Window.partitionBy("conv_id").orderBy("run")) - 1 - F.col("last")
+    numbered = equi_join(places, runs.withColumn("shift", shift), ["conv_id", "run"], "inner", null_safe=["conv_id"])
+    parts = numbered.selectExpr(*order, f"(number + shift) div {part_size} as part")
+    return materialize(parts.where("part > 0"), "parts")
+
+
+def _assemble(entries: DataFrame, later_parts: DataFrame) -> DataFrame:
+    def count(kind: int) -> Column:
+        return F.size(F.filter("entries.order.kind", lambda its_kind: its_kind == kind))
+
+    faults = F.sort_array(F.array_distinct(F.flatten("entries.faults")))
     return (
-        equi_join(entries, runs, ["conv_id", "run"], "inner", null_safe=["conv_id"])
-        .groupBy("conv_id", F.expr(f"(number + shift) div {part_size} as part"), "n_parts")
-        .agg(
-            F.count("*").alias("n_entries"),
-            F.count_if(F.col("kind") == _CALL).alias("n_calls"),
-            F.count_if(F.col("kind") == _RESULT).alias("n_results"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("faults")))).alias("faults"),
-            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("messages"),
+        equi_join(entries, later_parts, ["conv_id", "order"], null_safe=["conv_id"])
+        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct("order", "json", "faults"))).alias("entries"))
+        .select(
+            *("conv_id", "part"),
+            F.size("entries").alias("n_entries"),
+            count(_CALL).alias("n_calls"),
+            count(_RESULT).alias("n_results"),
+            faults.alias("faults"),
+            (F.size(faults) == 0).alias("valid"),
+            F.concat(F.lit("["), F.array_join("entries.json", ","), F.lit("]")).alias("messages"),
         )
-        .withColumn("valid", F.size("faults") == 0)
     )
