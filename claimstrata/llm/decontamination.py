@@ -97,7 +97,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
 
 def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
     words = split_words(items["text"].to_pylist())
-    aligner = share(texts.sparkSession, _Aligner(items["item_id"].to_pylist(), words, _rare(texts, words, rules), rules))
+    rare = _rare(texts, words, rules)
+    aligner = share(texts.sparkSession, _Aligner(items["item_id"].to_pylist(), words, rare, rules))
 
     def align(chunk: pa.RecordBatch) -> list:
         copies = list(aligner.value.copies(chunk["text"].to_pylist()))
