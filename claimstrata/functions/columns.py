@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -32,3 +32,8 @@ def evaluated_once(value: Column) -> Column:
     generator, so a one-element `explode` keeps costly parsing from being repeated.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once. In the lambda of an array function Spark would repeat it."""
+    return F.transform(F.array(value), use)[0]
