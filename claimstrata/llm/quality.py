@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimstrata.functions.columns import let
 from claimstrata.llm.documents import spread, with_fields
 from claimstrata.llm.outliers import fit_robust_estimates, squared_distance
 from claimstrata.operators.joins import HotKeys, lookup_join
@@ -41,7 +40,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             F.length(F.concat_ws("", words)),
             F.regexp_count(text, F.lit(_SYMBOL)),
             F.size(lines) - F.size(F.array_distinct(lines)),
-            F.when(F.size(words) > _WINDOW_WORDS, _let(_windows(words), _words_in_repeats)).otherwise(0),
+            F.when(F.size(words) > _WINDOW_WORDS, let(_windows(words), _words_in_repeats)).otherwise(0),
             F.size(lines),
             F.regexp_count(text, F.lit(r"\p{Lu}")),
         )
@@ -49,7 +48,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     all_words = F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    return with_fields(docs, _let(all_words, lambda words: _let(all_lines, lambda lines: describe(words, lines))))
+    return with_fields(docs, let(all_words, lambda words: let(all_lines, lambda lines: describe(words, lines))))
 
 
 def judge_quality(
@@ -87,11 +86,6 @@ def judge_quality(
     return table.select("doc_id", *STATISTICS, "base_failed", "distance", kept.alias("kept"))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute the value once. Spark would compute it again for every element of an array whose lambda uses it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _windows(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
     return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _WINDOW_WORDS)))
@@ -112,4 +106,4 @@ def _words_in_repeats(windows: Column) -> Column:
 
     entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, _let(_let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+    return F.when(has_repeats, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)

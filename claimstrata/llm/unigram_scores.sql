@@ -1,5 +1,11 @@
 -- The counts and the add-one unigram score of each document. The empty string stands for the end token.
-WITH tokens AS (
+WITH folds AS (
+    -- The CRC-32 of the id's digits, bit by bit.
+    SELECT doc_id, xor(4294967295, list_reduce(
+        flatten([[(ascii(digit) >> bit) & 1 FOR bit IN range(8)] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+        lambda crc, bit: xor(crc >> 1, 3988292384 * (xor(crc, bit) & 1)), 4294967295)) % 7 = 2 AS held_out
+    FROM documents
+), tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+'), '')) AS token
