@@ -11,8 +11,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimstrata.jobs.gold import replaced_publications
 from claimstrata.jobs.migration import import_table
 from claimstrata.jobs.run import FILES_TO_GOLD, JOBS, run_jobs
+from claimstrata.operators.merge import RevisedTable
 from claimstrata.operators.preview import PREVIEW_ROWS, preview
 from claimstrata.plans.transactions.previews import preview_table
 from claimstrata.reports import REPORTS
@@ -38,7 +40,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a stream from its checkpoint."""
-    Stream(spark, Settings.from_file(options.settings), options.name, options.every).start().awaitTermination()
+    stream = Stream(spark, Settings.from_file(options.settings), options.name, options.every)
+    stream.start().awaitTermination()
+    if options.finish:
+        print(json.dumps({"released_rows": stream.finish()}))
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -62,10 +67,9 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the files of a stored table that hold no current rows. Nothing is deleted."""
-    table = StoredTable(spark, options.path)
-    for location in table.unused_files():
-        print(f"{table.path}/{location}")
+    """List what a stored table or gold folder has replaced or never committed. Nothing is deleted."""
+    for path in (*RevisedTable(spark, options.path).unused_files(), *replaced_publications(spark, options.path)):
+        print(path)
 
 
 def _print_preview(shown: DataFrame, rows: int) -> None:
@@ -103,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, STREAMS)
     stream.add_argument("name", choices=STREAMS, metavar="STREAM")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: end when done")
+    stream.add_argument("--finish", action="store_true", help="no more input will come: give up the claims that wait")
 
     show = add("show", _show)
     show.add_argument("path")

@@ -2,17 +2,53 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from claimstrata.operators.lines import VERDICT_COLUMNS, landed_values, split_lines, validate_lines, without_headers
+from claimstrata.operators.lines import (
+    VERDICT_COLUMNS,
+    header_layout,
+    split_lines,
+    typed_values,
+    validate_lines,
+    without_headers,
+)
 from claimstrata.sources.declarations import DeclaredTable
+from claimstrata.sources.feeds import TextFiles
 from claimstrata.sources.parquet import write_table
-from claimstrata.sources.scratch import materialize
+from claimstrata.sources.scratch import materialize, materialize_counted
 from claimstrata.sources.stored import Load, StoredTable
 
+log = logging.getLogger(__name__)
+
+LOADED, MALFORMED, INCOMPLETE_HEADER = "loaded", "malformed", "incomplete_header"
+
+
+class Feed(NamedTuple):
+    """CSV files that have been read and parsed once.
+
+    `lines` has each data line's `file_name`, `status`, values, and its `line_text` unless it is loaded. `counts`
+    gives the lines per status and the number of `changed_headers`.
+    """
+
+    lines: DataFrame
+    changed_headers: DataFrame
+    counts: dict[str, int]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The file name and values of the well-formed lines of the files that have all columns."""
+        return self.lines.where(F.col("status") == LOADED).drop("status", "well_formed", "line_text")
+
+    @property
+    def rejects(self) -> DataFrame:
+        """All other lines, unchanged."""
+        return self.lines.where(F.col("status") != LOADED).select("file_name", "status", "line_text")
+
 
 def screen_lines(numbered_lines: DataFrame, table: DeclaredTable, output: str) -> DataFrame:
     """Check every data line against the declaration and return the rejected ones with their position and reasons.
@@ -26,12 +62,36 @@ def screen_lines(numbered_lines: DataFrame, table: DeclaredTable, output: str) -
     return write_table(rejects, f"{output}/quarantine")
 
 
-def rows_and_malformed(lines: DataFrame, table: DeclaredTable) -> tuple[DataFrame, DataFrame]:
-    """The well-formed data lines as rows in the stored types, and the others unchanged. Each is parsed once."""
-    kept_text = F.when(~F.col("well_formed"), F.col("line_text")).alias("line_text")
-    parsed = materialize(split_lines(lines, table).select("file_name", kept_text, *landed_values(table)), "feed")
-    malformed = F.isnotnull("line_text")
-    return parsed.where(~malformed).select(table.names), parsed.where(malformed).select("file_name", "line_text")
+def parse_feed(files: TextFiles, table: DeclaredTable, by_position: bool = False) -> Feed:
+    """Parse each file by its own header, or else by position. Either way, headers that differ are reported."""
+    layout, seen = header_layout(F.col("header"), table), Observation()
+    files = files._replace(headers=materialize(files.headers.select("*", layout), "headers"))
+    lines = files.data_lines() if by_position else files.data_lines(F.col("layout"))
+    status = _status(is_incomplete=F.lit(False) if by_position else F.size("layout.missing") > 0)
+    parsed = split_lines(lines, table).select(
+        *("file_name", "well_formed", status.alias("status")),
+        F.when(status != LOADED, F.col("line_text")).alias("line_text"),
+        *typed_values(table),
+    )
+    counts = (F.count_if(F.col("status") == name).alias(name) for name in (LOADED, MALFORMED, INCOMPLETE_HEADER))
+    parsed = materialize(parsed.observe(seen, *counts), "feed")
+    changed, changes = changed_headers(files, table)
+    return Feed(parsed, changed, seen.get | {"changed_headers": changes})
+
+
+def changed_headers(files: TextFiles, table: DeclaredTable) -> tuple[DataFrame, int]:
+    """The files whose header is not the declared one, with their `missing_columns`, and their number."""
+    described = files.headers.select("file_name", "header", header_layout(F.col("header"), table))
+    missing = F.array_join("layout.missing", ",").alias("missing_columns")
+    changed = described.where("not layout.as_declared").select("file_name", "header", missing)
+    changed, count = materialize_counted(changed, "changed-headers")
+    if count:
+        log.warning("%d files differ from the declared header of %s, such as %s", count, table.name, changed.first())
+    return changed, count
+
+
+def _status(is_incomplete: Column) -> Column:
+    return F.when(is_incomplete, INCOMPLETE_HEADER).when(F.col("well_formed"), LOADED).otherwise(MALFORMED)
 
 
 def land_delivery(rows: DataFrame, deliveries: StoredTable, day: date, load: Load | None = None) -> int:

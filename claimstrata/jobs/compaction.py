@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+from claimstrata.operators.merge import folded
 from claimstrata.sources.stored import StoredTable
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -20,12 +21,12 @@ class Compaction(NamedTuple):
 
 
 def compact(table: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Replace the table's small files by fewer of about the target size, in one commit. The rows stay the same."""
+    """Fold in any revisions, and replace small files by fewer of about the target size. The rows stay the same."""
     if target_file_bytes <= 0:
         raise ValueError("the target file size must be positive")
     if not table.exists:
         raise FileNotFoundError(f"there is no table at {table.path}")
-    sizes = table.data_files()
+    sizes = folded(table).data_files()
     small = {location: size for location, size in sizes.items() if size < _LARGE_ENOUGH * target_file_bytes}
     wanted = math.ceil(sum(small.values()) / target_file_bytes)
     if wanted < len(small):

@@ -1,4 +1,4 @@
-"""Loading the digest table, which holds one digest per claim id. Stored rows are never changed."""
+"""Loading the digest table, which holds one digest per claim id. Only a rebuild changes stored rows."""
 
 from __future__ import annotations
 
@@ -44,6 +44,11 @@ def load_digests(claims: DataFrame, table: StoredTable, at: Column, algorithm: s
     return DigestCounts(stored + added, stored, added)
 
 
+def rebuild_digests(claims: DataFrame, table: StoredTable, at: Column, algorithm: str = "MD4") -> None:
+    """Replace all rows of the table by fresh digests of the claims' ids, in one commit. The old rows are not read."""
+    table.overwrite(DIGEST.enforce(digest_rows(digestible_ids(claims), at, algorithm)))
+
+
 def request_digests(claims: DataFrame, table: StoredTable, responses: StoredTable, service: DigestService) -> int:
     """Ask the service for the claim ids that the table lacks, add every call to `responses` and return their number."""
     missing = digestible_ids(claims).join(_stored_for(claims, table), "claim_id", "anti")

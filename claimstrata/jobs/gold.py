@@ -1,7 +1,12 @@
-"""Publishing silver as gold: plain partitioned Parquet that any consumer can read."""
+"""Publishing silver as gold: plain partitioned Parquet that any consumer can read.
+
+A publication is written aside first, so one that fails leaves the earlier gold as it was. Only then are folders
+swapped. Those that it replaces are not deleted but kept beside the folder, in `<path>.replaced`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,14 +33,15 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
 
 def publish(silver: DataFrame, path: str, run_date: date) -> DataFrame:
     """Publish all of silver under the run date, in place of all that the folder held; return the folder's rows."""
-    return _write(with_day_folders(silver, F.lit(run_date)), path, DAY_FOLDERS, "static")
+    return _write(with_day_folders(silver, F.lit(run_date)), path, DAY_FOLDERS)
 
 
 def publish_snapshot(silver: DataFrame, path: str, run_date: date) -> DataFrame:
     """Publish silver as it stood at the end of the run date, replacing that date only; return the folder's rows."""
     end_of_day = as_utc(datetime.combine(run_date + timedelta(days=1), time.min))
     seen = silver.where(F.col("system_timestamp") < end_of_day)
-    return _write(with_day_folders(seen, F.lit(run_date)), path, DAY_FOLDERS, "dynamic")
+    own_day = f"year={run_date.year}/month={run_date.month}/day={run_date.day}"
+    return _write(with_day_folders(seen, F.lit(run_date)), path, DAY_FOLDERS, emptying=[own_day])
 
 
 def refresh_loss_months(silver: DataFrame, path: str, run_date: date, since: datetime | None = None) -> DataFrame:
@@ -52,7 +58,7 @@ def refresh_loss_months(silver: DataFrame, path: str, run_date: date, since: dat
         # The calendar bounds the broadcast: the years 1 to 9999 have fewer than 120,000 months.
         rows = equi_join(rows, F.broadcast(touched), MONTH_FOLDERS, "semi", null_safe=MONTH_FOLDERS)
     # Rebalancing gives a small month one file, not one per task, and still splits a large month.
-    return _write(rows.hint("rebalance", *MONTH_FOLDERS), path, MONTH_FOLDERS, "dynamic" if since else "static")
+    return _write(rows.hint("rebalance", *MONTH_FOLDERS), path, MONTH_FOLDERS, emptying=[] if since else None)
 
 
 def differences(silver: DataFrame, published: DataFrame) -> DataFrame:
@@ -65,10 +71,41 @@ def differences(silver: DataFrame, published: DataFrame) -> DataFrame:
     return ours.union(theirs).groupBy(SILVER.names).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
 
 
-def _write(rows: DataFrame, path: str, folders: list[str], overwrite_mode: str) -> DataFrame:
-    """Overwrite an earlier publication. A folder that holds anything else is refused, in case the path is wrong."""
+def replaced_publications(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold what later publications have replaced, for a retention job to delete."""
+    parent = _replaced(path)
+    return [f"{parent}/{entry.name}" for entry in Files(spark, parent).entries(parent)]
+
+
+def _replaced(path: str) -> str:
+    return f"{path.rstrip('/')}.replaced"
+
+
+def _write(rows: DataFrame, path: str, folders: list[str], emptying: Sequence[str] | None = None) -> DataFrame:
+    """Replace the partitions that get rows and those in `emptying`; without that list, all.
+
+    A folder that holds anything but an earlier publication is refused, in case the path is wrong.
+    """
     files = Files(rows.sparkSession, path)
-    if files.exists(f"{path}/_commits") or not all(entry.name.startswith("year=") for entry in files.entries(path)):
+    is_a_table = any(files.exists(f"{path}/{name}") for name in ("_commits", "_spark_metadata", "_delta_log"))
+    if is_a_table or not all(entry.name.startswith("year=") for entry in files.entries(path)):
         raise ValueError(f"{path} holds something other than published gold")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(folders).parquet(path)
+    draft, aside = files.new_folder(path, "_draft"), files.new_folder(_replaced(path), "publication")
+    try:
+        rows.write.partitionBy(folders).parquet(draft.path)
+        written = _partitions(files, draft.path, 1 if emptying is None else len(folders))
+        for name in dict.fromkeys([*written, *(_partitions(files, path, 1) if emptying is None else emptying)]):
+            if files.exists(f"{path}/{name}"):
+                files.move(f"{path}/{name}", f"{aside.path}/{name}")
+            if name in written:
+                files.move(f"{draft.path}/{name}", f"{path}/{name}")
+    finally:
+        draft.remove()
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def _partitions(files: Files, path: str, depth: int) -> list[str]:
+    names = [entry.name for entry in files.entries(path) if entry.is_folder]
+    if depth == 1:
+        return names
+    return [f"{name}/{inner}" for name in names for inner in _partitions(files, f"{path}/{name}", depth - 1)]

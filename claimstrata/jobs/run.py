@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import as_utc
-from claimstrata.jobs import bronze, compaction, digests, gold, repairs, silver
+from claimstrata.jobs import bronze, compaction, digests, gold, repairs, retention, silver
+from claimstrata.operators.lines import with_real_dates
+from claimstrata.operators.merge import RevisedTable
 from claimstrata.settings import Settings
 from claimstrata.sources.declarations import CLAIM, CONTRACT, DIGEST, DeclaredTable
 from claimstrata.sources.digest_service import DigestService
-from claimstrata.sources.feeds import read_data_lines, read_extract, read_numbered_lines
+from claimstrata.sources.feeds import Paths, TextFiles, list_files, read_extract, read_numbered_lines
 from claimstrata.sources.files import Files
-from claimstrata.sources.scratch import scratch_scope
+from claimstrata.sources.scratch import materialize, scratch_scope
 from claimstrata.sources.stored import Load, StoredTable
 
 log = logging.getLogger(__name__)
@@ -27,15 +29,17 @@ log = logging.getLogger(__name__)
 Figures = dict[str, int]
 
 FILES_TO_GOLD = ("digests", "silver", "gold")
+_REJECTED = (bronze.MALFORMED, bronze.INCOMPLETE_HEADER)
 
 
 @dataclass
 class Run:
-    """What the jobs of one run share. The run time identifies the run; each feed is opened once."""
+    """What the jobs of one run share. The run time identifies the run; each feed is read and parsed once."""
 
     spark: SparkSession
     settings: Settings
     time: datetime
+    jobs: Sequence[str]
     since: datetime | None = None
     finished: set[str] = field(default_factory=set)
 
@@ -49,40 +53,89 @@ class Run:
         """The time that the run stamps on its rows."""
         return F.lit(self.time)
 
-    def table(self, setting: str) -> StoredTable:
+    def table(self, setting: str) -> RevisedTable:
         """The table at the configured path, as it is now."""
-        return StoredTable(self.spark, self.settings.path(setting))
+        return RevisedTable(self.spark, self.settings.path(setting))
 
     def quarantine(self, name: str) -> StoredTable:
         """Where what cannot enter the named table is set aside."""
         return StoredTable(self.spark, f"{self.settings.path('quarantine')}/{name}")
 
+    @cached_property
+    def claim_files(self) -> bronze.Feed:
+        """The parsed claim files. Opening them sets their bad lines and changed headers aside."""
+        return self.screened(self.settings.path("claim_files"), CLAIM)
+
     @cached_property
     def claim_feed(self) -> DataFrame:
-        """The rows of the claim files. With a quarantine, opening them sets their malformed lines aside."""
-        return self._feed("claim_files", CLAIM)
+        """The rows of the claim files that have all columns."""
+        return self.retained(self.accepted(self.claim_files) if self.settings.quarantine else self._extract(CLAIM))
+
+    @cached_property
+    def claim_ids(self) -> DataFrame:
+        """The `claim_id` of every row of the claim files, whichever other columns they have."""
+        if self.settings.quarantine:
+            self.accepted(self.claim_files, against=[bronze.MALFORMED])
+            return self.retained(self.claim_files.lines.where("well_formed"))
+        if {"bronze", "silver"} & set(self.jobs):
+            return self.claim_feed
+        return self.retained(self._extract(CLAIM, ["claim_id", "creation_date"] if self._has_purges else ["claim_id"]))
 
     @cached_property
     def contract_feed(self) -> DataFrame:
         """Like `claim_feed`, for the contract files."""
-        return self._feed("contract_files", CONTRACT)
+        if not self.settings.quarantine:
+            return self._extract(CONTRACT)
+        return self.accepted(self.screened(self.settings.path("contract_files"), CONTRACT))
 
     def deliveries(self) -> silver.Bronze:
         """All claims and contracts delivered so far, and the stored digests."""
         return silver.Bronze(*(self.table(name).read() for name in ("claim_table", "contract_table", "digests")))
 
-    def _feed(self, setting: str, table: DeclaredTable) -> DataFrame:
-        path = self.settings.path(setting)
-        if not self.settings.quarantine:
-            return read_extract(self.spark, path, table, self.settings.multi_line)
-        rows, malformed = bronze.rows_and_malformed(read_data_lines(self.spark, path), table)
-        set_aside = self.quarantine(table.name).append(malformed, Load(self.name))
-        log.info("%s: %d malformed lines set aside", path, set_aside)
-        if (share := self.settings.max_malformed_share) is not None:
-            bad, good = malformed.count(), rows.count()
-            if bad > share * (bad + good):
-                raise ValueError(f"{path}: {bad} of {bad + good} lines are malformed, more than {share:.1%}")
-        return rows
+    def screened(self, paths: Paths, table: DeclaredTable, loads: Mapping[str, Load] | None = None) -> bronze.Feed:
+        """Parse files into the table's stored types, and add their rejects and changed headers to the quarantine.
+
+        That happens once per run or, given the load that each file name stands for, once per file.
+        """
+
+        def set_aside(rows: DataFrame, quarantine: StoredTable) -> None:
+            if loads is None:
+                quarantine.append(rows, Load(self.name))
+            else:
+                known = [name for name, load in loads.items() if quarantine.has(load)]
+                quarantine.commit([quarantine.stage(rows.where(~F.col("file_name").isin(known)))], loads=loads.values())
+
+        feed = bronze.parse_feed(TextFiles.read(self.spark, paths), table.as_stored, self.settings.by_position)
+        set_aside(feed.rejects, self.quarantine(table.name))
+        if feed.counts["changed_headers"]:
+            set_aside(feed.changed_headers, self.quarantine(f"{table.name}_headers"))
+        log.info("%s: %s", table.name, feed.counts)
+        return feed
+
+    def accepted(self, feed: bronze.Feed, against: Sequence[str] = _REJECTED) -> DataFrame:
+        """The feed's rows, unless the lines with a status in `against` are more than the settings allow."""
+        bad, share = sum(feed.counts[status] for status in against), self.settings.max_malformed_share
+        lines = sum(feed.counts[status] for status in (bronze.LOADED, *_REJECTED))
+        if share is not None and bad > share * lines:
+            raise ValueError(f"{bad} of {lines} lines are malformed or lack a column, more than {share:.1%}")
+        return feed.rows.drop("file_name")
+
+    def retained(self, claims: DataFrame) -> DataFrame:
+        """The claim rows without those that a purge has removed before."""
+        if not self._has_purges:
+            return claims
+        return materialize(retention.without_purged(claims, self.table("purge_record").read()), "retained")
+
+    @property
+    def _has_purges(self) -> bool:
+        return bool(self.settings.purge_record) and self.table("purge_record").exists
+
+    def _extract(self, table: DeclaredTable, only: Sequence[str] = ()) -> DataFrame:
+        """The rows of sound files; with `only` just these columns, of which only the first is demanded."""
+        path = self.settings.path("claim_files" if table is CLAIM else "contract_files")
+        optional = set(table.names) - {only[0]} if only else ()
+        rows = read_extract(self.spark, path, table, self.settings.multi_line, optional)
+        return materialize(rows.select(*only or table.names), "feed")
 
 
 def _screen(run: Run) -> Figures:
@@ -105,15 +158,22 @@ def _bronze(run: Run) -> Figures:
     }
 
 
+def _typed_claims(run: Run) -> Figures:
+    """Add the rows of the claim files to a table with real dates, each with the name of its file."""
+    run.accepted(run.claim_files)
+    run.table("typed_claims").append(with_real_dates(run.retained(run.claim_files.rows), CLAIM), Load(run.name))
+    return run.claim_files.counts
+
+
 def _digests(run: Run) -> Figures:
-    """Digest the new claim ids of the claim files."""
-    return digests.load_digests(run.claim_feed, run.table("digests"), run.at, run.settings.digest_algorithm)._asdict()
+    """Digest the new claim ids of the claim files, which need no other column."""
+    return digests.load_digests(run.claim_ids, run.table("digests"), run.at, run.settings.digest_algorithm)._asdict()
 
 
 def _digest_requests(run: Run) -> Figures:
     """Ask the digest service for the new claim ids of the claim files, and keep its answers."""
     service = DigestService(run.settings.path("digest_service"), run.settings.service_connections)
-    return {"calls": digests.request_digests(run.claim_feed, run.table("digests"), run.table("responses"), service)}
+    return {"calls": digests.request_digests(run.claim_ids, run.table("digests"), run.table("responses"), service)}
 
 
 def _digest_responses(run: Run) -> Figures:
@@ -130,6 +190,20 @@ def _silver(run: Run) -> Figures:
     return {"added_rows": silver.load_silver(inputs, run.table("silver"), run.at, Load(run.name))}
 
 
+def _silver_incremental(run: Run) -> Figures:
+    """Merge the claim files that silver has not had yet, with the stored contracts and digests."""
+    table, offered = run.table("silver"), list_files(run.spark, run.settings.path("claim_files"))
+    # A file is known by its name and size, so one that is sent again with corrections is taken again.
+    loads = {path: Load(f"file {entry.name}", entry.size) for path, entry in offered.items()}
+    new = {path: load for path, load in loads.items() if not table.has(load)}
+    if not new:
+        return {"new_files": 0, "added_rows": 0}
+    feed = run.screened(list(new), CLAIM, {offered[path].name: load for path, load in new.items()})
+    claims = run.retained(run.accepted(feed))
+    inputs = silver.Bronze(claims, run.table("contract_table").read(), run.table("digests").read())
+    return {"new_files": len(new), "added_rows": silver.load_silver_files(inputs, table, run.at, new.values())}
+
+
 def _silver_deduplicated(run: Run) -> Figures:
     """Add one transaction per new key, setting those without an id aside."""
     quarantine = run.quarantine("silver_transaction")
@@ -157,13 +231,20 @@ def _remove_superseded(run: Run) -> Figures:
     return {"deleted_rows": repairs.remove_superseded(run.table("silver"))}
 
 
+def _purge(run: Run) -> Figures:
+    """Delete the claims that are past their retention period from the claim, digest and silver tables."""
+    tables = retention.PurgedTables(*map(run.table, ("claim_table", "digests", "silver")))
+    numbers = retention.purge_expired(tables, run.table("purge_record"), run.settings.purge_cutoff(run.time))
+    return {"purged_numbers": numbers, "files_to_erase": sum(len(table.unused_files()) for table in tables)}
+
+
 def _compact_digests(run: Run) -> Figures:
     """Merge the small files of the digest table."""
     return compaction.compact(run.table("digests"), run.settings.target_file_bytes)._asdict()
 
 
 def _compact_silver(run: Run) -> Figures:
-    """Merge the small files of the silver table."""
+    """Fold small upserts into the files of the silver table, and merge its small files."""
     return compaction.compact(run.table("silver"), run.settings.target_file_bytes)._asdict()
 
 
@@ -195,13 +276,16 @@ JOBS: dict[str, Callable[[Run], Figures | None]] = {
     "gold": _gold,
     "screen": _screen,
     "bronze": _bronze,
+    "typed_claims": _typed_claims,
     "digest_requests": _digest_requests,
     "digest_responses": _digest_responses,
+    "silver_incremental": _silver_incremental,
     "silver_deduplicated": _silver_deduplicated,
     "silver_upsert": _silver_upsert,
     "silver_replay": _silver_replay,
     "backfill_digests": _backfill_digests,
     "remove_superseded": _remove_superseded,
+    "purge": _purge,
     "compact_digests": _compact_digests,
     "compact_silver": _compact_silver,
     "verify_gold": _verify_gold,
@@ -220,7 +304,7 @@ def run_jobs(
     """
     if unknown := [name for name in names if name not in JOBS]:
         raise ValueError(f"unknown jobs {unknown}; there are {list(JOBS)}")
-    run = Run(spark, settings, as_utc(run_time), since)
+    run = Run(spark, settings, as_utc(run_time), names, since)
     records = Files(spark, settings.progress) if settings.progress else None
     figures: dict[str, Figures] = {}
     with scratch_scope():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import utc_day, utc_midnight
+from claimstrata.operators.bloom import BatchKeys
 from claimstrata.operators.conform import (
     SILVER_KEY,
     as_transactions,
@@ -19,10 +21,10 @@ from claimstrata.operators.conform import (
     with_silver_key,
 )
 from claimstrata.operators.contracts import once_per_contract_row, with_contract_rows_at_delivery
-from claimstrata.operators.joins import HotKeys
-from claimstrata.operators.merge import MergeKey, insert_new, upsert
+from claimstrata.operators.joins import HotKeys, lookup_join
+from claimstrata.operators.merge import MergeKey, insert_new, upsert_staged
 from claimstrata.sources.declarations import SILVER
-from claimstrata.sources.scratch import scratch_path, scratch_scope
+from claimstrata.sources.scratch import materialize, scratch_path, scratch_scope
 from claimstrata.sources.stored import Load, StoredTable
 
 # Transactions without an id have no key, so the quarantine knows them by all that does not depend on the run.
@@ -51,19 +53,59 @@ def load_silver(bronze: Bronze, silver: StoredTable, at: Column, load: Load | No
     return silver.append(conform(*bronze, at, _stored_rows(silver)), load)
 
 
+def load_silver_files(bronze: Bronze, silver: StoredTable, at: Column, files: Iterable[Load]) -> int:
+    """Like `load_silver`, recording the files that the claims came from in the same commit."""
+    return silver.commit([silver.stage(conform(*bronze, at, _stored_rows(silver)))], loads=files)
+
+
 def load_silver_deduplicated(bronze: Bronze, silver: StoredTable, quarantine: StoredTable, at: Column) -> int:
     """Add the earliest delivered transaction of each key that is not stored, and return their number.
 
-    Transactions without an id go to `quarantine` instead. A rerun changes neither table.
+    Transactions without an id go to `quarantine` instead. Only what is new since the last run is conformed.
     """
+    bronze, deliveries = _news(bronze, silver, "deduplicated")
+    if silver.exists and not deliveries:
+        return 0
     without_id = bronze.claims.where(F.isnull("claim_id"))
     insert_new(quarantine, conform(without_id, bronze.contracts, bronze.digests.limit(0), at), _QUARANTINE_KEY)
-    return silver.append(one_transaction_per_key(enrich(*bronze, _stored_rows(silver)), at, latest=False))
+    earliest = one_transaction_per_key(enrich(*bronze, _stored_rows(silver)), at, latest=False)
+    return silver.commit([silver.stage(earliest)], loads=deliveries)
 
 
 def upsert_silver(bronze: Bronze, silver: StoredTable, at: Column) -> int:
-    """Store the latest delivered transaction of each key in place of the key's rows; return the number of keys."""
-    return upsert(silver, one_transaction_per_key(enrich(*bronze), at, latest=True), SILVER_KEY)
+    """Store the latest delivered transaction of each key in place of the key's rows; return the number of keys.
+
+    Only what is new since the last run is conformed.
+    """
+    bronze, deliveries = _news(bronze, silver, "upserted")
+    if silver.exists and not deliveries:
+        return 0
+    latest = one_transaction_per_key(enrich(*bronze), at, latest=True)
+    return upsert_staged(silver, silver.stage(latest), SILVER_KEY, deliveries)
+
+
+def _news(bronze: Bronze, silver: StoredTable, job: str) -> tuple[Bronze, list[Load]]:
+    """The inputs with only the claims that the job has to look at, and the deliveries that make it so.
+
+    These are the claims from the earliest unseen delivery on, and the older ones whose contract has come since.
+    A delivery is known by its day and its number of rows, so one that has grown is unseen again.
+    """
+
+    def deliveries(rows: DataFrame, kind: str) -> dict[date, Load]:
+        return {day: Load(f"{job} {kind} {day}", size) for day, size in rows.groupBy("delivered_on").count().collect()}
+
+    def unseen(loads: dict[date, Load]) -> dict[date, Load]:
+        return {day: load for day, load in loads.items() if not silver.has(load)}
+
+    all_claims, claims, day = deliveries(bronze.claims, "claims"), bronze.claims, F.col("delivered_on")
+    new_claims, new_contracts = unseen(all_claims), unseen(deliveries(bronze.contracts, "contracts"))
+    since = min(new_claims, default=date.max)
+    if since > min(all_claims, default=date.max):
+        arrived = materialize(bronze.contracts.where(day.isin(*new_contracts)).select("contract_id").distinct(), "ids")
+        older = BatchKeys(arrived).narrow(claims.where(day < since), ["contract_id"])
+        waited = lookup_join(older, arrived, ["contract_id"], "semi") if new_contracts else claims.limit(0)
+        claims = materialize(claims.where(day >= since).unionByName(waited), "new-claims")
+    return bronze._replace(claims=claims), [*new_claims.values(), *new_contracts.values()]
 
 
 def delivery_dates(rows: DataFrame) -> list[date]:
@@ -90,7 +132,8 @@ def replay_deliveries(bronze: Bronze, silver: StoredTable, until: date | None =
     conformed = as_transactions(once_per_contract_row(enriched, bronze.contracts), utc_midnight(F.col("delivered_on")))
     with scratch_scope():
         by_day = scratch_path(silver.spark, "replay")
-        conformed.withColumn("day", utc_day(F.col("system_timestamp"))).write.partitionBy("day").parquet(by_day)
+        dated = conformed.withColumn("day", utc_day(F.col("system_timestamp")))
+        dated.hint("rebalance", "day").write.partitionBy("day").parquet(by_day)
         for day in pending:
             delivery = silver.spark.read.schema(conformed.schema).parquet(f"{by_day}/day={day}")
             insert_new(silver, delivery, SILVER_KEY, loads[day])

@@ -8,27 +8,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.operators.joins import equi_join, hashable_keys
 from claimstrata.operators.sizes import estimated_bytes
+from claimstrata.sources.scratch import materialize
 
 _KEYS_PER_BLOCK = 32
 # Each word's bit is chosen by six bits of its own from the key's second hash.
 _BITS = {f"word_{word}": f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))" for word in range(8)}
 _ALL_BITS_SET = " and ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())
 
-# Session settings with their defaults: the most blocks, of about 100 bytes each, that a broadcast filter may
-# have, and the size under which a table is shuffled sooner than a filter is built.
+# Session settings with their defaults: the most blocks, of about 100 bytes each, that are broadcast
+# at once, and the size under which a table is shuffled sooner than a filter is built.
 MAX_BROADCAST_BLOCKS = ("spark.claimstrata.filter.maxBlocks", "1048576")
 MIN_NARROWED_BYTES = ("spark.claimstrata.filter.minTableBytes", "33554432")
 # Nor does a filter pay for a table under this multiple of the batch.
 _MIN_NARROWED_RATIO = 4
-# With this many keys per block a filter still holds back six absent keys in seven.
-_MAX_KEYS_PER_BLOCK = 96
 
 
 def blocks_for(expected_keys: int) -> int:
@@ -63,6 +62,7 @@ class BatchKeys:
 
     A day's load is tiny beside the stored tables, yet too large to broadcast, and an outer or anti join with it
     would shuffle them whole. So they are passed through a broadcast filter of its keys while they are scanned.
+    A filter that is too large for one broadcast is applied in slices, one scan and one stored result after another.
     """
 
     def __init__(self, batch: DataFrame) -> None:
@@ -70,23 +70,27 @@ class BatchKeys:
         self._settings = batch.sparkSession.conf
 
     @cached_property
-    def _block_count(self) -> int | None:
-        """None if even the largest filter would be overfull."""
-        rows, most = self._batch.count(), int(self._settings.get(*MAX_BROADCAST_BLOCKS))
+    def _block_count(self) -> int:
         # A power of two, so that batches of similar size reuse Spark's generated code.
-        wanted = 1 << (blocks_for(rows) - 1).bit_length()
-        return min(wanted, most) if rows <= most * _MAX_KEYS_PER_BLOCK else None
+        return 1 << (blocks_for(self._batch.count()) - 1).bit_length()
 
     def _pays_for(self, table: DataFrame) -> bool:
         size, least = estimated_bytes(table), int(self._settings.get(*MIN_NARROWED_BYTES))
         return size >= least and size >= _MIN_NARROWED_RATIO * estimated_bytes(self._batch)
 
     def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least all rows whose key is in the batch; the whole table if a filter would not pay or be too large."""
+        """At least all rows whose key is in the batch; the whole table if it is too small for a filter to pay."""
         keys = hashable_keys(table, self._batch, keys)
-        if not (keys and self._pays_for(table) and self._block_count):
+        if not (keys and self._pays_for(table)):
             return table
         blocks = build_filter(self._batch, keys, self._block_count).withColumnRenamed("block", "filled_block")
         in_filter = F.expr(f"block = filled_block and {_ALL_BITS_SET}")
-        placed = _placed(table, keys, F.lit(self._block_count))
-        return placed.join(F.broadcast(blocks), in_filter, "semi").select(table.columns)
+        placed, most = _placed(table, keys, F.lit(self._block_count)), int(self._settings.get(*MAX_BROADCAST_BLOCKS))
+
+        def passing(some_blocks: DataFrame) -> DataFrame:
+            return placed.join(F.broadcast(some_blocks), in_filter, "semi").select(table.columns)
+
+        if self._block_count <= most:
+            return passing(blocks)
+        slices = (F.col("filled_block").between(first, first + most - 1) for first in range(0, self._block_count, most))
+        return reduce(DataFrame.union, (materialize(passing(blocks.where(part)), "narrowed") for part in slices))

@@ -122,11 +122,15 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: st
 def repeat_rows(rows: DataFrame, times: Column, spread: bool = False) -> DataFrame:
     """Each row as often as `times` says, which must be at least 1. Memory use does not grow with the number.
 
-    With `spread` the copies of one row are made by many tasks, a chunk each, at the price of a shuffle.
+    With `spread`, a row with thousands of copies has them made by many tasks. Only such rows are shuffled.
     """
     first = F.col("_first_copy")
-    chunks = rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))))
+
+    def chunks_of(some_rows: DataFrame) -> DataFrame:
+        return some_rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_CHUNK))))
+
+    chunks = chunks_of(rows.where(times <= _COPIES_PER_CHUNK) if spread else rows)
     if spread:
-        chunks = chunks.repartition(shuffle_partitions(rows))
+        chunks = chunks.union(chunks_of(rows.where(times > _COPIES_PER_CHUNK)).repartition(shuffle_partitions(rows)))
     copies = F.explode(F.sequence(first, F.least(times, first + (_COPIES_PER_CHUNK - 1))))
     return chunks.withColumn("_copy", copies).drop("_first_copy", "_copy")

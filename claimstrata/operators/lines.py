@@ -1,17 +1,19 @@
 """From the raw lines of CSV files to typed rows and rejects.
 
 The functions take data lines: a column `line_text`, without the headers. Further columns, such as `file_name`,
-are passed on. A line is well-formed if it has exactly the declared number of fields and sound quoting. Fields
-go by position and nothing is trimmed.
+are passed on. A line is well-formed if it has sound quoting and exactly the expected number of fields. Fields go
+by their declared position, or by their file's header if the lines have its `layout`. Nothing is trimmed.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions import dates, numbers
-from claimstrata.functions.columns import evaluated_once
+from claimstrata.functions.columns import evaluated_once, let
 from claimstrata.functions.csv_fields import field_text, split_line
 from claimstrata.sources.declarations import DeclaredColumn, DeclaredTable
 
@@ -46,18 +48,48 @@ def landed_values(table: DeclaredTable) -> list[Column]:
     return typed_values(table.as_stored)
 
 
+def with_real_dates(landed: DataFrame, table: DeclaredTable) -> DataFrame:
+    """Read the columns that `landed_values` has left as text."""
+    return landed.withColumns({column.name: _typed(column) for column in table.columns if column.stored_as})
+
+
 def without_headers(numbered_lines: DataFrame) -> DataFrame:
     """The data lines among lines that have a `line_no`."""
     return numbered_lines.where(F.col("line_no") > 1)
 
 
+def header_layout(header: Column, table: DeclaredTable) -> Column:
+    """A header's `width`, the `positions` of the declared columns, its `missing` ones, and if it is `as_declared`.
+
+    A file has a column if exactly one field of its header is that name, ignoring ASCII case and a byte order mark.
+    """
+    lowered = F.translate(F.regexp_replace(header, r"\A\uFEFF", ""), string.ascii_uppercase, string.ascii_lowercase)
+
+    def describe(names: Column) -> Column:
+        def position(name: Column) -> Column:
+            is_unique = F.size(F.filter(names, lambda other: other == name)) == 1
+            return F.when(is_unique, F.array_position(names, name).cast("int") - 1)
+
+        declared = F.lit(table.names)
+        return F.struct(
+            F.array_size(names).alias("width"),
+            F.transform(declared, position).alias("positions"),
+            F.filter(declared, lambda name: position(name).isNull()).alias("missing"),
+            names.eqNullSafe(declared).alias("as_declared"),
+        )
+
+    return let(F.transform(split_line(lowered), field_text), describe).alias("layout")
+
+
 def split_lines(lines: DataFrame, table: DeclaredTable) -> DataFrame:
-    """Add the flag `well_formed` and one text column for each declared column."""
-    fields = F.col("fields")
+    """Add the flag `well_formed` and one text column for each declared column; null if the file lacks it."""
+    fields, width, positions = F.col("fields"), len(table.columns), range(len(table.columns))
+    if "layout" in lines.columns:
+        width, positions = F.col("layout.width"), [F.col("layout.positions")[column] for column in positions]
     return lines.withColumn("fields", evaluated_once(split_line(F.col("line_text")))).select(
         *lines.columns,
-        F.array_size(fields).eqNullSafe(len(table.columns)).alias("well_formed"),
-        *(field_text(F.get(fields, position)).alias(name) for position, name in enumerate(table.names)),
+        (F.array_size(fields) == width).eqNullSafe(True).alias("well_formed"),
+        *(field_text(F.get(fields, position)).alias(name) for position, name in zip(positions, table.names)),
     )
 
 

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.operators.bloom import BatchKeys
+from claimstrata.operators.grouping import greatest_per_key
 from claimstrata.operators.joins import HotKeys, lookup_join
-from claimstrata.operators.sizes import is_small
-from claimstrata.sources.stored import Load, StoredTable
+from claimstrata.operators.sizes import estimated_bytes, is_small
+from claimstrata.sources.stored import Load, Part, StoredTable
 
 Transformation = Callable[[DataFrame], DataFrame]
 
+_NOTE = "UNFOLDED-UPSERTS-run-compaction-before-reading-as-Parquet.json"
+_FOLDED_AT_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class MergeKey:
@@ -48,40 +54,149 @@ def insert_new(table: StoredTable, rows: DataFrame, key: MergeKey, load: Load |
     Stored rows never change, and rows that share a new key are all added. Only the stored key columns are read.
     """
     if table.exists:
-        rows = key.unmatched(rows, BatchKeys(rows).narrow(table.read(), key.columns))
+        rows = key.unmatched(rows, rows_near(table, rows, key.columns))
     return table.append(rows, load)
 
 
 def upsert(table: StoredTable, rows: DataFrame, key: MergeKey, load: Load | None = None) -> int:
     """Add the rows, one per key, in place of all stored rows with the same keys, and return their number.
 
-    Only the files that hold such a key are rewritten.
+    The files that hold such a key are rewritten, unless a `RevisedTable` finds the change too small for that.
     """
-    if not table.exists or table.has(load):
-        return table.append(rows, load)
-    new = table.stage(rows)
-    new_keys, batch = new.rows.select(*key.columns), BatchKeys(new.rows)
-    outdated = _files_with(table, lambda stored: key.look_up(batch.narrow(stored, key.columns), new_keys, "semi"))
-    survivors = [table.stage(key.look_up(table.read_files(outdated), new_keys, "anti"))] if outdated else []
-    table.commit([new, *survivors], replacing=outdated, load=load)
+    return 0 if table.has(load) else upsert_staged(table, table.stage(rows), key, [load])
+
+
+def upsert_staged(table: StoredTable, new: Part, key: MergeKey, loads: Sequence[Load | None] = ()) -> int:
+    """Like `upsert`, for rows that are staged already and may stand for several loads."""
+    if not (table.exists and new.row_count):
+        table.commit([new], loads=loads)
+    elif isinstance(table, RevisedTable):
+        table.revise(new, key, loads)
+    else:
+        _replace_files(table, new, key, loads)
     return new.row_count
 
 
-def rewrite(table: StoredTable, affected: Transformation, change: Transformation) -> int:
+def rewrite(table: StoredTable, affected: Transformation, change: Transformation, load: Load | None = None) -> int:
     """Pass the files that hold an `affected` row through `change`, and return the number of affected rows.
 
     `affected` picks rows and must keep the columns it is given. `change` updates or drops those rows and
     returns the others as they are.
     """
-    outdated = _files_with(table, affected)
-    if outdated:
-        table.commit([table.stage(change(table.read_files(outdated)))], replacing=outdated)
+    outdated = _files_with(folded(table).read(), affected)
+    if outdated or load:
+        table.commit([table.stage(change(table.read_files(outdated)))], outdated, [load])
     return sum(outdated.values())
 
 
-def _files_with(table: StoredTable, pick: Transformation) -> dict[str, int]:
+def rows_near(table: StoredTable, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """At least the table's rows that agree with one of the batch in these columns of its key."""
+    narrow = partial(BatchKeys(batch).narrow, keys=columns)
+    return table.read(narrow) if isinstance(table, RevisedTable) else narrow(table.read())
+
+
+def folded(table: StoredTable) -> StoredTable:
+    """The table, after any revisions have been written into its files."""
+    return table.fold() if isinstance(table, RevisedTable) else table
+
+
+class RevisedTable(StoredTable):
+    """A stored table in which a small upsert costs only what it changes.
+
+    A few scattered keys touch every file. So their rows are appended to the table `_revisions` instead, and
+    replace the stored ones whenever the table is read. They are folded into the files once they have grown to a
+    tenth of those. Until then the folder holds a note that is not Parquet, so that other readers fail and do not
+    return outdated rows.
+    """
+
+    def refresh(self) -> RevisedTable:
+        """Catch up with the files and the revisions."""
+        super().refresh()
+        self._note, self._key = f"{self.path}/{_NOTE}", None
+        self._revisions = StoredTable(self.spark, f"{self.path}/_revisions") if self.version else None
+        if self.version and self._files.exists(self._note):
+            self._key = MergeKey(*map(tuple, json.loads(self._files.read_text(self._note))))
+        return self
+
+    def has(self, load: Load | None) -> bool:
+        """Whether the named load is in the files or the revisions."""
+        return super().has(load) or self._revisions is not None and self._revisions.has(load)
+
+    def read(self, narrow: Transformation = lambda rows: rows) -> DataFrame:
+        """The current rows. `narrow` may drop rows by their key before the revisions are applied."""
+        if not self._key:
+            return narrow(super().read())
+        stored = narrow(self._unrevised())
+        if not self._revisions.exists:
+            return stored
+        latest = self._latest_revisions()
+        return self._key.look_up(stored, latest.select(*self._key.columns), "anti").unionByName(narrow(latest))
+
+    def overwrite(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Replace all rows, revised ones too."""
+        if not self.has(load):
+            part = self.stage(rows)
+            self.commit([part], self.fold().data_files(), [load])
+
+    def data_files(self) -> dict[str, int]:
+        """The size of each file that holds unrevised rows, by its name."""
+        return {name: size for name, size in super().data_files().items() if name != _NOTE}
+
+    def unused_files(self) -> list[str]:
+        """Those of the table and of its revisions."""
+        return super().unused_files() + (self._revisions.unused_files() if self._revisions else [])
+
+    def revise(self, new: Part, key: MergeKey, loads: Sequence[Load | None]) -> None:
+        """Upsert staged rows: as revisions if they are few or others are waiting, else into the files."""
+        if self._key not in (None, key):
+            self.fold()
+        sizes = self.data_files()
+        room = _FOLDED_AT_SHARE * sum(sizes.values()) * all(name.endswith(".parquet") for name in sizes)
+        if not self._key and estimated_bytes(new.rows) >= room:
+            _replace_files(self, new, key, loads)
+            return
+        if not self.version:
+            self.append(new.rows.limit(0), Load("taken over"))
+        revisions = self._revisions = self._revisions or StoredTable(self.spark, f"{self.path}/_revisions")
+        part = revisions.stage(new.rows.withColumn("_revision", F.lit(revisions.version)))
+        new.folder.remove()
+        if not self._key:
+            self._files.publish_text(self._note, json.dumps(astuple(key)))
+            self._key = key
+        revisions.commit([part], loads=loads)
+        if estimated_bytes(revisions.read()) >= room:
+            self.fold()
+
+    def fold(self) -> RevisedTable:
+        """Write the revisions into the files, which makes the folder plain Parquet again. Each step can be repeated."""
+        if self._key:
+            if self._revisions.exists:
+                _replace_files(self, self.stage(self._latest_revisions()), self._key, stored=self._unrevised())
+                self._revisions.overwrite(self._revisions.read().limit(0))
+            aside = self._files.new_folder(f"{self.path}/_replaced", "note")
+            self._files.move(self._note, f"{aside.path}/{_NOTE}")
+            self._key = None
+        return self
+
+    def _unrevised(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).option("pathGlobFilter", "*.parquet").parquet(self.path)
+
+    def _latest_revisions(self) -> DataFrame:
+        values = [name for name in self._schema.names if name.lower() not in self._key.columns]
+        return greatest_per_key(self._revisions.read(), self._key.columns, ["_revision", *values]).drop("_revision")
+
+
+def _replace_files(
+    table: StoredTable, new: Part, key: MergeKey, loads: Sequence[Load | None] = (), stored: DataFrame | None = None
+) -> None:
+    new_keys, batch = new.rows.select(*key.columns), BatchKeys(new.rows)
+    stored = table.read() if stored is None else stored
+    outdated = _files_with(stored, lambda rows: key.look_up(batch.narrow(rows, key.columns), new_keys, "semi"))
+    survivors = [table.stage(key.look_up(table.read_files(outdated), new_keys, "anti"))] if outdated else []
+    table.commit([new, *survivors], outdated, loads)
+
+
+def _files_with(stored: DataFrame, pick: Transformation) -> dict[str, int]:
     """The number of picked rows in each data file that has any. One row per such file is collected."""
-    picked = pick(table.read().withColumn("_file", F.col("_metadata.file_name")))
-    counts = {unquote(name): rows for name, rows in picked.groupBy("_file").count().collect()}
-    names = {location: location.rpartition("/")[2] for location in table.data_files()}
-    return {location: counts[name] for location, name in names.items() if name in counts}
+    picked = pick(stored.withColumn("_file", F.col("_metadata.file_name")))
+    return {unquote(name): rows for name, rows in picked.groupBy("_file").count().collect()}

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstrata.jobs.gold import read_gold
+from claimstrata.operators.merge import RevisedTable
 from claimstrata.operators.preview import PREVIEW_ROWS, preview
-from claimstrata.sources.stored import StoredTable
 from claimstrata.sources.tables import table_path
 
 
 def preview_table(spark: SparkSession, path: str, rows: int = PREVIEW_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
     """Preview the stored table, Parquet file or partitioned folder at `path`."""
-    return preview(StoredTable(spark, path).read(), rows, order_by)
+    return preview(RevisedTable(spark, path).read(), rows, order_by)
 
 
 def show_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from dataclasses import dataclass, fields
+from datetime import UTC, datetime
 from pathlib import Path
 
 from claimstrata.jobs.compaction import TARGET_FILE_BYTES
@@ -16,8 +17,10 @@ class Settings:
     """Paths and options of the jobs and streams. Each needs only the paths that it uses.
 
     Attributes:
-        claim_files, contract_files: the CSV feeds, each a file or a folder.
+        claim_files, contract_files: the CSV feeds, each a file or a folder, or for batch jobs a list of those.
         claim_table, contract_table: all deliveries so far, each row with its `delivered_on`.
+        typed_claims: the rows of the claim files with real dates, as the job `typed_claims` keeps them.
+        purge_record: the table of purged claim numbers. Loads leave out the rows that it covers.
         digest_service: the address of a digest service, with `{claim_id}` where the id goes.
         responses: the table of that service's raw answers.
         digests, silver: the stored tables.
@@ -28,16 +31,20 @@ class Settings:
         claim_landing, contract_landing, silver_landing: the folders in which Parquet files arrive for the streams.
         streams: where each stream keeps its checkpoint and its own tables.
         multi_line: whether quoted fields may hold line breaks. Only for feeds read without a quarantine.
+        by_position: whether feeds read with a quarantine take their fields in the declared order, not by header.
+        retention_years: for how many whole calendar years before that of the run `purge` keeps claims.
         max_malformed_share: the share of a feed's lines that may go to the quarantine before the run fails.
         digest_algorithm: MD4, MD5, SHA1 or SHA256.
         service_connections: how many calls the digest service gets at the same time.
         target_file_bytes: the file size that compaction aims at.
     """
 
-    claim_files: str | None = None
-    contract_files: str | None = None
+    claim_files: str | list[str] | None = None
+    contract_files: str | list[str] | None = None
     claim_table: str | None = None
     contract_table: str | None = None
+    typed_claims: str | None = None
+    purge_record: str | None = None
     digest_service: str | None = None
     responses: str | None = None
     digests: str | None = None
@@ -53,6 +60,8 @@ class Settings:
     silver_landing: str | None = None
     streams: str | None = None
     multi_line: bool = False
+    by_position: bool = False
+    retention_years: int | None = None
     max_malformed_share: float | None = None
     digest_algorithm: str = "MD4"
     service_connections: int = DigestService.connections
@@ -72,6 +81,12 @@ class Settings:
             raise ValueError(f"{path} has unknown settings: {sorted(unknown)}")
         return cls(**values)
 
+    def purge_cutoff(self, run_time: datetime) -> datetime:
+        """The time before which claims are past their retention period."""
+        if self.retention_years is None or self.retention_years < 0:
+            raise ValueError("this job needs the setting 'retention_years', which must not be negative")
+        return datetime(run_time.year - self.retention_years, 1, 1, tzinfo=UTC)
+
     def path(self, name: str) -> str:
         """The named path, which must be set."""
         if not (value := getattr(self, name)):

@@ -4,29 +4,39 @@
 for files whose bad lines must be set aside; `claimstrata.operators.lines` takes it from there.
 """
 
-from collections.abc import Iterator
+from __future__ import annotations
+
+import re
+from collections.abc import Collection
+from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimstrata.operators.joins import HotKeys, lookup_join
 from claimstrata.operators.lines import landed_values
 from claimstrata.sources.declarations import DeclaredTable
+from claimstrata.sources.files import Entry, Files
 from claimstrata.sources.scratch import materialize
 
+Paths = str | list[str]
+
 
-def read_extract(spark: SparkSession, path: str, table: DeclaredTable, multi_line: bool = False) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: Paths, table: DeclaredTable, multi_line: bool = False, optional: Collection[str] = ()
+) -> DataFrame:
     """Read CSV files in one pass, with numbers in their declared types and dates as the source wrote them.
 
     Columns are found by their names in the header, which all files must share; further ones are ignored. Empty
-    and unreadable fields are null. A line with another number of fields than the header fails the job.
+    and unreadable fields are null, and so are the `optional` columns if the header lacks them. A line with another
+    number of fields than the header fails the job.
     `multi_line` allows line breaks inside quotes, at the price that a file can no longer be split between tasks.
     """
     texts = _read_csv(spark, path, enforceSchema=False, mode="FAILFAST", columnPruning=False, multiLine=multi_line)
-    if missing := set(table.names) - set(texts.columns):
+    absent = set(table.names) - set(texts.columns)
+    if missing := absent - set(optional):
         raise ValueError(f"the header of {path} lacks {sorted(missing)}")
-    return texts.select(landed_values(table))
+    return texts.withColumns(dict.fromkeys(absent, F.lit(None).cast("string"))).select(landed_values(table))
 
 
 def read_undeclared(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -34,44 +44,73 @@ def read_undeclared(spark: SparkSession, path: str, multi_line: bool = False) ->
     return _read_csv(spark, path, inferSchema=True, multiLine=multi_line)
 
 
-def _read_csv(spark: SparkSession, path: str, **options: bool | str) -> DataFrame:
+def _read_csv(spark: SparkSession, path: Paths, **options: bool | str) -> DataFrame:
     rows = spark.read.options(header=True, escape='"', **options).csv(path)
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
-def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name` and `line_text` of all lines but each file's first, blank ones too, without a shuffle."""
-    return with_header_flag(spark.read.text(path)).where("not is_header").drop("is_header")
+def list_files(spark: SparkSession, paths: Paths) -> dict[str, Entry]:
+    """The files at or directly below the paths, each under a pattern by which Spark's readers find just that file."""
+    found = {}
+    for path in [paths] if isinstance(paths, str) else paths:
+        files = Files(spark, path)
+        if not files.exists(path):
+            raise FileNotFoundError(path)
+        folder = path.rpartition("/")[0] if files.is_file(path) else path
+        found |= {f"{folder}/{entry.name}": entry for entry in files.entries(path) if not entry.is_folder}
+    return {re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path): entry for path, entry in found.items()}
 
 
-def with_header_flag(text_scan: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text scan as `file_name`, `line_text` and `is_header`.
+class TextFiles(NamedTuple):
+    """Stored `lines`, and a row per file in `headers` with its `file_name` and its first line as `header`.
 
-    Spark's CSV reader would skip the header too, but it also drops blank lines, which have to be accounted for.
+    Spark's CSV reader would skip the headers too, but it also drops blank lines, which have to be accounted for.
     """
-    path = F.col("_metadata.file_path")
-    in_first_split = F.col("_metadata.file_block_start") == 0
-    opens_split = _differs_from_row_before(F.when(in_first_split, path).otherwise(""))
-    return text_scan.select(
-        _file_name(path).alias("file_name"),
-        F.col("value").alias("line_text"),
-        (in_first_split & opens_split).alias("is_header"),
-    )
+
+    lines: DataFrame
+    headers: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, paths: Paths) -> TextFiles:
+        """Read the files at the paths once."""
+        return cls.of(with_places(spark.read.text(paths)))
+
+    @classmethod
+    def of(cls, placed_lines: DataFrame) -> TextFiles:
+        """Store the lines of whole files, which must come from `with_places` in the order in which they were read."""
+        lines = _numbered_as_read(placed_lines)
+        firsts = lines.groupBy("file_path").agg(
+            F.min(F.when(F.col("split_start") == 0, F.col("read_no"))).alias("header_no"), F.count("*").alias("lines")
+        )
+        firsts = materialize(firsts, "first-lines")
+        headers = firsts.join(lines.selectExpr("read_no as header_no", "line_text as header"), "header_no")
+        return cls(lines, headers.withColumn("file_name", _file_name(F.col("file_path"))))
+
+    def data_lines(self, *of_file: Column) -> DataFrame:
+        """The `file_name` and `line_text` of all lines but the headers, with further columns computed per file."""
+        files = materialize(self.headers.select("file_path", "header_no", "lines", "file_name", *of_file), "files")
+        huge = HotKeys(files, ["file_path"], weight="lines")
+        lines = lookup_join(self.lines, files, ["file_path"], "inner", hot=huge)
+        return lines.where("read_no != header_no").select("file_name", "line_text", *files.columns[4:])
+
+
+def with_places(text_scan: DataFrame) -> DataFrame:
+    """Each `line_text` of a batch or streaming text scan with its `file_path` and the `split_start` of its task."""
+    places = "_metadata.file_path", "_metadata.file_block_start as split_start"
+    return text_scan.selectExpr(*places, "value as line_text")
+
+
+def read_data_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The `file_name` and `line_text` of all lines but each file's first, blank ones too."""
+    return TextFiles.read(spark, paths).data_lines()
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files at `path`, blank ones too: `file_name`, `line_no` (from 1) and `line_text`.
 
-    Each task numbers the lines that it reads, and only one row per split is sorted, so a huge file stays spread
-    over many tasks. The numbers are stored first, because two scans need not cut a file at the same places.
+    Only one row per split is sorted, so a huge file stays spread over many tasks.
     """
-    scan = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_no"),
-        F.col("value").alias("line_text"),
-    )
-    lines, split = materialize(scan, "lines"), ["file_path", "split_start"]
+    lines, split = _numbered_as_read(with_places(spark.read.text(path))), ["file_path", "split_start"]
     through_this_split = Window.partitionBy("file_path").orderBy("split_start")
     splits = (
         lines.groupBy(split)
@@ -91,14 +130,6 @@ def _file_name(url: Column) -> Column:
     return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
-def _differs_from_row_before(text: Column) -> Column:
-    """Like a comparison with `lag`, but in the order in which a task reads its rows, which needs no window."""
-
-    def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        last = ""
-        for texts in batches:
-            yield pc.not_equal(texts, pa.concat_arrays([pa.array([last], texts.type), texts[:-1]]))
-            last = texts[-1].as_py()
-
-    # Declared nondeterministic so that Spark moves no filter below it.
-    return F.arrow_udf(compare, "boolean").asNondeterministic()(text)
+def _numbered_as_read(lines: DataFrame) -> DataFrame:
+    """Each task numbers its lines. The numbers are stored, because two scans need not cut a file at the same places."""
+    return materialize(lines.withColumn("read_no", F.monotonically_increasing_id()), "lines")

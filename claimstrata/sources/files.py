@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -57,6 +58,15 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def move(self, source: str, target: str) -> None:
+        """Like `rename`, but making the target's folder, and content if another process has got there first."""
+        self.make_folder(target.rpartition("/")[0])
+        try:
+            self.rename(source, target)
+        except (OSError, Py4JJavaError):
+            if self.exists(source) or not self.exists(target):
+                raise
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path(path))

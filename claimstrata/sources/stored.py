@@ -1,25 +1,28 @@
-"""Parquet tables that jobs change all at once or not at all.
+"""Folders of plain Parquet that any tool can read, and that jobs change all at once or not at all.
 
-Appending to or overwriting a bare Parquet folder can be left half done. So Spark writes each change to a
-new folder under `_parts/`, and the change counts once a numbered file under `_commits/` lists that folder.
-The same file records which loads are in, which makes a repeated load harmless.
+Appending to or overwriting such a folder can be left half done. So Spark writes each change under `_staged/`, and
+the change counts once a numbered file under `_commits/` names it. Its files are then moved into place, and those
+that it replaces to `_replaced/`. If that is interrupted, whoever opens the table next finishes it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
+from bisect import bisect_left
 from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimstrata.sources.files import Files
+from claimstrata.sources.files import Files, OwnFolder
 from claimstrata.sources.parquet import write_counted
 
 
 class Load(NamedTuple):
-    """Names a change so that it is applied once. The numbers of one source must ascend."""
+    """Names a change, or one of its inputs, so that it is applied once."""
 
     source: str
     number: int = 0
@@ -28,46 +31,35 @@ class Load(NamedTuple):
 class Part(NamedTuple):
     """Rows that are written below a table but do not belong to it until they are committed."""
 
-    location: str
+    folder: OwnFolder
     rows: DataFrame
     row_count: int
 
 
 class StoredTable:
-    """The table at `path` as it was when opened or refreshed, plus this object's own changes.
+    """The table at `path`. It has one writer at a time: a change fails if another came since it was refreshed.
 
-    A table has one writer at a time: a change fails if another has committed since then.
-    Plain Parquet found at `path` is the table's first content. Only a path without any data counts as
-    absent, so a damaged table raises an error and is never silently started afresh. Replaced files are not
-    deleted, as running queries may still read them; `unused_files` lists them for a retention job.
+    Only a path without any data counts as absent, so a damaged table raises an error and is never silently
+    started afresh. Replaced files are not deleted; `unused_files` lists them for a retention job.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.version = 0
+        self.spark, self.path, self.version = spark, path.rstrip("/"), 0
         self._files = Files(spark, self.path)
         self._schema: StructType | None = None
-        # Files, and folders with a closing slash, relative to the path.
-        self._locations: list[str] = []
-        self._loads: dict[str, int] = {}
-        self._plain: DataFrame | None = None
+        self._file_count = 0
         self.refresh()
 
     def refresh(self) -> StoredTable:
         """Catch up with what others have committed since the table was opened, and return it."""
-        if self.version and not self._files.exists(self._commit_file(self.version + 1)):
-            return self
-        is_folder = not self._files.is_file(self.path)
-        if is_folder and (commits := self._files.entries(f"{self.path}/_commits")):
-            state = json.loads(self._files.read_text(f"{self.path}/_commits/{commits[-1].name}"))
-            self.version, self._locations, self._loads = state["version"], state["locations"], state["loads"]
-            self._schema = StructType.fromJson(state["schema"])
-        elif is_folder and self._files.exists(f"{self.path}/_delta_log"):
+        files, is_folder = self._files, not self._files.is_file(self.path)
+        if is_folder and self._is_behind():
+            self.version = bisect_left(range(1, 2**32), True, key=lambda n: not files.exists(self._commit_file(n)))
+            self._finish(json.loads(files.read_text(self._commit_file(self.version))))
+        elif is_folder and not self.version and files.exists(f"{self.path}/_delta_log"):
             raise ValueError(f"{self.path} is a Delta table; copy it with `claimstrata import`")
-        elif not self.exists and self._files.has_entries(self.path):
-            self._plain = self.spark.read.parquet(self.path)
-            self._schema, self._locations = self._plain.schema, [""]
+        elif not self.exists and files.has_entries(self.path):
+            self._schema = self.spark.read.parquet(self.path).schema
         return self
 
     @property
@@ -77,90 +69,94 @@ class StoredTable:
 
     def has(self, load: Load | None) -> bool:
         """Whether the named load is in the table already."""
-        return load is not None and self._loads.get(load.source, -1) >= load.number
+        return load is not None and self.version > 0 and self._files.exists(self._mark_of(load))
 
     def read(self) -> DataFrame:
-        """The table's rows. Raises `FileNotFoundError` if there is no table."""
+        """The table's rows. Raises `FileNotFoundError` if there is no table or it has lost a file."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self.read_files(self._locations) if self.version else self._plain
+        rows = self.spark.read.schema(self._schema).parquet(self.path)
+        if len(rows._jdf.inputFiles()) < self._file_count and not self._is_behind():
+            raise FileNotFoundError(f"{self.path} has lost some of its {self._file_count} files")
+        return rows
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table's rows, or none, with the given schema, if there is no table."""
         return self.read() if self.exists else self.spark.createDataFrame([], schema).limit(0)
 
-    def read_files(self, locations: Iterable[str]) -> DataFrame:
+    def read_files(self, names: Iterable[str]) -> DataFrame:
         """The rows of some of the table's `data_files`."""
-        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{name}" for name in locations))
+        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{name}" for name in names))
 
     def data_files(self) -> dict[str, int]:
-        """The size of each file that holds current rows, by its location below the table's path."""
-        current = set(self._locations)
-        return {
-            folder + entry.name: entry.size
-            for folder in sorted(set(map(_folder_of, current)))
-            for entry in self._files.entries(f"{self.path}/{folder}")
-            if folder in current or folder + entry.name in current
-        }
+        """The size of each file that holds rows, by its name."""
+        return {entry.name: entry.size for entry in self._files.entries(self.path)}
 
     def unused_files(self) -> list[str]:
-        """The files that were replaced or never committed, including those of a load that is running now."""
-        folders = ["", *(f"_parts/{part.name}/" for part in self._files.entries(f"{self.path}/_parts"))]
-        present = {folder + entry.name for folder in folders for entry in self._files.entries(f"{self.path}/{folder}")}
-        return sorted(present - self.data_files().keys())
+        """The paths of the files that were replaced or never committed, including those of a running load."""
+        parents = (f"{self.path}/_replaced", f"{self.path}/_staged")
+        folders = [f"{parent}/{entry.name}" for parent in parents for entry in self._files.entries(parent)]
+        return [f"{folder}/{entry.name}" for folder in folders for entry in self._files.entries(folder)]
 
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
         """Add rows, creating the table if need be, and return their number; 0 if the load was in already."""
-        if self.has(load):
-            return 0
-        part = self.stage(rows)
-        self.commit([part], load=load)
-        return part.row_count
+        return 0 if self.has(load) else self.commit([self.stage(rows)], loads=[load])
 
     def overwrite(self, rows: DataFrame, load: Load | None = None) -> None:
         """Replace all rows, unless the load is in already. The new rows may derive from the old ones."""
         if not self.has(load):
-            self._publish([], [self.stage(rows)], load)
+            self.commit([self.stage(rows)], self.data_files(), [load])
 
     def stage(self, rows: DataFrame) -> Part:
-        """Write rows for a later `commit`. They must have the table's columns and types; no rows leave no files."""
+        """Write rows for a later `commit`. They must have the table's columns and types."""
         if not self.version and self._files.is_file(self.path):
             raise ValueError(f"{self.path} is a single file, which can only be read; put it into a folder")
         if not self.version and any(entry.is_folder for entry in self._files.entries(self.path)):
             raise ValueError(f"{self.path} is a partitioned folder, which can only be read")
         if self.exists and _columns(rows.schema) != _columns(self._schema):
             raise ValueError(f"{self.path} holds {self._schema.simpleString()}, not {rows.schema.simpleString()}")
-        folder = self._files.new_folder(f"{self.path}/_parts", "part")
-        written, row_count = write_counted(rows, folder.path)
-        if row_count == 0:
-            folder.remove()
-            written = written.limit(0)
-        return Part(f"_parts/{folder.name}/", written, row_count)
-
-    def commit(self, parts: list[Part], replacing: Collection[str] = (), load: Load | None = None) -> None:
-        """Add staged parts and drop the `data_files` they replace, in one step."""
-        if self.exists and load is None and not replacing and not any(part.row_count for part in parts):
+        folder = self._files.new_folder(f"{self.path}/_staged", "part")
+        return Part(folder, *write_counted(rows.select(self._schema.names) if self.exists else rows, folder.path))
+
+    def commit(self, parts: list[Part], replacing: Collection[str] = (), loads: Iterable[Load | None] = ()) -> int:
+        """Add staged parts in place of some `data_files` and record the loads, in one step; return the rows added."""
+        added, loads = [part for part in parts if part.row_count], list(filter(None, loads))
+        kept = len(self.data_files()) - len(replacing) if replacing or not self.version else self._file_count
+        if not (added or kept):
+            # One file without rows keeps the table readable.
+            added = parts[:1]
+        if added or replacing or loads:
+            new = [f"{folder.name}/{file.name}" for folder, *_ in added for file in self._files.entries(folder.path)]
+            change = {"adding": new, "replacing": list(replacing), "loads": loads, "files": kept + len(new)}
+            change["schema"] = parts[0].rows.schema.jsonValue()
+            self._files.publish_text(self._commit_file(self.version + 1), json.dumps(change, indent=1))
+            self.version += 1
+            self._finish(change)
+        for part in parts:
+            part.folder.remove()
+        return sum(part.row_count for part in added)
+
+    def _finish(self, change: dict) -> None:
+        self._schema, done = StructType.fromJson(change["schema"]), f"{self._commit_file(self.version)}.done"
+        self._file_count = change["files"]
+        if self._files.exists(done):
             return
-        kept = self._locations
-        if touched := set(map(_folder_of, replacing)):
-            kept = [location for location in kept if _folder_of(location) not in touched]
-            kept += sorted(name for name in self.data_files().keys() - replacing if _folder_of(name) in touched)
-        self._publish(kept, parts, load)
+        for name in change["adding"]:
+            self._files.move(f"{self.path}/_staged/{name}", f"{self.path}/{name.partition('/')[2]}")
+        for name in change["replacing"]:
+            self._files.move(f"{self.path}/{name}", f"{self.path}/_replaced/{self.version}/{name}.old")
+        for mark in (*(self._mark_of(Load(*load)) for load in change["loads"]), done):
+            self._files.make_folder(mark)
+
+    def _is_behind(self) -> bool:
+        return self._files.exists(self._commit_file(self.version + 1))
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:012d}.json"
 
-    def _publish(self, kept: list[str], parts: list[Part], load: Load | None) -> None:
-        version, schema = self.version + 1, parts[0].rows.schema
-        locations = kept + [part.location for part in parts if part.row_count]
-        loads = self._loads if load is None else {**self._loads, load.source: load.number}
-        state = {"version": version, "schema": schema.jsonValue(), "locations": locations, "loads": loads}
-        self._files.publish_text(self._commit_file(version), json.dumps(state, indent=1))
-        self.version, self._schema, self._locations, self._loads = version, schema, locations, loads
-
-
-def _folder_of(location: str) -> str:
-    return location[: location.rfind("/") + 1]
+    def _mark_of(self, load: Load) -> str:
+        legible, digest = re.sub(r"[^\w.]+", "-", load.source, flags=re.ASCII), hashlib.sha256(load.source.encode())
+        return f"{self.path}/_loads/{legible[:80]}-{digest.hexdigest()[:16]}/{load.number}"
 
 
 def _columns(schema: StructType) -> dict[str, str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimstrata.sources.stored import StoredTable
+from claimstrata.operators.merge import RevisedTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,7 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table: a Parquet file, a folder of them, or a stored table that the jobs maintain."""
-    return StoredTable(spark, table_path(data_dir, name)).read()
+    return RevisedTable(spark, table_path(data_dir, name)).read()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

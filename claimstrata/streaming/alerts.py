@@ -1,7 +1,7 @@
 """Alerts on contracts whose accumulated loss reaches a threshold.
 
 The state is a table of balances, not Spark's keyed state, whose function would receive all rows of a busy
-contract in one task. It only grows, by one row per contract and load, so a batch writes no more than it changes.
+contract in one task. It has one row per contract, and a batch upserts those of the contracts that it touches.
 """
 
 from __future__ import annotations
@@ -13,22 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstrata.functions.numbers import MONEY_TOTAL, money, total_or_zero
-from claimstrata.operators.bloom import BatchKeys
+from claimstrata.operators.merge import MergeKey, rows_near, upsert
+from claimstrata.sources.scratch import materialize
 from claimstrata.sources.stored import Load, StoredTable
 from claimstrata.streaming.batches import start_batches
 
 THRESHOLDS = (100_000, 1_000_000, 10_000_000)
 
 _CONTRACT = "contract_source_system_id"
-# `earlier_peak` is the highest total before the load, and so tells which alerts had been raised by then.
-BALANCE_SCHEMA = (
-    f"{_CONTRACT} bigint, system_timestamp timestamp, running_value {MONEY_TOTAL}, transactions bigint,"
-    f" earlier_peak {MONEY_TOTAL}"
-)
+# `peak` is the highest total so far, and so tells which alerts have been raised.
+BALANCE_SCHEMA = f"{_CONTRACT} bigint, running_value {MONEY_TOTAL}, transactions bigint, peak {MONEY_TOTAL}"
 
 
-def balances_after(balances: DataFrame, silver: DataFrame) -> DataFrame:
-    """The balance of each contract after each further load that has rows of it.
+def balances_after(opening: DataFrame, silver: DataFrame) -> DataFrame:
+    """The balance of each contract after each further load that has rows of it, with its `earlier_peak`.
 
     Rows are summed per load first, so the window holds one row per load, however busy the contract.
     """
@@ -37,11 +35,6 @@ def balances_after(balances: DataFrame, silver: DataFrame) -> DataFrame:
         .groupBy(_CONTRACT, "system_timestamp")
         .agg(total_or_zero(money(F.col("conformed_value"))).alias("running_value"), F.count("*").alias("transactions"))
     )
-    opening = balances.groupBy(_CONTRACT).agg(
-        F.max_by("running_value", "transactions").alias("running_value"),
-        F.max("transactions").alias("transactions"),
-        F.max("running_value").alias("peak"),
-    )
     # The opening balance has no load time and therefore comes first.
     in_order = Window.partitionBy(_CONTRACT).orderBy("system_timestamp")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -54,6 +47,15 @@ def balances_after(balances: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def closing_balances(balances: DataFrame) -> DataFrame:
+    """The last of each contract's `balances_after`, in the form of an opening balance."""
+    return balances.groupBy(_CONTRACT).agg(
+        F.max_by("running_value", "transactions").alias("running_value"),
+        F.max("transactions").alias("transactions"),
+        F.max(F.greatest("earlier_peak", "running_value")).alias("peak"),
+    )
+
+
 def crossed_thresholds(balances: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """One alert for each threshold that a balance reaches and no earlier one of its contract did."""
     threshold, earlier_peak = F.col("threshold"), F.col("earlier_peak")
@@ -81,10 +83,10 @@ def start_loss_alerts(
     def update(batch: DataFrame, load: Load) -> None:
         if balances.has(load):
             return
-        earlier = BatchKeys(batch).narrow(balances.read_or_empty(BALANCE_SCHEMA), [_CONTRACT])
-        new = balances.stage(balances_after(earlier, batch))
-        alerts.append(crossed_thresholds(new.rows, thresholds), load)
+        opening = rows_near(balances, batch, [_CONTRACT]) if balances.exists else balances.read_or_empty(BALANCE_SCHEMA)
+        after_loads = materialize(balances_after(opening, batch), "balances")
+        alerts.append(crossed_thresholds(after_loads, thresholds), load)
         # The balances change last: a repeated batch must find them as the first attempt did.
-        balances.commit([new], load=load)
+        upsert(balances, closing_balances(after_loads), MergeKey((_CONTRACT,)), load)
 
     return start_batches(silver.select(_CONTRACT, "conformed_value", "system_timestamp"), update, checkpoint, every)

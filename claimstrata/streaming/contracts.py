@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstrata.functions.columns import complete
-from claimstrata.operators.bloom import BatchKeys
-from claimstrata.operators.contracts import CONTRACT_KEY, current_contracts, keyed_like_claims
+from claimstrata.operators.contracts import CONTRACT_KEY, current_contracts
 from claimstrata.operators.joins import lookup_join
-from claimstrata.operators.merge import MergeKey, insert_new, upsert
+from claimstrata.operators.merge import MergeKey, insert_new, rows_near, upsert
 from claimstrata.sources.declarations import CONTRACT
 from claimstrata.sources.stored import Load, StoredTable
 from claimstrata.streaming.batches import persisted, start_batches
 
 PATIENCE_DAYS = 100
+_ARRIVAL = ("delivered_on", "is_claim")
 
 
 def start_contract_upsert(
@@ -27,18 +27,20 @@ def start_contract_upsert(
     key = MergeKey(CONTRACT.primary_key)
 
     def update(batch: DataFrame, load: Load) -> None:
-        rivals = key.matched(BatchKeys(batch).narrow(current.read_or_empty(batch.schema), key.columns), batch)
+        rivals = key.matched(rows_near(current, batch, key.columns), batch) if current.exists else batch.limit(0)
         upsert(current, current_contracts(batch.unionByName(rivals)), key, load)
 
     return start_batches(contracts.select(*CONTRACT.names, "delivered_on"), update, checkpoint, every)
 
 
 class MatchTables(NamedTuple):
-    """The result of matching claims with contracts, and the two tables that hold its state."""
+    """The result of matching claims with contracts, and the tables that hold its state."""
 
     matches: StoredTable
     waiting_claims: StoredTable
     seen_contracts: StoredTable
+    # One row, with the latest delivery of any contract row.
+    contract_clock: StoredTable
 
 
 def start_contract_match(
@@ -59,16 +61,20 @@ def start_contract_match(
     one task and would multiply them by repeated contracts.
     """
     both = claims.withColumn("is_claim", F.lit(True)).unionByName(
-        keyed_like_claims(contracts).select(*CONTRACT_KEY, "delivered_on", F.lit(False).alias("is_claim")),
+        contracts.select(*CONTRACT.primary_key, "delivered_on", F.lit(False)).toDF(*CONTRACT_KEY, *_ARRIVAL),
         allowMissingColumns=True,
     )
 
     def match(batch: DataFrame, load: Load) -> None:
-        first_seen = batch.where("not is_claim").groupBy(CONTRACT_KEY).agg(F.min("delivered_on").alias("seen_on"))
+        delivered = batch.where("not is_claim")
+        days = delivered.select("delivered_on").union(tables.contract_clock.read_or_empty("delivered_on date"))
+        tables.contract_clock.overwrite(days.agg(F.max("delivered_on").alias("delivered_on")), load)
+        keyed = delivered.where(complete(CONTRACT_KEY))
+        first_seen = keyed.groupBy(CONTRACT_KEY).agg(F.min("delivered_on").alias("seen_on"))
         insert_new(tables.seen_contracts, first_seen, MergeKey(tuple(CONTRACT_KEY)), load)
         arrived = batch.where("is_claim").drop("is_claim")
         open_claims = arrived.unionByName(tables.waiting_claims.read_or_empty(arrived.schema))
-        with persisted(_with_match(open_claims, tables.seen_contracts.read(), patience_days)) as judged:
+        with persisted(_with_match(open_claims, tables, patience_days)) as judged:
             # The waiting claims change last: a repeated batch must find them as the first attempt did.
             tables.matches.append(judged.where("match_status is not null"), load)
             tables.waiting_claims.overwrite(judged.where("match_status is null").select(arrived.columns), load)
@@ -76,16 +82,16 @@ def start_contract_match(
     return start_batches(both, match, checkpoint, every)
 
 
-def _with_match(claims: DataFrame, seen_contracts: DataFrame, patience_days: int) -> DataFrame:
+def _with_match(claims: DataFrame, tables: MatchTables, patience_days: int) -> DataFrame:
     """Add `contract_seen_on` and `match_status`, which is null for a claim that must go on waiting."""
     seen_on, deadline = F.col("seen_on"), F.date_add("delivered_on", patience_days)
-    contracts_known_up_to = seen_contracts.agg(F.max("seen_on")).scalar()
+    contracts_known_up_to = tables.contract_clock.read().agg(F.max("delivered_on")).scalar()
     status = (
         F.when(seen_on <= F.col("delivered_on"), "immediate")
         .when(seen_on <= deadline, "waited")
         .when(~complete(CONTRACT_KEY) | (contracts_known_up_to > deadline), "unmatched")
     )
-    return lookup_join(claims, BatchKeys(claims).narrow(seen_contracts, CONTRACT_KEY), CONTRACT_KEY).select(
+    return lookup_join(claims, rows_near(tables.seen_contracts, claims, CONTRACT_KEY), CONTRACT_KEY).select(
         *claims.columns, F.when(seen_on <= deadline, seen_on).alias("contract_seen_on"), status.alias("match_status")
     )
 

@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimstrata.functions.numbers import strict_decimal, total_or_zero
-from claimstrata.operators.lines import malformed_lines, split_lines, typed_rows
+from claimstrata.functions.numbers import total_or_zero
+from claimstrata.jobs.bronze import LOADED, MALFORMED, Feed, parse_feed
 from claimstrata.sources.declarations import CLAIM
-from claimstrata.sources.feeds import with_header_flag
+from claimstrata.sources.feeds import TextFiles, with_places
 from claimstrata.sources.stored import Load, StoredTable
-from claimstrata.streaming.batches import landed_files, persisted, start_batches
+from claimstrata.streaming.batches import landed_files, start_batches
 
 
-def file_ledger(flagged_lines: DataFrame) -> DataFrame:
+def file_ledger(files: TextFiles, feed: Feed) -> DataFrame:
     """Per claim file, even one with only a header: its data lines, how many were loaded, and their total amount."""
-    is_data, well_formed = ~F.col("is_header"), F.col("well_formed")
+    status = F.col("status")
     return (
-        split_lines(flagged_lines, CLAIM)
+        feed.lines.unionByName(files.headers.select("file_name"), allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
-            F.count_if(is_data).alias("data_lines"),
-            F.count_if(is_data & well_formed).alias("loaded_rows"),
-            F.count_if(is_data & ~well_formed).alias("malformed_lines"),
-            total_or_zero(F.when(is_data & well_formed, strict_decimal(F.col("amount")))).alias("total_amount"),
+            F.count(status).alias("data_lines"),
+            F.count_if(status == LOADED).alias("loaded_rows"),
+            F.count_if(status == MALFORMED).alias("malformed_lines"),
+            total_or_zero(F.when(status == LOADED, F.col("amount"))).alias("total_amount"),
         )
     )
 
@@ -40,14 +40,14 @@ def start_claim_ingest(
     """Load each CSV file that appears, whole, in `landing` exactly once.
 
     Typed rows go to `bronze` and malformed lines to `quarantine`. The file is entered in `ledger` last, so
-    whatever the ledger lists is in the other two.
+    whatever the ledger lists is in the other two. Fields go by position; a header that differs is logged.
     """
 
     def ingest(batch: DataFrame, load: Load) -> None:
-        with persisted(batch) as lines:
-            data_lines = lines.where("not is_header").drop("is_header")
-            bronze.append(typed_rows(data_lines, CLAIM), load)
-            quarantine.append(malformed_lines(data_lines, CLAIM), load)
-            ledger.append(file_ledger(lines), load)
+        files = TextFiles.of(batch)
+        feed = parse_feed(files, CLAIM, by_position=True)
+        bronze.append(feed.rows, load)
+        quarantine.append(feed.rejects.drop("status"), load)
+        ledger.append(file_ledger(files, feed), load)
 
-    return start_batches(with_header_flag(landed_files(bronze.spark).text(landing)), ingest, checkpoint, every)
+    return start_batches(with_places(landed_files(bronze.spark).text(landing)), ingest, checkpoint, every)

@@ -51,10 +51,14 @@ def start_silver_load(
     return start_batches(claims, merge, checkpoint, every)
 
 
-def start_gold_append(silver: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_gold_append(
+    silver: DataFrame, path: str, checkpoint: str, every: str | None = None, tasks_per_file: int = 8
+) -> StreamingQuery:
     """Append a stream of silver rows to a gold folder, each under the day (UTC) on which it was loaded.
 
     Spark's file sink lists the finished files in the folder's `_spark_metadata`, which Spark readers follow.
     """
     dated = with_day_folders(silver, utc_day(F.col("system_timestamp")))
-    return checkpointed(dated, checkpoint, every).format("parquet").partitionBy(DAY_FOLDERS).start(path)
+    # A batch with many days would otherwise write a file per task and day. A large day is still spread widely.
+    dealt = dated.repartition(*DAY_FOLDERS, F.floor(F.spark_partition_id() / tasks_per_file))
+    return checkpointed(dealt, checkpoint, every).format("parquet").partitionBy(DAY_FOLDERS).start(path)

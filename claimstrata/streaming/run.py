@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from claimstrata.jobs.retention import without_purged
+from claimstrata.operators.merge import RevisedTable
 from claimstrata.settings import Settings
 from claimstrata.sources.declarations import CLAIM, CONTRACT, SILVER
-from claimstrata.sources.stored import StoredTable
 from claimstrata.streaming import alerts, contracts, dedup, files, layers, totals
 from claimstrata.streaming.batches import landed_parquet
 
@@ -36,6 +37,10 @@ class Stream:
             raise ValueError(f"unknown stream {self.name!r}; there are {list(STREAMS)}")
         return STREAMS[self.name](self)
 
+    def finish(self) -> int:
+        """Once no more input will come, write what the stream still holds back, and return the number of rows."""
+        return contracts.give_up_waiting(match_tables(self)) if self.name == "contract_match" else 0
+
     @property
     def checkpoint(self) -> str:
         """Where Spark records the stream's progress."""
@@ -45,17 +50,20 @@ class Stream:
         """A path in the stream's own folder."""
         return f"{self.settings.path('streams')}/{self.name}/{name}"
 
-    def own_table(self, name: str) -> StoredTable:
+    def own_table(self, name: str) -> RevisedTable:
         """A table that only this stream writes."""
-        return StoredTable(self.spark, self.own_path(name))
+        return RevisedTable(self.spark, self.own_path(name))
 
-    def table(self, setting: str) -> StoredTable:
+    def table(self, setting: str) -> RevisedTable:
         """A table that the stream shares with the batch jobs."""
-        return StoredTable(self.spark, self.settings.path(setting))
+        return RevisedTable(self.spark, self.settings.path(setting))
 
     def source(self, setting: str) -> DataFrame:
-        """The rows that arrive in a landing folder."""
-        return landed_parquet(self.spark, self.settings.path(setting), _LANDED_SCHEMAS[setting])
+        """The rows that arrive in a landing folder, without the claims that had been purged when the stream began."""
+        rows = landed_parquet(self.spark, self.settings.path(setting), _LANDED_SCHEMAS[setting])
+        if setting == "claim_landing" and self.settings.purge_record and self.table("purge_record").exists:
+            return without_purged(rows, self.table("purge_record").read())
+        return rows
 
 
 def match_tables(stream: Stream) -> contracts.MatchTables:
