@@ -107,3 +107,8 @@ def quarter_number(day: Column) -> Column:
 def as_utc(moment: datetime) -> datetime:
     """The same moment in UTC. A value without a zone is taken as UTC, not as the machine's local time."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def given_or_now(moment: datetime | None) -> Column:
+    """The given moment, or else the present one."""
+    return F.lit(as_utc(moment or datetime.now(UTC)))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import complete
 from claimstrata.models.features import with_claim_features
 from claimstrata.operators.contracts import CONTRACT_KEY, with_insured_period
-from claimstrata.operators.joins import lookup_join
+from claimstrata.operators.grouping import greatest_per_key
+from claimstrata.operators.joins import HotKeys, lookup_join
+from claimstrata.sources.scratch import materialize
 from claimstrata.sources.tables import read_tables
 
-_MEASURES = ("log_amount", "log_lag")
+_MEASURES = ("log_amount", "log_lag", "is_negative", "is_zero")
+# The rows of one claim. Those without an id are one claim only if they are copies.
+_CLAIM = [*CONTRACT_KEY, "source_system", "claim_name"]
 # The whole portfolio counts as this many claims of each contract, which steadies the small ones.
 _PRIOR_CLAIMS = 5
 # A loss entered before it happened, or lying before or after all cover, counts as this many standard deviations.
@@ -20,36 +24,36 @@ _IMPOSSIBLE_TIMING = 3.0
 _MONTHLY_VARIATION = 0.1
 
 
-def _contract_months(claims: DataFrame) -> DataFrame:
-    """Per contract and month of loss, the month's claims and the sums over the whole contract."""
-    sums = {"claims": F.count_distinct(F.when(F.col("loss_month").isNotNull(), F.col("claim_id")))}
+def _contract_sums(claims: DataFrame) -> DataFrame:
+    """Per contract, its dated claims, the months that have any, and the moments of each measure."""
+    sums = {"claims": F.count("loss_month"), "months": F.count_distinct("loss_month")}
     for measure in _MEASURES:
         sums |= {
             f"{measure}_count": F.count(measure),
             f"{measure}_sum": F.sum(measure),
             f"{measure}_squares": F.sum(F.col(measure) * F.col(measure)),
         }
-    contract = Window.partitionBy(CONTRACT_KEY)
-    return (
-        claims.groupBy(*CONTRACT_KEY, "loss_month")
-        .agg(*(value.alias(name) for name, value in sums.items()))
-        .select(
-            *CONTRACT_KEY,
-            "loss_month",
-            F.col("claims").alias("month_claims"),
-            F.count("loss_month").over(contract).alias("months"),
-            *(F.sum(name).over(contract).alias(name) for name in sums),
-        )
-    )
+    return claims.groupBy(CONTRACT_KEY).agg(*(value.alias(name) for name, value in sums.items()))
+
+
+def _mean_of_others(measure: str, portfolio_mean: float, power: int = 1) -> Column:
+    """The mean of a measure, or of its square, over the contract's other claims and the portfolio's stand-ins."""
+    counted = F.col(f"counted_{measure}")
+    total = F.zeroifnull(f"{measure}_{'sum' if power == 1 else 'squares'}") - F.zeroifnull(counted**power)
+    claims = F.zeroifnull(f"{measure}_count") - counted.isNotNull().cast("int")
+    return (total + _PRIOR_CLAIMS * portfolio_mean) / (claims + _PRIOR_CLAIMS)
+
+
+def _rarity(flag: str, portfolio_share: float) -> Column:
+    """For a claim with the flag, the normal deviation that is about as rare as the flag is for its contract."""
+    share = F.least(F.greatest(_mean_of_others(flag, portfolio_share), F.lit(1e-9)), F.lit(1.0))
+    return F.when(F.col(flag) == 1, F.sqrt(F.abs(2 * F.ln(share)))).otherwise(0.0)
 
 
 def _deviation(measure: str, portfolio_mean: float, portfolio_variance: float) -> Column:
     """The claim's distance from the contract's other claims, in standard deviations; 0 if it lacks the measure."""
-    own = F.col(measure)
-    weight = F.zeroifnull(F.col(f"{measure}_count") - 1) + _PRIOR_CLAIMS
-    mean = (F.zeroifnull(F.col(f"{measure}_sum") - own) + _PRIOR_CLAIMS * portfolio_mean) / weight
-    prior_squares = _PRIOR_CLAIMS * (portfolio_variance + portfolio_mean**2)
-    variance = (F.zeroifnull(F.col(f"{measure}_squares") - own * own) + prior_squares) / weight - mean * mean
+    own, mean = F.col(measure), _mean_of_others(measure, portfolio_mean)
+    variance = _mean_of_others(measure, portfolio_variance + portfolio_mean**2, power=2) - mean * mean
     # The floor keeps a contract with nothing but equal values from turning rounding errors into findings.
     return F.zeroifnull(F.abs(own - mean) / F.sqrt(F.greatest(variance, F.lit(0.01))))
 
@@ -65,9 +69,20 @@ def with_anomaly_scores(claims: DataFrame, contracts: DataFrame) -> DataFrame:
 
     The scores are in standard deviations from what is usual for the claim's contract, and `anomaly_score` is
     the length of the three together. A claim without a complete contract key is compared with the portfolio.
+    What is usual is learned from the latest row of each claim, and never from the claim that is scored, so sending
+    a claim again changes no score. The amount's score covers its size and how rarely one is negative or zero.
     """
-    described = with_claim_features(claims).withColumn("loss_month", F.trunc("loss_day", "month"))
-    portfolio = described.agg(
+    copy = F.to_json(F.struct("claim_type", "date_of_loss", "amount", "creation_date"))
+    described = with_claim_features(claims).withColumns(
+        {
+            "loss_month": F.trunc("loss_day", "month"),
+            "is_negative": (F.col("amount") < 0).cast("double"),
+            "is_zero": (F.col("amount") == 0).cast("double"),
+            "claim_name": F.when(F.col("claim_id") != "", F.col("claim_id")).otherwise(copy),
+        }
+    )
+    latest = materialize(greatest_per_key(described, _CLAIM, ["delivered_on", *_MEASURES, "loss_month"]), "claims")
+    portfolio = latest.agg(
         *(F.struct(F.zeroifnull(F.avg(name)), F.zeroifnull(F.var_pop(name))).alias(name) for name in _MEASURES)
     ).first()
     cover = (
@@ -75,13 +90,19 @@ def with_anomaly_scores(claims: DataFrame, contracts: DataFrame) -> DataFrame:
         .groupBy(CONTRACT_KEY)
         .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
     )
-    usual = _contract_months(described.where(complete(CONTRACT_KEY))).join(cover, CONTRACT_KEY, "left")
-    compared = lookup_join(described, usual, [*CONTRACT_KEY, "loss_month"], null_safe=["loss_month"])
+    counted, month = latest.where(complete(CONTRACT_KEY)), [*CONTRACT_KEY, "loss_month"]
+    own = counted.select(*_CLAIM, *(F.col(name).alias(f"counted_{name}") for name in _MEASURES))
+    months = counted.groupBy(month).agg(F.count("*").alias("month_claims"))
+    usual = _contract_sums(counted).join(cover, CONTRACT_KEY, "left")
+    compared, hot = described, HotKeys(described, _CLAIM, month, CONTRACT_KEY)
+    for lookup, keys in ((own, _CLAIM), (months, month), (usual, CONTRACT_KEY)):
+        compared = lookup_join(compared, lookup, keys, null_safe=["source_system"], hot=hot)
 
     outside_cover = ~F.col("loss_day").between(F.col("first_day"), F.col("last_day"))
     impossible = F.when(outside_cover | (F.isnotnull("lag_days") & F.isnull("log_lag")), _IMPOSSIBLE_TIMING)
+    odd_sign = F.greatest(*(_rarity(flag, portfolio[flag][0]) for flag in ("is_negative", "is_zero")))
     scores = {
-        "amount_score": _deviation("log_amount", *portfolio["log_amount"]),
+        "amount_score": F.hypot(_deviation("log_amount", *portfolio["log_amount"]), odd_sign),
         "timing_score": F.greatest(_deviation("log_lag", *portfolio["log_lag"]), impossible),
         "frequency_score": _burst(),
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
@@ -12,6 +14,8 @@ from claimstrata.functions.claims import CORPORATE, REINSURANCE
 from claimstrata.sources.scratch import materialize, scratch_path
 from claimstrata.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 FEATURES = ["log_rows", "mean_log_value", "corporate_share", "reinsurance_share"]
 
 # Values from here on do not fit an amount and are placeholders.
@@ -50,7 +54,11 @@ def _cluster(scaled: DataFrame, segments: int, varying_features: int) -> KMeansM
         empty_segments = segments - sum(size > 0 for size in sizes)
         attempts.append((empty_segments, cost, model))
         if not empty_segments and cost <= _UNEXPLAINED_SHARE * varying_features * (sum(sizes) - 1):
-            break
+            return model
+    log.warning(
+        "none of %d clusterings fills all %d segments and explains %.0f%% of the variance; the best one is used",
+        *(_ATTEMPTS, segments, 100 * (1 - _UNEXPLAINED_SHARE)),
+    )
     return min(attempts, key=lambda attempt: attempt[:2])[2]
 
 

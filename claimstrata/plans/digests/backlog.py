@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import sum_if
-from claimstrata.functions.dates import as_utc
-from claimstrata.jobs.digests import load_digests
+from claimstrata.functions.dates import given_or_now
+from claimstrata.jobs.digests import rebuild_digests
 from claimstrata.operators.digests import ALGORITHMS, digest_rows, digestible_ids
-from claimstrata.plans.clock import RUN_TIME
 from claimstrata.sources.declarations import DIGEST
 from claimstrata.sources.scratch import scratch_path
 from claimstrata.sources.stored import StoredTable
@@ -80,19 +79,23 @@ def claim_ids_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_id_digests(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, algorithm: str = "MD4"
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, algorithm: str = "MD4"
 ) -> DataFrame:
     """A freshly computed digest row for every claim id, whatever the digest table holds."""
-    return digest_rows(claim_ids_distinct(spark, data_dir), F.lit(as_utc(run_time)), algorithm)
+    return digest_rows(claim_ids_distinct(spark, data_dir), given_or_now(run_time), algorithm)
 
 
 def digest_table_rebuild(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME, algorithm: str = "MD4"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime | None = None,
+    algorithm: str = "MD4",
 ) -> DataFrame:
-    """A new digest table, created at `output` from the claims alone, to replace a damaged or outdated one."""
+    """A digest table made from the claims alone, in place of any damaged or outdated one at `output`."""
     table = StoredTable(spark, output or scratch_path(spark, "digests"))
-    load_digests(read_table(spark, data_dir, "bronze_claim"), table, F.lit(as_utc(run_time)), algorithm)
-    return table.read_or_empty(DIGEST.schema)
+    rebuild_digests(read_table(spark, data_dir, "bronze_claim"), table, given_or_now(run_time), algorithm)
+    return table.read()
 
 
 def unprocessed_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:

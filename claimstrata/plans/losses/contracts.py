@@ -13,7 +13,8 @@ from pyspark.sql.window import WindowSpec
 from claimstrata.functions.claims import COINSURANCE, REINSURANCE
 from claimstrata.functions.columns import complete, evaluated_once
 from claimstrata.functions.dates import iso_date
-from claimstrata.functions.numbers import money_or_zero, total, total_or_zero
+from claimstrata.functions.numbers import money, money_or_zero, total, total_or_zero
+from claimstrata.operators.grouping import greatest_per_key
 from claimstrata.operators.joins import lookup_join
 from claimstrata.operators.ranking import with_descending_rank
 from claimstrata.sources.scratch import materialize
@@ -31,6 +32,26 @@ def contract_losses(silver: DataFrame) -> DataFrame:
     )
 
 
+def current_claims(silver: DataFrame) -> DataFrame:
+    """One row per claim, with its contract, `loss_day` and `claim_value`, from the transactions that have all three.
+
+    Transactions are one claim if contract, number and direction agree. Without a number, their dates and value
+    must agree too. The last loaded one stands for the claim; ties go to the greatest value, then the earliest day.
+    """
+    unnumbered = F.when(F.col("source_system_id") != "", None).otherwise(
+        F.struct("loss_day", "creation_date", "claim_value")
+    )
+    valued = (
+        silver.withColumn("loss_day", evaluated_once(iso_date(F.col("business_date"))))
+        .withColumn("claim_value", money(F.col("conformed_value")))
+        .where(complete([CONTRACT_ID, "loss_day", "claim_value"]))
+        .withColumns({"unnumbered": unnumbered, "earliness": -F.unix_date("loss_day")})
+    )
+    claim = [CONTRACT_ID, "source_system_id", "transaction_direction", "unnumbered"]
+    latest = greatest_per_key(valued, claim, ["system_timestamp", "claim_value", "earliness", "loss_day"])
+    return latest.select(CONTRACT_ID, "loss_day", "claim_value")
+
+
 def _daily_sums(losses: DataFrame) -> DataFrame:
     return (
         losses.where(F.isnotnull("business_date"))

@@ -1,10 +1,8 @@
 WITH large AS (
-    SELECT contract_source_system_id, min(loss_day) AS lost_on, year(lost_on) AS loss_year,
-        least(max(amount) - 10000, 40000) AS to_layer
-    FROM silver
-    WHERE contract_source_system_id IS NOT NULL AND source_system_id IS NOT NULL AND loss_day IS NOT NULL
-        AND amount > 10000
-    GROUP BY contract_source_system_id, source_system_id
+    SELECT contract_source_system_id, loss_day AS lost_on, year(lost_on) AS loss_year,
+        least(amount - 10000, 40000) AS to_layer
+    FROM current_claim
+    WHERE amount > 10000
 )
 SELECT contract_source_system_id, loss_year, count(*) AS claims, sum(to_layer) AS layer_loss,
     least(layer_loss, 120000) AS recovered, min(lost_on) FILTER (so_far >= 120000) AS exhausted_on

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimstrata.functions.columns import complete
 from claimstrata.functions.numbers import total
-from claimstrata.plans.losses.contracts import CONTRACT_ID, contract_losses
+from claimstrata.plans.losses.contracts import CONTRACT_ID, current_claims
 from claimstrata.sources.tables import read_table
 
 
@@ -16,7 +15,7 @@ def layer_recoveries(silver: DataFrame, retention: int, limit: int, reinstatemen
 
     The layer pays what each claim exceeds the retention by, up to `limit`, and in one year at most the limit and
     its reinstatements. `exhausted_on` is the day of the loss that used that up, if any. A claim that is stored
-    several times counts once, with its greatest value and the earliest day on which it exceeds the retention.
+    several times counts once, as it was last loaded; see `current_claims`.
     """
     if limit <= 0 or retention < 0 or reinstatements < 0:
         raise ValueError("the limit must be positive, and retention and reinstatements not negative")
@@ -24,19 +23,17 @@ def layer_recoveries(silver: DataFrame, retention: int, limit: int, reinstatemen
     year = [CONTRACT_ID, "loss_year"]
     to_layer = F.least(F.col("claim_value") - retention, F.lit(limit))
     return (
-        contract_losses(silver)
-        .where(complete(["source_system_id", "business_date"]) & (F.col("loss_value") > retention))
-        .groupBy(CONTRACT_ID, "source_system_id")
-        .agg(F.max("loss_value").alias("claim_value"), F.min("business_date").alias("day"))
-        .groupBy(CONTRACT_ID, F.year("day").alias("loss_year"), "day")
+        current_claims(silver)
+        .where(F.col("claim_value") > retention)
+        .groupBy(CONTRACT_ID, F.year("loss_day").alias("loss_year"), "loss_day")
         .agg(F.count("*").alias("claims"), total(to_layer).alias("layer_loss"))
-        .withColumn("so_far", F.sum("layer_loss").over(Window.partitionBy(year).orderBy("day")))
+        .withColumn("so_far", F.sum("layer_loss").over(Window.partitionBy(year).orderBy("loss_day")))
         .groupBy(year)
         .agg(
             F.sum("claims").alias("claims"),
             F.sum("layer_loss").alias("layer_loss"),
             F.least(F.sum("layer_loss"), F.lit(annual_limit)).alias("recovered"),
-            F.min(F.when(F.col("so_far") >= annual_limit, F.col("day"))).alias("exhausted_on"),
+            F.min(F.when(F.col("so_far") >= annual_limit, F.col("loss_day"))).alias("exhausted_on"),
         )
     )
 

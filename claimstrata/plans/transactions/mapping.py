@@ -1,4 +1,4 @@
-"""What a silver load would write, whole and one rule at a time, without changing any table."""
+"""What the silver and gold jobs would write, whole and one rule at a time, without changing any table."""
 
 from __future__ import annotations
 
@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.claims import claim_number, direction, type_label
-from claimstrata.functions.dates import as_utc, source_date_as_iso, source_time_as_iso
+from claimstrata.functions.dates import given_or_now, source_date_as_iso, source_time_as_iso, utc_day
+from claimstrata.jobs.gold import with_day_folders
 from claimstrata.operators.conform import conform, with_declared_types, with_digest, with_silver_key
 from claimstrata.operators.contracts import CONTRACT_KEY, once_per_contract_row, with_contract_rows
-from claimstrata.plans.clock import RUN_TIME
 from claimstrata.sources.tables import read_table, read_tables
 
 
-def silver_transactions(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def silver_transactions(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """All claims conformed with their contracts and digests into the ten columns of silver."""
     claims, contracts, digests = read_tables(spark, data_dir, "bronze_claim", "bronze_contract", "bronze_nse_id")
-    return conform(claims, contracts, digests, F.lit(as_utc(run_time)))
+    return conform(claims, contracts, digests, given_or_now(run_time))
+
+
+def gold_transactions(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """What gold would hold: silver with the year, month and day of the run."""
+    return with_day_folders(read_table(spark, data_dir, "silver_transaction"), utc_day(given_or_now(run_time)))
 
 
 def silver_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:

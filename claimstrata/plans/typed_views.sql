@@ -27,6 +27,13 @@ WITH claim AS (
             AND creation_date NOT LIKE '0000%'
             THEN TRY_CAST(creation_date AS TIMESTAMP) END AS created_at
     FROM silver_transaction
+), current_claim AS (
+    FROM silver
+    WHERE contract_source_system_id IS NOT NULL AND loss_day IS NOT NULL AND amount IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY contract_source_system_id, source_system_id, transaction_direction,
+            CASE WHEN coalesce(source_system_id, '') = '' THEN (loss_day, creation_date, amount) END
+        ORDER BY system_timestamp DESC, amount DESC, loss_day) = 1
 ), conformed AS (
     SELECT 'Europe 3' AS contract_source_system, k.contract_id AS contract_source_system_id,
         c.claim_number AS source_system_id, c.transaction_type, c.transaction_direction,
@@ -90,4 +97,34 @@ WITH claim AS (
             THEN try_strptime(fields[8], '%d.%m.%Y %H:%M') END AS creation_date
     FROM data_line
     WHERE feed = 'claim'
+), split_line AS (
+    SELECT folder, file_name, line_no, line_text,
+        if(line_no = 1 AND line_text[1] = chr(65279), line_text[2:], line_text) || ',' AS ended,
+        CASE WHEN regexp_full_match(ended, '(("([^"]|"")*"|[^",]*),)+') THEN [
+            nullif(if(piece LIKE '"%', replace(piece[2:-2], '""', '"'), piece), '')
+            FOR piece IN regexp_extract_all(ended, '("(?:[^"]|"")*"|[^",]*),', 1)] END AS pieces
+    FROM (SELECT 'waiting' AS folder, * FROM claim_lines UNION ALL SELECT 'daily', * FROM daily_claim_lines)
+), headed_line AS (
+    -- The claim lines read by their file's header. `fields` is in the declared order, and null for a malformed line.
+    SELECT folder, file_name, line.line_text, list_count(positions) IS NOT DISTINCT FROM 8 AS is_complete,
+        CASE WHEN len(line.pieces) = len(names) THEN [line.pieces[place] FOR place IN positions] END AS fields,
+        fields[1] AS source_system, fields[2] AS claim_id, fields[3] AS contract_source_system,
+        TRY_CAST(regexp_extract(fields[4], '^[+-]?\d+$') AS BIGINT) AS contract_id,
+        TRY_CAST(regexp_extract(fields[5], '^[+-]?\d+$') AS BIGINT) AS claim_type,
+        CASE WHEN regexp_full_match(fields[6], '\d\d\.\d\d\.\d{4}') AND fields[6] NOT LIKE '%.0000'
+            THEN try_strptime(fields[6], '%d.%m.%Y')::DATE END AS date_of_loss,
+        TRY_CAST(regexp_extract(fields[7], '^[+-]?\d+(\.\d+)?$') AS DECIMAL(16, 5)) AS amount,
+        CASE WHEN regexp_full_match(fields[8], '\d\d\.\d\d\.\d{4} ([01]\d|2[0-3]):[0-5]\d')
+            AND fields[8] NOT LIKE '%.0000 %'
+            THEN try_strptime(fields[8], '%d.%m.%Y %H:%M') END AS creation_date
+    FROM split_line line
+    LEFT JOIN (
+        SELECT folder, file_name, [lower(piece) FOR piece IN pieces] AS names,
+            [if(len([other FOR other IN names IF other = name]) = 1, list_position(names, name), NULL) FOR name IN [
+                'source_system', 'claim_id', 'contract_source_system', 'contract_id',
+                'claim_type', 'date_of_loss', 'amount', 'creation_date']] AS positions
+        FROM split_line
+        WHERE line_no = 1
+    ) USING (folder, file_name)
+    WHERE line_no > 1
 )

@@ -12,12 +12,12 @@ from claimstrata.plans.digests import audit, backlog, responses
 from claimstrata.plans.history import claims as claim_history
 from claimstrata.plans.history import contracts as contract_history
 from claimstrata.plans.losses import contracts as contract_losses
-from claimstrata.plans.losses import development, exposure, lags, layers, totals
+from claimstrata.plans.losses import development, exposure, lags, layers, ratios, totals
 from claimstrata.plans.quality import deliveries, files, formats, loads, rules
 from claimstrata.plans.reconciliation import cover, duplicates, orphans, silver
 from claimstrata.plans.sketches import claims as claim_sketches
 from claimstrata.plans.sketches import membership
-from claimstrata.plans.transactions import mapping, previews, publishing, replay
+from claimstrata.plans.transactions import mapping, previews
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report
@@ -30,13 +30,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         mapping.claim_type_labels,
         mapping.claim_directions,
         mapping.claim_iso_dates,
-        publishing.gold_transactions,
-        publishing.gold_publish,
-        publishing.gold_snapshot_history,
-        publishing.gold_business_month_refresh,
+        mapping.gold_transactions,
         previews.show_digests,
         previews.show_silver,
-        replay.silver_replay_with_restart,
         backlog.claim_ids_distinct,
         backlog.claim_id_digests,
         backlog.digest_table_rebuild,
@@ -75,6 +71,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         contract_losses.largest_claims_per_contract,
         contract_losses.contract_running_loss,
         contract_losses.contract_peak_three_day_loss,
+        ratios.contract_loss_ratios,
         layers.excess_of_loss_recoveries,
         development.loss_development_triangle,
         development.chain_ladder_reserves,

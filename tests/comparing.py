@@ -19,6 +19,8 @@ TABLES = (
     "silver_transaction",
     "claim_lines",
     "contract_lines",
+    "daily_claim_lines",
+    "contract_terms",
 )
 
 

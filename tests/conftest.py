@@ -8,8 +8,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from claimstrata.operators.merge import RevisedTable
 from claimstrata.session import build_session
-from claimstrata.sources.stored import StoredTable
 from tests.samples import data_folder, odd_tables
 
 
@@ -67,19 +67,25 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture
-def table(spark: SparkSession, tmp_path) -> Callable[..., StoredTable]:
+def table(spark: SparkSession, tmp_path) -> Callable[..., RevisedTable]:
     """Open a stored table of this test by name. Each call opens it anew, as a restarted job would."""
-    return lambda name="table": StoredTable(spark, str(tmp_path / name))
+    return lambda name="table": RevisedTable(spark, str(tmp_path / name))
+
+
+def _data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

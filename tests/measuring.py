@@ -1,8 +1,10 @@
-"""How many rows the tasks of a piece of work received from shuffles, according to Spark's event log."""
+"""How many rows the tasks of a piece of work read and received from shuffles, according to Spark's event log."""
 
 from __future__ import annotations
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Callable
 from pathlib import Path
 
@@ -13,21 +15,38 @@ AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+_MEASURED = re.compile(rb'{"Event":"SparkListener(TaskEnd|StageCompleted)"')
 
 
 def shuffled_rows_per_task(spark: SparkSession, work: Callable[[], object]) -> list[list[int]]:
     """Do the work, computing any DataFrame that it returns. The result has one list of row counts per stage."""
+    stages: dict[int, list[int]] = {}
+    for task in _events(spark, work)["SparkListenerTaskEnd"]:
+        received = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+        stages.setdefault(task["Stage ID"], []).append(received)
+    return list(stages.values())
+
+
+def text_lines_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work and return how many lines its scans of CSV and text files have read in all."""
+    events = _events(spark, work)
+    stages = (event["Stage Info"] for event in events["SparkListenerStageCompleted"])
+    scans = {stage["Stage ID"] for stage in stages if re.search("Scan (csv|text)", str(stage["RDD Info"]))}
+    tasks = (task for task in events["SparkListenerTaskEnd"] if task["Stage ID"] in scans)
+    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def _events(spark: SparkSession, work: Callable[[], object]) -> dict[str, list[dict]]:
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    events = spark.sparkContext._jsc.sc().listenerBus()
-    events.waitUntilEmpty()
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+    bus.waitUntilEmpty()
     start = log.stat().st_size
     if isinstance(result := work(), DataFrame):
         result.write.format("noop").mode("overwrite").save()
-    events.waitUntilEmpty()
-    stages: dict[int, list[int]] = {}
+    bus.waitUntilEmpty()
+    events = defaultdict(list)
     with log.open("rb") as lines:
         lines.seek(start)
-        for task in (json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')):
-            received = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            stages.setdefault(task["Stage ID"], []).append(received)
-    return list(stages.values())
+        for event in (json.loads(line) for line in lines if _MEASURED.match(line)):
+            events[event["Event"]].append(event)
+    return events

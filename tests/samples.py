@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
 import random
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -75,6 +77,14 @@ COLUMNS = {
     },
     "claim_lines": _LINE,
     "contract_lines": _LINE,
+    "daily_claim_lines": _LINE,
+    "contract_terms": {
+        "terms_id": (_LONG, 1),
+        "contract_id": (_LONG, 10),
+        "cover_year": (_INT, 2021),
+        "agreed_on": (_DAY, JANUARY),
+        "premium": (pa.decimal128(16, 5), Decimal(100)),
+    },
 }
 
 
@@ -91,13 +101,18 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 
 def data_folder(folder: Path, **tables: list[dict]) -> str:
-    """Write all seven tables, empty unless rows are given, and return the folder."""
+    """Write all tables, empty unless rows are given, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in COLUMNS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def stated_time(report: Callable) -> dict[str, datetime]:
+    """For a report that stamps its rows, the run time that its SQL states."""
+    return {"run_time": NOW} if "run_time" in inspect.signature(report).parameters else {}
+
+
 def text_folder(folder: Path, **files: list[str]) -> str:
     """Write each file with its lines and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -179,6 +194,12 @@ def _odd_values() -> dict[str, dict[str, list]]:
             "system_timestamp": loads,
             "nse_id": ["d1", "", None, None],
         },
+        "contract_terms": {
+            "contract_id": [*contract_ids, 77],
+            "cover_year": [2020, 2021, 2022, None],
+            "agreed_on": deliveries,
+            "premium": amounts,
+        },
     }
 
 
@@ -202,8 +223,22 @@ def _odd_lines(chance: random.Random, header: str, kinds: str) -> list[dict]:
     return rows
 
 
+def _lines_under_odd_headers(chance: random.Random) -> list[dict]:
+    names = CLAIM_HEADER.split(",")
+    layouts = {
+        ",".join(f'"{name.lower()}"' for name in reversed(names)): "madiittt",
+        f"NOTE,{CLAIM_HEADER},,NOTE": "ttttiidamtt",
+        f"{CLAIM_HEADER},Amount": "tttiidama",
+        CLAIM_HEADER.replace("CLAIM_ID", " CLAIM_ID"): "tttiidam",
+        f'"{CLAIM_HEADER}': "tttiidam",
+        "claim_id": "t",
+    }
+    files = (_odd_lines(chance, header, kinds) for header, kinds in layouts.items())
+    return [row | {"file_name": "x" * no + row["file_name"]} for no, rows in enumerate(files) for row in rows]
+
+
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """All seven tables, full of nulls, copies, restatements, ties and invalid text."""
+    """All tables, full of nulls, copies, restatements, ties and invalid text."""
     chance = random.Random(seed)
     sizes = {"bronze_claim": 500, "bronze_contract": 60, "bronze_nse_id": 120, "digest_responses": 300}
     tables = {}
@@ -217,4 +252,6 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     tables["digest_responses"] = [row | {"request_id": no} for no, row in enumerate(tables["digest_responses"])]
     tables["claim_lines"] = _odd_lines(chance, CLAIM_HEADER, "tttiidam")
     tables["contract_lines"] = _odd_lines(chance, CONTRACT_HEADER, "titddm")
+    tables["daily_claim_lines"] = _lines_under_odd_headers(chance)
+    tables["contract_terms"] = [row | {"terms_id": no} for no, row in enumerate(tables["contract_terms"])]
     return tables

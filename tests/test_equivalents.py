@@ -7,6 +7,7 @@ import pytest
 from claimstrata.plans.equivalents import equivalent_sql
 from claimstrata.reports import REPORTS
 from tests.comparing import assert_same_rows, run_sql
+from tests.samples import stated_time
 
 STATED_IN_SQL = sorted(path.stem for path in resources.files("claimstrata.plans").glob("*/*.sql"))
 
@@ -17,4 +18,4 @@ def test_report_equals_its_sql(spark, request, name, folder):
     data_dir, report = request.getfixturevalue(folder), REPORTS[name]
     expected = run_sql(data_dir, equivalent_sql(report))
     assert expected.num_rows > 0 or folder == "empty_dir"
-    assert_same_rows(report(spark, data_dir), expected)
+    assert_same_rows(report(spark, data_dir, **stated_time(report)), expected)

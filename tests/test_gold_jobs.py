@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimstrata.jobs import gold
 from claimstrata.plans.transactions.previews import preview_gold, show_silver
@@ -27,6 +28,25 @@ def test_a_publication_replaces_all_earlier_days(spark, tmp_path):
     assert_same_rows(published, [(*row, 2024, 4, 5) for row in rows_of(silver)])
 
 
+@pytest.mark.parametrize("publish", [gold.publish, gold.publish_snapshot, gold.refresh_loss_months])
+def test_a_failed_publication_leaves_the_earlier_one(spark, tmp_path, publish):
+    silver, path = frame(spark, "silver_transaction", [{}, {"nse_id": None}]), str(tmp_path / "gold")
+    earlier = rows_of(publish(silver, path, APRIL).select(silver.columns))
+    files = set(tmp_path.rglob("*.parquet"))
+    with pytest.raises(Exception, match="made-up failure"):
+        publish(silver.withColumn("nse_id", F.raise_error("made-up failure").cast("string")), path, APRIL)
+    assert_same_rows(spark.read.parquet(path).select(silver.columns), earlier)
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_a_snapshot_without_rows_empties_its_day_and_what_it_replaced_is_listed(spark, tmp_path):
+    silver, path = frame(spark, "silver_transaction", [{}]), str(tmp_path / "gold")
+    for rows, day in ((silver, JANUARY), (silver, APRIL), (silver.limit(0), APRIL)):
+        published = gold.publish_snapshot(rows, path, day)
+    assert_same_rows(published.select("month"), [(1,)])
+    assert_same_rows(spark.read.parquet(*gold.replaced_publications(spark, path)).select("month"), [(4,)])
+
+
 def test_a_folder_that_is_not_gold_is_not_overwritten(spark, table, tmp_path):
     silver = frame(spark, "silver_transaction", [{}])
     table().append(silver)

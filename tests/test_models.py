@@ -137,6 +137,19 @@ def test_planted_anomalies_come_first_and_for_the_right_reason(spark):
     assert len(flagged) == 43 + 10
 
 
+def test_sending_claims_again_changes_no_score_and_odd_signs_stand_out(spark):
+    usual = [{"claim_id": f"CL_{number}", "amount": 900 + 5 * number} for number in range(40)]
+    odd = [{"claim_id": name, "amount": amount} for name, amount in (("A", 10**6), (None, -1000), ("C", 0))]
+
+    def scores(claims):
+        scored = with_anomaly_scores(frame(spark, "bronze_claim", claims), frame(spark, "bronze_contract", [{}]))
+        return {(row.claim_id, round(row.amount_score, 9), round(row.anomaly_score, 9)) for row in scored.collect()}
+
+    once = scores(usual + odd)
+    assert scores(usual + usual[:7] + odd * 3) == once
+    assert {claim_id for claim_id, amount_score, _ in once if amount_score > 3} == {"A", None, "C"}
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 def test_every_claim_has_a_finite_anomaly_score(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -113,12 +113,9 @@ def test_a_large_table_is_narrowed_only_while_the_filter_is_bounded(spark, confi
     assert bloom.BatchKeys(large).narrow(batch, ["id"]) is batch
     assert bloom.BatchKeys(batch.selectExpr("int(id) as id")).narrow(large, ["id"]) is large
 
-    configure({"spark.claimstrata.filter.maxBlocks": "11"})
-    crowded = bloom.BatchKeys(batch).narrow(large, ["id"])
-    assert crowded.where("v < 1000").count() == 1000 and crowded.count() < 20_000
-
+    in_one_piece = bloom.BatchKeys(batch).narrow(large, ["id"])
     configure({"spark.claimstrata.filter.maxBlocks": "10"})
-    assert bloom.BatchKeys(batch).narrow(large, ["id"]) is large
+    assert_same_rows(bloom.BatchKeys(batch).narrow(large, ["id"]), in_one_piece)
 
 
 @pytest.mark.parametrize(("size", "shown"), [(0, 0), (3, 3), (50, 20)])

@@ -16,7 +16,7 @@ from claimstrata.plans.reconciliation.cover import cover_spans, uncovered_claims
 from claimstrata.plans.reconciliation.duplicates import loss_groups, near_duplicates
 from claimstrata.plans.reconciliation.orphans import contracts_one_digit_away
 from tests.comparing import assert_same_rows
-from tests.samples import APRIL, JANUARY, JULY, frame
+from tests.samples import APRIL, JANUARY, JULY, NOW, frame
 
 
 def day_text(days_into_2021):
@@ -98,6 +98,26 @@ def test_a_layer_pays_each_claim_once_until_the_year_is_exhausted(spark):
     assert_same_rows(recoveries, [(10, 2021, 4, 110, 100, date(2021, 4, 1)), (10, 2022, 1, 1, 1, None)])
 
 
+@pytest.mark.parametrize(
+    ("rows", "claims_and_losses"),
+    [
+        (
+            [{}, {"transaction_direction": "REINSURANCE", "conformed_value": 45.0, "business_date": "2023-05-05"}],
+            [(2021, 1, 20), (2023, 1, 35)],
+        ),
+        ([{"source_system_id": number} for number in ("", "", None, None)], [(2021, 2, 40)]),
+        ([{"source_system_id": "", "conformed_value": value} for value in (15.0, 16.0)], [(2021, 2, 11)]),
+        ([{}, {"conformed_value": 12.0, "business_date": "2022-01-01", "system_timestamp": NOW}], [(2022, 1, 2)]),
+        ([{}, {"conformed_value": 10.0, "system_timestamp": NOW}], []),
+    ],
+    ids=["two prefixes", "copies without ids", "two losses without ids", "restated down", "restated below the layer"],
+)
+def test_which_transactions_are_one_claim_to_a_layer(spark, rows, claims_and_losses):
+    silver = frame(spark, "silver_transaction", [{"conformed_value": 30.0} | row for row in rows])
+    recoveries = layer_recoveries(silver, retention=10, limit=40, reinstatements=2)
+    assert_same_rows(recoveries.select("loss_year", "claims", "layer_loss"), claims_and_losses)
+
+
 def test_lag_percentiles_equal_those_of_the_sorted_lags(spark):
     lags = random.Random(5).choices(range(200), k=101)
     rows = [{"date_of_loss": day_text(0), "creation_date": f"{day_text(lag)} 23:59"} for lag in (*lags, -1)]

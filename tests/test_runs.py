@@ -3,6 +3,8 @@
 import json
 from dataclasses import asdict, replace
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from claimstrata.streaming.run import STREAMS
 from tests import plain
 from tests.comparing import assert_same_rows
 from tests.crashing import Crash, crash_at_commit
+from tests.measuring import AT_SCALE, text_lines_read
 from tests.samples import CLAIM_HEADER, CLAIM_LINE, CONTRACT_HEADER, NOW, frame, text_folder
 
 DATES = ("2021-02-01", "2021-03-05 08:15:00", NOW)
@@ -36,11 +39,14 @@ def settings(tmp_path):
         "digests": "bronze_nse_id",
         "responses": "digest_responses",
         "silver": "silver_transaction",
+        "typed_claims": "typed_claim",
+        "purge_record": "purged_claim",
     }
     folders = ("gold", "gold_snapshots", "gold_by_month", "quarantine", "progress", "screened", "streams")
     return Settings(
         claim_files=text_folder(tmp_path / "claims", a=claims),
         contract_files=text_folder(tmp_path / "contracts", a=contracts),
+        retention_years=10,
         **{setting: str(tmp_path / f"{name}.parquet") for setting, name in tables.items()},
         **{name: str(tmp_path / name) for name in folders},
     )
@@ -66,7 +72,77 @@ def test_a_crashed_run_resumes_with_the_first_unfinished_job(spark, settings, co
         run_jobs(spark, settings, FILES_TO_GOLD, NOW)
     assert tuple(run_jobs(spark, settings, FILES_TO_GOLD, NOW)) == FILES_TO_GOLD[first_open_job:]
     assert_same_rows(read_gold(spark, settings.gold), GOLD)
-    assert_same_rows(StoredTable(spark, f"{settings.quarantine}/bronze_claim").read(), [("a", "cut,off")])
+    assert_same_rows(StoredTable(spark, f"{settings.quarantine}/bronze_claim").read(), [("a", "malformed", "cut,off")])
+
+
+@pytest.mark.parametrize("with_quarantine", [False, True])
+def test_each_file_is_read_once_even_if_the_stored_tables_are_large(spark, configure, settings, with_quarantine):
+    run_jobs(spark, settings, ["digests", "silver"], NOW)
+    for path, key in ((settings.digests, "claim_id"), (settings.silver, "source_system_id")):
+        copies = spark.read.parquet(path).withColumn(key, F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+        StoredTable(spark, path).append(copies.withColumn(key, F.md5(F.col(key).cast("string"))))
+    lines = [CLAIM_LINE.replace("CL_1", f"CL_{number}") for number in range(1000)]
+    text_folder(Path(settings.claim_files), a=[CLAIM_HEADER, *lines])
+    text_folder(Path(settings.contract_files), a=[CONTRACT_HEADER, *(f"K3,{number},,,," for number in range(300))])
+    configure(AT_SCALE | {"spark.claimstrata.filter.minTableBytes": "0"})
+    settings = replace(settings, quarantine=settings.quarantine if with_quarantine else None)
+    for job, lines_in_files in (("digests", 1000), ("silver", 1300)):
+        read = text_lines_read(spark, partial(run_jobs, spark, settings, [job], NOW + timedelta(days=1)))
+        assert lines_in_files <= read < lines_in_files + 10
+
+
+def swapped(line):
+    first, second, *others = line.split(",")
+    return ",".join([second, first, *others])
+
+
+@pytest.mark.parametrize(("by_position", "number"), [(False, "1"), (True, "")])
+def test_a_reordered_header_is_reported_however_fields_are_found(spark, settings, caplog, by_position, number):
+    text_folder(Path(settings.claim_files), a=[swapped(CLAIM_HEADER), swapped(CLAIM_LINE), "cut,off"])
+    run_jobs(spark, replace(settings, by_position=by_position), ["digests", "silver"], NOW)
+    assert_same_rows(spark.read.parquet(settings.silver).select("source_system_id"), [(number,)])
+    reported = spark.read.parquet(f"{settings.quarantine}/bronze_claim_headers")
+    assert_same_rows(reported, [("a", swapped(CLAIM_HEADER), "")])
+    assert "differ from the declared header" in caplog.text
+
+
+@pytest.mark.parametrize("with_quarantine", [False, True])
+def test_the_digest_job_needs_only_the_claim_id(spark, settings, with_quarantine):
+    text_folder(Path(settings.claim_files), a=["Claim_Id", "CL_1", '"RX,2"', "CL_1"])
+    run_jobs(spark, replace(settings, quarantine=settings.quarantine if with_quarantine else None), ["digests"], NOW)
+    assert_same_rows(spark.read.parquet(settings.digests).select("claim_id"), [("CL_1",), ("RX,2",)])
+
+
+@pytest.mark.parametrize("commit", [1, 2])
+def test_the_daily_load_takes_each_file_once(spark, settings, commit):
+    def load(day):
+        return run_jobs(spark, settings, ["silver_incremental"], NOW + timedelta(days=day))["silver_incremental"]
+
+    StoredTable(spark, settings.contract_table).append(frame(spark, "bronze_contract", [{}]))
+    StoredTable(spark, settings.digests).append(frame(spark, "bronze_nse_id", [{}]))
+    with crash_at_commit(commit), pytest.raises(Crash):
+        load(0)
+    text_folder(Path(settings.claim_files), **{"ids [only]": ["CLAIM_ID", "CL_7"]})
+    assert load(0) == {"new_files": 2, "added_rows": 2}
+    assert text_lines_read(spark, lambda: load(1)) == 0
+    lines = [CLAIM_HEADER, CLAIM_LINE, CLAIM_LINE.replace("CL_1", "CL_2")]
+    text_folder(Path(settings.claim_files), b=list(map(swapped, lines)))
+    assert load(2) == {"new_files": 1, "added_rows": 1}
+
+    stored = spark.read.parquet(settings.silver).select("source_system_id", "nse_id")
+    assert_same_rows(stored, [("1", "d1"), (None, None), ("2", None)])
+    set_aside = [("a", "malformed", "cut,off"), ("ids [only]", "incomplete_header", "CL_7")]
+    assert_same_rows(spark.read.parquet(f"{settings.quarantine}/bronze_claim"), set_aside)
+
+
+def test_no_later_load_brings_a_purged_claim_back(spark, settings):
+    loads = ["bronze", "typed_claims", "digests", "silver", "silver_incremental", "silver_upsert"]
+    run_jobs(spark, settings, ["bronze", "digests", "silver"], NOW)
+    assert run_jobs(spark, replace(settings, retention_years=3), ["purge"], NOW)["purge"]["purged_numbers"] == 1
+    run_jobs(spark, settings, loads, NOW + timedelta(days=1))
+    for path in (settings.claim_table, settings.typed_claims, settings.digests):
+        assert spark.read.parquet(path).where("claim_id is not null").count() == 0
+    assert spark.read.parquet(settings.silver).where("source_system_id is not null").count() == 0
 
 
 def test_silver_needs_the_digest_table(spark, settings):
@@ -117,7 +193,7 @@ def test_every_job_runs_and_reports_read_what_they_wrote(spark, settings, tmp_pa
     # A file stands in for the digest service.
     service = text_folder(tmp_path / "service", CL_9=['{"Digest":"d9"}'])
     settings = replace(settings, claim_files=more_claims, digest_service=f"file://{service}/{{claim_id}}")
-    later = run_jobs(spark, settings, [name for name in JOBS if name not in figures], NOW)
+    later = run_jobs(spark, settings, [name for name in JOBS if name not in (*figures, "silver_incremental")], NOW)
     assert later["digest_requests"] == {"calls": 1}
     assert later["digest_responses"] == {"added_ids": 1}
     assert later["silver_replay"] == {"deliveries": 1}

@@ -113,11 +113,28 @@ def test_the_deduplicating_load_adds_the_earliest_row_and_can_be_repeated(spark,
 
 def test_the_upsert_keeps_the_latest_row_and_can_be_repeated(spark, table):
     table().append(frame(spark, "silver_transaction", STORED))
-    for _ in range(2):
-        assert upsert_silver(bronze(spark, VERSIONS, [{}, {}]), table(), F.lit(NOW)) == 2
+    for written_keys in (2, 0):
+        assert upsert_silver(bronze(spark, VERSIONS, [{}, {}]), table(), F.lit(NOW)) == written_keys
         assert_same_rows(table().read().select(KEY_AND_VALUE), [("1", 10, 5.0), ("2", 10, 1.0), (None, 10, 10.0)])
 
 
+def test_a_later_upsert_conforms_only_new_deliveries_and_the_claims_of_new_contracts(spark, table):
+    claims, contracts = [{}, {"claim_id": "CL_2"}, {"claim_id": "CL_3", "contract_id": 11}], [{}]
+
+    def upserted_after(new_claims=(), new_contracts=()):
+        claims.extend(new_claims)
+        contracts.extend(new_contracts)
+        return upsert_silver(bronze(spark, claims, contracts), table(), F.now())
+
+    assert upserted_after() == 3
+    assert upserted_after([{"amount": 30, "delivered_on": JULY}]) == 1
+    assert upserted_after(new_contracts=[{"contract_id": 11, "delivered_on": JULY}]) == 1
+    # A delivery that lands after a later one must not undo it.
+    assert upserted_after([{"amount": 20, "delivered_on": APRIL}]) == 1
+    expected = [("1", 10, 30.0), ("2", 10, 10.0), ("3", None, 10.0), ("3", 11, 10.0)]
+    assert_same_rows(table().read().select(KEY_AND_VALUE), expected)
+
+
 @pytest.mark.parametrize("commit", [1, 2, 3])
 def test_a_replay_that_crashed_resumes_without_lost_or_doubled_rows(spark, table, commit):
     days = [JANUARY, APRIL, JULY]

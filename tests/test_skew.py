@@ -7,15 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from claimstrata.jobs import digests, repairs, silver
+from claimstrata.jobs import digests, repairs, retention, silver
 from claimstrata.operators.conform import conform
+from claimstrata.operators.joins import HotKeys, lookup_join, repeat_rows
 from claimstrata.plans.equivalents import equivalent_sql
 from claimstrata.reports import REPORTS
 from claimstrata.sources.scratch import materialize
 from claimstrata.sources.tables import read_table, read_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.measuring import AT_SCALE, shuffled_rows_per_task
-from tests.samples import EARLIER, NOW, OCTOBER, arrow_table, frame
+from tests.samples import EARLIER, NOW, OCTOBER, arrow_table, frame, stated_time
 
 ROWS, FILES = 18_000, 16
 HOT_GROUP = ROWS // 3
@@ -44,6 +45,7 @@ SKEWED_ROW = {
     "bronze_nse_id": lambda n: {"claim_id": f"CL_{n}", "digest": str(n) if n % 3 else "shared"},
     "digest_responses": lambda n: {"request_id": n, "claim_id": f"U_{n}" if n % 3 else "U", "http_status": 200 + n % 2},
     "silver_transaction": transaction,
+    "contract_terms": lambda n: {"terms_id": n, "contract_id": n if n % 3 else 11},
 }
 
 
@@ -90,6 +92,7 @@ ALSO_COMPARED = [
     "claims_latest_version",
     "claims_outside_cover",
     "contract_cover_spans",
+    "contract_loss_ratios",
     "contract_loss_summary",
     "contract_running_loss",
     "contract_version_history",
@@ -104,7 +107,6 @@ ALSO_COMPARED = [
     "primary_key_violations",
     "reporting_lag_percentiles",
     "silver_merge_dry_run",
-    "silver_replay_with_restart",
     "silver_transactions",
     "transaction_totals_cube",
     "unprocessed_claim_ids",
@@ -114,7 +116,8 @@ ALSO_COMPARED = [
 @pytest.mark.parametrize("name", ONLY_BALANCED + ALSO_COMPARED)
 def test_report_spreads_hot_groups(spark, skewed_dir, name):
     report, results = REPORTS[name], []
-    assert_balanced(spark, lambda: results.append(materialize(report(spark, skewed_dir), "result")))
+    options = stated_time(report)
+    assert_balanced(spark, lambda: results.append(materialize(report(spark, skewed_dir, **options), "result")))
     if name in ALSO_COMPARED:
         assert_same_rows(results[0], run_sql(skewed_dir, equivalent_sql(report)))
 
@@ -148,6 +151,34 @@ def test_the_copies_that_one_contract_causes_are_made_by_many_tasks(spark):
     assert sum(per_task) == 200_000 and max(per_task) < 20_000
 
 
+def test_only_the_rows_with_masses_of_copies_are_shuffled(spark):
+    copies = repeat_rows(spark.range(3000), F.expr("if(id = 0, 40960, 2)"), spread=True)
+    assert sum(map(sum, shuffled_rows_per_task(spark, lambda: copies))) == 10
+    assert copies.count() == 40960 + 2 * 2999
+
+
+def test_hundreds_of_hot_keys_are_all_spread(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    rows = spark.range(0, 1_500_000, numPartitions=16).selectExpr("id % 300 as k", "id % 7 as other")
+    hot = HotKeys(rows, ["other"], ["k"])
+    assert len(hot.hashes) == 300
+    tasks = shuffled_rows_per_task(spark, lambda: lookup_join(rows, spark.range(300).toDF("k"), ["k"], hot=hot))[-1]
+    assert max(tasks) < 2 * sum(tasks) / 200
+
+
+def test_a_replay_and_a_purge_spread_hot_groups(spark, configure, table, skewed_dir):
+    # As on a cluster, a delivery is larger than the size to which Spark rebalances partitions.
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    bronze = silver.Bronze(*read_tables(spark, skewed_dir, "bronze_claim", "bronze_contract", "bronze_nse_id"))
+    assert_balanced(spark, lambda: silver.replay_deliveries(bronze, table("silver")))
+    assert table("silver").read().count() == ROWS
+    table("claims").append(bronze.claims)
+    table("digests").append(bronze.digests)
+    tables = retention.PurgedTables(*map(table, retention.PurgedTables._fields))
+    assert_balanced(spark, lambda: retention.purge_expired(tables, table("record"), NOW))
+    assert table("silver").read().count() == 0
+
+
 def test_digest_loads_spread_hot_groups(spark, table, skewed_dir):
     claims, responses = read_tables(spark, skewed_dir, "bronze_claim", "digest_responses")
     table().append(read_table(spark, skewed_dir, "bronze_nse_id"))

@@ -125,6 +125,7 @@ def test_each_data_line_is_a_typed_row_or_malformed_and_none_is_shuffled(spark,
     assert_same_rows(typed_rows(lines, CLAIM), typed)
     assert_same_rows(malformed_lines(lines, CLAIM), [("a", line) for line in bad])
     assert not any(map(any, shuffled_rows_per_task(spark, lambda: typed_rows(lines, CLAIM))))
+    assert "Python" not in typed_rows(lines, CLAIM)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):

@@ -1,14 +1,17 @@
 """Stored tables, merges into them and their compaction."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimstrata.jobs.compaction import compact
-from claimstrata.operators.merge import MergeKey, insert_new, upsert
+from claimstrata.operators.merge import MergeKey, insert_new, rewrite, upsert
+from claimstrata.sources.files import Files
 from claimstrata.sources.stored import Load
 from tests.comparing import assert_same_rows
+from tests.crashing import Crash, crash_at_commit
 
 KEY = MergeKey(("k", "c"), null_safe=("c",))
 
@@ -40,9 +43,9 @@ def test_an_unreadable_table_is_not_taken_for_a_missing_one(table, tmp_path):
 
 def test_a_lost_data_file_is_noticed(table, rows, tmp_path):
     table().append(rows((1, 1, "a")))
-    (part,) = (tmp_path / "table" / "_parts").iterdir()
-    part.rename(tmp_path / "elsewhere")
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    table().append(rows((2, 2, "b")))
+    next((tmp_path / "table").glob("*.parquet")).rename(tmp_path / "elsewhere")
+    with pytest.raises(FileNotFoundError, match="lost"):
         table().read()
 
 
@@ -68,6 +71,84 @@ def test_plain_parquet_is_the_first_content(table, rows):
     assert_same_rows(table().read(), [(1, 1, "new"), (2, 2, "old"), (3, 3, "added")])
 
 
+def test_a_plain_reader_sees_every_change(spark, table, rows):
+    rows((1, 1, "old")).write.parquet(table().path)
+    changes = [
+        (lambda: table().append(rows((2, 2, "a")).select("v", "c", "k")), [(1, 1, "old"), (2, 2, "a")]),
+        (lambda: upsert(table(), rows((1, 1, "new")), KEY), [(1, 1, "new"), (2, 2, "a")]),
+        (lambda: compact(table()), [(1, 1, "new"), (2, 2, "a")]),
+        (lambda: table().overwrite(rows()), []),
+    ]
+    for change, expected in changes:
+        change()
+        assert_same_rows(spark.read.parquet(table().path), expected)
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_change_that_was_interrupted_while_moving_files_is_finished_by_the_next_user(spark, table, rows, moves):
+    table().append(rows((1, 1, "old"), (2, 2, "old")))
+    move, allowed = Files.move, iter(range(moves))
+
+    def move_or_crash(*arguments):
+        if next(allowed, None) is None:
+            raise Crash
+        move(*arguments)
+
+    with patch.object(Files, "move", move_or_crash), pytest.raises(Crash):
+        upsert(table(), rows((1, 1, "new")), KEY, Load("feed"))
+    assert table().has(Load("feed"))
+    assert_same_rows(spark.read.parquet(table().path), [(1, 1, "new"), (2, 2, "old")])
+
+
+@pytest.fixture
+def large(spark, table):
+    """Fills the table with 50,000 keys, and gives every n-th of them with another value."""
+    keys = spark.range(0, 50_000, numPartitions=8).selectExpr("int(id) as k", "nullif(int(id % 5), 0) as c")
+    keys.withColumn("v", F.md5(F.col("k").cast("string"))).write.parquet(table().path)
+    return lambda step, value: keys.where(F.col("k") % step == 0).withColumn("v", F.lit(value)).coalesce(1)
+
+
+def changed_values(stored):
+    return stored.groupBy(F.when(F.length("v") < 32, F.col("v"))).count()
+
+
+def test_a_small_upsert_writes_little_and_no_reader_gets_outdated_rows(spark, table, large, tmp_path):
+    def bytes_on_disk():
+        return sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file())
+
+    before = bytes_on_disk()
+    assert [upsert(table(), large(1000, "a"), KEY, Load("feed")) for _ in range(2)] == [50, 0]
+    upsert(table(), large(2000, "b"), KEY)
+    assert insert_new(table(), large(1000, "ignored"), KEY) == 0
+    assert bytes_on_disk() < 1.02 * before
+    expected = [(None, 49_950), ("a", 25), ("b", 25)]
+    assert_same_rows(changed_values(table().read()), expected)
+    with pytest.raises(Exception, match="UNFOLDED"):
+        spark.read.parquet(table().path).collect()
+
+    compact(table())
+    assert_same_rows(changed_values(spark.read.parquet(table().path)), expected)
+    assert table().has(Load("feed"))
+
+
+@pytest.mark.parametrize("commit", [1, 2, 3])
+def test_revisions_are_folded_in_once_they_are_many_even_after_a_crash(spark, table, large, commit):
+    upsert(table(), large(1001, "a"), KEY)
+    with crash_at_commit(commit), pytest.raises(Crash):
+        upsert(table(), large(1, "b"), KEY)
+    assert_same_rows(changed_values(table().read()), [(None, 49_950), ("a", 50)] if commit == 1 else [("b", 50_000)])
+    upsert(table(), large(1, "b"), KEY)
+    assert_same_rows(changed_values(spark.read.parquet(table().path)), [("b", 50_000)])
+
+
+def test_rewriting_and_overwriting_take_revisions_into_account(table, large):
+    upsert(table(), large(1000, "a"), KEY)
+    assert rewrite(table(), lambda stored: stored.where("v = 'a'"), lambda stored: stored.where("v != 'a'")) == 50
+    upsert(table(), large(5000, "b"), KEY)
+    table().overwrite(table().read().where("k < 3"))
+    assert_same_rows(changed_values(table().read()), [(None, 2), ("b", 1)])
+
+
 def test_a_named_load_is_applied_once(table, rows):
     counts = [table().append(rows((number, 0, "a")), Load("feed", number)) for number in (0, 0, 1, 0)]
     assert counts == [1, 0, 1, 0]
@@ -78,7 +159,7 @@ def test_a_named_load_is_applied_once(table, rows):
 
 def test_a_table_without_rows_keeps_its_columns(table, rows):
     table().append(rows())
-    assert table().read().dtypes == rows().dtypes and table().data_files() == {}
+    assert table().read().dtypes == table().spark.read.parquet(table().path).dtypes == rows().dtypes
 
 
 @pytest.mark.parametrize("change", [insert_new, upsert, lambda table, new, _: table.overwrite(new)])
@@ -94,14 +175,14 @@ def test_rows_that_were_written_but_not_committed_stay_invisible(table, rows):
     assert not table().exists
     table().append(rows((2, 2, "kept")))
     assert_same_rows(table().read(), [(2, 2, "kept")])
-    assert [name.startswith(part.location) for name in table().unused_files()] == [True]
+    assert [name.startswith(part.folder.path) for name in table().unused_files()] == [True]
 
 
-def test_a_writer_that_was_overtaken_fails_and_a_reader_keeps_its_view(table, rows):
+def test_a_writer_that_was_overtaken_fails(table, rows):
     table().append(rows((1, 1, "first")))
     slow = table()
     table().overwrite(rows((1, 1, "second")))
-    assert_same_rows(slow.read(), [(1, 1, "first")])
+    assert_same_rows(slow.read(), [(1, 1, "second")])
     with pytest.raises(FileExistsError):
         slow.append(rows((1, 1, "third")))
     assert_same_rows(table().read(), [(1, 1, "second")])
@@ -147,4 +228,4 @@ def test_compaction_reaches_the_target_size_and_keeps_the_rows(spark, table):
 
     version = table().version
     assert compact(table(), target) == (3, 3) and table().version == version
-    assert all(Path(table().path, name).exists() for name in table().unused_files())
+    assert all(Path(name).exists() for name in table().unused_files())

@@ -1,7 +1,8 @@
 """The streams, each with a crash before a commit and a restart from its checkpoint."""
 
+import json
 import os
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -11,10 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimstrata.cli import main
 from claimstrata.jobs.gold import read_gold
 from claimstrata.settings import Settings
-from claimstrata.streaming.contracts import give_up_waiting
-from claimstrata.streaming.run import Stream, match_tables
+from claimstrata.streaming.run import Stream
 from tests import plain
 from tests.comparing import assert_same_rows
 from tests.crashing import crash_at_commit
@@ -29,7 +30,7 @@ LANDINGS = {
 
 @pytest.fixture
 def stream(spark, tmp_path):
-    names = [*LANDINGS.values(), "claim_files", "contract_table", "digests", "silver", "streams"]
+    names = [*LANDINGS.values(), "claim_files", "contract_table", "digests", "silver", "streams", "purge_record"]
     for name in names:
         (tmp_path / name).mkdir()
     return lambda name: Stream(spark, Settings(**{setting: str(tmp_path / setting) for setting in names}), name)
@@ -181,14 +182,37 @@ def test_a_claim_waits_a_hundred_days_for_its_contract(stream, land):
     too_late = last_day + timedelta(days=1)
     land("bronze_contract", {"contract_id": 2, "delivered_on": last_day}, {"contract_id": 3, "delivered_on": too_late})
     land("bronze_claim", {"contract_id": 5, "delivered_on": JULY})
-    catch_up(match, crashing_at=3)
+    catch_up(match, crashing_at=4)
     later = [(2, last_day, "waited"), (2, last_day, "waited"), (3, None, "unmatched"), (4, None, "unmatched")]
     assert_same_rows(written(), at_once + later)
 
-    assert [give_up_waiting(match_tables(match)) for _ in range(2)] == [1, 0]
+    assert [match.finish() for _ in range(2)] == [1, 0]
     assert_same_rows(written(), [*at_once, *later, (5, None, "unmatched")])
 
 
+def test_an_amendment_releases_overdue_claims_and_the_command_line_the_rest(spark, stream, land, tmp_path):
+    match = stream("contract_match")
+    land("bronze_contract", {})
+    land("bronze_claim", {"contract_id": 1}, {"contract_id": 2, "delivered_on": JULY})
+    catch_up(match)
+    land("bronze_contract", {"contract_type": "Pool", "delivered_on": JULY})
+    catch_up(match)
+    assert_same_rows(match.own_table("matches").read().select("contract_id", "match_status"), [(1, "unmatched")])
+
+    lines = (f"{name} = {json.dumps(value)}\n" for name, value in asdict(match.settings).items() if value)
+    (tmp_path / "settings.toml").write_text("".join(lines))
+    assert main(["stream", "contract_match", "--finish", "--settings", str(tmp_path / "settings.toml")], spark) == 0
+    assert_same_rows(match.own_table("matches").read().select("contract_id"), [(1,), (2,)])
+
+
+def test_a_stream_does_not_bring_a_purged_claim_back(spark, stream, land):
+    digests = stream("digests")
+    digests.table("purge_record").append(spark.sql("select '1' as claim_number, timestamp'2022' as last_created"))
+    land("bronze_claim", {}, {"claim_id": "CL_2"})
+    catch_up(digests)
+    assert_same_rows(digests.table("digests").read().select("claim_id"), [("CL_2",)])
+
+
 @pytest.mark.parametrize("loads_in_first_batch", [1, 3])
 def test_an_alert_is_raised_once_and_only_after_a_whole_load(stream, land, loads_in_first_batch):
     alerts = stream("loss_alerts")
@@ -202,6 +226,7 @@ def test_an_alert_is_raised_once_and_only_after_a_whole_load(stream, land, loads
     expected = [(10, 100_000, times[1], 100_000, 4)]
     expected += [(10, threshold, times[4], 10_105_000, 8) for threshold in (1_000_000, 10_000_000)]
     assert_same_rows(alerts.own_table("alerts").read(), expected)
+    assert_same_rows(alerts.own_table("balances").read(), [(10, 10_105_000, 8, 10_105_000)])
 
 
 def test_an_unknown_stream_is_refused(stream):
