@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 _LEAST_SOURCE_SHARE = 1 / 256
 # The fit has stalled when a step moves no total by this share of the tolerance.
 _STALLED = 1e-3
+_DESCRIBED = "n_tokens long, posteriors array<double>"
 
 
 @dataclass(frozen=True)
@@ -71,11 +72,10 @@ class Mixture:
         """What the entries of `wanted` and `expected` stand for."""
         return [*self.classifier.domains, *self.sources, None]
 
-    def memberships(self, posteriors: pa.Array, sources: pa.Array) -> np.ndarray:
+    def memberships(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
         """A row per document and a column per group."""
-        soft = posteriors.flatten().to_numpy().reshape(len(sources), len(self.classifier.domains))
         known = pc.index_in(sources, pa.array(self.sources, sources.type)).fill_null(len(self.sources))
-        return np.hstack([soft, np.eye(len(self.sources) + 1)[known.to_numpy()]])
+        return np.hstack([posteriors, np.eye(len(self.sources) + 1)[known.to_numpy()]])
 
     def rates(self, memberships: np.ndarray) -> np.ndarray:
         """Replay the steps from equal rates, with Nesterov's momentum, projecting onto the allowed range."""
@@ -94,7 +94,8 @@ def fit_mixture(
     Targets that cannot be met are approached as closely as the steps allow, with a warning. A null source is one
     of the other sources, repeated rows count each time, and a corpus without tokens needs no steps.
     """
-    described = spread(docs).select(F.col("source").cast("string"), _posteriors(docs, classifier).alias("text"))
+    predictions = per_text(docs, lambda texts: list(zip(*classifier.predict(texts))), _DESCRIBED)
+    described = spread(docs).select(_source(), predictions.alias("text"))
     with scratch_scope():
         table = materialize(described.select("source", "text.*"), "memberships")
         source_weights = targets.sources or _tempered_weights(table, targets.source_exponent)
@@ -117,13 +118,13 @@ def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     same. A text without words, such as a null one, has rate 0. Columns with the new names are replaced.
     """
 
-    def replay(posteriors: pa.Array, sources: pa.Array) -> pa.Array:
-        return pa.array(mixture.rates(mixture.memberships(posteriors, sources)))
+    def describe(texts: list[str | None], sources: pa.Array) -> list[tuple]:
+        n_tokens, posteriors = mixture.classifier.predict(texts)
+        return list(zip(n_tokens, posteriors, mixture.rates(mixture.memberships(posteriors, sources)) * (n_tokens > 0)))
 
-    described = with_fields(spread(docs), _posteriors(docs, mixture.classifier))
-    rate = F.arrow_udf(replay, "double")("posteriors", F.col("source").cast("string")) * F.sign("n_tokens")
+    rated = with_fields(spread(docs), per_text(docs, describe, f"{_DESCRIBED}, rate double", _source()))
     chance = F.shiftrightunsigned(F.xxhash64(document_key(), F.lit(seed)), 32) / 2**32
-    return described.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + chance))
+    return rated.withColumn("copies", F.floor(F.col("rate") + chance))
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -133,9 +134,13 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return repeat_rows(drawn, F.col("copies")).select("row.*")
 
 
-def _posteriors(docs: DataFrame, classifier: DomainClassifier) -> Column:
-    fields = "n_tokens long, posteriors array<double>"
-    return per_text(docs, lambda texts: list(zip(*classifier.predict(texts))), fields)
+def _source() -> Column:
+    return F.col("source").cast("string")
+
+
+def _stored_memberships(mixture: Mixture, batch: pa.RecordBatch) -> np.ndarray:
+    posteriors = batch["posteriors"].flatten().to_numpy().reshape(len(batch), len(mixture.classifier.domains))
+    return mixture.memberships(posteriors, batch["source"])
 
 
 def _tempered_weights(table: DataFrame, exponent: float) -> dict[str | None, float]:
@@ -156,7 +161,7 @@ def _overlaps(table: DataFrame, mixture: Mixture) -> np.ndarray:
 
     def products(batches: Batches) -> Iterator[np.ndarray]:
         for batch in batches:
-            memberships = mixture.memberships(batch["posteriors"], batch["source"])
+            memberships = _stored_memberships(mixture, batch)
             yield (memberships.T * batch["n_tokens"].to_numpy() @ memberships).ravel()
 
     groups = len(mixture.groups)
@@ -166,7 +171,7 @@ def _overlaps(table: DataFrame, mixture: Mixture) -> np.ndarray:
 def _expected_tokens(table: DataFrame, mixture: Mixture) -> np.ndarray:
     def totals(batches: Batches) -> Iterator[np.ndarray]:
         for batch in batches:
-            memberships = mixture.memberships(batch["posteriors"], batch["source"])
+            memberships = _stored_memberships(mixture, batch)
             yield mixture.rates(memberships) * batch["n_tokens"].to_numpy() @ memberships
 
     return sum_arrays(table, totals, len(mixture.groups))

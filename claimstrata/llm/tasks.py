@@ -34,6 +34,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker outlives the task, and Arrow would keep its greatest footprint.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
@@ -45,16 +47,17 @@ def map_chunks(
     return map_batches(rows, lambda batches: map(work, chunks(batches, size)), schema)
 
 
-def per_text(rows: DataFrame, work: Callable[[list[str | None]], Sequence], result: str) -> Column:
-    """A column of the type `result`, which `work` computes from a chunk of texts. No other column leaves the JVM."""
+def per_text(rows: DataFrame, work: Callable[..., Sequence], result: str, *others: Column) -> Column:
+    """A column of the type `result`, which `work` computes from a list of texts and the arrays of any `others`."""
     kind = DataType.fromDDL(result)
     arrow_type = to_arrow_type(kind, prefers_large_types=_prepare(rows.sparkSession))
 
-    def run(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(work(texts[part].to_pylist()), arrow_type) for part in _slices(texts, CHUNK_BYTES)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def run(*columns: pa.Array) -> pa.Array:
+        parts = ([column[part] for column in columns] for part in _slices(columns[0], CHUNK_BYTES))
+        results = [pa.array(work(texts.to_pylist(), *rest), arrow_type) for texts, *rest in parts]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    return F.arrow_udf(run, kind)(F.col("text").cast("string"))
+    return F.arrow_udf(run, kind)(F.col("text").cast("string"), *others)
 
 
 def chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

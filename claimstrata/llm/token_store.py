@@ -65,6 +65,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, b
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     map_batches(shards, pack, _BLOCKS).write.options(**_FILE_OPTIONS).parquet(f"{path}/blocks")
+    encoder.destroy()
 
     # There is one row per shard, which bounds this window by the number of shuffle partitions.
     sizes = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").groupBy("shard").agg(F.sum("n_tokens").alias("size"))
