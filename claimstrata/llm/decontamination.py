@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 
 from claimstrata.llm.alignment import MATCH_SCORE, smith_waterman
 from claimstrata.llm.arrays import HashIndex, gram_hashes, run_bounds
-from claimstrata.llm.documents import document_key, keyed, spread
+from claimstrata.llm.documents import KEY_TYPE, document_key, keyed, spread
 from claimstrata.llm.tasks import Batches, chunks, map_chunks, share, sum_arrays
 from claimstrata.llm.words import Words, split_words
 from claimstrata.sources.scratch import materialize
 
-_MATCHES = (
-    "key struct<doc_id long, text_hash long>, item_id long, score long, similarity double, start long, end long"
-)
+_MATCHES = f"key {KEY_TYPE}, item_id long, score long, similarity double, start long, end long"
 
 
 @dataclass(frozen=True)

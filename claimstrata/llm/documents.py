@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from claimstrata.functions.columns import evaluated_once
 from claimstrata.operators.sizes import estimated_bytes
 
+KEY_TYPE = "struct<doc_id long, text_hash long>"
 _BYTES_PER_CORE = 1 << 22
 _LEAST_BYTES_PER_TASK = 1 << 18
 
 
 def document_key() -> Column:
     """The id with a hash of the text. It is equal for repeated rows, and tells apart texts that share or lack an id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With the very type that a stored key has, a join on keys can reuse the shuffle of a grouping by key.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.llm.arrays import GOLDEN_RATIO, flat_bytes, mix, owners_of, ranges, run_bounds
-from claimstrata.llm.documents import document_key, spread
+from claimstrata.llm.documents import KEY_TYPE, document_key, spread
 from claimstrata.llm.suffix_sorting import adjacent_common_prefixes, sort_suffixes
 from claimstrata.llm.tasks import Batches, map_batches, map_chunks, whole_groups
 from claimstrata.operators.joins import HotKeys, equi_join, lookup_join
@@ -35,7 +35,7 @@ from claimstrata.sources.scratch import materialize, scratch_path, scratch_scope
 _BUNDLE_BYTES = 1 << 17
 _BYTE_HASHES = mix(np.arange(1, 257))
 _ANCHORS = "anchor long, piece long, first int, windows int, recurs boolean"
-_KEY = "key struct<doc_id long, text_hash long>"
+_KEY = f"key {KEY_TYPE}"
 _CUT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
 
