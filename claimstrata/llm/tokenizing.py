@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+import string
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -12,15 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from claimstrata.llm.arrays import bounds_of
+from claimstrata.llm.arrays import bounds_of, flat_bytes
 
 _MAX_REMEMBERED_BYTES = 1 << 25
 _WORDS_PER_SEQUENCE = 64
 _WORDS_PER_CALL = 1 << 12
-# The steps of a tokenizer file that drop white space, and those that never look across it.
+_MARKS = ".,;:!?"
+# The steps of a tokenizer file that drop white space and part a letter from a following mark of punctuation,
+# and the steps that never look across either.
 _DROP_SPACE = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "BertPreTokenizer"},
     {
         "type": "Split",
@@ -47,7 +50,8 @@ class TextEncoder:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self.by_word = _works_by_word(json.loads(self._definition))
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        greatest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(np.min_scalar_type(greatest_id))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and their bounds. Null is empty."""
@@ -55,11 +59,11 @@ class TextEncoder:
         if not self.by_word:
             lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of([len(ids) for ids in lists])
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        split = pc.ascii_split_whitespace(_with_detached_marks(texts))
         words = split.flatten().dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         bounds = ids.offsets.to_numpy()[bounds_of(split.value_lengths().to_numpy())]
-        return ids.flatten().to_numpy(), bounds.astype(np.int64)
+        return ids.flatten().to_numpy().astype(np.uint32), bounds.astype(np.int64)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -77,10 +81,10 @@ class TextEncoder:
         calls = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
         words = pa.concat_arrays([self._words, new])
         ids = pa.concat_arrays([self._ids, *(self._encode_words(call.to_pylist()) for call in calls)])
-        found = ids.take(places)
-        fits = words.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES
-        self._words, self._ids = (words, ids) if fits else (distinct, found)
-        return found
+        # The words that were met first are the most frequent, so a full memory forgets its last quarter.
+        kept = len(words) if words.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES else len(self._words) * 3 // 4
+        self._words, self._ids = words[:kept], ids[:kept]
+        return ids.take(places)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         ids, lengths = [], []
@@ -89,7 +93,17 @@ class TextEncoder:
             encoded = self._tokenizer.encode(sequence, is_pretokenized=True, add_special_tokens=False)
             ids += encoded.ids
             lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(sequence)))
-        return pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), pa.array(ids, pa.uint32()))
+        return pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), pa.array(ids, self._ids.type.value_type))
+
+
+def _with_detached_marks(texts: pa.Array) -> pa.StringArray:
+    """Put a blank between a letter and a mark of punctuation, which leaves far fewer distinct words."""
+    data, bounds = flat_bytes(texts)
+    marks = 1 + np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in _MARKS.encode()]))
+    marks = marks[np.isin(data[marks - 1], list(string.ascii_letters.encode()))]
+    offsets = (bounds + np.searchsorted(marks, bounds)).astype(np.int32)
+    buffers = map(pa.py_buffer, (offsets, np.insert(data, marks, ord(" "))))
+    return pa.StringArray.from_buffers(len(texts), *buffers)
 
 
 def _works_by_word(definition: dict) -> bool:
@@ -100,7 +114,7 @@ def _works_by_word(definition: dict) -> bool:
         and all(step in _WITHIN_WORDS for step in normalizers + later)
         and not any(step["type"] == "ByteLevel" for step in normalizers)
         and not definition["model"].get("dropout")
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and not any(re.search(rf"[\s{_MARKS}]", token["content"]) for token in definition["added_tokens"])
     )
 
 

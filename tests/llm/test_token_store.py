@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.measuring import AT_SCALE, shuffled_rows_per_task
 
-PIECES = ["It", "'s", "'", "Σ", "İ", "́", "12", "!", "<|endoftext|>", "損", *" \t\n\x0b\x0c\r\x00\x1c\x85 "]
+PIECES = ["It", "'s", "'", "Σ", "İ", "́", "12", *"!.,", "<|endoftext|>", "損", *" \t\n\x0b\x0c\r\x00\x1c\x85 "]
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
