@@ -13,6 +13,8 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimstrata.functions.columns import let
+
 _RULE = (
     "label string, array_path string, path string, types array<string>, enum array<string>, minimum double, "
     "maximum double, minLength long, maxLength long, required array<string>, allowed array<string>"
@@ -24,17 +26,25 @@ def rule_table(spark: SparkSession, schemas: Mapping[str, Mapping]) -> DataFrame
     """A row per tool with its `name` and `rules`."""
     tools = json.dumps([{"name": name, "rules": list(_rules(schema))} for name, schema in schemas.items()])
     rows = F.from_json(F.lit(tools), f"array<struct<name string, rules array<struct<{_RULE}>>>>")
-    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+    def with_canonical_choices(rule: Column) -> Column:
+        return rule.withField("enum", F.transform(rule["enum"], lambda choice: F.to_json(F.parse_json(choice))))
+
+    table = spark.range(1, numPartitions=1).select(F.inline(rows))
+    return table.withColumn("rules", F.transform("rules", with_canonical_choices))
 
 
 def violations(arguments: Column, rules: Column) -> Column:
     """What the variant `arguments` breaks of a tool's `rules`, as a list of texts such as `maximum $.limit`."""
 
     def of_rule(rule: Column) -> Column:
+        def of_value(value: Column) -> Column:
+            return let(F.to_json(value), lambda text: _broken(value, text, rule))
+
         items = F.try_variant_get(arguments, rule["array_path"], "array<variant>")
         roots = F.when(rule["array_path"].isNull(), F.array(arguments)).otherwise(F.coalesce(items, F.array()))
         values = F.transform(roots, lambda root: F.try_variant_get(root, rule["path"], "variant"))
-        return F.flatten(F.transform(F.filter(values, F.isnotnull), lambda value: _broken(value, rule)))
+        return F.flatten(F.transform(F.array_compact(values), of_value))
 
     return F.array_distinct(F.flatten(F.transform(rules, of_rule)))
 
@@ -57,25 +67,33 @@ def _rules(schema: Mapping, label: str = "$", path: str = "$", array_path: str |
         yield from _rules(schema["items"], f"{label}[]", "$", path)
 
 
-def _broken(value: Column, rule: Column) -> Column:
-    text = F.to_json(value)
-    opening = F.left(text, F.lit(1))
-    number = F.when(opening.rlike("[-0-9]"), text.try_cast("double"))
-    kinds = F.when(number % 1 == 0, F.lit(["number", "integer"])).when(number.isNotNull(), F.lit(["number"]))
-    for openings, kind in (("{", "object"), ("[", "array"), ('"', "string"), ("tf", "boolean"), ("n", "null")):
-        kinds = kinds.when(opening.isin(*openings), F.lit([kind]))
-    length = F.when(opening == '"', F.length(value.try_cast("string")))
-    members = F.map_keys(F.try_variant_get(value, "$", "map<string, variant>"))
-    choices = F.transform(rule["enum"], lambda choice: F.to_json(F.parse_json(choice)))
-    failed = {
-        "type": ~F.arrays_overlap(kinds, rule["types"]),
-        "enum": ~F.array_contains(choices, text),
-        "minimum": number < rule["minimum"],
-        "maximum": number > rule["maximum"],
-        "minLength": length < rule["minLength"],
-        "maxLength": length > rule["maxLength"],
-        "required": F.array_size(F.array_except(rule["required"], members)) > 0,
-        "additionalProperties": F.array_size(F.array_except(members, rule["allowed"])) > 0,
-    }
-    faults = (F.when(fails, F.concat(F.lit(f"{keyword} "), rule["label"])) for keyword, fails in failed.items())
-    return F.array_compact(F.array(*faults))
+def _broken(value: Column, text: Column, rule: Column) -> Column:
+    """The keywords of the rule that a value, with this canonical JSON text, does not meet."""
+
+    def failing(is_of_type: Column, **limits: Column) -> Column:
+        checks = {"type": ~is_of_type, "enum": ~F.array_contains(rule["enum"], text), **limits}
+        return F.array(*(F.when(fails, keyword) for keyword, fails in checks.items()))
+
+    def allows(kind: str) -> Column:
+        return F.array_contains(rule["types"], kind)
+
+    def of_object(members: Column) -> Column:
+        lacking, further = F.array_except(rule["required"], members), F.array_except(members, rule["allowed"])
+        return failing(allows("object"), required=F.size(lacking) > 0, additionalProperties=F.size(further) > 0)
+
+    def of_string(length: Column) -> Column:
+        return failing(allows("string"), minLength=length < rule["minLength"], maxLength=length > rule["maxLength"])
+
+    def of_number(number: Column) -> Column:
+        is_of_type = allows("number") | allows("integer") & (number % 1 == 0)
+        return failing(is_of_type, minimum=number < rule["minimum"], maximum=number > rule["maximum"])
+
+    keywords = (
+        F.when(text.startswith('"'), let(F.length(value.try_cast("string")), of_string))
+        .when(text.startswith("{"), let(F.json_object_keys(text), of_object))
+        .when(text.startswith("["), failing(allows("array")))
+        .when(text == "null", failing(allows("null")))
+        .when(text.isin("true", "false"), failing(allows("boolean")))
+        .otherwise(let(text.try_cast("double"), of_number))
+    )
+    return F.transform(F.array_compact(keywords), lambda keyword: F.concat_ws(" ", keyword, rule["label"]))
