@@ -6,6 +6,8 @@ tables `benchmark` and `labels`. All but the last return rows of the documents,
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstrata.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from claimstrata.llm.language import fit_language_filters, keep_languages
 from claimstrata.llm.mixing import draw_mixture
 from claimstrata.llm.near_duplicates import drop_near_duplicates
 from claimstrata.llm.queries import store_and_list, training_mixture
+from claimstrata.session import build_session
 from claimstrata.sources.parquet import write_table
 from claimstrata.sources.scratch import scratch_path, scratch_scope
 from claimstrata.sources.tables import read_table
@@ -67,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             with scratch_scope():
                 docs = write_table(stage(spark, docs, sf_dir), kept)
         return write_table(last(spark, docs, sf_dir, output), listing)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many documents and tokens it has stored."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet, benchmark.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token store")
+    options = parser.parse_args()
+    with scratch_scope():
+        listing = run(build_session("corpus-pipeline"), options.data_dir, options.output)
+        listing.selectExpr("count(*) as documents", "sum(n_tokens) as tokens").show()
+
+
+if __name__ == "__main__":
+    main()
