@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
+from importlib import resources
 
 import duckdb
 import numpy as np
@@ -131,7 +133,17 @@ def test_each_stage_takes_odd_rows_and_passes_all_columns_on(spark, small_dir):
     assert all(kept.dtypes == docs.dtypes and kept.subtract(docs).isEmpty() for kept in results.values())
 
 
-def test_the_pipeline_takes_empty_tables(spark, small_dir, tmp_path):
+def test_the_command_line_takes_empty_tables(spark, small_dir, tmp_path, monkeypatch, capsys):
     for name in ("documents", "benchmark", "labels"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "tokens")])
+    corpus_pipeline.main()
+    assert " 0|" in capsys.readouterr().out and read_documents(spark, str(tmp_path / "tokens")).count() == 0
+
+
+def test_the_example_in_the_readme_runs(spark, small_dir, capsys):
+    readme = resources.files("claimstrata.llm").joinpath("README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    exec(example, {"docs": read_table(spark, small_dir, "documents")})
+    assert "en|" in capsys.readouterr().out
