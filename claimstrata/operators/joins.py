@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
@@ -15,7 +17,6 @@ from claimstrata.operators.sizes import is_small, shuffle_partitions
 _HOT_SHARE_OF_PARTITION = 0.1
 _MIN_SEEN_ROWS = 20
 _SAMPLED_SHARE = 0.01
-_SALTS_PER_PARTITION = 4
 _COPIES_PER_CHUNK = 4096
 
 
@@ -30,11 +31,22 @@ class HotKeys:
     def __init__(self, rows: DataFrame, *keys: Sequence[str], weight: str | None = None) -> None:
         self._rows, self._keys, self._weight = rows, keys, weight
 
+    def salts(self, keys: Sequence[str]) -> Column:
+        """Over how many salts the value of these columns is to be spread; 1 unless it is hot."""
+        by_salts, hashed = defaultdict(list), f"xxhash64(`{'`, `'.join(keys)}`)"
+        for value, salts in self.hashes.items():
+            by_salts[salts].append(f"{value}L")
+        cases = (f"when {hashed} in ({', '.join(values)}) then {salts}" for salts, values in by_salts.items())
+        return F.expr(f"case {' '.join(cases)} else 1 end") if by_salts else F.lit(1)
+
     @cached_property
-    def hashes(self) -> list[int]:
-        """The `xxhash64` of each hot value. Null counts as a value, and a small table has none."""
+    def hashes(self) -> dict[int, int]:
+        """The `xxhash64` of each hot value, with a number of salts that follows its share of the rows.
+
+        Null counts as a value, and a small table has none.
+        """
         if is_small(self._rows) and not self._weight:
-            return []
+            return {}
         hashes = F.array(*(F.xxhash64(*key) for key in self._keys)).alias("hashes")
         if self._weight:
             seen = self._rows.select(hashes, F.col(self._weight).alias("rows"))
@@ -42,8 +54,10 @@ class HotKeys:
             seen = self._rows.select(hashes, F.lit(1).alias("rows")).sample(_SAMPLED_SHARE, seed=0)
         counts = seen.select(F.explode("hashes").alias("hash"), "rows").groupBy("hash").agg(F.sum("rows").alias("rows"))
         per_partition = counts.select(F.sum("rows") / (len(self._keys) * shuffle_partitions(seen))).scalar()
-        least = F.greatest(F.lit(_MIN_SEEN_ROWS), _HOT_SHARE_OF_PARTITION * per_partition)
-        return [row.hash for row in counts.where(F.col("rows") >= least).collect()]
+        heat = F.col("rows") / (_HOT_SHARE_OF_PARTITION * per_partition)
+        hot = counts.where(F.col("rows") >= _MIN_SEEN_ROWS).select("hash", heat.alias("heat")).where("heat >= 1")
+        # Powers of four keep the number of cases in `salts` small.
+        return {row.hash: 4 ** math.ceil(math.log(2 * row.heat, 4)) for row in hot.collect()}
 
 
 def hashable_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -98,11 +112,10 @@ def lookup_join(
     the `hot` keys of the table that it started from.
     """
     comparable = len(hashable_keys(rows, lookup, keys)) == len(keys)
-    hot_hashes = (hot or HotKeys(rows, keys)).hashes if comparable and not is_small(lookup) else []
-    if not hot_hashes:
+    hot = hot or HotKeys(rows, keys)
+    if not comparable or is_small(lookup) or not hot.hashes:
         return equi_join(rows, lookup, keys, how, null_safe, condition)
-    is_hot = F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)}) in ({', '.join(map(str, hot_hashes))})")
-    salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+    salts = hot.salts(keys)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return equi_join(spread, repeated, [*keys, "_salt"], how, null_safe, condition).drop("_salt")

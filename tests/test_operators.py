@@ -41,7 +41,7 @@ def test_salting_spreads_what_a_plain_join_gathers(spark, configure, lopsided):
 
 
 def test_only_frequent_keys_of_a_large_table_are_hot(configure, lopsided):
-    assert HotKeys(lopsided, ["k"]).hashes == []
+    assert HotKeys(lopsided, ["k"]).hashes == {}
     configure(AT_SCALE)
     assert len(HotKeys(lopsided, ["k"]).hashes) == 2
 

@@ -1,5 +1,6 @@
 """No task receives a hot group whole, even if nothing can be broadcast, and salting changes no result."""
 
+from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 
@@ -161,7 +162,8 @@ def test_hundreds_of_hot_keys_are_all_spread(spark, configure):
     configure({"spark.sql.shuffle.partitions": "200"})
     rows = spark.range(0, 1_500_000, numPartitions=16).selectExpr("id % 300 as k", "id % 7 as other")
     hot = HotKeys(rows, ["other"], ["k"])
-    assert len(hot.hashes) == 300
+    salts = Counter(hot.hashes.values())
+    assert (salts.total(), salts[16] + salts[64], salts[1024]) == (300, 293, 7)
     tasks = shuffled_rows_per_task(spark, lambda: lookup_join(rows, spark.range(300).toDF("k"), ["k"], hot=hot))[-1]
     assert max(tasks) < 2 * sum(tasks) / 200
 
