@@ -161,15 +161,18 @@ def _may_match_another_class(members: DataFrame, words: DataFrame, method: Order
     def explode(batches: Batches) -> Iterator[list]:
         for batch in batches:
             shingles = [method.shingles(np.frombuffer(value, "<u4")) for value in batch["words"].to_pylist()]
-            lengths = np.array([len(sequence) for sequence in shingles])
-            columns = batch["node"].to_numpy(), batch["label"].to_numpy(), lengths - method.allowed_edits(lengths)
-            yield [*(np.repeat(column, lengths) for column in columns), np.concatenate(shingles).view(np.int64)]
+            *needed, firsts = zip(*map(method.overlap_needed, shingles))
+            of_texts, lengths = [batch["node"].to_numpy(), batch["label"].to_numpy(), *needed], list(map(len, shingles))
+            repeated = (np.repeat(column, lengths) for column in of_texts)
+            yield [*repeated, np.concatenate(shingles).view(np.int64), np.concatenate(firsts)]
 
     texts = members.select("node", "label").distinct().join(words, "node")
-    shingles = materialize(map_batches(texts, explode, "node long, label long, needed long, shingle long"), "shingles")
+    schema = "node long, label long, needed long, firsts_needed long, shingle long, is_first boolean"
+    shingles = materialize(map_batches(texts, explode, schema), "shingles")
     crossing = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses")).where("crosses")
-    shared = lookup_join(shingles, crossing, ["shingle"], "semi").groupBy("node", "needed").count()
-    return members.join(shared.where("count >= needed"), "node", "semi")
+    enough = F.expr("count(*) >= max(needed) and count_if(is_first) >= max(firsts_needed) as enough")
+    shared = lookup_join(shingles, crossing, ["shingle"], "semi").groupBy("node").agg(enough)
+    return members.join(shared.where("enough"), "node", "semi")
 
 
 def _across_blocks(members: DataFrame, block_words: int) -> DataFrame:

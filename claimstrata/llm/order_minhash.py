@@ -5,6 +5,7 @@ After Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,13 +24,17 @@ class OrderMinHash:
     """When two texts are near copies, and how candidates are found.
 
     A text is the sequence of its overlapping shingles of `shingle_words` words. Two are near copies if one minus
-    their edit distance over the greater length is at least `threshold`. Each of a text's `sketches` holds the
-    `picks` shingles that are least under one hash function, in text order. With the defaults, the chance that two
-    texts share no sketch is at most about 2 in 10,000 right at the threshold and under 1 in a million from 0.87.
+    their edit distance over the greater length is at least `threshold`. Each must also hold `distinct_share` of
+    the other's distinct shingles, or the same filler, repeated often enough, would make any two texts alike.
+
+    Each of a text's `sketches` holds the `picks` shingles that are least under one hash function, in text order.
+    With the defaults, the chance that two texts share no sketch is at most about 2 in 10,000 right at the
+    threshold and under 1 in a million from 0.87.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
+    distinct_share: float = 0.5
     picks: int = 3
     sketches: int = 24
 
@@ -62,6 +67,12 @@ class OrderMinHash:
             buckets = buckets * GOLDEN_RATIO + shingle
         return buckets.view(np.int64)
 
+    def overlap_needed(self, shingles: np.ndarray) -> tuple[int, int, np.ndarray]:
+        """How many of a text's shingles, and of their first occurrences, any near copy holds; and which those are."""
+        is_first = _label_occurrences(shingles) == shingles
+        in_all = len(shingles) - self.allowed_edits(np.int64(len(shingles)))
+        return in_all, math.ceil(self.distinct_share * np.count_nonzero(is_first)), is_first
+
     def allowed_edits(self, lengths: np.ndarray) -> np.ndarray:
         """The greatest distance of near copies, given the length of the longer."""
         return ((1 - self.threshold) * lengths + 1e-9).astype(np.int64)
@@ -77,6 +88,8 @@ class Block:
         self._bounds = bounds_of(self._lengths)
         numbered = pa.array(np.concatenate(self._sequences)).dictionary_encode()
         self._numbers, self._distinct = numbered.indices.to_numpy(), len(numbered.dictionary)
+        *needed, firsts = zip(*map(method.overlap_needed, self._sequences))
+        self._needed, self._is_first = np.array(needed), np.concatenate(firsts)
         self._open = np.ones(len(texts), bool)
 
     def link(self) -> np.ndarray:
@@ -100,9 +113,8 @@ class Block:
             return
         own = np.zeros(self._distinct, bool)
         own[self._numbers[self._bounds[text] : self._bounds[text + 1]]] = True
-        longer = np.maximum(self._lengths, self._lengths[text])
-        bands = self._method.allowed_edits(longer)
-        for rival in np.flatnonzero(rivals & (self._count(own) >= longer - bands)):
+        bands = self._method.allowed_edits(np.maximum(self._lengths, self._lengths[text]))
+        for rival in np.flatnonzero(rivals & self._has_enough(own, np.maximum(self._needed, self._needed[:, [text]]))):
             if labels[rival] == labels[text]:
                 continue
             if banded_distance(self._sequences[text], self._sequences[rival], int(bands[rival])) is not None:
@@ -114,11 +126,13 @@ class Block:
         one_label[self._numbers] = labels
         crossing = np.zeros(self._distinct, bool)
         crossing[self._numbers[one_label[self._numbers] != labels]] = True
-        return self._count(crossing) >= self._lengths - self._method.allowed_edits(self._lengths)
+        return self._has_enough(crossing, self._needed)
 
-    def _count(self, marked: np.ndarray) -> np.ndarray:
-        """How many of each text's shingles are marked."""
-        return np.add.reduceat(marked.take(self._numbers), self._bounds[:-1], dtype=np.int32)
+    def _has_enough(self, marked: np.ndarray, needed: np.ndarray) -> np.ndarray:
+        """Whether each text has the `needed` numbers of marked shingles, in all and distinct."""
+        held = marked.take(self._numbers)
+        counts = np.add.reduceat([held, held & self._is_first], self._bounds[:-1], axis=1, dtype=np.int32)
+        return (counts >= needed).all(axis=0)
 
 
 def _label_occurrences(shingles: np.ndarray) -> np.ndarray:

@@ -69,6 +69,15 @@ def test_odd_short_long_and_reordered_texts(spark):
     assert_same_rows(found, enumerate([0, 0, 2, 3, 4, 5, 6, 7, 8, 3, 10, 10, 12, 13, 13, 15, 16]))
 
 
+@pytest.mark.parametrize("block_words", [1 << 19, 3000])
+def test_shared_filler_does_not_make_different_texts_copies(spark, block_words):
+    chance = random.Random(2)
+    own = [prose(chance, 60) for _ in range(20)]
+    texts = [text + " read more" * 400 for text in (*own, *(edited(chance, text, 1) for text in own))]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), block_words=block_words)
+    assert_same_rows(found.select("doc_id", "class_id"), [(number, number % 20) for number in range(40)])
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     kept = [(1, "ka"), (1, "ri"), (None, "sto"), (-5, "ven")]
     docs = with_clashing_columns(documents(spark, [*kept, *kept, (None, "ka"), (2, "ri"), (1, "ven")]))
