@@ -5,7 +5,6 @@ After Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,8 +23,8 @@ class OrderMinHash:
     """When two texts are near copies, and how candidates are found.
 
     A text is the sequence of its overlapping shingles of `shingle_words` words. Two are near copies if one minus
-    their edit distance over the greater length is at least `threshold`. Each must also hold `distinct_share` of
-    the other's distinct shingles, or the same filler, repeated often enough, would make any two texts alike.
+    their edit distance over the greater length is at least `threshold`. Each must also hold that share of the
+    other's distinct shingles, or the same filler, repeated often enough, would make any two texts alike.
 
     Each of a text's `sketches` holds the `picks` shingles that are least under one hash function, in text order.
     With the defaults, the chance that two texts share no sketch is at most about 2 in 10,000 right at the
@@ -34,7 +33,6 @@ class OrderMinHash:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    distinct_share: float = 0.5
     picks: int = 3
     sketches: int = 24
 
@@ -70,8 +68,8 @@ class OrderMinHash:
     def overlap_needed(self, shingles: np.ndarray) -> tuple[int, int, np.ndarray]:
         """How many of a text's shingles, and of their first occurrences, any near copy holds; and which those are."""
         is_first = _label_occurrences(shingles) == shingles
-        in_all = len(shingles) - self.allowed_edits(np.int64(len(shingles)))
-        return in_all, math.ceil(self.distinct_share * np.count_nonzero(is_first)), is_first
+        counts = np.array([len(shingles), np.count_nonzero(is_first)])
+        return *(counts - self.allowed_edits(counts)), is_first
 
     def allowed_edits(self, lengths: np.ndarray) -> np.ndarray:
         """The greatest distance of near copies, given the length of the longer."""

@@ -78,6 +78,14 @@ def test_shared_filler_does_not_make_different_texts_copies(spark, block_words):
     assert_same_rows(found.select("doc_id", "class_id"), [(number, number % 20) for number in range(40)])
 
 
+def test_filler_does_not_make_up_for_a_shared_passage_that_is_too_short(spark):
+    chance = random.Random(3)
+    passage = prose(chance, 60)
+    texts = [f"{prose(chance, 30)} {passage}" + " read more" * 400 for _ in range(20)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(found.select("doc_id", "class_id"), [(number, number) for number in range(20)])
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     kept = [(1, "ka"), (1, "ri"), (None, "sto"), (-5, "ven")]
     docs = with_clashing_columns(documents(spark, [*kept, *kept, (None, "ka"), (2, "ri"), (1, "ven")]))
