@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import evaluated_once
-from claimstrata.llm.tool_schemas import rule_table, violations
+from claimstrata.llm.tool_schemas import ToolRules
 from claimstrata.operators.joins import HotKeys, equi_join, lookup_join
 from claimstrata.sources.parquet import write_table
 from claimstrata.sources.scratch import materialize, materialize_counted, scratch_path, scratch_scope
@@ -35,11 +35,11 @@ def format_conversations(messages: DataFrame, schemas: Mapping[str, Mapping], pa
     equal turns are ordered by a hash, and all null `conv_id`s are one conversation. Further columns are ignored,
     and no rows give no rows. Linking and ordering work on an outline without the texts.
     """
-    log = _parsed(messages)
+    tools, log = ToolRules(schemas), _parsed(messages)
     outline = materialize(log.withColumn("text", F.lit("")), "outline")
     calls, results = _calls(outline), _results(outline)
     links = _links(calls, results).hint("shuffle_hash")
-    call_entries = _call_entries(lookup_join(calls, links, ["call"]), schemas)
+    call_entries = _call_entries(lookup_join(calls, links, ["call"]), tools)
     hot_results = HotKeys(results, ["call"])
 
     def entries_of(rows: DataFrame) -> DataFrame:
@@ -161,10 +161,10 @@ def _message_entries(log: DataFrame) -> DataFrame:
     return _entries(unlinked, _MESSAGE, F.struct(F.col("text").alias("content"), "role"), faults)
 
 
-def _call_entries(calls: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+def _call_entries(calls: DataFrame, tools: ToolRules) -> DataFrame:
     # A variant keeps the members of each object sorted and writes numbers in one form.
     parsed = F.try_parse_json(F.coalesce("arguments", F.lit("{}")))
-    calls = equi_join(calls, rule_table(calls.sparkSession, schemas), ["name"])
+    calls = equi_join(calls, tools.table(calls.sparkSession), ["name"])
     calls = calls.withColumn("parsed", evaluated_once(parsed))
     faults = _faults(
         call_without_id=F.isnull("id"),
@@ -175,7 +175,8 @@ def _call_entries(calls: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame
         unknown_tool=F.isnull("rules"),
         unreadable_arguments=F.isnull("parsed"),
     )
-    broken = F.transform(violations(F.col("parsed"), F.col("rules")), lambda rule: F.concat_ws(": ", "name", rule))
+    violations = tools.violations(F.col("parsed"), F.col("rules"))
+    broken = F.transform(violations, lambda rule: F.concat_ws(": ", "name", rule))
     call = F.struct(
         F.coalesce("parsed", F.col("arguments").cast("variant")).alias("arguments"),
         F.sort_array(F.array_distinct(F.coalesce("depends_on", F.array()))).alias("depends_on"),

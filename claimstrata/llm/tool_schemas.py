@@ -1,99 +1,199 @@
 """Checking the JSON arguments of tool calls against JSON schemas, in SQL.
 
-Each schema becomes rows of rules, so the plan is the same for any number of tools. The keywords `type`, `enum`,
-`minimum`, `maximum`, `minLength`, `maxLength`, `required`, `properties` and `additionalProperties: false` are checked
-at any depth of objects, and also within the `items` of arrays that do not lie in another array. Others are ignored.
+Each schema becomes rows of rules, so the plan does not grow with the number of tools. Types, choices, patterns,
+required and further members, and limits on numbers and sizes are checked at any depth of objects and arrays, also
+through `allOf`, a local `$ref`, and an `anyOf` that makes one schema optional. A schema that asserts anything else
+is refused, so that no call counts as valid unchecked. Annotations such as `description` and `format` are ignored.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import let
 
+# The keywords that a rule takes over as they are, with their types.
+_PLAIN_KEYWORDS = {
+    **dict.fromkeys(("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"), "double"),
+    **dict.fromkeys(("minLength", "maxLength", "minItems", "maxItems", "minProperties", "maxProperties"), "long"),
+    "pattern": "string",
+    "uniqueItems": "boolean",
+    "required": "array<string>",
+}
 _RULE = (
-    "label string, array_path string, path string, types array<string>, enum array<string>, minimum double, "
-    "maximum double, minLength long, maxLength long, required array<string>, allowed array<string>"
+    "label string, arrays array<string>, path string, optional boolean, type array<string>, enum array<string>, "
+    "const string, additionalProperties array<string>, "
+) + ", ".join(f"{keyword} {kind}" for keyword, kind in _PLAIN_KEYWORDS.items())
+_UNCHECKED_KEYWORDS = frozenset(
+    "oneOf not if multipleOf contains prefixItems unevaluatedItems patternProperties propertyNames dependencies "
+    "dependentRequired dependentSchemas unevaluatedProperties $dynamicRef $recursiveRef".split()
 )
-_LIMITS = ("minimum", "maximum", "minLength", "maxLength")
+_NULL = {"type": "null"}
 
 
-def rule_table(spark: SparkSession, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """A row per tool with its `name` and `rules`."""
-    tools = json.dumps([{"name": name, "rules": list(_rules(schema))} for name, schema in schemas.items()])
-    rows = F.from_json(F.lit(tools), f"array<struct<name string, rules array<struct<{_RULE}>>>>")
+class ToolRules:
+    """The rules of each tool's JSON schema. Raises `ValueError` for a schema that cannot be checked in full."""
 
-    def with_canonical_choices(rule: Column) -> Column:
-        return rule.withField("enum", F.transform(rule["enum"], lambda choice: F.to_json(F.parse_json(choice))))
+    def __init__(self, schemas: Mapping[str, Mapping]) -> None:
+        self._tools = [{"name": name, "rules": list(_rules(root, root, _Place()))} for name, root in schemas.items()]
+        self._keywords = {keyword for tool in self._tools for rule in tool["rules"] for keyword in rule}
 
-    table = spark.range(1, numPartitions=1).select(F.inline(rows))
-    return table.withColumn("rules", F.transform("rules", with_canonical_choices))
+    def table(self, spark: SparkSession) -> DataFrame:
+        """A row per tool with its `name` and `rules`."""
+        rows = F.from_json(F.lit(json.dumps(self._tools)), f"array<struct<name string, rules array<struct<{_RULE}>>>>")
 
+        def with_canonical_choices(rule: Column) -> Column:
+            choices = F.transform(rule["enum"], _canonical)
+            return rule.withField("enum", choices).withField("const", _canonical(rule["const"]))
 
-def violations(arguments: Column, rules: Column) -> Column:
-    """What the variant `arguments` breaks of a tool's `rules`, as a list of texts such as `maximum $.limit`."""
+        table = spark.range(1, numPartitions=1).select(F.inline(rows))
+        return table.withColumn("rules", F.transform("rules", with_canonical_choices))
 
-    def of_rule(rule: Column) -> Column:
-        def of_value(value: Column) -> Column:
-            return let(F.to_json(value), lambda text: _broken(value, text, rule))
+    def violations(self, arguments: Column, rules: Column) -> Column:
+        """What the variant `arguments` breaks of a tool's `rules`, as a list of texts such as `maximum $.limit`."""
 
-        items = F.try_variant_get(arguments, rule["array_path"], "array<variant>")
-        roots = F.when(rule["array_path"].isNull(), F.array(arguments)).otherwise(F.coalesce(items, F.array()))
-        values = F.transform(roots, lambda root: F.try_variant_get(root, rule["path"], "variant"))
-        return F.flatten(F.transform(F.array_compact(values), of_value))
+        def of_rule(rule: Column) -> Column:
+            def of_value(value: Column) -> Column:
+                return let(F.to_json(value), lambda text: _broken(value, text, rule, self._keywords))
 
-    return F.array_distinct(F.flatten(F.transform(rules, of_rule)))
+            roots = F.aggregate(rule["arrays"], F.array(arguments), _items)
+            values = F.transform(roots, lambda root: F.try_variant_get(root, rule["path"], "variant"))
+            return F.flatten(F.transform(F.array_compact(values), of_value))
 
+        return F.array_distinct(F.flatten(F.transform(rules, of_rule)))
 
-def _rules(schema: Mapping, label: str = "$", path: str = "$", array_path: str | None = None) -> Iterator[dict]:
-    kind, properties = schema.get("type"), schema.get("properties", {})
-    yield {
-        "label": label,
-        "array_path": array_path,
-        "path": path,
-        "types": [kind] if isinstance(kind, str) else kind,
-        "enum": [json.dumps(value) for value in schema["enum"]] if "enum" in schema else None,
-        "allowed": list(properties) if schema.get("additionalProperties") is False else None,
-        **{keyword: schema.get(keyword) for keyword in (*_LIMITS, "required")},
-    }
-    for name, inner in properties.items():
+
+class _Place(NamedTuple):
+    """The values that a rule is about: at `path` within the items of nested `arrays`. `optional` ones may be null."""
+
+    label: str = "$"
+    arrays: tuple[str, ...] = ()
+    path: str = "$"
+    optional: bool = False
+
+    def member(self, name: str) -> _Place:
         step = f"['{name}']" if '"' in name else f'["{name}"]'
-        yield from _rules(inner, f"{label}.{name}", path + step, array_path)
-    if isinstance(schema.get("items"), Mapping) and array_path is None:
-        yield from _rules(schema["items"], f"{label}[]", "$", path)
+        return _Place(f"{self.label}.{name}", self.arrays, self.path + step)
+
+    def items(self) -> _Place:
+        return _Place(f"{self.label}[]", (*self.arrays, self.path))
+
+
+def _rules(schema: Mapping | bool, root: Mapping, place: _Place, followed: tuple[str, ...] = ()) -> Iterator[dict]:
+    if isinstance(schema, bool):
+        schema = {} if schema else {"type": []}
+    if unchecked := _unchecked(schema, followed):
+        raise ValueError(f"cannot check {', '.join(unchecked)} at {place.label}")
+    if asserted := _asserted(schema):
+        yield place._asdict() | asserted
+    inner = [(part, place) for part in schema.get("allOf", ())]
+    inner += [(part, place._replace(optional=True)) for part in schema.get("anyOf", ()) if part != _NULL]
+    inner += [(part, place.member(name)) for name, part in schema.get("properties", {}).items()]
+    if "items" in schema:
+        inner.append((schema["items"], place.items()))
+    for part, its_place in inner:
+        yield from _rules(part, root, its_place, followed)
+    if pointer := schema.get("$ref"):
+        yield from _rules(_resolve(pointer, root), root, place, (*followed, pointer))
+
+
+def _unchecked(schema: Mapping, followed: tuple[str, ...]) -> list[str]:
+    choices, pointer = schema.get("anyOf"), schema.get("$ref")
+    unusable_forms = {
+        "anyOf": choices is not None and (len(choices) != 2 or choices.count(_NULL) != 1),
+        "$ref": pointer is not None and (pointer in followed or not pointer.startswith("#/")),
+        "items": isinstance(schema.get("items"), list),
+        "additionalProperties": schema.get("additionalProperties", True) not in (True, False, {}),
+        **{bound: isinstance(schema.get(bound), bool) for bound in ("exclusiveMinimum", "exclusiveMaximum")},
+    }
+    return sorted(keyword for keyword in schema if keyword in _UNCHECKED_KEYWORDS or unusable_forms.get(keyword))
+
+
+def _asserted(schema: Mapping) -> dict:
+    """The fields of a rule for what the schema says about the value itself."""
+    rule = {keyword: schema[keyword] for keyword in _PLAIN_KEYWORDS if keyword in schema}
+    if "type" in schema:
+        rule["type"] = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+    if "enum" in schema:
+        rule["enum"] = [json.dumps(choice) for choice in schema["enum"]]
+    if "const" in schema:
+        rule["const"] = json.dumps(schema["const"])
+    if schema.get("additionalProperties") is False:
+        rule["additionalProperties"] = list(schema.get("properties", ()))
+    return rule
+
+
+def _resolve(pointer: str, root: Mapping) -> Mapping | bool:
+    for step in pointer.split("/")[1:]:
+        name = step.replace("~1", "/").replace("~0", "~")
+        if not isinstance(root, Mapping) or name not in root:
+            raise ValueError(f"cannot check $ref {pointer}, which names no member of the schema")
+        root = root[name]
+    return root
 
 
-def _broken(value: Column, text: Column, rule: Column) -> Column:
-    """The keywords of the rule that a value, with this canonical JSON text, does not meet."""
+def _canonical(text: Column) -> Column:
+    return F.to_json(F.parse_json(text))
+
+
+def _items(values: Column, path: Column) -> Column:
+    arrays = F.transform(values, lambda value: F.try_variant_get(value, path, "array<variant>"))
+    return F.flatten(F.array_compact(arrays))
+
+
+def _broken(value: Column, text: Column, rule: Column, keywords: Collection[str]) -> Column:
+    """The keywords of the rule that a value, with this canonical JSON text, does not meet.
+
+    Only the `keywords` that some schema uses become part of the plan.
+    """
 
     def failing(is_of_type: Column, **limits: Column) -> Column:
-        checks = {"type": ~is_of_type, "enum": ~F.array_contains(rule["enum"], text), **limits}
-        return F.array(*(F.when(fails, keyword) for keyword, fails in checks.items()))
+        checks = {"enum": ~F.array_contains(rule["enum"], text), "const": text != rule["const"], **limits}
+        used = (F.when(fails, keyword) for keyword, fails in checks.items() if keyword in keywords)
+        return F.array(F.when(~is_of_type, "type"), *used)
 
     def allows(kind: str) -> Column:
-        return F.array_contains(rule["types"], kind)
+        return F.array_contains(rule["type"], kind)
+
+    def beyond(measure: str, size: Column) -> dict[str, Column]:
+        return {f"min{measure}": size < rule[f"min{measure}"], f"max{measure}": size > rule[f"max{measure}"]}
 
     def of_object(members: Column) -> Column:
-        lacking, further = F.array_except(rule["required"], members), F.array_except(members, rule["allowed"])
-        return failing(allows("object"), required=F.size(lacking) > 0, additionalProperties=F.size(further) > 0)
+        return failing(
+            allows("object"),
+            required=F.size(F.array_except(rule["required"], members)) > 0,
+            additionalProperties=F.size(F.array_except(members, rule["additionalProperties"])) > 0,
+            **beyond("Properties", F.size(members)),
+        )
 
-    def of_string(length: Column) -> Column:
-        return failing(allows("string"), minLength=length < rule["minLength"], maxLength=length > rule["maxLength"])
+    def of_array(items: Column) -> Column:
+        repeats = F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item)))) < F.size(items)
+        return failing(allows("array"), uniqueItems=rule["uniqueItems"] & repeats, **beyond("Items", F.size(items)))
 
-    def of_number(number: Column) -> Column:
-        is_of_type = allows("number") | allows("integer") & (number % 1 == 0)
-        return failing(is_of_type, minimum=number < rule["minimum"], maximum=number > rule["maximum"])
+    def of_string(string: Column) -> Column:
+        unlike = ~F.regexp_like(string, rule["pattern"])
+        return failing(allows("string"), pattern=unlike, **beyond("Length", F.length(string)))
 
-    keywords = (
-        F.when(text.startswith('"'), let(F.length(value.try_cast("string")), of_string))
+    def of_number(number: Column) -> Column:
+        return failing(
+            allows("number") | allows("integer") & (number % 1 == 0),
+            minimum=number < rule["minimum"],
+            maximum=number > rule["maximum"],
+            exclusiveMinimum=number <= rule["exclusiveMinimum"],
+            exclusiveMaximum=number >= rule["exclusiveMaximum"],
+        )
+
+    broken = (
+        F.when(text.startswith('"'), let(value.try_cast("string"), of_string))
         .when(text.startswith("{"), let(F.json_object_keys(text), of_object))
-        .when(text.startswith("["), failing(allows("array")))
-        .when(text == "null", failing(allows("null")))
+        .when(text.startswith("["), of_array(value.try_cast("array<variant>")))
+        .when(text == "null", F.when(rule["optional"], F.array()).otherwise(failing(allows("null"))))
         .when(text.isin("true", "false"), failing(allows("boolean")))
         .otherwise(let(text.try_cast("double"), of_number))
     )
-    return F.transform(F.array_compact(keywords), lambda keyword: F.concat_ws(" ", keyword, rule["label"]))
+    return F.transform(F.array_compact(broken), lambda keyword: F.concat_ws(" ", keyword, rule["label"]))

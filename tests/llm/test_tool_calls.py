@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from claimstrata.llm.tool_calls import format_conversations
+from claimstrata.llm.tool_schemas import ToolRules
 from tests.llm.corpus import plan_of, with_clashing_columns
 from tests.measuring import AT_SCALE, shuffled_rows_per_task
 
@@ -95,6 +96,52 @@ def test_each_broken_rule_of_a_schema_is_named(spark):
     assert [row.faults for row in found] == [[f"book: {rule}" for rule in broken] for _, broken in cases]
 
 
+def test_nested_arrays_references_patterns_and_optional_values_are_checked(spark):
+    schema = {
+        "$defs": {"code": {"type": "string", "pattern": "^[A-Z]{3}$"}},
+        "properties": {
+            "via": {"anyOf": [{"$ref": "#/$defs/code"}, {"type": "null"}], "description": "A stop on the way."},
+            "legs": {"minItems": 1, "items": {"maxItems": 2, "uniqueItems": True, "items": {"$ref": "#/$defs/code"}}},
+            "share": {"allOf": [{"exclusiveMinimum": 0}, {"exclusiveMaximum": 1}]},
+            "version": {"const": 2},
+            "retired": False,
+        },
+        "minProperties": 1,
+        "maxProperties": 4,
+    }
+    cases = [
+        ({"via": None, "legs": [["AAA", "BBB"], []], "share": 0.5, "version": 2.0}, []),
+        ({"via": "AAA", "legs": "no array"}, []),
+        ({}, ["minProperties $"]),
+        (dict.fromkeys("abcde"), ["maxProperties $"]),
+        ({"via": "aaa", "legs": [], "share": 0}, ["exclusiveMinimum $.share", "minItems $.legs", "pattern $.via"]),
+        ({"via": 1, "share": 1, "version": "2"}, ["const $.version", "exclusiveMaximum $.share", "type $.via"]),
+        ({"legs": [["AAA", "B", "AAA"]]}, ["maxItems $.legs[]", "pattern $.legs[][]", "uniqueItems $.legs[]"]),
+        ({"legs": [["AAA"], [None]], "retired": 1}, ["type $.legs[][]", "type $.retired"]),
+    ]
+    messages = log(spark, *([asks(call("a", name="fly", arguments=given)), result("a")] for given, _ in cases))
+    found = format_conversations(messages, {"fly": schema}).orderBy("conv_id").collect()
+    assert [row.faults for row in found] == [[f"fly: {rule}" for rule in broken] for _, broken in cases]
+
+
+@pytest.mark.parametrize(
+    "member",
+    [
+        {"not": {"type": "null"}},
+        {"anyOf": [{"minimum": 1}, {"maximum": -1}]},
+        {"additionalProperties": {"type": "string"}},
+        {"items": [{"type": "string"}]},
+        {"minimum": 0, "exclusiveMinimum": True},
+        {"$ref": "#/properties/value"},
+        {"$ref": "#/$defs/absent"},
+        {"$ref": "other.json"},
+    ],
+)
+def test_a_schema_that_cannot_be_checked_in_full_is_refused(member):
+    with pytest.raises(ValueError, match="cannot check"):
+        ToolRules({"tool": {"properties": {"value": member}}})
+
+
 def test_faulty_entries_are_named_and_kept(spark):
     cases = [
         ([asks(call("a"))], ["missing_result"], ["a"]),
