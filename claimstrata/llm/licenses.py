@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import re
 import tomllib
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from importlib import resources
 from itertools import pairwise
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from claimstrata.llm.arrays import HashIndex, run_bounds
+from claimstrata.llm.arrays import HashIndex, bounds_of, ranges, run_bounds
 from claimstrata.llm.documents import spread, with_fields
 from claimstrata.llm.tasks import per_text, share
 from claimstrata.llm.words import Words, split_words
@@ -58,6 +58,16 @@ def standard_templates() -> list[Template]:
     return templates
 
 
+def templates_in(folder: str) -> list[Template]:
+    """The whole licence texts in a local folder, one per file `<identifier>.txt`, as the SPDX list has them.
+
+    A licence that `licenses.toml` does not name is of the kind `unknown`.
+    """
+    kinds = {identifier: entry["kind"] for identifier, entry in _catalogue()["licenses"].items()}
+    files = sorted(file for file in Path(folder).iterdir() if file.suffix == ".txt")
+    return [Template(file.stem, kinds.get(file.stem, "unknown"), file.read_text(encoding="utf-8")) for file in files]
+
+
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_dice: float = 0.85) -> DataFrame:
     """Add each text's `license_matches`, best first, and the best one's `license`, `license_kind` and `dice`.
 
@@ -142,14 +152,22 @@ class _Matcher:
         ends = np.unique(breaks[np.searchsorted(breaks, hits + 2)])
         shortest = np.searchsorted(ends, firsts + 1 + self._least[template])
         longest = np.searchsorted(ends, firsts + 1 + self._most[template], "right")
-        for first, low, high in zip(firsts, shortest, longest):
-            for end in ends[low:high]:
-                inside = entries[slice(*np.searchsorted(hits, [first, end - 1]))]
-                both = end - first - 1 + size
-                if 2 * len(inside) / both >= self._min_dice:
-                    shared = sum(min(times, self._times[entry]) for entry, times in Counter(inside.tolist()).items())
-                    if 2 * shared / both >= self._min_dice:
-                        yield 2 * shared / both, first, end, template
+        used_up = self._used_up_from(hits, entries)
+        for first, low, high in np.column_stack([firsts, shortest, longest])[shortest < longest]:
+            begin, stops = np.searchsorted(hits, first), np.searchsorted(hits, ends[low:high] - 1)
+            shared = bounds_of(used_up[begin : stops[-1]] < first)[stops - begin]
+            dice = 2 * shared / (ends[low:high] - first - 1 + size)
+            for close in np.flatnonzero(dice >= self._min_dice):
+                yield dice[close], first, ends[low + close], template
+
+    def _used_up_from(self, hits: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Per hit, the last start from which its bigram has already occurred as often as in the template, or -1."""
+        order = np.argsort(entries, kind="stable")
+        times = self._times[entries[order]]
+        surplus = np.flatnonzero(ranges(0, np.diff(run_bounds(entries[order]))) >= times)
+        starts = np.full(len(hits), -1)
+        starts[order[surplus]] = hits[order[surplus - times[surplus]]]
+        return starts
 
 
 def _best_first(passage: tuple) -> tuple:

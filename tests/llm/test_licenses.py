@@ -1,12 +1,13 @@
 """Licence scans. The documents are made up."""
 
 import random
+import textwrap
 from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 
-from claimstrata.llm.licenses import Template, scan_licenses, standard_templates
+from claimstrata.llm.licenses import Template, scan_licenses, standard_templates, templates_in
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, plain_words, prose, with_clashing_columns
 
 
@@ -49,6 +50,30 @@ def test_the_size_bounds_lose_no_passage(spark, min_dice):
         assert found[number].dice == (best if best >= min_dice else None)
 
 
+def test_a_bigram_counts_as_often_as_the_template_holds_it(spark):
+    chance = random.Random(3)
+    template, *texts = ("\n".join(chance.choices(["ka", "ri", "sto"], k=size)) for size in (14, *[30] * 40))
+    found = by_id(scan_licenses(documents(spark, enumerate(texts)), [Template("a", "made up", template)], 0.8))
+    for number, text in enumerate(texts):
+        best = max(dice(" ".join(text.split()[first:end]), template) for first, end in combinations(range(31), 2))
+        assert found[number].dice == (best if best >= 0.8 else None)
+
+
+def test_whole_licences_from_a_folder_are_found_when_edited_and_wrapped_anew(spark, tmp_path):
+    chance = random.Random(4)
+    wordings = {"GPL-3.0": prose(chance, 6000), "Acme-1.0": prose(chance, 3000)}
+    texts = []
+    for identifier, wording in wordings.items():
+        (tmp_path / f"{identifier}.txt").write_text(wording, encoding="utf-8")
+        texts.append("\n".join([prose(chance, 50), textwrap.fill(edited(chance, wording, 40)), prose(chance, 50)]))
+    (tmp_path / "index.json").write_text("{}")
+    found = scan_licenses(documents(spark, enumerate(texts)), templates_in(str(tmp_path))).orderBy("doc_id")
+    assert found.selectExpr("license", "license_kind", "dice > 0.97", "size(license_matches)").collect() == [
+        ("GPL-3.0", "copyleft", True, 1),
+        ("Acme-1.0", "unknown", True, 1),
+    ]
+
+
 def test_odd_long_and_repeated_rows_all_stay(spark):
     long = prose(random.Random(2), 200_000) + "\nAll rights reserved." * 500
     docs = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), (None, long), (None, long)]))
