@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,7 @@ class BatchKeys:
     def __init__(self, batch: DataFrame) -> None:
         self._batch = batch
         self._settings = batch.sparkSession.conf
+        self._most_blocks = int(self._settings.get(*MAX_BROADCAST_BLOCKS))
 
     @cached_property
     def _block_count(self) -> int:
@@ -83,14 +84,25 @@ class BatchKeys:
         keys = hashable_keys(table, self._batch, keys)
         if not (keys and self._pays_for(table)):
             return table
-        blocks = build_filter(self._batch, keys, self._block_count).withColumnRenamed("block", "filled_block")
-        in_filter = F.expr(f"block = filled_block and {_ALL_BITS_SET}")
-        placed, most = _placed(table, keys, F.lit(self._block_count)), int(self._settings.get(*MAX_BROADCAST_BLOCKS))
-
-        def passing(some_blocks: DataFrame) -> DataFrame:
-            return placed.join(F.broadcast(some_blocks), in_filter, "semi").select(table.columns)
-
+        blocks, most = build_filter(self._batch, keys, self._block_count), self._most_blocks
+        passing = partial(self._probe, table, keys, "semi")
         if self._block_count <= most:
             return passing(blocks)
-        slices = (F.col("filled_block").between(first, first + most - 1) for first in range(0, self._block_count, most))
+        slices = (F.col("block").between(first, first + most - 1) for first in range(0, self._block_count, most))
         return reduce(DataFrame.union, (materialize(passing(blocks.where(part)), "narrowed") for part in slices))
+
+    def split(self, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the batch, and the others, which need not take part in a join with it.
+
+        If a filter does not pay or is too large for one broadcast, all rows are of the first kind.
+        """
+        keys = hashable_keys(table, self._batch, keys)
+        if not (keys and self._pays_for(table) and self._block_count <= self._most_blocks):
+            return table, table.limit(0)
+        blocks = build_filter(self._batch, keys, self._block_count)
+        return self._probe(table, keys, "semi", blocks), self._probe(table, keys, "anti", blocks)
+
+    def _probe(self, table: DataFrame, keys: Sequence[str], how: str, blocks: DataFrame) -> DataFrame:
+        filled = F.broadcast(blocks.withColumnRenamed("block", "filled_block"))
+        in_filter = F.expr(f"block = filled_block and {_ALL_BITS_SET}")
+        return _placed(table, keys, F.lit(self._block_count)).join(filled, in_filter, how).select(table.columns)

@@ -118,6 +118,19 @@ def test_a_large_table_is_narrowed_only_while_the_filter_is_bounded(spark, confi
     assert_same_rows(bloom.BatchKeys(batch).narrow(large, ["id"]), in_one_piece)
 
 
+def test_a_split_gives_each_row_to_one_side_and_every_match_to_the_first(spark, configure):
+    configure({"spark.claimstrata.filter.minTableBytes": "0"})
+    large = materialize(spark.range(20_000).selectExpr("nullif(id, 5) as id", "id as v"), "large")
+    batch = materialize(spark.range(0, 1000, 1, 1).selectExpr("nullif(id, 5) as id"), "batch")
+    matching, others = bloom.BatchKeys(batch).split(large, ["id"])
+    assert_same_rows(matching.union(others), large)
+    assert others.where("v < 1000").isEmpty() and matching.count() < 1200
+
+    configure({"spark.claimstrata.filter.maxBlocks": "10"})
+    matching, others = bloom.BatchKeys(batch).split(large, ["id"])
+    assert matching is large and others.isEmpty()
+
+
 @pytest.mark.parametrize(("size", "shown"), [(0, 0), (3, 3), (50, 20)])
 def test_preview_shows_some_rows_and_counts_all(spark, size, shown):
     rows = spark.range(size).selectExpr("-id as n")
