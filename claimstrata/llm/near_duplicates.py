@@ -23,6 +23,7 @@ from claimstrata.llm.documents import document_key, keyed, spread
 from claimstrata.llm.order_minhash import Block, OrderMinHash
 from claimstrata.llm.tasks import CHUNK_BYTES, Batches, map_batches, per_text, whole_groups
 from claimstrata.llm.words import split_words
+from claimstrata.operators.bloom import BatchKeys
 from claimstrata.operators.components import connected_components
 from claimstrata.operators.joins import HotKeys, lookup_join
 from claimstrata.operators.sizes import shuffle_partitions
@@ -45,16 +46,22 @@ def near_duplicate_classes(
         rows = materialize(_sketched(docs, method), "sketches")
         texts = materialize(_distinct_texts(rows), "texts")
         members = materialize(_group_members(texts), "members")
-        words = materialize(_words_of(docs, texts.join(members, "node", "semi")), "words")
+        candidates = materialize(texts.select("key", "node").join(members, "node", "semi"), "candidates")
+        words = materialize(_words_of(docs, candidates), "words")
         labels = _link(members, words, method, block_words)
         return write_table(_classes(rows, texts, labels), result)
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """One unchanged row of each of the `near_duplicate_classes`, even if that row is repeated."""
+    """One unchanged row of each of the `near_duplicate_classes`, even if that row is repeated.
+
+    While a filter of the copies is small enough to broadcast, the documents without any are not shuffled.
+    """
     classes = near_duplicate_classes(docs, method)
-    dropped = classes.where(~F.col("kept")).select(F.struct("doc_id", "text_hash").alias("key")).distinct()
-    return keyed(docs).dropDuplicates(["key"]).join(dropped, "key", "anti").select("row.*")
+    copies = classes.where("class_size > 1").select(F.struct("doc_id", "text_hash").alias("key"), "kept")
+    doubtful, unique = BatchKeys(copies).split(keyed(docs), ["key"])
+    dropped = copies.where(~F.col("kept")).select("key").distinct()
+    return doubtful.dropDuplicates(["key"]).join(dropped, "key", "anti").union(unique).select("row.*")
 
 
 def _word_hashes(texts: list[str | None]) -> list[np.ndarray]:
@@ -99,10 +106,10 @@ def _group_members(texts: DataFrame) -> DataFrame:
     )
 
 
-def _words_of(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    distinct = docs.select(document_key().alias("key"), "text").dropDuplicates(["key"])
+def _words_of(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    wanted, _ = BatchKeys(candidates).split(docs.select(document_key().alias("key"), "text"), ["key"])
     words = per_text(docs, lambda chunk: [hashes.tobytes() for hashes in _word_hashes(chunk)], "binary")
-    return distinct.join(texts.select("key", "node"), "key").select("node", words.alias("words"))
+    return wanted.dropDuplicates(["key"]).join(candidates, "key").select("node", words.alias("words"))
 
 
 def _link(members: DataFrame, words: DataFrame, method: OrderMinHash, block_words: int) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 
 from claimstrata.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from claimstrata.llm.order_minhash import OrderMinHash
+from claimstrata.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edit_distance, edited, plain_words, prose, with_clashing_columns
-from tests.measuring import AT_SCALE
+from tests.measuring import AT_SCALE, shuffled_rows_per_task
 
 
 def classes_of_all_pairs(texts):
@@ -86,6 +87,16 @@ def test_filler_does_not_make_up_for_a_shared_passage_that_is_too_short(spark):
     assert_same_rows(found.select("doc_id", "class_id"), [(number, number) for number in range(20)])
 
 
+def test_documents_without_copies_are_kept_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.claimstrata.filter.minTableBytes": "0"})
+    chance = random.Random(4)
+    kept = [(number or None, prose(chance, 400)) for number in range(1000)]
+    copies = [(1000 + number, edited(chance, text, number % 2)) for number, text in kept[10:20]]
+    found = drop_near_duplicates(materialize(with_clashing_columns(documents(spark, kept + kept[:3] + copies)), "docs"))
+    assert sum(map(sum, shuffled_rows_per_task(spark, lambda: found))) < 100
+    assert_same_rows(found, with_clashing_columns(documents(spark, kept)))
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     kept = [(1, "ka"), (1, "ri"), (None, "sto"), (-5, "ven")]
     docs = with_clashing_columns(documents(spark, [*kept, *kept, (None, "ka"), (2, "ri"), (1, "ven")]))
