@@ -23,6 +23,7 @@ from claimstrata.llm.arrays import HashIndex, gram_hashes, run_bounds
 from claimstrata.llm.documents import KEY_TYPE, document_key, keyed, spread
 from claimstrata.llm.tasks import Batches, chunks, map_chunks, share, sum_arrays
 from claimstrata.llm.words import Words, split_words
+from claimstrata.operators.bloom import BatchKeys
 from claimstrata.sources.scratch import materialize
 
 _MATCHES = f"key {KEY_TYPE}, item_id long, score long, similarity double, start long, end long"
@@ -89,8 +90,13 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The unchanged rows, repeats included, in which `find_leaks` finds nothing."""
-    return keyed(docs).join(find_leaks(docs, items, rules).select("key"), "key", "anti").select("row.*")
+    """The unchanged rows, repeats included, in which `find_leaks` finds nothing.
+
+    While a filter of the leaks is small enough to broadcast, the clean documents are not shuffled.
+    """
+    leaks = find_leaks(docs, items, rules).select("key")
+    doubtful, clean = BatchKeys(leaks).split(keyed(docs), ["key"])
+    return doubtful.join(leaks, "key", "anti").union(clean).select("row.*")
 
 
 def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:

@@ -7,8 +7,10 @@ import pytest
 from claimstrata.llm.alignment import smith_waterman
 from claimstrata.llm.decontamination import LeakRules, drop_contaminated, find_leaks, flag_contaminated
 from claimstrata.llm.words import split_words
+from claimstrata.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
+from tests.measuring import AT_SCALE, shuffled_rows_per_task
 
 ITEMS = [prose(random.Random(size), size) for size in (15, 25, 40, 60, 300)]
 
@@ -66,3 +68,14 @@ def test_of_equal_items_the_least_is_named_and_empty_tables_match_nothing(spark)
     assert by_id(flag_contaminated(docs, twins))[9][2:4] == (2, 8)
     assert_same_rows(drop_contaminated(docs, twins.limit(0)), docs)
     assert flag_contaminated(docs.limit(0), twins).count() == 0
+
+
+def test_clean_documents_are_kept_without_a_shuffle(spark, configure):
+    configure(AT_SCALE | {"spark.claimstrata.filter.minTableBytes": "0"})
+    chance = random.Random(9)
+    item, clean = prose(chance, 40), [(number or None, prose(chance, 200)) for number in range(1000)] * 2
+    leaked = [(number, f"{text} {item}") for number, text in clean[:10]]
+    docs = materialize(with_clashing_columns(documents(spark, clean + leaked)), "docs")
+    found = drop_contaminated(docs, documents(spark, [(1, item)]).withColumnRenamed("doc_id", "item_id"))
+    assert sum(map(sum, shuffled_rows_per_task(spark, lambda: found))) < 100
+    assert_same_rows(found, with_clashing_columns(documents(spark, clean)))
