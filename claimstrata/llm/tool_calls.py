@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.columns import evaluated_once
+from claimstrata.llm.call_order import logged_rank, raised_ranks
 from claimstrata.llm.tool_schemas import ToolRules
 from claimstrata.operators.joins import HotKeys, equi_join, lookup_join
 from claimstrata.sources.parquet import write_table
-from claimstrata.sources.scratch import materialize, materialize_counted, scratch_path, scratch_scope
+from claimstrata.sources.scratch import materialize, scratch_path, scratch_scope
 
 ROLES = ("system", "user", "assistant", "tool")
 _CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
@@ -79,12 +80,6 @@ def _calls(log: DataFrame) -> DataFrame:
     return calls.select("conv_id", place, _call_key(F.col("made.id")).alias("call"), "made.*")
 
 
-def _rank(place: Column) -> Column:
-    """Where an entry goes: `depth` steps behind the entry logged at `behind`, by way of the calls in `path`."""
-    path = F.array().cast("array<string>")
-    return F.struct(F.lit(False).alias("circular"), place.alias("behind"), F.lit(0).alias("depth"), path.alias("path"))
-
-
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Per call id: where it goes, and what is wrong with it. `answered_twice` is null if it has no result."""
     path = scratch_path(calls.sparkSession, "links")
@@ -92,12 +87,14 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     answers = results.groupBy("call").agg(repeated.alias("answered_twice"))
     with scratch_scope():
         nodes = named.groupBy("call").agg(F.min("place").alias("logged"), repeated.alias("made_twice"))
-        nodes = materialize(nodes, "call-ids").withColumn("rank", _rank(F.col("logged")))
+        nodes = materialize(nodes, "call-ids").withColumn("rank", logged_rank(F.col("logged")))
         needs = named.select("conv_id", F.col("call").alias("dependent"), F.explode("depends_on").alias("needed"))
         needs = needs.select("dependent", _call_key(F.col("needed")).alias("call"))
         needs = materialize(lookup_join(needs, nodes.select("call", "rank"), ["call"]), "needs")
         lacking = needs.where(F.isnull("rank")).selectExpr("dependent as call", "true as lacks_input").distinct()
-        for facts in (answers, lacking, _raised_ranks(nodes, needs.where(F.isnotnull("rank")))):
+        dependents = nodes.selectExpr("call as dependent", "rank as own")
+        needs = materialize(lookup_join(needs.where(F.isnotnull("rank")), dependents, ["dependent"], "inner"), "needs")
+        for facts in (answers, lacking, raised_ranks(needs)):
             nodes = nodes.join(facts.hint("shuffle_hash"), "call", "left")
         # Calls in or behind a cycle stay where they were logged.
         rank = F.when(~F.col("raised.circular"), F.col("raised")).otherwise(F.col("rank"))
@@ -105,37 +102,6 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
         return write_table(nodes.withColumns(position).drop("logged", "rank", "raised"), path)
 
 
-def _raised_ranks(nodes: DataFrame, needs: DataFrame) -> DataFrame:
-    """A topological order: the calls whose rank must be `raised` to lie above those of all calls that they need.
-
-    A pass only follows the calls that moved in the one before, so a log that is in order takes one pass however
-    long its chains, and any other as many as its longest chain of displaced calls. A rank that comes back to a
-    call on its own path has gone round a cycle; it is then marked, and so are all that depend on it.
-    """
-    rank = F.col("rank")
-    path = F.array_append(rank["path"], F.col("call.id"))
-    next_rank = rank.withField("depth", rank["depth"] + 1).withField("path", path)
-    circular = _rank(F.lit(None)).withField("circular", F.lit(True))
-    offer = F.when(rank["circular"] | F.array_contains(path, F.col("dependent.id")), circular).otherwise(next_rank)
-
-    def best(offers: DataFrame) -> DataFrame:
-        return offers.groupBy("call").agg(F.max("rank").alias("rank"))
-
-    def useful_offers(offering: DataFrame) -> DataFrame:
-        return best(offering.where(offer > F.col("own")).select(F.col("dependent").alias("call"), offer.alias("rank")))
-
-    needs = lookup_join(needs, nodes.selectExpr("call as dependent", "rank as own"), ["dependent"], "inner")
-    needs = materialize(needs, "needs")
-    moved, any_moved = materialize_counted(useful_offers(needs), "moved")
-    raised = moved
-    while any_moved:
-        offers = useful_offers(equi_join(needs.drop("rank"), moved, ["call"], "inner"))
-        higher = equi_join(offers, raised.toDF("call", "raised"), ["call"], "anti", condition=rank <= F.col("raised"))
-        moved, any_moved = materialize_counted(higher, "moved")
-        raised = raised.union(moved)
-    return best(raised).toDF("call", "raised")
-
-
 def _entries(rows: DataFrame, kind: int, fields: Column, faults: Column) -> DataFrame:
     """`fields` must be in the order of their names."""
     order = F.struct(
