@@ -52,6 +52,12 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Each value once, in ascending order."""
+    ordered = np.sort(values)
+    return ordered[run_bounds(ordered)[:-1]]
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, one after the other, and their bounds."""
     values = values.cast(pa.large_binary())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.llm.alignment import MATCH_SCORE, smith_waterman
-from claimstrata.llm.arrays import HashIndex, gram_hashes, run_bounds
+from claimstrata.llm.arrays import HashIndex, bounds_of, distinct, gram_hashes, mix, owners_of, ranges, run_bounds
 from claimstrata.llm.documents import KEY_TYPE, document_key, keyed, spread
 from claimstrata.llm.tasks import Batches, chunks, map_chunks, share, sum_arrays
 from claimstrata.llm.words import Words, split_words
@@ -27,6 +27,8 @@ from claimstrata.operators.bloom import BatchKeys
 from claimstrata.sources.scratch import materialize
 
 _MATCHES = f"key {KEY_TYPE}, item_id long, score long, similarity double, start long, end long"
+# A task works on about this many hits, or words of candidates, at a time.
+_BATCH_SIZE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -129,54 +131,102 @@ def _rare(texts: DataFrame, items: Words, rules: LeakRules) -> np.ndarray:
     return counts[numbers] <= max(rules.always_rare, rules.max_seed_rate * counts[size])
 
 
+class _Seeds:
+    """The distinct seeds of each item, in the order of their `items`, with the `firsts` and `lasts` of their places."""
+
+    def __init__(self, items: Words, rare: np.ndarray, rules: LeakRules) -> None:
+        self._lengths = rules.seed_words, rules.sure_seed_words
+        places, hashes = (np.concatenate([short[rare], sure]) for short, sure in zip(*map(items.grams, self._lengths)))
+        owners = items.text_at(places)
+        order = np.lexsort((places, hashes, owners))
+        runs = run_bounds(owners[order], hashes[order])
+        firsts, lasts = order[runs[:-1]], order[runs[1:] - 1]
+        self.items, self.firsts, self.lasts = owners[firsts], places[firsts], places[lasts]
+        self._grams = distinct(hashes)
+        self._gram_index, self._seed_index = HashIndex(self._grams), HashIndex(hashes[firsts])
+
+    def hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The position in the words and the seed of every hit, for a few whole items at a time.
+
+        No item has more than two hits per word, so a phrase that many items and texts share cannot fill the memory.
+        """
+        positions, grams = map(np.concatenate, zip(*(words.find(self._gram_index, length) for length in self._lengths)))
+        by_gram = np.argsort(grams)
+        positions, runs = positions[by_gram], run_bounds(grams[by_gram])
+        found, seeds = self._seed_index.find(self._grams[grams[by_gram[runs[:-1]]]])
+        found, seeds = found[np.argsort(seeds)], np.sort(seeds)
+        counts, items = np.diff(runs)[found], run_bounds(self.items[seeds])
+        for batch in _batches(np.diff(bounds_of(counts)[items])):
+            own = slice(items[batch.start], items[batch.stop])
+            yield positions[ranges(runs[found[own]], counts[own])], np.repeat(seeds[own], counts[own])
+
+
 class _Aligner:
-    """One block of items with the index of their seeds."""
+    """One block of items with their seeds. A span is a row of two positions: a first word and the end of a last."""
 
     def __init__(self, item_ids: Sequence[int | None], items: Words, rare: np.ndarray, rules: LeakRules) -> None:
         self._item_ids, self._items, self._rules = item_ids, items, rules
-        self._seeds = []
-        for length, chosen in ((rules.seed_words, rare), (rules.sure_seed_words, slice(None))):
-            places, hashes = items.grams(length)
-            self._seeds.append((length, HashIndex(hashes[chosen]), places[chosen]))
+        self._seeds = _Seeds(items, rare, rules)
+        self._least_scores = np.array([rules.least_score(length) for length in np.diff(items.bounds)])
 
     def copies(self, texts: Sequence[str | None]) -> Iterator[tuple]:
         """The number of the text, item id, score, similarity, start and end of each copy."""
         words = split_words(texts)
-        for text, item, in_text, in_item in self._candidates(words):
-            pattern, passage, length = self._items.hashes[in_item], words.hashes[in_text], len(self._items.of(item))
-            least = self._rules.least_score(length)
-            if _score_bound(pattern, passage) < least:
-                continue
+        for in_item, in_text in self._candidates(words):
+            item, text = self._items.text_at(in_item[0]), words.text_at(in_text[0])
+            pattern, passage = self._items.hashes[slice(*in_item)], words.hashes[slice(*in_text)]
             score, end = smith_waterman(pattern, passage)
-            if score >= least:
+            if score >= self._least_scores[item]:
                 _, span = smith_waterman(pattern[::-1], passage[:end][::-1])
-                last = in_text.start + end - 1
-                similarity = score / (MATCH_SCORE * length)
+                last = in_text[0] + end - 1
+                similarity = score / (MATCH_SCORE * len(self._items.of(item)))
                 yield text, self._item_ids[item], score, similarity, words.starts[last - span + 1], words.ends[last]
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, slice, slice]]:
-        """Each cluster of seeds that a text shares with an item, and the words around it in both."""
-        hits = [(*words.find(index, length), places) for length, index, places in self._seeds]
-        positions = np.concatenate([found for found, _, _ in hits])
-        places = np.concatenate([places[entries] for _, entries, places in hits])
-        order = np.lexsort((positions, self._items.text_at(places)))
-        positions, places = positions[order], places[order]
-        texts, items = words.text_at(positions), self._items.text_at(places)
+    def _candidates(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The spans in an item and a text that share seeds, and enough words to reach the item's least score."""
+        for positions, seeds in self._seeds.hits(words):
+            patterns, passages = self._clusters(words, positions, seeds)
+            least = self._least_scores[self._items.text_at(patterns[:, 0])]
+            for batch in _batches(np.diff(patterns + passages).ravel()):
+                possible = _score_bounds(self._items, patterns[batch], words, passages[batch]) >= least[batch]
+                yield from zip(patterns[batch][possible], passages[batch][possible])
+
+    def _clusters(self, words: Words, positions: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The spans around each cluster of seeds that a text shares with an item, in the item and in the text."""
+        order = np.lexsort((positions, self._seeds.items[seeds]))
+        positions, seeds = positions[order], seeds[order]
         far_apart = np.cumsum(np.diff(positions, prepend=0) > self._rules.reach)
-        for first, end in pairwise(run_bounds(texts, items, far_apart)):
-            text, item = texts[first], items[first]
-            in_text = self._around(positions[first:end], words.bounds[text : text + 2])
-            yield text, item, in_text, self._around(places[first:end], self._items.bounds[item : item + 2])
+        runs = run_bounds(words.text_at(positions), self._seeds.items[seeds], far_apart)
+        firsts = np.minimum.reduceat(self._seeds.firsts[seeds], runs[:-1])
+        lasts = np.maximum.reduceat(self._seeds.lasts[seeds], runs[:-1])
+        passages = self._around(words, positions[runs[:-1]], positions[runs[1:] - 1])
+        return self._around(self._items, firsts, lasts), passages
+
+    def _around(self, words: Words, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        texts, reach = words.text_at(firsts), self._rules.reach
+        starts = np.maximum(words.bounds[texts], firsts - reach)
+        return np.column_stack([starts, np.minimum(words.bounds[texts + 1], lasts + self._rules.seed_words + reach)])
 
-    def _around(self, seeds: np.ndarray, limits: np.ndarray) -> slice:
-        reach = self._rules.reach
-        return slice(max(limits[0], seeds.min() - reach), min(limits[1], seeds.max() + self._rules.seed_words + reach))
 
+def _batches(sizes: np.ndarray) -> Iterator[slice]:
+    return (slice(*ends) for ends in pairwise(run_bounds(bounds_of(sizes)[:-1] // _BATCH_SIZE)))
 
-def _score_bound(pattern: np.ndarray, passage: np.ndarray) -> int:
+
+def _score_bounds(items: Words, patterns: np.ndarray, words: Words, passages: np.ndarray) -> np.ndarray:
     """No alignment scores more: all equal words but the first either extend a shared bigram or follow an edit."""
 
-    def shared(ours: np.ndarray, theirs: np.ndarray) -> int:
-        return sum(map(set(theirs.tolist()).__contains__, ours.tolist()))
+    def tagged(source: Words, spans: np.ndarray, tags: np.ndarray) -> np.ndarray:
+        lengths = np.diff(spans).ravel()
+        return source.hashes[ranges(spans[:, 0], lengths)] ^ np.repeat(tags, lengths)
+
+    # Words carry the tag of their pair's passage, so one lookup serves all pairs and each passage is indexed once.
+    tags = mix(passages[:, 0] << 32 | passages[:, 1])
+    _, firsts = np.unique(tags, return_index=True)
+    ours, theirs = tagged(items, patterns, tags), tagged(words, passages[firsts], tags[firsts])
+    pairs = owners_of(bounds_of(np.diff(patterns).ravel()))
+
+    def shared(length: int) -> np.ndarray:
+        found, _ = HashIndex(distinct(gram_hashes(theirs, length))).find(gram_hashes(ours, length))
+        return np.bincount(pairs[found], minlength=len(patterns))
 
-    return (MATCH_SCORE - 1) * shared(pattern, passage) + shared(gram_hashes(pattern, 2), gram_hashes(passage, 2)) + 1
+    return (MATCH_SCORE - 1) * shared(1) + shared(2) + 1

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.llm.arrays import HashIndex, run_bounds
+from claimstrata.llm.arrays import HashIndex, distinct
 from claimstrata.llm.documents import spread
 from claimstrata.llm.tasks import per_text
 from claimstrata.llm.words import code_points, split_words
@@ -86,7 +86,7 @@ def _most_telling(examples: DataFrame, sizes: dict[str, int], count: int) -> np.
 
     def distinct_words(texts: list[str | None]) -> list[np.ndarray]:
         words = split_words(texts)
-        return [_distinct(words.of(text)).view(np.int64) for text in range(len(texts))]
+        return [distinct(words.of(text)).view(np.int64) for text in range(len(texts))]
 
     total = sum(sizes.values())
     prior = F.create_map(*(F.lit(part) for domain, size in sizes.items() for part in (domain, size / total)))
@@ -96,15 +96,10 @@ def _most_telling(examples: DataFrame, sizes: dict[str, int], count: int) -> np.
     return np.array([row.word for row in scores.orderBy(F.desc("score"), "word").take(count)], np.int64).view(np.uint64)
 
 
-def _distinct(hashes: np.ndarray) -> np.ndarray:
-    ordered = np.sort(hashes)
-    return ordered[run_bounds(ordered)[:-1]]
-
-
 def _features(texts: Sequence[str | None], telling_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     n_words = np.diff(words.bounds)
-    n_distinct = np.array([len(_distinct(words.of(text))) for text in range(len(texts))])
+    n_distinct = np.array([len(distinct(words.of(text))) for text in range(len(texts))])
     shape = np.column_stack([np.sqrt(_character_shares(texts)), np.log1p(n_words), (n_distinct + 1) / (n_words + 1)])
     held = np.zeros((len(texts), len(telling_words)))
     positions, which = HashIndex(telling_words).find(words.hashes)

@@ -1,11 +1,13 @@
 """Finding made-up benchmark items in made-up documents."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from claimstrata.llm.alignment import smith_waterman
-from claimstrata.llm.decontamination import LeakRules, drop_contaminated, find_leaks, flag_contaminated
+from claimstrata.llm.decontamination import LeakRules, _Aligner, drop_contaminated, find_leaks, flag_contaminated
 from claimstrata.llm.words import split_words
 from claimstrata.sources.scratch import materialize
 from tests.comparing import assert_same_rows
@@ -79,3 +81,16 @@ def test_clean_documents_are_kept_without_a_shuffle(spark, configure):
     found = drop_contaminated(docs, documents(spark, [(1, item)]).withColumnRenamed("doc_id", "item_id"))
     assert sum(map(sum, shuffled_rows_per_task(spark, lambda: found))) < 100
     assert_same_rows(found, with_clashing_columns(documents(spark, clean)))
+
+
+def test_a_phrase_that_all_items_and_texts_share_hides_no_copy_and_fills_no_memory():
+    chance, phrase = random.Random(3), "which of the following is"
+    questions = [f"{phrase} {prose(chance, 20)}" for _ in range(2000)]
+    items = split_words(questions)
+    aligner = _Aligner(range(2000), items, np.zeros(len(items.grams(3)[0]), bool), LeakRules())
+    texts = [f"{phrase} " * 5000, *(f"{prose(chance, 60, 'east')} {phrase}" for _ in range(100)), questions[1234]]
+    tracemalloc.start()
+    copies = [copy[:2] for copy in aligner.copies(texts)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert copies == [(101, 1234)] and peak < 40 << 20
