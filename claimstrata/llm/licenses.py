@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from claimstrata.llm.arrays import HashIndex, bounds_of, ranges, run_bounds
+from claimstrata.llm.arrays import HashIndex, bounds_of, distinct, ranges, run_bounds
 from claimstrata.llm.documents import spread, with_fields
 from claimstrata.llm.tasks import per_text, share
 from claimstrata.llm.words import Words, split_words
@@ -101,19 +101,20 @@ class _Matcher:
         held = np.stack([words.text_at(positions), bigrams.view(np.int64)])
         # One entry per template and distinct bigram.
         (self._template_of, keys), self._times = np.unique(held, axis=1, return_counts=True)
-        self._index = HashIndex(keys.astype(np.uint64))
+        self._bigrams = distinct(bigrams)
+        self._bigram_index, self._entry_index = HashIndex(self._bigrams), HashIndex(keys.astype(np.uint64))
         self._sizes = np.bincount(held[0], minlength=len(templates))
         self._least = np.maximum(np.ceil(self._sizes * min_dice / (2 - min_dice) - _ROUNDING), 1)
         self._most = np.floor(self._sizes * (2 - min_dice) / min_dice + _ROUNDING)
 
     def scan(self, texts: Sequence[str | None]) -> list[list[Match]]:
         words = self._normalise(texts)
-        positions, entries = words.find(self._index, 2)
+        positions, bigrams = words.find(self._bigram_index, 2)
         owners = words.text_at(positions)
         found: list[list[Match]] = [[] for _ in texts]
         for first, end in pairwise(run_bounds(owners)):
             number = owners[first]
-            found[number] = self._scan_text(texts[number], words, number, positions[first:end], entries[first:end])
+            found[number] = self._scan_text(texts[number], words, number, positions[first:end], bigrams[first:end])
         return found
 
     def _normalise(self, texts: Sequence[str | None]) -> Words:
@@ -122,9 +123,12 @@ class _Matcher:
         words.hashes[positions] = self._standards[variants]
         return words
 
-    def _scan_text(self, text: str, words: Words, number: int, hits: np.ndarray, entries: np.ndarray) -> list[Match]:
-        distinct, times = np.unique(entries, return_counts=True)
-        shared = np.bincount(self._template_of[distinct], np.minimum(times, self._times[distinct]), len(self._sizes))
+    def _scan_text(self, text: str, words: Words, number: int, hits: np.ndarray, bigrams: np.ndarray) -> list[Match]:
+        # Only the distinct bigrams meet the templates, so memory does not grow with the product of hits and templates.
+        present, times = np.unique(bigrams, return_counts=True)
+        held, entries = self._entry_index.find(self._bigrams[present])
+        holders = self._template_of[entries]
+        shared = np.bincount(holders, np.minimum(times[held], self._times[entries]), len(self._sizes))
         candidates = np.flatnonzero(shared >= self._least)
         if not len(candidates):
             return []
@@ -132,10 +136,12 @@ class _Matcher:
         starts, ends, hits = words.starts[own], words.ends[own], hits - own.start
         sentence_ends = [0, *(mark.end() for mark in _SENTENCE_END.finditer(text)), len(text)]
         breaks = np.unique(np.searchsorted(starts, sentence_ends))
-        passages = []
+        passages, numbers = [], np.searchsorted(present, bigrams)
         for template in candidates:
-            its = self._template_of[entries] == template
-            passages += self._passages(template, hits[its], entries[its], breaks)
+            entry_of = np.full(len(present), -1)
+            entry_of[held[holders == template]] = entries[holders == template]
+            its = entry_of[numbers] >= 0
+            passages += self._passages(template, hits[its], entry_of[numbers[its]], breaks)
 
         matches, taken = [], np.zeros(len(starts), bool)
         for dice, first, end, template in sorted(passages, key=_best_first):

@@ -2,12 +2,13 @@
 
 import random
 import textwrap
+import tracemalloc
 from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 
-from claimstrata.llm.licenses import Template, scan_licenses, standard_templates, templates_in
+from claimstrata.llm.licenses import Template, _Matcher, scan_licenses, standard_templates, templates_in
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, plain_words, prose, with_clashing_columns
 
 
@@ -87,3 +88,12 @@ def test_odd_long_and_repeated_rows_all_stay(spark):
 def test_of_equal_templates_the_first_wins(spark):
     templates = [Template(name, "made up", "use it as you like") for name in ("b", "a")]
     assert scan_licenses(documents(spark, [(1, "Use it as you like!")]), templates).first().license == "b"
+
+
+def test_a_long_text_of_a_bigram_that_many_templates_hold_fills_no_memory():
+    matcher = _Matcher(standard_templates(), {}, 0.85)
+    tracemalloc.start()
+    (matches,) = matcher.scan(["under the " * 100_000 + "\nSPDX-License-Identifier: MIT"])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [match.license for match in matches] == ["MIT"] and peak < 50 << 20
