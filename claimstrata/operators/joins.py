@@ -101,6 +101,7 @@ def lookup_join(
     null_safe: Collection[str] = (),
     condition: Column | None = None,
     hot: HotKeys | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """An `equi_join` of `rows`, in which a key may be hot, with a `lookup` that has one or a few rows per key.
 
@@ -109,14 +110,16 @@ def lookup_join(
     Adaptive execution alone would not do, as it goes by compressed size and so hardly notices copies of one row.
 
     Finding the hot keys reads the key columns of `rows` once more. If `rows` comes out of another join, pass
-    the `hot` keys of the table that it started from.
+    the `hot` keys of the table that it started from. If a hot key's rows come from few tasks, name a column
+    that tells them apart as `spread_by`.
     """
     comparable = len(hashable_keys(rows, lookup, keys)) == len(keys)
     hot = hot or HotKeys(rows, keys)
     if not comparable or is_small(lookup) or not hot.hashes:
         return equi_join(rows, lookup, keys, how, null_safe, condition)
     salts = hot.salts(keys)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    origin = F.hash(F.spark_partition_id(), spread_by) if spread_by else F.spark_partition_id()
+    spread = rows.withColumn("_salt", F.pmod(origin, salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return equi_join(spread, repeated, [*keys, "_salt"], how, null_safe, condition).drop("_salt")
 

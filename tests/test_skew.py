@@ -186,3 +186,11 @@ def test_digest_loads_spread_hot_groups(spark, table, skewed_dir):
     table().append(read_table(spark, skewed_dir, "bronze_nse_id"))
     assert_balanced(spark, lambda: digests.load_digests(claims, table(), F.lit(NOW)))
     assert_balanced(spark, lambda: digests.load_responses(responses, table(), F.lit(NOW)))
+
+
+def test_a_hot_key_that_comes_from_one_task_is_spread_by_another_column(spark, configure):
+    configure(AT_SCALE)
+    rows = spark.range(ROWS, numPartitions=1).selectExpr("id", "if(id % 10 = 0, id, 1) as key")
+    joined = lookup_join(rows, spark.range(ROWS).selectExpr("id as key", "-id as found"), ["key"], spread_by="id")
+    assert max(map(max, shuffled_rows_per_task(spark, lambda: joined))) < HOT_GROUP
+    assert joined.where("found = -key").count() == ROWS
