@@ -3,7 +3,8 @@
 1. Every text is sketched, and texts with the same words become one `node`.
 2. The least node of a bucket is its `pivot`. The buckets of one pivot form a group, so the words of a text are
    shuffled once per pivot, not once per bucket or partner. Texts that are alone in all their buckets stop here.
-3. Each group is verified in one task. A crowded group is split into blocks, each with a copy of the pivot.
+3. Each group is verified in one task. One that is too large for a task, or larger than an average partition, is
+   split into blocks, each with a copy of the pivot.
 4. What that leaves open are pairs from different blocks and classes. Texts with too few shingles that occur in
    another class cannot be in one. The few others are compared block against block, so that no link is lost.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from claimstrata.llm.arrays import run_bounds
 from claimstrata.llm.documents import document_key, keyed, spread
 from claimstrata.llm.order_minhash import Block, OrderMinHash
-from claimstrata.llm.tasks import CHUNK_BYTES, Batches, map_batches, per_text, whole_groups
+from claimstrata.llm.tasks import CHUNK_BYTES, Batches, group_limit, map_batches, per_text, whole_groups
 from claimstrata.llm.words import split_words
 from claimstrata.operators.bloom import BatchKeys
 from claimstrata.operators.components import connected_components
@@ -99,8 +101,9 @@ def _group_members(texts: DataFrame) -> DataFrame:
     placed = texts.select("node", "n_words", F.posexplode("buckets").alias("sketch", "bucket"))
     buckets = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     shared = materialize(buckets.where("size > 1"), "buckets")
+    hot = HotKeys(shared, ["bucket"], weight="size")
     return (
-        lookup_join(placed, shared.drop("size"), ["bucket"], "inner", hot=HotKeys(shared, ["bucket"], weight="size"))
+        lookup_join(placed, shared.drop("size"), ["bucket"], "inner", hot=hot, spread_by="node")
         .groupBy("pivot", "node", "n_words")
         .agg(F.expr("bit_or(shiftleft(1L, sketch)) as mask"))
     )
@@ -114,23 +117,25 @@ def _words_of(docs: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _link(members: DataFrame, words: DataFrame, method: OrderMinHash, block_words: int) -> DataFrame:
     """The `component` of each `node` that has a near copy."""
-    sizes = members.groupBy("pivot").agg(_blocks(F.col("n_words"), block_words).alias("blocks"))
+    limit = group_limit(members, F.col("n_words"), block_words)
+    sizes = members.groupBy("pivot").agg(_blocks(F.col("n_words"), limit).alias("blocks"))
     crowded, any_crowded = materialize_counted(sizes.where("blocks > 1"), "crowded")
     count = F.coalesce("blocks", F.lit(1))
     blocks = F.when(F.col("node") == F.col("pivot"), _every_block(count)).otherwise(F.array(_own_block(count)))
-    dealt = lookup_join(members, crowded, ["pivot"]).withColumn("block", F.explode(blocks))
+    with_crowds = partial(lookup_join, members, crowded, ["pivot"], hot=HotKeys(members, ["pivot"]), spread_by="node")
+    dealt = with_crowds("left").withColumn("block", F.explode(blocks))
     dealt = dealt.select(F.xxhash64("pivot", "block").alias("task"), "node", "mask", F.col("node").alias("label"))
     labels = connected_components(_verify(dealt, words, method))
     if not any_crowded:
         return labels
 
-    split = lookup_join(members, crowded, ["pivot"], "semi").join(labels, "node", "left")
+    split = with_crowds("semi").join(labels, "node", "left")
     split = materialize(split.withColumn("label", F.coalesce("component", "node")), "split")
     unsettled, any_unsettled = materialize_counted(_may_match_another_class(split, words, method), "unsettled")
     if not any_unsettled:
         return labels
     mergers = connected_components(_verify(_across_blocks(unsettled, block_words), words, method))
-    merged = lookup_join(labels, mergers.toDF("component", "merged"), ["component"])
+    merged = lookup_join(labels, mergers.toDF("component", "merged"), ["component"], spread_by="node")
     return merged.select("node", F.coalesce("merged", "component").alias("component")).union(mergers).distinct()
 
 
@@ -178,7 +183,7 @@ def _may_match_another_class(members: DataFrame, words: DataFrame, method: Order
     shingles = materialize(map_batches(texts, explode, schema), "shingles")
     crossing = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses")).where("crosses")
     enough = F.expr("count(*) >= max(needed) and count_if(is_first) >= max(firsts_needed) as enough")
-    shared = lookup_join(shingles, crossing, ["shingle"], "semi").groupBy("node").agg(enough)
+    shared = lookup_join(shingles, crossing, ["shingle"], "semi", spread_by="node").groupBy("node").agg(enough)
     return members.join(shared.where("enough"), "node", "semi")
 
 
@@ -194,7 +199,8 @@ def _across_blocks(members: DataFrame, block_words: int) -> DataFrame:
     own_row = F.transform(_every_block(columns), lambda column: F.xxhash64("pivot", _own_block(rows), column))
     own_column = F.transform(_every_block(rows), lambda row: F.xxhash64("pivot", row, _own_block(columns)))
     tasks = F.when(F.col("label") == F.col("largest"), own_row).otherwise(F.array_union(own_row, own_column))
-    mixed = lookup_join(members, materialize(groups.where(columns > 0), "mixed-groups"), ["pivot"], "inner")
+    groups = materialize(groups.where(columns > 0), "mixed-groups")
+    mixed = lookup_join(members, groups, ["pivot"], "inner", spread_by="node")
     return mixed.select(F.explode(tasks).alias("task"), "node", "mask", "label")
 
 
@@ -203,10 +209,10 @@ def _classes(rows: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
     copied = copied.select("wording", "key", "copies", F.coalesce("component", "node").alias("label"))
     copied = materialize(copied, "copied")
     classes = copied.groupBy("label").agg(_first_key().alias("first"), F.sum("copies").alias("class_size"))
-    by_wording = lookup_join(copied, classes, ["label"]).select("wording", "first", "class_size")
+    by_wording = lookup_join(copied, classes, ["label"], spread_by="wording").select("wording", "first", "class_size")
     hot = HotKeys(copied, ["wording"], weight="copies")
     first = F.coalesce("first", "key")
-    return lookup_join(rows.select("key", "wording"), by_wording, ["wording"], hot=hot).select(
+    return lookup_join(rows.select("key", "wording"), by_wording, ["wording"], hot=hot, spread_by="key").select(
         "key.*",
         first["doc_id"].alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from claimstrata.llm.arrays import run_bounds
+from claimstrata.operators.sizes import shuffle_partitions
 
 Batches = Iterable[pa.RecordBatch]
 Shared = TypeVar("Shared")
@@ -24,6 +26,8 @@ Shared = TypeVar("Shared")
 CHUNK_BYTES = 1 << 19
 BATCH_BYTES = 1 << 22
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A group under this share of what a task can hold is finished sooner than split.
+_LEAST_SPLIT_SHARE = 1 / 16
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
@@ -82,6 +86,12 @@ def whole_groups(batches: Batches, key: str, payload: str, size: int) -> Iterato
     yield from unfinished
 
 
+def group_limit(rows: DataFrame, size: Column, most: int) -> int:
+    """The sum of `size` beyond which a group is to be split: an average shuffle partition's, and never over `most`."""
+    average = (rows.agg(F.sum(size)).first()[0] or 0) / shuffle_partitions(rows)
+    return math.ceil(min(most, max(average, _LEAST_SPLIT_SHARE * most)))
+
+
 def sum_arrays(rows: DataFrame, work: Callable[[Batches], Iterable[np.ndarray]], length: int) -> np.ndarray:
     """The sum of the vectors of this `length` that `work` yields, added up within each task and then by Spark."""
 

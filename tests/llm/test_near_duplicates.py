@@ -102,3 +102,11 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     docs = with_clashing_columns(documents(spark, [*kept, *kept, (None, "ka"), (2, "ri"), (1, "ven")]))
     assert_same_rows(drop_near_duplicates(docs), with_clashing_columns(documents(spark, kept)))
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_a_large_family_is_verified_in_many_tasks_although_one_could_hold_it(spark, configure):
+    configure(AT_SCALE)
+    original, sizes = prose(random.Random(5), 120), []
+    docs = documents(spark, ((number, f"{original} {number}") for number in range(4000)))
+    stages = shuffled_rows_per_task(spark, lambda: sizes.append(near_duplicate_classes(docs).first().class_size))
+    assert sizes == [4000] and all(max(tasks) < 0.6 * sum(tasks) for tasks in stages if sum(tasks) >= 4000)
