@@ -134,7 +134,7 @@ def _link(members: DataFrame, words: DataFrame, method: OrderMinHash, block_word
     unsettled, any_unsettled = materialize_counted(_may_match_another_class(split, words, method), "unsettled")
     if not any_unsettled:
         return labels
-    mergers = connected_components(_verify(_across_blocks(unsettled, block_words), words, method))
+    mergers = connected_components(_verify(_across_blocks(unsettled, limit), words, method))
     merged = lookup_join(labels, mergers.toDF("component", "merged"), ["component"], spread_by="node")
     return merged.select("node", F.coalesce("merged", "component").alias("component")).union(mergers).distinct()
 
