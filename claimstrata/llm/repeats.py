@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from claimstrata.llm.arrays import GOLDEN_RATIO, flat_bytes, mix, owners_of, ranges, run_bounds
 from claimstrata.llm.documents import KEY_TYPE, document_key, spread
 from claimstrata.llm.suffix_sorting import adjacent_common_prefixes, sort_suffixes
-from claimstrata.llm.tasks import Batches, map_batches, map_chunks, whole_groups
+from claimstrata.llm.tasks import Batches, group_limit, map_batches, map_chunks, whole_groups
 from claimstrata.operators.joins import HotKeys, equi_join, lookup_join
 from claimstrata.operators.sizes import shuffle_partitions
 from claimstrata.sources.parquet import write_table
@@ -73,7 +73,9 @@ def _repeated_windows(pieces: DataFrame, window: int, group_bytes: int) -> DataF
         path = scratch_path(pieces.sparkSession, "repeats")
         with scratch_scope():
             passages = materialize(_passages(pieces, window, anchor_bytes), "passages")
-            runs = write_table(_sort_by_owner(passages, window, group_bytes), path)
+            # Later passes have little to balance, and need parts of the full size to halve what is left.
+            part_bytes = group_bytes if found else group_limit(passages, F.length("text"), group_bytes)
+            runs = write_table(_sort_by_owner(passages, window, part_bytes), path)
         found.append(runs.where(F.isnull("text")))
         pieces, anchor_bytes = runs.where(F.isnotnull("text")).drop("windows"), window
         if pieces.isEmpty():
@@ -89,7 +91,8 @@ def _passages(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
         F.min("piece").alias("owner"), (F.count("*") + F.count_if("recurs")).alias("times")
     )
     owners = materialize(counts.where("times > 1"), "owners")
-    owned = lookup_join(anchors, owners, ["anchor"], "inner", hot=HotKeys(owners, ["anchor"], weight="times"))
+    hot = HotKeys(owners, ["anchor"], weight="times")
+    owned = lookup_join(anchors, owners, ["anchor"], "inner", hot=hot, spread_by="piece")
     owned = materialize(owned.select("piece", "first", "windows", "owner"), "runs")
     runs = owned.groupBy("piece").agg(F.collect_set(F.struct("first", "windows", "owner")).alias("runs"))
     chosen = equi_join(pieces, runs, ["piece"], "inner")
@@ -150,7 +153,8 @@ def _sort_by_owner(passages: DataFrame, window: int, group_bytes: int) -> DataFr
             yield from _compare(bundle, window)
 
     sizes = passages.groupBy("owner").agg(F.ceil(F.sum(F.length("text")) / group_bytes).alias("parts"))
-    dealt = lookup_join(passages, materialize(sizes.where("parts > 1"), "crowded"), ["owner"]).select(
+    crowded = materialize(sizes.where("parts > 1"), "crowded")
+    dealt = lookup_join(passages, crowded, ["owner"], spread_by="passage").select(
         F.xxhash64("owner", F.pmod(F.xxhash64("passage"), F.col("parts"))).alias("group"),
         F.isnotnull("parts").alias("is_part"),
         *("key", "start", "text"),

@@ -8,7 +8,7 @@ import pytest
 from claimstrata.llm.repeats import remove_repeats
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
-from tests.measuring import AT_SCALE
+from tests.measuring import AT_SCALE, shuffled_rows_per_task
 
 
 def without_repeats(texts, window):
@@ -57,3 +57,10 @@ def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     found = remove_repeats(docs, 4).selectExpr("doc_id", "length(kept)")
     assert_same_rows(found, [(2, 4), (2, 4), (None, 1), (-1, 4), (3, 1), (7, 5), (7, 1)])
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_line_that_all_texts_share_is_sorted_in_many_tasks_although_one_could_hold_it(spark, configure):
+    configure(AT_SCALE)
+    texts = [prose(random.Random(2), 40)[:150]] * 4000
+    stages = shuffled_rows_per_task(spark, lambda: assert_exact(spark, texts, 100))
+    assert all(max(tasks) < 0.6 * sum(tasks) for tasks in stages if sum(tasks) >= len(texts))
