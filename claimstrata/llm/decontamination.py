@@ -1,8 +1,9 @@
-"""Finding test items, even edited ones, in training documents: seed with rare n-grams, then align.
+"""Finding test items, even edited ones, in training documents: seed with shared n-grams, then align.
 
-The items are taken in blocks of bounded size, usually one. For each block the corpus is scanned twice and never
-shuffled: once to count how often it holds each n-gram of the items, and once to join its passages to the items on
-the rare ones and score those pairs by Smith-Waterman alignment of their words.
+The items are taken in blocks of bounded size, usually one. For each block the corpus is scanned once and never
+shuffled. Every n-gram of an item is a seed, however frequent, so an item cannot hide behind the number of its copies
+and a document's result does not depend on the others. An exact bound on the score turns chance hits away, and the
+remaining pairs are scored by Smith-Waterman alignment of their words.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from claimstrata.llm.alignment import MATCH_SCORE, smith_waterman
 from claimstrata.llm.arrays import HashIndex, bounds_of, distinct, gram_hashes, mix, owners_of, ranges, run_bounds
 from claimstrata.llm.documents import KEY_TYPE, document_key, keyed, spread
-from claimstrata.llm.tasks import Batches, chunks, map_chunks, share, sum_arrays
+from claimstrata.llm.tasks import map_chunks, share
 from claimstrata.llm.words import Words, split_words
 from claimstrata.operators.bloom import BatchKeys
 from claimstrata.sources.scratch import materialize
@@ -35,12 +36,8 @@ _BATCH_SIZE = 1 << 17
 class LeakRules:
     """What counts as a seed and as a copy. Scores are stated in equal words."""
 
-    # An n-gram of this length is a seed if the corpus holds it at most at this rate per word, or this few times.
+    # A passage is compared with each item with which it shares a run of this many words.
     seed_words: int = 3
-    max_seed_rate: float = 1e-6
-    always_rare: int = 20
-    # One of this length is a seed however frequent, so that an item cannot hide behind the number of its copies.
-    sure_seed_words: int = 5
     # How many words beyond its outermost seeds a passage is aligned.
     reach: int = 48
     # A copy scores this share of a perfect one, or `enough_words` if that is less, but never under `min_words`.
@@ -103,8 +100,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
 
 def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
     words = split_words(items["text"].to_pylist())
-    rare = _rare(texts, words, rules)
-    aligner = share(texts.sparkSession, _Aligner(items["item_id"].to_pylist(), words, rare, rules))
+    aligner = share(texts.sparkSession, _Aligner(items["item_id"].to_pylist(), words, rules))
 
     def align(chunk: pa.RecordBatch) -> list:
         copies = list(aligner.value.copies(chunk["text"].to_pylist()))
@@ -114,29 +110,12 @@ def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
     return materialize(map_chunks(texts, align, _MATCHES), "leaks")
 
 
-def _rare(texts: DataFrame, items: Words, rules: LeakRules) -> np.ndarray:
-    """Whether each short n-gram of the items is rare in the whole corpus."""
-    grams, numbers = np.unique(items.grams(rules.seed_words)[1], return_inverse=True)
-    index, size = share(texts.sparkSession, HashIndex(grams)), len(grams)
-
-    def count(batches: Batches) -> Iterator[np.ndarray]:
-        counts = np.zeros(size + 1)
-        for chunk in chunks(batches):
-            words = split_words(chunk["text"].to_pylist())
-            np.add.at(counts, words.find(index.value, rules.seed_words)[1], 1.0)
-            counts[size] += len(words.hashes)
-        yield counts
-
-    counts = sum_arrays(texts.select("text"), count, size + 1)
-    return counts[numbers] <= max(rules.always_rare, rules.max_seed_rate * counts[size])
-
-
 class _Seeds:
     """The distinct seeds of each item, in the order of their `items`, with the `firsts` and `lasts` of their places."""
 
-    def __init__(self, items: Words, rare: np.ndarray, rules: LeakRules) -> None:
-        self._lengths = rules.seed_words, rules.sure_seed_words
-        places, hashes = (np.concatenate([short[rare], sure]) for short, sure in zip(*map(items.grams, self._lengths)))
+    def __init__(self, items: Words, length: int) -> None:
+        self._length = length
+        places, hashes = items.grams(length)
         owners = items.text_at(places)
         order = np.lexsort((places, hashes, owners))
         runs = run_bounds(owners[order], hashes[order])
@@ -148,9 +127,9 @@ class _Seeds:
     def hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The position in the words and the seed of every hit, for a few whole items at a time.
 
-        No item has more than two hits per word, so a phrase that many items and texts share cannot fill the memory.
+        No item has more than one hit per word, so a phrase that many items and texts share cannot fill the memory.
         """
-        positions, grams = map(np.concatenate, zip(*(words.find(self._gram_index, length) for length in self._lengths)))
+        positions, grams = words.find(self._gram_index, self._length)
         by_gram = np.argsort(grams)
         positions, runs = positions[by_gram], run_bounds(grams[by_gram])
         found, seeds = self._seed_index.find(self._grams[grams[by_gram[runs[:-1]]]])
@@ -164,9 +143,9 @@ class _Seeds:
 class _Aligner:
     """One block of items with their seeds. A span is a row of two positions: a first word and the end of a last."""
 
-    def __init__(self, item_ids: Sequence[int | None], items: Words, rare: np.ndarray, rules: LeakRules) -> None:
+    def __init__(self, item_ids: Sequence[int | None], items: Words, rules: LeakRules) -> None:
         self._item_ids, self._items, self._rules = item_ids, items, rules
-        self._seeds = _Seeds(items, rare, rules)
+        self._seeds = _Seeds(items, rules.seed_words)
         self._least_scores = np.array([rules.least_score(length) for length in np.diff(items.bounds)])
 
     def copies(self, texts: Sequence[str | None]) -> Iterator[tuple]:

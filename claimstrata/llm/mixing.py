@@ -2,36 +2,36 @@
 
 A document with `t` tokens that is drawn at the rate `r` adds `r * t * p` tokens to a domain for which its
 posterior is `p`, and `r * t` to its source. The rates are fitted by projected-gradient least squares, so that
-these totals meet the targets. Each step is one aggregation over a narrow table. Its gradient is a short vector,
-and a document's rate follows from the steps so far and its own memberships, so no state is kept per document:
-a lost task is simply repeated, and applying the result needs no join.
+these totals meet the targets. Each step is one aggregation over a narrow table. It gives a short vector for the
+domains and an offset for each source. The sources stay in a table, so there may be any number of them. A document's
+rate follows from the steps so far and its own memberships, so no state is kept per document.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.llm.documents import document_key, spread, with_fields
 from claimstrata.llm.domains import DomainClassifier
-from claimstrata.llm.tasks import Batches, per_text, sum_arrays
-from claimstrata.operators.joins import repeat_rows
-from claimstrata.sources.scratch import materialize, scratch_scope
+from claimstrata.llm.tasks import Batches, map_batches, per_text, sum_arrays
+from claimstrata.operators.joins import HotKeys, equi_join, lookup_join, repeat_rows
+from claimstrata.sources.parquet import write_table
+from claimstrata.sources.scratch import materialize, scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
-# Sources with a smaller share of the tokens are weighted together, which bounds the number of targets.
-_LEAST_SOURCE_SHARE = 1 / 256
 # The fit has stalled when a step moves no total by this share of the tolerance.
 _STALLED = 1e-3
+# Posteriors whose variance is under this differ by rounding only.
+_ROUNDING = 1e-9
 _DESCRIBED = "n_tokens long, posteriors array<double>"
 
 
@@ -58,32 +58,12 @@ class Targets:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. `wanted` and `expected` hold the tokens of each domain, each source, and all other sources."""
+    """Fitted rates: the `steps` of the domains, and a table of `sources` with their `_offsets`, one for each step."""
 
     classifier: DomainClassifier
-    sources: tuple[str, ...]
+    sources: DataFrame
     targets: Targets
     steps: tuple[np.ndarray, ...] = ()
-    wanted: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    expected: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    @property
-    def groups(self) -> list[str | None]:
-        """What the entries of `wanted` and `expected` stand for."""
-        return [*self.classifier.domains, *self.sources, None]
-
-    def memberships(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
-        """A row per document and a column per group."""
-        known = pc.index_in(sources, pa.array(self.sources, sources.type)).fill_null(len(self.sources))
-        return np.hstack([posteriors, np.eye(len(self.sources) + 1)[known.to_numpy()]])
-
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        """Replay the steps from equal rates, with Nesterov's momentum, projecting onto the allowed range."""
-        rates = ahead = np.full(len(memberships), float(min(self.targets.size, self.targets.max_rate)))
-        for number, step in enumerate(self.steps):
-            previous, rates = rates, np.clip(ahead - memberships @ step, 0, self.targets.max_rate)
-            ahead = rates + _momentum(number) * (rates - previous)
-        return rates
 
 
 def fit_mixture(
@@ -91,63 +71,77 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates for all documents (`text`, `source`), until no total misses by over `tolerance` of the mixture.
 
-    Targets that cannot be met are approached as closely as the steps allow, with a warning. A null source is one
-    of the other sources, repeated rows count each time, and a corpus without tokens needs no steps.
+    The misses of the sources are added up, so that many small ones count as much as a large one. Targets that
+    cannot be met are approached as closely as the steps allow, with a warning. Null is a source of its own, or one
+    of the others if the targets name sources. Repeated rows count each time, and a corpus without tokens needs no
+    steps. The result reads a scratch table.
     """
     predictions = per_text(docs, lambda texts: list(zip(*classifier.predict(texts))), _DESCRIBED)
-    described = spread(docs).select(_source(), predictions.alias("text"))
+    described = spread(docs).select(_source(targets).alias("_source_key"), predictions.alias("text"))
+    fitted = scratch_path(docs.sparkSession, "source-offsets")
     with scratch_scope():
-        table = materialize(described.select("source", "text.*"), "memberships")
-        source_weights = targets.sources or _tempered_weights(table, targets.source_exponent)
-        mixture = Mixture(classifier, tuple(sorted(source_weights.keys() - {None})), targets)
-        overlaps = _overlaps(table, mixture)
-        first_source = len(classifier.domains)
-        natural = overlaps[:, first_source:].sum(axis=1)
-        weights = [targets.domains.get(domain, 0) for domain in classifier.domains]
-        by_domain = _shared_out(natural[:first_source], weights)
-        weights = [source_weights.get(source, 0) for source in mixture.groups[first_source:]]
-        wanted = targets.size * np.concatenate([by_domain, _shared_out(natural[first_source:], weights)])
-        mixture = replace(mixture, wanted=wanted, expected=min(targets.size, targets.max_rate) * natural)
-        return _descend(table, mixture, overlaps, tolerance * wanted[first_source:].sum(), max_steps)
+        table = materialize(described.select("_source_key", "text.*"), "memberships").where("n_tokens > 0")
+        sources = _source_targets(table, len(classifier.domains), targets)
+        mixture = _descend(table, Mixture(classifier, sources, targets), tolerance, max_steps)
+        return replace(mixture, sources=write_table(mixture.sources.select("_source_key", "_offsets"), fitted))
 
 
 def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add `n_tokens`, the `posteriors` in the order of the domains, the `rate` and the number of `copies` drawn.
 
     The copies are the rate rounded up or down by a hash of the document, so a rerun and a repeated row draw the
-    same. A text without words, such as a null one, has rate 0. Columns with the new names are replaced.
+    same. A text without words, such as a null one, has rate 0, and a source that the fit has not seen is weighted
+    by domain only. Columns with the new names are replaced.
     """
+    classifier, targets, steps = mixture.classifier, mixture.targets, mixture.steps
 
-    def describe(texts: list[str | None], sources: pa.Array) -> list[tuple]:
-        n_tokens, posteriors = mixture.classifier.predict(texts)
-        return list(zip(n_tokens, posteriors, mixture.rates(mixture.memberships(posteriors, sources)) * (n_tokens > 0)))
+    def describe(texts: list[str | None], offsets: pa.Array) -> list[tuple]:
+        n_tokens, posteriors = classifier.predict(texts)
+        return list(zip(n_tokens, posteriors, _rates(targets, steps, posteriors, offsets) * (n_tokens > 0)))
 
-    rated = with_fields(spread(docs), per_text(docs, describe, f"{_DESCRIBED}, rate double", _source()))
+    joined = _with_offsets(spread(docs).withColumn("_source_key", _source(targets)), mixture)
+    described = per_text(docs, describe, f"{_DESCRIBED}, rate double", F.col("_offsets"))
+    rated = with_fields(joined, described).drop("_source_key", "_offsets")
     chance = F.shiftrightunsigned(F.xxhash64(document_key(), F.lit(seed)), 32) / 2**32
     return rated.withColumn("copies", F.floor(F.col("rate") + chance))
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Each row unchanged, as often as `with_rates` draws it. Nothing is shuffled."""
+    """Each row unchanged, as often as `with_rates` draws it. None is shuffled while the sources can be broadcast."""
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     drawn = with_rates(packed, mixture, seed).select("row", "copies").where("copies > 0")
     return repeat_rows(drawn, F.col("copies")).select("row.*")
 
 
-def _source() -> Column:
-    return F.col("source").cast("string")
+def _source(targets: Targets) -> Column:
+    """The source whose target a document counts towards. Those that the targets weight together are null."""
+    source = F.col("source").cast("string")
+    return F.when(source.isin(sorted(targets.sources.keys() - {None})), source) if targets.sources else source
 
 
-def _stored_memberships(mixture: Mixture, batch: pa.RecordBatch) -> np.ndarray:
-    posteriors = batch["posteriors"].flatten().to_numpy().reshape(len(batch), len(mixture.classifier.domains))
-    return mixture.memberships(posteriors, batch["source"])
+def _source_weight(targets: Targets) -> Column:
+    if not targets.sources:
+        return F.pow("tokens", F.lit(targets.source_exponent))
+    named = sorted(targets.sources.keys() - {None})
+    weights = F.lit([float(targets.sources.get(source, 0)) for source in (None, *named)])
+    number = F.array_position(F.lit(named).cast("array<string>"), F.col("_source_key"))
+    return weights[F.zeroifnull(number).cast("int")]
 
 
-def _tempered_weights(table: DataFrame, exponent: float) -> dict[str | None, float]:
-    total = table.agg(F.sum("n_tokens")).first()[0] or 0
-    sizes = table.where(F.isnotnull("source")).groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    large = dict(sizes.where(F.col("tokens") > _LEAST_SOURCE_SHARE * total).collect())
-    return {source: tokens**exponent for source, tokens in {**large, None: total - sum(large.values())}.items()}
+def _source_targets(table: DataFrame, domains: int, targets: Targets) -> DataFrame:
+    """Per source its `tokens`, the `shares` of the domains in them, the tokens `wanted`, and the start of the fit."""
+    shares = _vector(F.sum(F.col("n_tokens") * F.col("posteriors")[n]) / F.sum("n_tokens") for n in range(domains))
+    sizes = table.groupBy("_source_key").agg(F.sum("n_tokens").alias("tokens"), shares.alias("shares"))
+    sizes, tokens, weight = materialize(sizes, "source-sizes"), F.col("tokens"), _source_weight(targets)
+    total, total_weight = _sums(sizes, tokens, weight)
+    expected = tokens * _first_rate(targets)
+    return sizes.select(
+        "*",
+        (targets.size * (weight * (total / total_weight) if total_weight else tokens)).alias("wanted"),
+        _vector([]).alias("_offsets"),
+        *(expected.alias(name) for name in ("before", "expected")),
+        _vector(expected * F.col("shares")[n] for n in range(domains)).alias("by_domain"),
+    )
 
 
 def _shared_out(natural: np.ndarray, weights: Sequence[float]) -> np.ndarray:
@@ -156,42 +150,106 @@ def _shared_out(natural: np.ndarray, weights: Sequence[float]) -> np.ndarray:
     return natural.sum() * usable / usable.sum() if usable.any() else natural
 
 
-def _overlaps(table: DataFrame, mixture: Mixture) -> np.ndarray:
-    """The Gram matrix of the memberships, weighted by tokens."""
+def _vector(values: Iterable[Column]) -> Column:
+    return F.array(*values).cast("array<double>")
 
-    def products(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in batches:
-            memberships = _stored_memberships(mixture, batch)
-            yield (memberships.T * batch["n_tokens"].to_numpy() @ memberships).ravel()
 
-    groups = len(mixture.groups)
-    return sum_arrays(table, products, groups**2).reshape(groups, groups)
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), width)
 
 
-def _expected_tokens(table: DataFrame, mixture: Mixture) -> np.ndarray:
-    def totals(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in batches:
-            memberships = _stored_memberships(mixture, batch)
-            yield mixture.rates(memberships) * batch["n_tokens"].to_numpy() @ memberships
+def _sums(rows: DataFrame, *values: Column) -> np.ndarray:
+    return np.array(rows.agg(_vector(F.zeroifnull(F.sum(value)) for value in values)).first()[0])
 
-    return sum_arrays(table, totals, len(mixture.groups))
+
+def _with_offsets(rows: DataFrame, mixture: Mixture, hot: HotKeys | None = None) -> DataFrame:
+    offsets = mixture.sources.select("_source_key", "_offsets")
+    joined = lookup_join(rows, offsets, ["_source_key"], null_safe=["_source_key"], hot=hot)
+    return joined.withColumn("_offsets", F.coalesce("_offsets", F.array_repeat(F.lit(0.0), len(mixture.steps))))
+
+
+def _first_rate(targets: Targets) -> float:
+    return float(min(targets.size, targets.max_rate))
 
 
 def _momentum(step: int) -> float:
     return step / (step + 3)
 
 
-def _descend(table: DataFrame, mixture: Mixture, overlaps: np.ndarray, allowed: float, max_steps: int) -> Mixture:
-    # With the misses weighted by the inverse overlaps, a step of length 1 is right for groups of any size.
-    whitening = np.linalg.pinv(overlaps, rcond=1e-9, hermitian=True)
-    ahead, moved = mixture.expected, math.inf
-    while (miss := np.abs(mixture.expected - mixture.wanted).max()) > allowed:
+def _rates(targets: Targets, steps: Sequence[np.ndarray], posteriors: np.ndarray, offsets: pa.Array) -> np.ndarray:
+    """Replay the steps from equal rates, with Nesterov's momentum, projecting onto the allowed range."""
+    rates = ahead = np.full(len(posteriors), _first_rate(targets))
+    for number, (step, offset) in enumerate(zip(steps, _matrix(offsets, len(steps)).T)):
+        previous, rates = rates, np.clip(ahead - posteriors @ step - offset, 0, targets.max_rate)
+        ahead = rates + _momentum(number) * (rates - previous)
+    return rates
+
+
+def _whitening(table: DataFrame, sources: DataFrame, domains: int, total: float) -> np.ndarray:
+    """The pseudo-inverse of the scatter of the posteriors within the sources, weighted by tokens.
+
+    Sources do not overlap, so this Schur complement is all that has to be inverted of the memberships' Gram matrix.
+    """
+
+    def products(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in batches:
+            posteriors = _matrix(batch["posteriors"], domains)
+            yield (posteriors.T * batch["n_tokens"].to_numpy() @ posteriors).ravel()
+
+    rows = table.select("n_tokens", "posteriors").union(sources.select(-F.col("tokens"), "shares"))
+    values, vectors = np.linalg.eigh(sum_arrays(rows, products, domains**2).reshape(domains, domains))
+    varying = values > _ROUNDING * total
+    return vectors[:, varying] / values[varying] @ vectors[:, varying].T
+
+
+def _with_expected_tokens(table: DataFrame, mixture: Mixture, hot: HotKeys) -> DataFrame:
+    """The sources with the tokens `expected` after the last step, also `by_domain`, and those expected `before` it."""
+    targets, steps, domains = mixture.targets, mixture.steps, len(mixture.classifier.domains)
+
+    def totals(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            posteriors = _matrix(batch["posteriors"], domains)
+            drawn = _rates(targets, steps, posteriors, batch["_offsets"]) * batch["n_tokens"].to_numpy()
+            sources = batch["_source_key"].dictionary_encode(null_encoding="encode")
+            sums = np.zeros((len(sources.dictionary), 1 + domains))
+            np.add.at(sums, sources.indices.to_numpy(), np.column_stack([drawn, drawn[:, None] * posteriors]))
+            yield [sources.dictionary, sums[:, 0], sums[:, 1:].tolist()]
+
+    joined = _with_offsets(table, mixture, hot)
+    parts = map_batches(joined, totals, "_source_key string, drawn double, parts array<double>")
+    by_domain = _vector(F.sum(F.col("parts")[n]) for n in range(domains))
+    found = parts.groupBy("_source_key").agg(F.sum("drawn").alias("expected"), by_domain.alias("by_domain"))
+    earlier = mixture.sources.drop("before", "by_domain").withColumnRenamed("expected", "before")
+    return materialize(equi_join(found, earlier, ["_source_key"], null_safe=["_source_key"]), "source-totals")
+
+
+def _descend(table: DataFrame, mixture: Mixture, tolerance: float, max_steps: int) -> Mixture:
+    targets, domains, hot = mixture.targets, mixture.classifier.domains, HotKeys(table, ["_source_key"])
+    shares, by_domain = ([F.col(name)[n] for n in range(len(domains))] for name in ("shares", "by_domain"))
+    total, *natural = _sums(mixture.sources, F.col("tokens"), *(F.col("tokens") * share for share in shares))
+    wanted = targets.size * _shared_out(np.array(natural), [targets.domains.get(domain, 0) for domain in domains])
+    # With the misses weighted by the inverse Gram matrix, a step of length 1 is right for groups of any size.
+    whitening = _whitening(table, mixture.sources, len(domains), total)
+    allowed, before = tolerance * targets.size * total, _first_rate(targets) * np.array(natural)
+    excess, change = F.col("expected") - F.col("wanted"), F.col("expected") - F.col("before")
+    # What the sources have too much and too little in all, and what they have gained and lost in the last step.
+    gaps = [F.greatest(gap, F.lit(0.0)) for gap in (excess, -excess, change, -change)]
+    while True:
+        momentum = _momentum(max(len(mixture.steps) - 1, 0))
+        excess_ahead = excess + momentum * change
+        sums = _sums(mixture.sources, *gaps, *by_domain, *(excess_ahead * share for share in shares))
+        misses, moves, expected, due_to_sources = np.split(sums, [2, 4, 4 + len(domains)])
+        miss = max(*misses, *np.abs(expected - wanted))
+        moved = max(*moves, *np.abs(expected - before)) if mixture.steps else math.inf
+        if miss <= allowed:
+            return mixture
         if len(mixture.steps) == max_steps or moved < _STALLED * allowed:
             log.warning("the mixture misses a target by %.0f tokens after %d steps", miss, len(mixture.steps))
-            break
-        before = mixture.expected
-        mixture = replace(mixture, steps=(*mixture.steps, whitening @ (ahead - mixture.wanted)))
-        mixture = replace(mixture, expected=_expected_tokens(table, mixture))
-        ahead = mixture.expected + _momentum(len(mixture.steps) - 1) * (mixture.expected - before)
-        moved = np.abs(mixture.expected - before).max()
-    return mixture
+            return mixture
+        step = whitening @ (expected + momentum * (expected - before) - wanted - due_to_sources)
+        # The offsets make up for any constant. This one suits a source that has none.
+        step -= step @ natural / total
+        offset = excess_ahead / F.col("tokens") - sum(share * float(part) for share, part in zip(shares, step))
+        sources = mixture.sources.withColumn("_offsets", F.concat("_offsets", _vector([offset])))
+        mixture = replace(mixture, sources=sources, steps=(*mixture.steps, step))
+        mixture, before = replace(mixture, sources=_with_expected_tokens(table, mixture, hot)), expected

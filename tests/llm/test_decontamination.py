@@ -3,7 +3,6 @@
 import random
 import tracemalloc
 
-import numpy as np
 import pytest
 
 from claimstrata.llm.alignment import smith_waterman
@@ -54,6 +53,15 @@ def test_an_item_is_found_with_every_fourth_word_changed_in_part_and_in_masses(s
     assert_same_rows(found.groupBy("item_id").count(), [(2, 1), (4, 1), (3, 300)])
 
 
+@pytest.mark.parametrize(("n_reworded", "n_verbatim"), [(1000, 0), (1, 1000)])
+def test_a_reworded_item_is_found_however_often_the_item_has_leaked(spark, items, n_reworded, n_verbatim):
+    # Made up for the test: with every fourth word changed, only runs of three words are left.
+    reworded = " ".join(word if place % 4 else "other" for place, word in enumerate(ITEMS[2].split()))
+    docs = documents(spark, enumerate(["clean", *[reworded] * n_reworded, *[ITEMS[2]] * n_verbatim]))
+    assert flag_contaminated(docs, items).where("item_id = 2").count() == n_reworded + n_verbatim
+    assert_same_rows(drop_contaminated(docs, items), docs.where("doc_id = 0"))
+
+
 def test_odd_and_repeated_rows_and_clashing_columns(spark, items):
     clean = [*enumerate(ODD_TEXTS), (20, "ka ri sto"), (20, "ka ri sto"), (21, "clean"), (None, "clean")]
     leaked = [(21, ITEMS[0]), (None, ITEMS[0]), (None, ITEMS[0])]
@@ -87,7 +95,7 @@ def test_a_phrase_that_all_items_and_texts_share_hides_no_copy_and_fills_no_memo
     chance, phrase = random.Random(3), "which of the following is"
     questions = [f"{phrase} {prose(chance, 20)}" for _ in range(2000)]
     items = split_words(questions)
-    aligner = _Aligner(range(2000), items, np.zeros(len(items.grams(3)[0]), bool), LeakRules())
+    aligner = _Aligner(range(2000), items, LeakRules())
     texts = [f"{phrase} " * 5000, *(f"{prose(chance, 60, 'east')} {phrase}" for _ in range(100)), questions[1234]]
     tracemalloc.start()
     copies = [copy[:2] for copy in aligner.copies(texts)]

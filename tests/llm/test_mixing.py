@@ -11,6 +11,7 @@ from claimstrata.llm.mixing import Targets, draw_mixture, fit_mixture, with_rate
 from claimstrata.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.measuring import AT_SCALE
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,25 @@ def test_sources_are_tempered_by_default(docs, classifier):
     assert others == pytest.approx([first] * 2, rel=0.01)
 
 
+@pytest.mark.parametrize("sizes", [[1000] + [10] * 200, [4, 16] * 2000], ids=["one hot", "all small"])
+def test_every_source_has_its_own_target_however_small(spark, classifier, sizes):
+    chance = random.Random(2)
+    rows = [(number, prose(chance, size), None, f"s{number}") for number, size in enumerate(sizes)]
+    docs = materialize(documents(spark, rows), "docs")
+    rated = with_rates(docs, fit_mixture(docs, classifier, Targets({}))).toPandas()
+    wanted = sum(sizes) * np.sqrt(rated.n_tokens) / np.sqrt(sizes).sum()
+    assert len(rated) == len(sizes)
+    np.testing.assert_allclose(rated.rate * rated.n_tokens, wanted, rtol=1e-3)
+
+
+def test_sources_that_are_not_broadcast_or_not_seen_get_their_rates(spark, classifier, configure):
+    configure(AT_SCALE)
+    sources = ["hot"] * 64 + [None] * 16 + ["a"] * 4 + ["unseen"]
+    docs = documents(spark, [(number, "ka ri", None, source) for number, source in enumerate(sources)])
+    rated = with_rates(docs, fit_mixture(docs.where("doc_id < 84"), classifier, Targets({}))).orderBy("doc_id")
+    assert [row.rate for row in rated.collect()] == pytest.approx([0.75] * 64 + [1.5] * 16 + [3] * 4 + [1])
+
+
 def test_a_target_out_of_reach_is_approached_with_a_warning(docs, classifier, caplog):
     mixture = fit_mixture(docs, classifier, Targets({"east": 1}, max_rate=2), max_steps=4)
     assert "misses a target" in caplog.text
