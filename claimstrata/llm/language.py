@@ -1,6 +1,6 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Each language has a Bloom filter of its usual n-grams. The filters share their hash functions and are stored
+Each language has a Bloom filter of its n-grams. The filters share their size and hash functions and are stored
 slot by slot, one bit per language, so three reads and two ANDs give all the languages that contain an n-gram.
 """
 
@@ -21,12 +21,10 @@ from claimstrata.llm.words import code_points, fold
 from claimstrata.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
-# With one byte per slot for every eight languages, this bounds the filters at 32 MB.
 MAX_LANGUAGES = 256
-_SLOT_BITS = 20
-_SLOTS = 1 << _SLOT_BITS
-# An n-gram's three slots are separate bit fields of its hash.
-_SLOT_SHIFTS = (0, _SLOT_BITS, 2 * _SLOT_BITS)
+_LEAST_SLOT_BITS = 20
+# The filters grow with the distinct n-grams of the richest language, which keeps false positives to 3% or so.
+_SLOTS_PER_GRAM = 8
 # An n-gram that is this many times more frequent in another language is taken for a quotation from that one.
 _QUOTATION_RATIO = 50
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
@@ -44,8 +42,9 @@ class LanguageFilters:
     def coverage(self, texts: Sequence[str | None]) -> np.ndarray:
         """Per text and language, the estimated share of the text's n-grams that the language contains."""
         hits, totals = np.zeros((len(texts), len(self.planes), 8)), np.zeros(len(texts))
+        size = self.planes.shape[1]
         for owners, hashes in _grams(texts, self.orders):
-            slots = [(hashes >> shift & _SLOTS - 1).view(np.int64) for shift in _SLOT_SHIFTS]
+            slots = [(hashes >> shift & size - 1).view(np.int64) for shift in _slot_shifts(size)]
             totals += np.diff(np.searchsorted(owners, np.arange(len(texts) + 1)))
             for number, plane in enumerate(self.planes):
                 masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
@@ -69,10 +68,10 @@ class LanguageFilters:
         ]
 
 
-def fit_language_filters(docs: DataFrame, orders: Sequence[int] = (2, 4), min_share: float = 5e-6) -> LanguageFilters:
-    """Count the n-grams of all documents by their `lang`, and put each language's usual ones into its filter.
+def fit_language_filters(docs: DataFrame, orders: Sequence[int] = (2, 4)) -> LanguageFilters:
+    """Count the n-grams of all documents by their `lang`, and put each language's own into its filter.
 
-    An n-gram is usual if it makes up `min_share` of those of its language, which bounds a filter's load. Texts
+    No n-gram is left out for being rare, as most are in a large alphabet; the filters are sized to hold them. Texts
     are read as lower-case letters with one blank between words. Rows with a null `lang` or without letters teach
     nothing, repeated rows count each time, and an empty table gives a model without languages.
     """
@@ -90,12 +89,15 @@ def fit_language_filters(docs: DataFrame, orders: Sequence[int] = (2, 4), min_sh
     seen = map_batches(labelled, count, "lang string, gram long, times long")
     with scratch_scope():
         counts = materialize(seen.groupBy("lang", "gram").agg(F.sum("times").alias("times")), "language-grams")
-        totals = dict(counts.groupBy("lang").sum("times").orderBy("lang").take(MAX_LANGUAGES + 1))
-        if len(totals) > MAX_LANGUAGES:
+        sizes = counts.groupBy("lang").agg(F.sum("times"), F.count("*")).orderBy("lang").take(MAX_LANGUAGES + 1)
+        if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        planes = _bit_planes(counts, totals, min_share) if totals else np.zeros((0, _SLOTS), np.uint8)
+        totals = {language: total for language, total, _ in sizes}
+        needed = _SLOTS_PER_GRAM * max((grams for _, _, grams in sizes), default=1)
+        size = 1 << max(_LEAST_SLOT_BITS, (needed - 1).bit_length())
+        planes = _bit_planes(counts, totals, size) if totals else np.zeros((0, size), np.uint8)
     fill = np.array([np.mean(planes[number // 8] >> number % 8 & 1) for number in range(len(totals))])
-    return LanguageFilters(tuple(totals), tuple(orders), planes, fill ** len(_SLOT_SHIFTS))
+    return LanguageFilters(tuple(totals), tuple(orders), planes, fill ** len(_slot_shifts(size)))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -135,22 +137,28 @@ def _grams(texts: Sequence[str | None], orders: Sequence[int]) -> Iterator[tuple
         yield owners[: len(hashes)][whole], hashes[whole]
 
 
-def _bit_planes(counts: DataFrame, totals: dict[str, int], min_share: float) -> np.ndarray:
+def _slot_shifts(size: int) -> tuple[int, int, int]:
+    """An n-gram's three slots are bit fields of its hash, as far apart as a filter of this size allows."""
+    spare = 64 - (size - 1).bit_length()
+    return 0, spare // 2, spare
+
+
+def _bit_planes(counts: DataFrame, totals: dict[str, int], size: int) -> np.ndarray:
     number = F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1
     share_of_language = F.col("times") / F.lit([float(total) for total in totals.values()])[number]
-    usual = (
+    own = (
         counts.select("gram", number.alias("number"), share_of_language.alias("share"))
-        .where(F.col("share") >= min_share)
         .withColumn("greatest", F.max("share").over(Window.partitionBy("gram")))
         .where(F.col("share") * _QUOTATION_RATIO >= F.col("greatest"))
     )
-    slots = F.array(*(F.shiftrightunsigned("gram", shift).bitwiseAND(_SLOTS - 1) for shift in _SLOT_SHIFTS))
+    slots = F.array(*(F.shiftrightunsigned("gram", shift).bitwiseAND(size - 1) for shift in _slot_shifts(size)))
+    # Eight slots of a plane travel as one word, so the rows collected are at most twice the size of the filters.
     cells = (
-        usual.select(F.explode(slots).alias("slot"), "number")
-        .groupBy("slot", F.expr("number div 64"))
-        .agg(F.expr("bit_or(shiftleft(1L, number % 64))"))
+        own.select(F.explode(slots).alias("slot"), "number")
+        .groupBy(F.expr(f"(number div 8 * {size}L + slot) div 8"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 8) * 8 + number % 8))"))
     )
-    slot, word, mask = (column.to_numpy() for column in cells.toArrow().columns)
-    words = np.zeros((_SLOTS, -(-len(totals) // 64)), "<i8")
-    words[slot, word] = mask
-    return np.ascontiguousarray(words.view(np.uint8).T[: -(-len(totals) // 8)])
+    words = np.zeros(-(-len(totals) // 8) * size // 8, "<i8")
+    for batch in cells.toArrow().to_batches():
+        words[batch[0].to_numpy()] = batch[1].to_numpy()
+    return words.view(np.uint8).reshape(-1, size)

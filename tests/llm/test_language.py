@@ -64,6 +64,19 @@ def test_filtering_keeps_rows_unchanged(spark, filters):
     assert_same_rows(keep_languages(docs, filters, ["east"]), docs.where("doc_id = 2"))
 
 
+@pytest.mark.parametrize("n_texts", [100, 3000])
+def test_a_language_with_a_large_alphabet_is_kept_whatever_the_size_of_the_corpus(spark, n_texts):
+    # Made up for the test: ideographs drawn at random with Zipf's frequencies, and Hangul as an unknown script.
+    chance, weights = np.random.default_rng(0), 1 / np.arange(20, 3020)
+    letters = 0x4E00 + chance.choice(len(weights), (n_texts, 500), p=weights / weights.sum())
+    rows = [(number, "".join(map(chr, text)), "wide") for number, text in enumerate(letters)]
+    unknown = "".join(map(chr, chance.integers(0xAC00, 0xD000, 500)))
+    docs = documents(spark, [*rows, (-1, prose(random.Random(0), 300)), (-2, unknown, None)])
+    fitted = fit_language_filters(docs)
+    assert_same_rows(keep_languages(docs, fitted).groupBy("lang").count(), [("wide", n_texts), ("north", 1)])
+    assert fitted.predict([rows[0][1]])[0][:2] == ("wide", 1) and fitted.false_positive_rates.max() < 0.04
+
+
 def test_empty_tables(spark, filters):
     nothing = documents(spark, [])
     assert identify_languages(nothing, filters).count() == 0
