@@ -49,11 +49,13 @@ class Match(NamedTuple):
 
 
 def standard_templates() -> list[Template]:
-    """The texts, one-line notices and SPDX tags of the licences in `licenses.toml`."""
+    """The texts, one-line notices and SPDX tags of the licences in `licenses.toml`, and their `license_texts`."""
     catalogue, templates = _catalogue(), []
     for identifier, entry in catalogue["licenses"].items():
         notices = [notice.format(name) for notice in catalogue["notices"] for name in entry.get("names", ())]
         texts = [*entry.get("texts", ()), *notices, f"SPDX-License-Identifier: {identifier}"]
+        if (whole := resources.files(__package__) / "license_texts" / f"{identifier}.txt").is_file():
+            texts.append(whole.read_text(encoding="utf-8"))
         templates += [Template(identifier, entry["kind"], text) for text in texts]
     return templates
 

@@ -4,6 +4,7 @@ import random
 import textwrap
 import tracemalloc
 from collections import Counter
+from importlib import resources
 from itertools import combinations, pairwise
 
 import pytest
@@ -24,6 +25,29 @@ def test_every_standard_template_is_told_from_the_others_inside_a_text(spark):
     assert [(found[n].license, found[n].dice) for n in range(len(texts))] == [(one.license, 1) for one in templates]
 
 
+def test_whole_licences_are_found_to_their_end_without_their_notices(spark):
+    last_words = {
+        "Apache-2.0": "END OF TERMS AND CONDITIONS",
+        "BSD-2-Clause": "SUCH DAMAGE",
+        "BSD-3-Clause": "SUCH DAMAGE",
+        "CC0-1.0": "this CC0 or use of the Work",
+        "GPL-2.0": "END OF TERMS AND CONDITIONS",
+        "GPL-3.0": "END OF TERMS AND CONDITIONS",
+        "LGPL-2.1": "END OF TERMS AND CONDITIONS",
+        "LGPL-3.0": "Library",
+        "MPL-2.0": "attached",
+        "Unlicense": "unlicense.org",
+    }
+    texts = []
+    for name, last in last_words.items():
+        whole = (resources.files("claimstrata.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+        texts.append(whole[: whole.rindex(last) + len(last)])
+    found = by_id(scan_licenses(documents(spark, enumerate(texts))))
+    for number, name in enumerate(last_words):
+        assert found[number].license == name
+        assert found[number].license_matches[0].end == len(texts[number])
+
+
 def test_notices_are_located_and_unknown_licences_are_not_guessed(spark):
     text = "Émile wrote this.\nThis program is distributed under the MIT licence. Logo: see below. All rights reserved."
     found = by_id(scan_licenses(documents(spark, [(1, text), (2, "This work is licensed under the Acme License.")])))
