@@ -9,7 +9,7 @@ from claimstrata.functions.claims import claim_number
 from claimstrata.operators.conform import SILVER_KEY
 from claimstrata.operators.grouping import aggregate_by
 from claimstrata.operators.joins import equi_join, lookup_join
-from claimstrata.operators.merge import rewrite
+from claimstrata.operators.merge import delete_rows, rewrite
 from claimstrata.sources.scratch import materialize, scratch_scope
 from claimstrata.sources.stored import StoredTable
 
@@ -75,7 +75,7 @@ def remove_superseded(silver: StoredTable) -> int:
     with scratch_scope():
         reloaded = materialize(_reloaded_claims(silver.read()), "reloaded-claims")
 
-        def compared(rows: DataFrame, how: str) -> DataFrame:
-            return lookup_join(rows, reloaded, _SAME_CLAIM, how, ["transaction_direction"], superseded)
+        def outdated(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, reloaded, _SAME_CLAIM, "semi", ["transaction_direction"], superseded)
 
-        return rewrite(silver, lambda rows: compared(rows, "semi"), lambda rows: compared(rows, "anti"))
+        return delete_rows(silver, outdated)

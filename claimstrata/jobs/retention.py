@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.claims import claim_number
 from claimstrata.functions.dates import as_utc, iso_time, source_time
-from claimstrata.operators.joins import equi_join, lookup_join
-from claimstrata.operators.merge import rewrite
+from claimstrata.operators.bloom import BatchKeys
+from claimstrata.operators.joins import HotKeys, equi_join, lookup_join
+from claimstrata.operators.merge import delete_rows
 from claimstrata.sources.stored import Load, StoredTable
 
 _COUNTS = ("claim_rows", "digest_rows", "silver_rows")
@@ -89,12 +90,13 @@ def _apply_latest(tables: PurgedTables, record: StoredTable) -> None:
     if not record.exists:
         return
     numbers = record.read().where(F.col("purge") == record.version).select("claim_number")
+    batch, key = BatchKeys(numbers), ["claim_number"]
 
-    def compared(rows: DataFrame, how: str) -> DataFrame:
+    def expired(rows: DataFrame) -> DataFrame:
         numbered = rows.withColumn("claim_number", _number(rows))
-        return lookup_join(numbered, numbers, ["claim_number"], how).drop("claim_number")
+        return lookup_join(batch.narrow(numbered, key), numbers, key, "semi", hot=HotKeys(numbered, key))
 
     purge = Load(f"purge {record.path}", record.version)
     for table in tables:
         if not table.has(purge):
-            rewrite(table, partial(compared, how="semi"), partial(compared, how="anti"), purge)
+            delete_rows(table, expired, purge)

@@ -6,7 +6,6 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,9 @@ from pyspark.sql import functions as F
 from claimstrata.operators.bloom import BatchKeys
 from claimstrata.operators.grouping import greatest_per_key
 from claimstrata.operators.joins import HotKeys, lookup_join
+from claimstrata.operators.positions import marked_files, marks_of, split_by_marks, with_position
 from claimstrata.operators.sizes import estimated_bytes, is_small
+from claimstrata.sources.scratch import materialize, scratch_scope
 from claimstrata.sources.stored import Load, Part, StoredTable
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -77,18 +78,25 @@ def upsert_staged(table: StoredTable, new: Part, key: MergeKey, loads: Sequence[
     return new.row_count
 
 
-def rewrite(table: StoredTable, affected: Transformation, change: Transformation, load: Load | None = None) -> int:
-    """Pass the files that hold an `affected` row through `change`, and return the number of affected rows.
+def rewrite(
+    table: StoredTable, affected: Transformation, change: Transformation | None, load: Load | None = None
+) -> int:
+    """Rewrite the files that hold an `affected` row, and return the number of affected rows.
 
-    `affected` picks rows and must keep the columns it is given. `change` updates or drops those rows and
-    returns the others as they are.
+    `affected` picks rows and must keep the columns it is given. `change` updates or drops those rows; without one,
+    all of them are dropped. The other rows are copied from file to file and never shuffled.
     """
-    outdated = _files_with(folded(table).read(), affected)
+    parts, outdated = _stage_rewritten(table, folded(table).read(), affected, change)
     if outdated or load:
-        table.commit([table.stage(change(table.read_files(outdated)))], outdated, [load])
+        table.commit(parts or [table.stage(table.read_files([]))], outdated, [load])
     return sum(outdated.values())
 
 
+def delete_rows(table: StoredTable, affected: Transformation, load: Load | None = None) -> int:
+    """`rewrite` the table without the `affected` rows, and return their number."""
+    return rewrite(table, affected, None, load)
+
+
 def rows_near(table: StoredTable, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     """At least the table's rows that agree with one of the batch in these columns of its key."""
     narrow = partial(BatchKeys(batch).narrow, keys=columns)
@@ -191,12 +199,23 @@ def _replace_files(
 ) -> None:
     new_keys, batch = new.rows.select(*key.columns), BatchKeys(new.rows)
     stored = table.read() if stored is None else stored
-    outdated = _files_with(stored, lambda rows: key.look_up(batch.narrow(rows, key.columns), new_keys, "semi"))
-    survivors = [table.stage(key.look_up(table.read_files(outdated), new_keys, "anti"))] if outdated else []
+    survivors, outdated = _stage_rewritten(
+        table, stored, lambda rows: key.look_up(batch.narrow(rows, key.columns), new_keys, "semi")
+    )
     table.commit([new, *survivors], outdated, loads)
 
 
-def _files_with(stored: DataFrame, pick: Transformation) -> dict[str, int]:
-    """The number of picked rows in each data file that has any. One row per such file is collected."""
-    picked = pick(stored.withColumn("_file", F.col("_metadata.file_name")))
-    return {unquote(name): rows for name, rows in picked.groupBy("_file").count().collect()}
+def _stage_rewritten(
+    table: StoredTable, stored: DataFrame, pick: Transformation, change: Transformation | None = None
+) -> tuple[list[Part], dict[str, int]]:
+    """What is to replace the data files that hold a picked row, and the number of such rows in each of them.
+
+    Picking shuffles only positions and the columns that it compares.
+    """
+    parts, outdated = [], {}
+    with scratch_scope():
+        for files, marks in marked_files(materialize(marks_of(pick(with_position(stored))), "marks")):
+            picked, others = split_by_marks(table.read_files(files), marks)
+            parts.append(table.stage(others.unionByName(change(picked)) if change else others))
+            outdated |= files
+    return parts, outdated

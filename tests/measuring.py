@@ -27,6 +27,12 @@ def shuffled_rows_per_task(spark: SparkSession, work: Callable[[], object]) -> l
     return list(stages.values())
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work and return how many bytes its tasks have written to shuffles."""
+    tasks = _events(spark, work)["SparkListenerTaskEnd"]
+    return sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 def text_lines_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """Do the work and return how many lines its scans of CSV and text files have read in all."""
     events = _events(spark, work)

@@ -5,11 +5,13 @@ from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from claimstrata.jobs.compaction import compact
 from claimstrata.jobs.retention import PurgedTables, purge_expired, without_purged
 from tests.comparing import assert_same_rows
 from tests.crashing import Crash, crash_at_commit
+from tests.measuring import AT_SCALE, shuffled_bytes
 from tests.samples import frame
 
 CUTOFF = datetime(2022, 1, 1, tzinfo=UTC)
@@ -59,6 +61,18 @@ def test_no_file_holds_a_purged_row_once_the_unused_ones_are_erased(table, table
     assert numbers_in_silver_files() == {"", "4"}
 
 
+def test_a_purge_does_not_shuffle_the_contents_of_rows(spark, configure, table, tables):
+    configure(AT_SCALE)
+    # Made-up digests, so long and irregular that they are nearly all of the table's size.
+    long_digest = F.concat(*(F.sha2(F.concat("claim_id", F.lit(f"/{part}")), 512) for part in range(4)))
+    ids = frame(spark, "bronze_nse_id", [{"claim_id": f"CL_{number}"} for number in range(5000)])
+    digests = ids.withColumn("digest", long_digest).coalesce(1)
+    table("digests").overwrite(digests)
+    size = sum(table("digests").data_files().values())
+    assert shuffled_bytes(spark, lambda: purge_expired(tables(), table("record"), CUTOFF)) < size / 5
+    assert_same_rows(table("digests").read(), digests.where("claim_id not in ('CL_1', 'CL_5')"))
+
+
 def test_a_newer_claim_may_use_a_purged_number(spark, table, tables):
     purge_expired(tables(), table("record"), CUTOFF)
     newer = {"creation_date": "01.01.2024 00:00"}

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimstrata.jobs.compaction import compact
-from claimstrata.operators.merge import MergeKey, insert_new, rewrite, upsert
+from claimstrata.operators.merge import MergeKey, delete_rows, insert_new, rewrite, upsert
+from claimstrata.operators.positions import MAX_BROADCAST_MARKS
 from claimstrata.sources.files import Files
 from claimstrata.sources.stored import Load
 from tests.comparing import assert_same_rows
@@ -149,6 +150,18 @@ def test_rewriting_and_overwriting_take_revisions_into_account(table, large):
     assert_same_rows(changed_values(table().read()), [(None, 2), ("b", 1)])
 
 
+@pytest.mark.parametrize("blocks", ["1", "100"])
+def test_exactly_the_picked_rows_change_in_files_that_are_read_in_splits(spark, configure, table, blocks):
+    configure({MAX_BROADCAST_MARKS[0]: blocks, "spark.sql.files.maxPartitionBytes": "32k"})
+    stored = spark.range(0, 27_000, numPartitions=3).selectExpr("id as k", "id as v")
+    stored.write.option("parquet.block.size", 16_384).parquet(table().path)
+    before, picked = table().data_files(), "k < 18000 and (k % 7 = 0 or k between 4000 and 8300)"
+    assert delete_rows(table(), lambda rows: rows.where(picked)) == stored.where(picked).count()
+    assert len(before.keys() & table().data_files().keys()) == 1
+    assert rewrite(table(), lambda rows: rows.where("k > 26900"), lambda rows: rows.withColumn("v", -rows.v)) == 99
+    assert_same_rows(table().read(), stored.where(f"not ({picked})").selectExpr("k", "if(k > 26900, -v, v) as v"))
+
+
 def test_a_named_load_is_applied_once(table, rows):
     counts = [table().append(rows((number, 0, "a")), Load("feed", number)) for number in (0, 0, 1, 0)]
     assert counts == [1, 0, 1, 0]
