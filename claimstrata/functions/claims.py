@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Values of the silver layer: its constant system name, the prefix that a claim id loses,
+# Values of the silver layer: its constant system name, the leading characters that a claim id loses,
 # the label of each claim type, and the direction that a marker in the id stands for.
 SILVER_SOURCE_SYSTEM = "Europe 3"
-CLAIM_ID_PREFIX = "^[A-Za-z_]+"
+PREFIX_CHARACTERS = f"_{ascii_uppercase}{ascii_lowercase}"
 PRIVATE, CORPORATE, UNKNOWN = "Private", "Corporate", "Unknown"
 PRIVATE_CODE, CORPORATE_CODE = 1, 2
 COINSURANCE, REINSURANCE = "COINSURANCE", "REINSURANCE"
@@ -17,7 +19,7 @@ COINSURANCE_MARKER, REINSURANCE_MARKER = "CL", "RX"
 
 def claim_number(claim_id: Column) -> Column:
     """The id without its leading ASCII letters and underscores: `CL_12_B` gives `12_B`. May be empty."""
-    return F.regexp_replace(claim_id, CLAIM_ID_PREFIX, "")
+    return F.ltrim(claim_id, F.lit(PREFIX_CHARACTERS))
 
 
 def type_label(claim_type: Column) -> Column:

@@ -20,6 +20,8 @@ _YEAR = "(?!0000)[0-9]{4}"
 _MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _SECOND = f"{_MINUTE}:[0-5][0-9]"
 _SOURCE_DAY = rf"[0-9]{{2}}\.[0-9]{{2}}\.{_YEAR}"
+# Days up to the 28th exist in every month, so their texts can be rewritten without asking the calendar.
+_CERTAIN_SOURCE_DAY = rf"(?:0[1-9]|1[0-9]|2[0-8])\.(?:0[1-9]|1[0-2])\.{_YEAR}"
 _ISO_DAY = f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 
 
@@ -27,9 +29,15 @@ def _has_form(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
+def _leading_day_as_iso(text: Column) -> Column:
+    # A text of the right form is ASCII, and bytes are cut faster than characters.
+    raw, dash = text.cast("string").cast("binary"), F.lit(b"-")
+    return F.concat(raw.substr(7, 4), dash, raw.substr(4, 2), dash, raw.substr(1, 2)).cast("string")
+
+
 def _leading_source_day(text: Column) -> Column:
     # Rearranging and casting takes less than half the time of a pattern-based parser.
-    return F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)).try_cast("date")
+    return _leading_day_as_iso(text).try_cast("date")
 
 
 def _in_utc(iso_text: Column) -> Column:
@@ -48,12 +56,14 @@ def source_time_day(text: Column) -> Column:
 
 def source_date_as_iso(text: Column) -> Column:
     """`dd.MM.yyyy` rewritten as the text `yyyy-MM-dd`."""
-    return source_date(text).cast("string")
+    is_valid = _has_form(text, _CERTAIN_SOURCE_DAY) | source_date(text).isNotNull()
+    return F.when(is_valid, _leading_day_as_iso(text))
 
 
 def source_time_as_iso(text: Column) -> Column:
     """`dd.MM.yyyy HH:mm` rewritten as the text `yyyy-MM-dd HH:mm:00`."""
-    return F.concat(source_time_day(text).cast("string"), text.substr(11, 6), F.lit(":00"))
+    is_valid = _has_form(text, f"{_CERTAIN_SOURCE_DAY} {_MINUTE}") | source_time_day(text).isNotNull()
+    return F.when(is_valid, F.concat(_leading_day_as_iso(text), text.substr(11, 6), F.lit(":00")))
 
 
 def source_time(text: Column) -> Column:

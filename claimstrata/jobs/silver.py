@@ -44,13 +44,15 @@ def _stored_rows(silver: StoredTable) -> DataFrame | None:
     return silver.read() if silver.exists else None
 
 
-def load_silver(bronze: Bronze, silver: StoredTable, at: Column, load: Load | None = None) -> int:
+def load_silver(
+    bronze: Bronze, silver: StoredTable, at: Column, load: Load | None = None, claim_count: int | None = None
+) -> int:
     """Add every transaction whose key is not stored, repeats included, and return their number.
 
     A restated claim does not change its stored row, and a claim whose contract came late gets a second one.
     Transactions without an id match nothing and are added by every run, unless `load` marks it as a repeat.
     """
-    return silver.append(conform(*bronze, at, _stored_rows(silver)), load)
+    return silver.append(conform(*bronze, at, _stored_rows(silver), claim_count), load)
 
 
 def load_silver_files(bronze: Bronze, silver: StoredTable, at: Column, files: Iterable[Load]) -> int:
@@ -92,7 +94,7 @@ def _news(bronze: Bronze, silver: StoredTable, job: str) -> tuple[Bronze, list[L
     """
 
     def deliveries(rows: DataFrame, kind: str) -> dict[date, Load]:
-        return {day: Load(f"{job} {kind} {day}", size) for day, size in rows.groupBy("delivered_on").count().collect()}
+        return {day: Load(f"{job} {kind} {day}", size) for day, size in delivery_sizes(rows).items()}
 
     def unseen(loads: dict[date, Load]) -> dict[date, Load]:
         return {day: load for day, load in loads.items() if not silver.has(load)}
@@ -108,6 +110,11 @@ def _news(bronze: Bronze, silver: StoredTable, job: str) -> tuple[Bronze, list[L
     return bronze._replace(claims=claims), [*new_claims.values(), *new_contracts.values()]
 
 
+def delivery_sizes(rows: DataFrame) -> dict[date, int]:
+    """The number of rows delivered on each day. The calendar bounds what is collected."""
+    return dict(rows.groupBy("delivered_on").count().collect())
+
+
 def delivery_dates(rows: DataFrame) -> list[date]:
     """The days on which the rows were delivered, ascending. The calendar bounds what is collected."""
     return sorted(row.delivered_on for row in rows.select("delivered_on").distinct().collect())

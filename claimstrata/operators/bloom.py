@@ -63,17 +63,18 @@ class BatchKeys:
     A day's load is tiny beside the stored tables, yet too large to broadcast, and an outer or anti join with it
     would shuffle them whole. So they are passed through a broadcast filter of its keys while they are scanned.
     A filter that is too large for one broadcast is applied in slices, one scan and one stored result after another.
+    The batch is counted to size the filter, unless its `row_count` is given.
     """
 
-    def __init__(self, batch: DataFrame) -> None:
-        self._batch = batch
+    def __init__(self, batch: DataFrame, row_count: int | None = None) -> None:
+        self._batch, self._row_count = batch, row_count
         self._settings = batch.sparkSession.conf
         self._most_blocks = int(self._settings.get(*MAX_BROADCAST_BLOCKS))
 
     @cached_property
     def _block_count(self) -> int:
         # A power of two, so that batches of similar size reuse Spark's generated code.
-        return 1 << (blocks_for(self._batch.count()) - 1).bit_length()
+        return 1 << (blocks_for(self._row_count or self._batch.count()) - 1).bit_length()
 
     def _pays_for(self, table: DataFrame) -> bool:
         size, least = estimated_bytes(table), int(self._settings.get(*MIN_NARROWED_BYTES))

@@ -35,16 +35,24 @@ def with_digest(claims: DataFrame, digests: DataFrame, hot: HotKeys | None = Non
     return lookup_join(claims, digests.select("claim_id", F.col("digest").alias("nse_id")), ["claim_id"], hot=hot)
 
 
-def enrich(claims: DataFrame, contracts: DataFrame, digests: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def enrich(
+    claims: DataFrame,
+    contracts: DataFrame,
+    digests: DataFrame,
+    stored: DataFrame | None = None,
+    claim_count: int | None = None,
+) -> DataFrame:
     """Add `contract_rows`, the silver key and `nse_id`, leaving out the claims whose key is in `stored` silver.
 
     Contracts are counted before the join, so their copies are never shuffled, and stored keys are dropped before
-    the digests are looked up. A small load first narrows the other tables down to what it can match.
+    the digests are looked up. A small load first narrows the other tables down to what it can match. Passing the
+    `claim_count`, where it is known, saves a pass over the claims.
     """
     claims = with_claim_number(claims)
     # A hash skips nulls, so the number alone stands for the silver key of a claim without a contract.
     hot = HotKeys(claims, CONTRACT_KEY, ["claim_id"], ["source_system_id", "contract_id"], ["source_system_id"])
-    batch = BatchKeys(claims)
+    # Whether a filter pays depends on the keys that it is built from, not on the claims' other columns.
+    batch = BatchKeys(claims.select("contract_id", "source_system_id", "claim_id"), claim_count)
     keyed = with_silver_key(with_contract_rows(claims, batch.narrow(contracts, ["contract_id"]), hot))
     if stored is not None:
         keyed = SILVER_KEY.unmatched(keyed, batch.narrow(stored, ["source_system_id"]), hot)
@@ -83,10 +91,16 @@ def one_transaction_per_key(enriched: DataFrame, loaded_at: Column, *, latest: b
 
 
 def conform(
-    claims: DataFrame, contracts: DataFrame, digests: DataFrame, loaded_at: Column, stored: DataFrame | None = None
+    claims: DataFrame,
+    contracts: DataFrame,
+    digests: DataFrame,
+    loaded_at: Column,
+    stored: DataFrame | None = None,
+    claim_count: int | None = None,
 ) -> DataFrame:
     """One transaction per claim and matching contract row, or one without a contract, unless its key is `stored`."""
-    return as_transactions(once_per_contract_row(enrich(claims, contracts, digests, stored), contracts), loaded_at)
+    enriched = enrich(claims, contracts, digests, stored, claim_count)
+    return as_transactions(once_per_contract_row(enriched, contracts), loaded_at)
 
 
 def with_declared_types(silver: DataFrame) -> DataFrame:

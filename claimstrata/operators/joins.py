@@ -51,7 +51,8 @@ class HotKeys:
         if self._weight:
             seen = self._rows.select(hashes, F.col(self._weight).alias("rows"))
         else:
-            seen = self._rows.select(hashes, F.lit(1).alias("rows")).sample(_SAMPLED_SHARE, seed=0)
+            # Sampled first, so that keys that have to be computed are computed for the sample alone.
+            seen = self._rows.sample(_SAMPLED_SHARE, seed=0).select(hashes, F.lit(1).alias("rows"))
         counts = seen.select(F.explode("hashes").alias("hash"), "rows").groupBy("hash").agg(F.sum("rows").alias("rows"))
         per_partition = counts.select(F.sum("rows") / (len(self._keys) * shuffle_partitions(seen))).scalar()
         heat = F.col("rows") / (_HOT_SHARE_OF_PARTITION * per_partition)

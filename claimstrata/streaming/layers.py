@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimstrata.functions.dates import utc_day, utc_midnight
 from claimstrata.jobs.digests import load_digests
 from claimstrata.jobs.gold import DAY_FOLDERS, with_day_folders
-from claimstrata.jobs.silver import Bronze, delivery_dates, load_silver
+from claimstrata.jobs.silver import Bronze, delivery_sizes, load_silver
 from claimstrata.sources.stored import Load, StoredTable
 from claimstrata.streaming.batches import checkpointed, start_batches
 
@@ -41,12 +41,12 @@ def start_silver_load(
     at = utc_midnight(F.col("delivered_on"))
 
     def merge(batch: DataFrame, load: Load) -> None:
-        days = delivery_dates(batch)
-        for day in days:
+        sizes = delivery_sizes(batch)
+        for day in sorted(sizes):
             # The usual batch is one delivery. Without a filter, its generated code is that of the batch before.
-            delivery = batch.where(F.col("delivered_on") == day) if len(days) > 1 else batch
+            delivery = batch.where(F.col("delivered_on") == day) if len(sizes) > 1 else batch
             bronze = Bronze(delivery, contracts.refresh().read(), digests.refresh().read())
-            load_silver(bronze, silver.refresh(), at, Load(f"{load.source} {day}", load.number))
+            load_silver(bronze, silver.refresh(), at, Load(f"{load.source} {day}", load.number), sizes[day])
 
     return start_batches(claims, merge, checkpoint, every)
 

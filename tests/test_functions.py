@@ -61,6 +61,19 @@ def test_source_date_agrees_with_the_calendar(check):
     check(dates.source_date, {f"{day:02}.{month:02}.{year:04}": real(year, month, day) for year, month, day in days})
 
 
+def test_rewritten_dates_and_times_agree_with_the_calendar(check):
+    def iso(year, month, day):
+        try:
+            return date(year, month, day).isoformat()
+        except ValueError:
+            return None
+
+    days = product((0, 1, 1582, 1900, 2000, 2023, 2024, 9999), range(14), range(33))
+    cases = {f"{day:02}.{month:02}.{year:04}": iso(year, month, day) for year, month, day in days}
+    check(dates.source_date_as_iso, cases)
+    check(dates.source_time_as_iso, {f"{text} 23:59": day and f"{day} 23:59:00" for text, day in cases.items()})
+
+
 def test_source_date_takes_no_other_form(check):
     others = ("1.2.2021", "01.02.21", "2021-02-01", "01/02/2021", " 01.02.2021", "01.02.2021\n", "٠١.02.2021", "")
     check(dates.source_date_as_iso, {"01.02.0021": "0021-02-01"} | unreadable(*others))

@@ -14,11 +14,13 @@ from pyspark.errors import StreamingQueryException
 
 from claimstrata.cli import main
 from claimstrata.jobs.gold import read_gold
+from claimstrata.operators.bloom import MIN_NARROWED_BYTES
 from claimstrata.settings import Settings
 from claimstrata.streaming.run import Stream
 from tests import plain
 from tests.comparing import assert_same_rows
 from tests.crashing import crash_at_commit
+from tests.measuring import AT_SCALE, shuffled_rows_per_task
 from tests.samples import APRIL, CLAIM_HEADER, CLAIM_LINE, EARLIER, JANUARY, JULY, arrow_table, frame, text_folder
 
 LANDINGS = {
@@ -101,6 +103,16 @@ def test_deliveries_of_one_batch_are_merged_in_order(spark, stream, land):
     assert_same_rows(stored, [("1", 1.0), ("1", 1.0), (None, 1.0), (None, 2.0)])
 
 
+def test_a_large_delivery_does_not_shuffle_the_digests_of_other_claims(spark, configure, stream, land):
+    configure(AT_SCALE | {MIN_NARROWED_BYTES[0]: "0"})
+    silver, ids = stream("silver"), [f"CL_{number}" for number in range(12_000)]
+    silver.table("contract_table").append(frame(spark, "bronze_contract", [{}]))
+    silver.table("digests").append(frame(spark, "bronze_nse_id", [{"claim_id": name} for name in ids]).coalesce(1))
+    land("bronze_claim", *({"claim_id": name} for name in ids[:4000]))
+    assert max(map(sum, shuffled_rows_per_task(spark, lambda: catch_up(silver)))) < len(ids)
+    assert_same_rows(silver.table("silver").read().groupBy("nse_id").count(), [("d1", 4000)])
+
+
 def test_a_running_stream_sees_what_the_batch_jobs_store_meanwhile(spark, stream, land):
     silver = replace(stream("silver"), every="0 seconds")
     silver.table("contract_table").append(frame(spark, "bronze_contract", []))
